@@ -1,4 +1,4 @@
-"""Comparing Spark results with their SQL specifications."""
+"""Comparing Spark results with their SQL specifications, and looking at their plans."""
 
 import inspect
 import math
@@ -44,6 +44,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert _agree(found, wanted), (name, wanted, actual.slice(index, 1).to_pylist())
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in rows.schema]
 

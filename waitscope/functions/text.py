@@ -34,7 +34,8 @@ WHITE_SPACE = (
 )
 
 # Stricter than a cast, which also accepts '12d', 'NaN' and hexadecimal notation.
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDED_NUMBER = rf"\A[{WHITE_SPACE}]*+({_NUMBER})[{WHITE_SPACE}]*+\z"
 
 _LARGEST_AMOUNT = 1e15
 _SMALLEST_AMOUNT = 1e-3
@@ -57,11 +58,18 @@ def trimmed(text: Column | str) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """The finite double that the text spells, or null."""
-    digits = trimmed(text)
-    number = F.when(digits.rlike(NUMBER_PATTERN), digits.try_cast("double"))
+    number = _digits(text).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def spells_number_between(text: Column | str, low: int, high: int) -> Column:
+    """Whether the text is a number within the range; null if it is no number.
+
+    For filters, in which Spark would parse the text once for each mention of `to_number`.
+    """
+    return F.abs(_digits(text).try_cast("double") - (low + high) / 2) <= (high - low) / 2
+
+
 def to_hundredths(text: Column | str, number: Column) -> Column:
     """Round the written number to two decimals, halves away from zero.
 
@@ -71,7 +79,7 @@ def to_hundredths(text: Column | str, number: Column) -> Column:
     size = F.abs(number)
     return (
         F.when(size >= _LARGEST_AMOUNT, (F.signum(number) * _LARGEST_AMOUNT).cast("decimal(18,2)"))
-        .when(size >= _SMALLEST_AMOUNT, trimmed(text).try_cast("decimal(18,2)"))
+        .when(size >= _SMALLEST_AMOUNT, _digits(text).try_cast("decimal(18,2)"))
         .when(number.isNotNull(), 0)
     )
 
@@ -91,7 +99,9 @@ def fixed_point(number: Column, decimals: int) -> Column:
 
 
 def stable_id(*parts: Column | str) -> Column:
-    """UUID-shaped text that depends only on `parts`, so a retried task gives the same ids."""
-    digest = F.md5(F.concat_ws("\x1f", *parts))
-    groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
-    return F.concat_ws("-", *(F.substring(digest, start, length) for start, length in groups))
+    """An id that depends only on `parts`, so that a retried task gives the same ids."""
+    return F.md5(F.concat_ws("\x1f", *parts))
+
+
+def _digits(text: Column | str) -> Column:
+    return F.regexp_extract(text, _PADDED_NUMBER, 1)

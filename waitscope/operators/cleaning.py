@@ -1,13 +1,23 @@
 """From staged cell text to typed columns. No content of a cell can stop these jobs."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.domain import COVERED_YEARS, VALUE, Years
 from waitscope.functions import clock
-from waitscope.functions.text import WHITE_SPACE, null_if_missing, stable_id, to_number, trimmed
+from waitscope.functions.text import (
+    WHITE_SPACE,
+    is_filled,
+    null_if_missing,
+    spells_number_between,
+    stable_id,
+    to_number,
+    trimmed,
+)
 from waitscope.schemas import SHEET_CELLS, require_columns
 
 # A row is blank when it lacks all of these.
@@ -43,8 +53,13 @@ def blank_missing_cells(staged: DataFrame) -> DataFrame:
 
 
 def drop_blank_rows(staged: DataFrame) -> DataFrame:
-    """The staged rows that have a province, a procedure, a metric or a year."""
-    return blank_missing_cells(staged).dropna(how="all", subset=IDENTIFYING_CELLS)
+    """The staged rows that have a province, a procedure, a metric or a year, untouched."""
+    return staged.where(reduce(or_, (is_filled(F.col(name)) for name in IDENTIFYING_CELLS)))
+
+
+def keep_years(staged: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
+    """The staged rows whose year, with its fraction, is a number within the range."""
+    return staged.where(spells_number_between("data_year", *years))
 
 
 def with_typed_columns(staged: DataFrame) -> DataFrame:
@@ -53,12 +68,11 @@ def with_typed_columns(staged: DataFrame) -> DataFrame:
     Raises `MissingColumnsError` if a name, the year or the result is absent.
     """
     require_columns(staged, *IDENTIFYING_CELLS, VALUE)
-    return blank_missing_cells(staged).withColumns(
+    numbers = {"year_number": to_number("data_year"), "result_number": to_number(VALUE)}
+    return blank_missing_cells(staged.withColumns(numbers)).withColumns(
         {
             "is_blank": F.coalesce(*IDENTIFYING_CELLS).isNull(),
             **{name: trimmed(cell) for cell, name in NAME_CELLS.items()},
-            "year_number": to_number("data_year"),
-            "result_number": to_number(VALUE),
         }
     )
 
@@ -91,23 +105,18 @@ def standardize(
 ) -> DataFrame:
     """Drop blank rows, then rename, type and flag the rest and keep those within `years`."""
     require_columns(staged, *SHEET_CELLS)
-    return (
-        with_typed_columns(staged)
-        .where("NOT is_blank")
-        .where(in_years(years))
-        .select(
-            "source_file",
-            "source_row",
-            "province_name",
-            trimmed("reporting_level").alias("reporting_level"),
-            F.col("region").alias("region_name"),
-            "procedure_name",
-            "metric_name",
-            F.col("year_number").cast("int").alias("data_year"),
-            "unit_of_measurement",
-            F.col("result_number").alias(VALUE),
-            quality_flag("result_number").alias("data_quality_flag"),
-            file_load_id().alias("load_id"),
-            clock.timestamp(processed_at or clock.utc_now()).alias("processed_at"),
-        )
+    return with_typed_columns(keep_years(drop_blank_rows(staged), years)).select(
+        "source_file",
+        "source_row",
+        "province_name",
+        trimmed("reporting_level").alias("reporting_level"),
+        F.col("region").alias("region_name"),
+        "procedure_name",
+        "metric_name",
+        F.col("year_number").cast("int").alias("data_year"),
+        "unit_of_measurement",
+        F.col("result_number").alias(VALUE),
+        quality_flag("result_number").alias("data_quality_flag"),
+        file_load_id().alias("load_id"),
+        clock.timestamp(processed_at or clock.utc_now()).alias("processed_at"),
     )

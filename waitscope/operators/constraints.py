@@ -1,6 +1,7 @@
 """The rules that facts and dimensions must keep. Parquet enforces none, so loads check them."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ RESULT_LIMIT = 100_000_000
 QUALITY_FLAGS = ("good", "fair", "poor", "n/a")
 MAX_REGION_LENGTH = 100
 
+# A result is judged as it will be stored: rounded to two decimals, halves away from zero.
+_ROUNDING_MARGIN = Decimal("0.005")
+
 # The columns of each dimension in which no value may occur twice.
 UNIQUE_COLUMNS = {
     "dim_provinces": ("province_id", "province_code"),
@@ -39,12 +43,12 @@ class Rule(NamedTuple):
 
 def value_rules() -> list[Rule]:
     """The rules that a fact can be checked against without the dimensions."""
-    year, result = F.col("data_year"), F.round(VALUE, 2)
+    year, result = F.col("data_year"), F.col(VALUE)
     return [
         Rule("data_year", "not_null", year.isNull()),
         Rule("data_year", "year_range", ~year.between(*STORABLE_YEARS)),
-        Rule(VALUE, "negative", result < 0),
-        Rule(VALUE, "too_large", result >= RESULT_LIMIT),
+        Rule(VALUE, "negative", result <= -_ROUNDING_MARGIN),
+        Rule(VALUE, "too_large", result >= RESULT_LIMIT - _ROUNDING_MARGIN),
         Rule("data_quality_flag", "allowed_values", ~F.col("data_quality_flag").isin(*QUALITY_FLAGS)),
         Rule("region_name", "too_long", F.length("region_name") > MAX_REGION_LENGTH),
     ]

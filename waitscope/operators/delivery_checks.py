@@ -14,7 +14,7 @@ from waitscope.functions.text import is_filled
 from waitscope.operators import cleaning
 from waitscope.plans.joins import lookup, stack
 from waitscope.sources.star import Star
-from waitscope.sources.workbooks import HEADER_ROW, MISSING_COLUMNS, with_required_cells
+from waitscope.sources.workbooks import HEADER_ROW, MISSING_COLUMNS
 
 
 def load_gates(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
@@ -22,7 +22,7 @@ def load_gates(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
     problem, extracted = F.max("problem"), F.expr("count_if(NOT is_blank)")
     is_open = problem.isNull()
     return (
-        cleaning.with_typed_columns(with_required_cells(lines))
+        cleaning.with_typed_columns(lines)
         .groupBy("source_file")
         .agg(
             F.coalesce(problem, F.when(extracted == 0, "empty"), F.lit("passed")).alias("verdict"),
@@ -34,22 +34,25 @@ def load_gates(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
 
 
 def sheet_structure(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
-    """Per readable sheet, its extent, absent headers, empty rows and share of filled cells."""
+    """Per readable sheet, its extent, absent headers, empty rows and share of filled cells.
+
+    `lines` must be decoded with all their cells.
+    """
     is_data = F.col("source_row") > HEADER_ROW
     filled = F.col("filled")
     return (
-        cleaning.with_typed_columns(with_required_cells(lines.where(F.isnotnull("cells"))))
+        cleaning.with_typed_columns(lines.where(F.isnotnull("cells")))
         .withColumn("filled", F.when(is_data, F.size(F.filter("cells", is_filled))).otherwise(0))
         .groupBy("source_file")
         .agg(
             F.max(F.when(filled > 0, F.col("source_row") - HEADER_ROW).otherwise(0)).alias("height"),
             F.max(F.when(~is_data, F.size(F.array_compact("cells")))).alias("width"),
-            F.max(F.when(~is_data, F.size(F.array_compact("required_at")))).alias("headers_found"),
+            F.max(F.array_size(F.split("problem_detail", ", "))).alias("missing_columns"),
             F.count_if(filled > 0).alias("used_rows"),
             F.sum(filled).alias("filled_cells"),
             F.count_if(~F.col("year_number").between(*years)).alias("invalid_year_rows"),
         )
-        .withColumn("missing_columns", len(schemas.SHEET_HEADERS) - F.col("headers_found"))
+        .fillna({"missing_columns": 0})
         .selectExpr(
             "source_file",
             "missing_columns = 0 AS is_valid",
@@ -64,7 +67,10 @@ def sheet_structure(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame
 
 
 def sheet_columns(lines: DataFrame) -> DataFrame:
-    """Per header of each sheet, its uniform name and the number of filled cells below it."""
+    """Per header of each sheet, its uniform name and the number of filled cells below it.
+
+    `lines` must be decoded with all their cells.
+    """
     cell, is_header = F.col("cell"), F.col("source_row") == HEADER_ROW
     header = F.max(F.when(is_header, cell))
     return (
@@ -160,8 +166,7 @@ def mapping_coverage(star: Star, staged: DataFrame, years: Years = COVERED_YEARS
 def _delivered_names(star: Star, staged: DataFrame, years: Years) -> DataFrame:
     both = "stack(2, 'provinces', province_name, 'procedures', procedure_name) AS (dimension, name)"
     delivered = (
-        cleaning.with_typed_columns(staged)
-        .where(cleaning.in_years(years))
+        cleaning.with_typed_columns(cleaning.keep_years(staged, years))
         .selectExpr("source_file", both)
         .groupBy("source_file", "dimension", "name")
         .agg(F.count("*").alias("row_count"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SPREAD_BYTES_PER_CORE = 8 * 1024 * 1024
+# By default Spark gives a task no less of a file than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 Result = TypeVar("Result")
 
@@ -27,12 +28,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle an input that is too small to occupy every core before costly work on its rows."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Shuffle an input that is too small to occupy every core, before costly work on its rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * _SPREAD_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows if estimated_bytes(rows) > cores * _SMALLEST_SPLIT else rows.repartition(cores)
 
 
 def shared_folder(spark: SparkSession) -> str:

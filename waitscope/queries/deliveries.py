@@ -30,12 +30,12 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structure and completeness of each delivered sheet before any cleaning."""
-    return delivery_checks.sheet_structure(inputs.workbook_lines(spark, data_dir))
+    return delivery_checks.sheet_structure(inputs.workbook_lines(spark, data_dir, all_cells=True))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's headers under uniform names, and how many cells each column fills."""
-    return delivery_checks.sheet_columns(inputs.workbook_lines(spark, data_dir))
+    return delivery_checks.sheet_columns(inputs.workbook_lines(spark, data_dir, all_cells=True))
 
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_BLANK_ROWS_SQL = f"""{WITH_STAGED}
-SELECT source_file, source_row, {", ".join(SHEET_CELLS)} FROM typed WHERE NOT is_blank
+SELECT * EXCLUDE (received_at)
+FROM sheet_rows SEMI JOIN (FROM typed WHERE NOT is_blank) USING (source_file, source_row)
 """
 
 

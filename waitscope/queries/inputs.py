@@ -20,12 +20,12 @@ class Inbox(NamedTuple):
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged deliveries, after a check that they have the required columns."""
-    return read_staged_rows(spark, table_path(data_dir, "sheet_rows"))
+    return spread(read_staged_rows(spark, table_path(data_dir, "sheet_rows")))
 
 
-def workbook_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_lines(spark: SparkSession, data_dir: str, *, all_cells: bool = False) -> DataFrame:
     """The archived workbooks, decoded."""
-    return workbooks.decode(_archived_workbooks(spark, data_dir))
+    return workbooks.decode(_archived_workbooks(spark, data_dir), all_cells=all_cells)
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str) -> Inbox:
@@ -40,4 +40,4 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "workbook_files"), "source_file")
+    return spread(read_table(spark, data_dir, "workbook_files"))

@@ -32,11 +32,12 @@ _LINE_SCHEMA = pa.schema(
         "checksum": pa.string(),
         "problem": pa.string(),
         "problem_detail": pa.string(),
-        "required_at": pa.list_(pa.int32()),
         "source_row": pa.int64(),
         "cells": pa.list_(pa.string()),
+        **dict.fromkeys(SHEET_CELLS, pa.string()),
     }
 )
+_NO_CELLS = (None,) * len(SHEET_CELLS)
 _LINES_PER_BATCH = 10_000
 
 
@@ -57,12 +58,12 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _empty_files(spark.read.format("binaryFile").load(folder))
 
 
-def decode(files: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
+def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool = False) -> DataFrame:
     """Decode files into the lines of their data sheet, from the header row on.
 
-    Every file, even an unreadable one, has a line whose `source_row` is `HEADER_ROW`. `cells`
-    holds the text under non-empty headers by column position, and `required_at` the position
-    of each required header. `problem` and `problem_detail` say why a file cannot be loaded.
+    Data lines have the eight staging columns. Every file, even an unreadable one, also has a
+    line whose `source_row` is `HEADER_ROW`. `problem` and `problem_detail` say why a file cannot
+    be loaded. With `all_cells`, `cells` holds the text under every non-empty header, by column.
     """
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +71,7 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
         for batch in batches:
             for name, checksum, content in zip(*batch.columns, strict=True):
                 origin = (name.as_py(), checksum.as_py())
-                for line in _sheet_lines(content.as_py(), sheet_name):
+                for line in _sheet_lines(content.as_py(), sheet_name, all_cells):
                     lines.append(origin + line)
                     if len(lines) == _LINES_PER_BATCH:
                         yield _record_batch(lines)
@@ -82,20 +83,10 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
     return contents.mapInArrow(decode_partition, from_arrow_schema(_LINE_SCHEMA))
 
 
-def with_required_cells(lines: DataFrame) -> DataFrame:
-    """Add the eight staging columns to decoded lines. They are null on header lines."""
-    is_data = F.col("source_row") > HEADER_ROW
-    cells = {
-        name: null_if_missing(F.when(is_data, F.expr(f"get(cells, get(required_at, {index}))")))
-        for index, name in enumerate(SHEET_CELLS)
-    }
-    return lines.withColumns(cells)
-
-
 def staged_rows(lines: DataFrame) -> DataFrame:
-    """The data rows that have a value under a required header, as untouched text."""
-    rows = with_required_cells(lines).select("source_file", "source_row", *SHEET_CELLS)
-    return rows.dropna(how="all", subset=SHEET_CELLS)
+    """The data rows that have a value under a required header, with missing cells as nulls."""
+    cells = (null_if_missing(F.col(name)).alias(name) for name in SHEET_CELLS)
+    return lines.select("source_file", "source_row", *cells).dropna(how="all", subset=SHEET_CELLS)
 
 
 def unreadable_files(lines: DataFrame) -> DataFrame:
@@ -119,27 +110,28 @@ def _source_file(uri: Column) -> Column:
     return delivered_name(F.url_decode(encoded)).alias("source_file")
 
 
-def _sheet_lines(content: bytes, sheet_name: str) -> Iterator[tuple]:
+def _sheet_lines(content: bytes, sheet_name: str, all_cells: bool) -> Iterator[tuple]:
     """The lines of one file, as the fields of `_LINE_SCHEMA` from `problem` on."""
     try:
         sheet = xlsx.read_sheet(content, sheet_name)
     except xlsx.UnreadableWorkbookError as error:
-        yield UNREADABLE, str(error), None, HEADER_ROW, None
+        yield UNREADABLE, str(error), HEADER_ROW, None, *_NO_CELLS
         return
     if sheet is None:
-        yield NO_SHEET, f"No sheet is named '{sheet_name}'", None, HEADER_ROW, None
+        yield NO_SHEET, f"No sheet is named '{sheet_name}'", HEADER_ROW, None, *_NO_CELLS
         return
 
     headers = sheet.setdefault(HEADER_ROW, {})
-    columns = range(max(headers, default=-1) + 1)
-    names = [headers.get(column, "").strip(WHITE_SPACE) for column in columns]
-    required_at = [names.index(header) if header in names else None for header in SHEET_HEADERS]
+    columns = [at if at in headers else None for at in range(max(headers, default=-1) + 1)]
+    names = [headers.get(at, "").strip(WHITE_SPACE) for at in columns]
+    required = [names.index(header) if header in names else None for header in SHEET_HEADERS]
     absent = ", ".join(header for header in SHEET_HEADERS if header not in names)
     problem = (MISSING_COLUMNS, absent) if absent else (None, None)
     for number, row in sheet.items():
         if number >= HEADER_ROW:
-            cells = [row.get(column) if column in headers else None for column in columns]
-            yield *problem, required_at, number, cells
+            cells = [*map(row.get, columns)] if all_cells else None
+            staging = map(row.get, required) if number > HEADER_ROW else _NO_CELLS
+            yield *problem, number, cells, *staging
 
 
 def _record_batch(lines: list[tuple]) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -12,6 +13,7 @@ Sheet = dict[int, dict[int, str]]
 """Non-empty cell text by row number, from 1, and column index, from 0."""
 
 _MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 256 * 1024
 
 # What the zip and XML readers raise for truncated, encrypted or otherwise damaged content.
 _DAMAGE = (
@@ -44,24 +46,26 @@ def _read_sheet(archive: zipfile.ZipFile, sheet_name: str) -> Sheet | None:
     parts = _linked_parts(archive, workbook)
     links = {
         sheet.get("name"): link
-        for sheet in _elements(archive, workbook, "sheet")
+        for sheet in _children(archive, workbook, "*/{*}sheets")
         for attribute, link in sheet.items()
-        if _local_name(attribute) == "id"
+        if attribute.endswith("}id")
     }
     if sheet_name not in links:
         return None
     shared = []
     if "sharedStrings" in parts:
-        shared = [_joined_runs(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+        shared = [_joined_runs(item) for item in _children(archive, parts["sharedStrings"])]
 
     sheet: Sheet = {}
+    column_index = cache(_column_index)
     number = 0
-    for row in _elements(archive, parts[links[sheet_name]], "row"):
+    for row in _children(archive, parts[links[sheet_name]], "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
         cells = sheet.setdefault(number, {})
         column = -1
         for cell in row:
-            column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
+            address = cell.get("r")
+            column = column_index(address.rstrip("0123456789")) if address else column + 1
             if text := _cell_text(cell, shared):
                 cells[column] = text
     return sheet
@@ -71,20 +75,27 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The archive members that a part links to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)
     members = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels")):
         member = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         members[link.attrib["Id"]] = members[posixpath.basename(link.attrib["Type"])] = member
     return members
 
 
-def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, releasing the content of each after its turn."""
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, member: str, path: str = "*") -> Iterator[Element]:
+    """Stream the children of the element at `path`, holding only a chunk of the XML at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.iterfind(path):
+                # The last child may continue in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.iterfind(path):
+        yield from parent
 
 
 def _cell_text(cell: Element, shared: list[str]) -> str | None:
@@ -107,15 +118,11 @@ def _joined_runs(item: Element) -> str:
     return "".join(pieces)
 
 
-def _column_index(address: str) -> int:
-    """The column of an address such as 'AB12', from 0."""
+def _column_index(letters: str) -> int:
+    """The position of a column such as 'AB', from 0."""
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"Bad cell address {address!r}")
+        raise ValueError(f"Bad column {letters!r}")
     return number - 1
-
-
-def _local_name(name: str) -> str:
-    return name.rpartition("}")[2]
