@@ -36,14 +36,46 @@ PROCEDURES = [
     ("Échographie", "Imaging", False),
     ("Never Reported", "Cancer Surgery", None),
 ]
-SEARCHES = ["", "%", "_", "n", "NEW", "fen", "n%h", "f_n", "\\", "100%", "e_l", "😀", "_ smile", "zz"]
+SEARCHES = [
+    "",
+    "%",
+    "_",
+    "n",
+    "NEW",
+    "fen",
+    "n%h",
+    "f_n",
+    "\\",
+    "100%",
+    "e_l",
+    "😀",
+    "_ smile",
+    "zz",
+]
 
 _VALUES = [None, 0, 0, 1, 10, 10, 20, 28, 30, 42, 50, 75, 90, 90.01, 12.25, 10.5, 100, 120]
 _EXTREME_VALUES = [-5, -1500.5, 999.99, 1000, 2500, 123456.78]
 _YEARS = [2003, 2007, 2008, 2012, 2017, 2018, 2019, 2020, 2021, 2022, 2022, 2023, 2023, 2024]
 _REGIONS = [None, None, None, "", "East", "east", "Ünder"]
-_TIMES = [None, datetime(2020, 3, 8, 2, 30), datetime(2024, 1, 1), datetime(2024, 11, 3, 1, 30, 0, 5)]
-_YEAR_CELLS = [None, "", " ", "N/A", "2007", "2023.5", "2020.5", "2.02e3", "+2019", "2019FY", "1e999"]
+_TIMES = [
+    None,
+    datetime(2020, 3, 8, 2, 30),
+    datetime(2024, 1, 1),
+    datetime(2024, 11, 3, 1, 30, 0, 5),
+]
+_YEAR_CELLS = [
+    None,
+    "",
+    " ",
+    "N/A",
+    "2007",
+    "2023.5",
+    "2020.5",
+    "2.02e3",
+    "+2019",
+    "2019FY",
+    "1e999",
+]
 _RESULT_CELLS = [
     *(None, "NaN", " NaN", "12d", "1,034", "<5", "0x1p3", "Infinity", "1e999", ".", "1e", "١٢"),
     *("1.005", "2.675", "12.344999999999999999", "1.250E+01", ".5", "5.", "+8", "-0.004", "\t7\n"),
@@ -59,7 +91,9 @@ def generate(seed: int) -> dict[str, list[dict]]:
     return {
         **_dimensions(),
         "fact_wait_times": facts,
-        "sheet_rows": [row for name, lines in files.items() for row in building.staged(name, *lines)],
+        "sheet_rows": [
+            row for name, lines in files.items() for row in building.staged(name, *lines)
+        ],
         "workbook_files": _workbooks(files),
         "pending_facts": _pending_facts(random, facts),
         "audit_data_loads": _audit(random),

@@ -34,7 +34,9 @@ def test_the_year_range_is_tested_before_the_fraction_is_cut(spark):
 
 def test_each_file_gets_one_load_id_and_the_given_time(spark):
     rows = frame(spark, "sheet_rows", staged("a", line(), line()) + staged("b", line()))
-    first, second, other = tuples(cleaning.standardize(rows, processed_at=NOON), "source_file", "load_id", "processed_at")
+    first, second, other = tuples(
+        cleaning.standardize(rows, processed_at=NOON), "source_file", "load_id", "processed_at"
+    )
     assert first == second and first[1] != other[1]
     assert first[2] == other[2] == NOON
 
@@ -45,8 +47,13 @@ def test_the_default_replaces_unreadable_but_not_missing_results(spark):
 
 
 def test_column_names_are_normalized_once_and_for_all(spark):
-    once = cleaning.normalize_columns(spark.sql("SELECT 1 AS ` Province/Territory`, 2 AS `Data  Year `"))
-    assert once.columns == cleaning.normalize_columns(once).columns == ["province/territory", "data__year"]
+    once = cleaning.normalize_columns(
+        spark.sql("SELECT 1 AS ` Province/Territory`, 2 AS `Data  Year `")
+    )
+    assert once.columns == cleaning.normalize_columns(once).columns == [
+        "province/territory",
+        "data__year",
+    ]
 
 
 def test_checks_stop_only_for_an_absent_name_or_year(spark):
@@ -66,7 +73,9 @@ def test_an_absent_column_counts_as_empty(spark):
 
 def test_staged_rows_read_the_same_from_csv_in_any_column_order(spark, odd_dir, tmp_path):
     original = inputs.staged_rows(spark, odd_dir)
-    original.select(*reversed(original.columns)).write.options(**CSV_OPTIONS).csv(str(tmp_path / "rows"))
+    original.select(*reversed(original.columns)).write.options(**CSV_OPTIONS).csv(
+        str(tmp_path / "rows")
+    )
     from_csv = read_staged_rows(spark, str(tmp_path / "rows"), "csv")
     assert_same_rows(cleaning.blank_missing_cells(from_csv), cleaning.blank_missing_cells(original))
 

@@ -20,7 +20,9 @@ def evaluate(spark, function, cases):
 def test_normal_tail(spark):
     scores = [0, 0.3, -1.959964, 5, -30]
     expected = [math.erfc(abs(z) / math.sqrt(2)) for z in scores]
-    assert evaluate(spark, normal_p_value, [[z] for z in scores]) == pytest.approx(expected, rel=1e-12)
+    assert evaluate(spark, normal_p_value, [[z] for z in scores]) == pytest.approx(
+        expected, rel=1e-12
+    )
 
 
 def test_student_tail_at_critical_values(spark):

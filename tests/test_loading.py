@@ -48,7 +48,9 @@ def test_each_workbook_is_loaded_audited_and_never_loaded_twice(spark, warehouse
         (inbox / name).write_bytes(content)
 
     def run():
-        return loading.load_workbooks(warehouse, star_of(spark), workbooks.read_folder(spark, str(inbox)))
+        return loading.load_workbooks(
+            warehouse, star_of(spark), workbooks.read_folder(spark, str(inbox))
+        )
 
     assert run() == loading.LoadReport(6, 2, 8, 2, 5, 1)
     audit = warehouse.read(AUDIT)
@@ -64,7 +66,10 @@ def test_each_workbook_is_loaded_audited_and_never_loaded_twice(spark, warehouse
     assert tuples(warehouse.read(FACTS), "source_row", "indicator_result") == [(4, Decimal("1.01"))]
     rejected = warehouse.read(REJECTED_ROWS).where("source_file = 'good'")
     unmapped, filtered = tuples(rejected, "source_row", "reason", "content")
-    assert unmapped[:2] == (5, "Missing dimension mapping") and json.loads(unmapped[2])["metric"] == "volume"
+    assert unmapped[:2] == (
+        5,
+        "Missing dimension mapping",
+    ) and json.loads(unmapped[2])["metric"] == "volume"
     assert filtered[:2] == (6, "Year is not within 2008-2023")
 
     version = warehouse.version
@@ -77,7 +82,8 @@ def test_workbooks_load_like_their_rows_staged_as_text(spark, odd_dir):
     expected = f"""{WITH_STAGED}
         SELECT source_file,
                CASE WHEN count(*) FILTER (NOT is_blank) = 0 THEN 'invalid'
-                    WHEN bool_or(outcome = 'invalid') THEN 'failed' ELSE 'completed' END load_status,
+                    WHEN bool_or(outcome = 'invalid') THEN 'failed'
+                    ELSE 'completed' END AS load_status,
                count(*) FILTER (NOT is_blank) AS records_processed,
                count(*) FILTER (outcome = 'filtered') AS records_filtered,
                if(load_status = 'failed', records_processed - records_filtered,
@@ -90,13 +96,17 @@ def test_workbooks_load_like_their_rows_staged_as_text(spark, odd_dir):
 def test_repeated_lines_get_ids_of_their_own(spark, warehouse):
     rows = frame(spark, "sheet_rows", staged("a", line(), line()) + staged("b", line()))
     loading.load_staged_rows(warehouse, star_of(spark), rows)
-    counts = warehouse.read(FACTS).selectExpr("count(DISTINCT wait_time_id)", "count(DISTINCT load_id)")
+    counts = warehouse.read(FACTS).selectExpr(
+        "count(DISTINCT wait_time_id)", "count(DISTINCT load_id)"
+    )
     assert counts.first() == (3, 2)
 
 
 def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehouse):
     star = star_of(spark)
-    loading.load_prepared_facts(warehouse, star, frame(spark, "pending_facts", [pending("done", 1)]))
+    loading.load_prepared_facts(
+        warehouse, star, frame(spark, "pending_facts", [pending("done", 1)])
+    )
     everything = [pending("done", 1), pending("new", 1), pending("new", 2), pending("bad", 1, -1)]
     rows = intake.sort_prepared_facts(star, frame(spark, "pending_facts", everything))
     with loading.open_run(warehouse, rows) as run:
@@ -104,9 +114,15 @@ def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehous
         run.stage_rows()
 
     def state():
-        return tuples(loading.reconcile(warehouse.reopen()), "load_id", "load_status", "facts_visible")
-
-    assert state() == [("bad", "in_progress", 0), ("done", "completed", 1), ("new", "in_progress", 0)]
+        return tuples(
+            loading.reconcile(warehouse.reopen()), "load_id", "load_status", "facts_visible"
+        )
+
+    assert state() == [
+        ("bad", "in_progress", 0),
+        ("done", "completed", 1),
+        ("new", "in_progress", 0),
+    ]
     assert loading.load(warehouse.reopen(), rows).loads == 2
     assert state() == [("bad", "failed", 0), ("done", "completed", 1), ("new", "completed", 2)]
 
@@ -114,21 +130,38 @@ def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehous
 def test_failed_loads_are_tried_again_only_on_request(spark, warehouse):
     def load(value, **options):
         rows = frame(spark, "pending_facts", [pending("a", 1, value)])
-        return loading.load_prepared_facts(warehouse, star_of(spark), rows, **options).records_inserted
+        return loading.load_prepared_facts(
+            warehouse, star_of(spark), rows, **options
+        ).records_inserted
 
-    assert [load(-1), load(5), load(5, retry_failed=True), load(5, retry_failed=True)] == [0, 0, 1, 0]
+    assert [
+        load(-1),
+        load(5),
+        load(5, retry_failed=True),
+        load(5, retry_failed=True),
+    ] == [0, 0, 1, 0]
 
 
 def test_a_merge_updates_in_place_audits_and_can_be_repeated(spark, warehouse):
     stored = series([1, 2, 3], created_at=NOON, updated_at=NOON)
     provisioning.set_up(warehouse, star_of(spark, stored))
-    delivered = [pending("a", year, value, year=year) for year, value in [(2019, 2), (2020, None), (2021, 9)]]
-    rows = frame(spark, "pending_facts", [*delivered, pending("b", 1, 7, year=2018), pending("b", 2, -1)])
+    delivered = [
+        pending("a", year, value, year=year) for year, value in [(2019, 2), (2020, None), (2021, 9)]
+    ]
+    rows = frame(
+        spark, "pending_facts", [*delivered, pending("b", 1, 7, year=2018), pending("b", 2, -1)]
+    )
     merged = maintenance.merge_prepared_facts(warehouse, warehouse.star(), rows)
 
     kept, unchanged, updated, inserted = merged.orderBy("data_year").collect()
-    assert [row.action for row in (kept, unchanged, updated, inserted)] == ["kept", "unchanged", "updated", "inserted"]
-    assert kept.updated_at == unchanged.updated_at == updated.created_at == NOON < updated.updated_at
+    assert [row.action for row in (kept, unchanged, updated, inserted)] == [
+        "kept",
+        "unchanged",
+        "updated",
+        "inserted",
+    ]
+    assert kept.updated_at == unchanged.updated_at == updated.created_at == NOON
+    assert updated.updated_at > NOON
     assert (updated.wait_time_id, updated.previous_result) == (stored[2]["wait_time_id"], 3)
     counts = ("load_status", "records_inserted", "records_updated", "records_failed")
     assert tuples(warehouse.read(AUDIT), *counts) == [("completed", 1, 1, 0), ("failed", 0, 0, 2)]
@@ -153,7 +186,9 @@ def test_applying_events_again_changes_nothing(spark, warehouse, odd_dir):
     warehouse.add(provisioning.copies(source, AUDIT))
     maintenance.apply_load_events(warehouse, source.table("load_events"))
     once = warehouse.read(AUDIT)
-    maintenance.apply_load_events(warehouse, source.table("load_events").orderBy(F.desc("event_id")))
+    maintenance.apply_load_events(
+        warehouse, source.table("load_events").orderBy(F.desc("event_id"))
+    )
     assert_same_rows(warehouse.read(AUDIT), once)
 
 
@@ -161,12 +196,16 @@ def test_a_failed_refresh_is_audited_and_leaves_the_earlier_tables(spark, wareho
     star = star_of(spark, series([1, 2, 3]))
     for _ in range(2):
         derived.refresh(warehouse, star)
-    broken = star.facts.withColumn("region_name", F.raise_error("made up for the test").cast("string"))
+    broken = star.facts.withColumn(
+        "region_name", F.raise_error("made up for the test").cast("string")
+    )
     with pytest.raises(PySparkException):
         derived.refresh(warehouse, star.with_facts(broken))
 
     assert (warehouse.read(TRENDS).count(), warehouse.read(SUMMARY).count()) == (3, 5)
-    audit = tuples(warehouse.read(AUDIT), "load_status", "source_file", "records_processed", "error_message")
+    audit = tuples(
+        warehouse.read(AUDIT), "load_status", "source_file", "records_processed", "error_message"
+    )
     assert [row[0] for row in audit] == ["completed", "completed", "failed"]
     assert audit[2][1:3] == ("materialized_view_refresh", 0) and "made up" in audit[2][3]
 
@@ -176,7 +215,11 @@ def test_an_update_touches_only_what_a_late_fact_changes(spark, warehouse):
     derived.update_trends(warehouse, star_of(spark, old))
     star = star_of(spark, [*old, fact(2, 2019, created_at=LATER)])
     touched = derived.update_trends(warehouse, star)
-    assert tuples(touched, "data_year", "change_kind") == [(2019, "inserted"), (2020, "updated"), (2021, "updated")]
+    assert tuples(touched, "data_year", "change_kind") == [
+        (2019, "inserted"),
+        (2020, "updated"),
+        (2021, "updated"),
+    ]
 
     version = warehouse.version
     assert derived.update_trends(warehouse.reopen(), star).isEmpty()
@@ -196,4 +239,7 @@ def test_the_trend_table_is_rebuilt_after_a_merge(spark, warehouse):
     restated = frame(spark, "pending_facts", [pending("a", 1, 7, year=2018)])
     maintenance.merge_prepared_facts(warehouse, warehouse.star(), restated)
     derived.update_trends(warehouse, warehouse.star())
-    assert tuples(warehouse.read(TRENDS), "data_year", "previous_year_value") == [(2018, None), (2019, 7)]
+    assert tuples(warehouse.read(TRENDS), "data_year", "previous_year_value") == [
+        (2018, None),
+        (2019, 7),
+    ]

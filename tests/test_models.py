@@ -34,17 +34,23 @@ def test_mix_adjustment_agrees_with_least_squares_in_each_linked_set(spark):
     facts = [fact(wait, province_id=p, procedure_id=q) for (p, q), wait in waits.items()]
     ignored = [fact(0), fact(None), fact(500, 2010), fact(500, province_id=1000)]
     provinces = records("dim_provinces", *((p, str(p), "Same Name") for p in range(90)))
-    fit = mix_adjustment.mix_adjusted_waits(star_of(spark, facts + ignored, dim_provinces=provinces))
+    fit = mix_adjustment.mix_adjusted_waits(
+        star_of(spark, facts + ignored, dim_provinces=provinces)
+    )
 
     expected = {}
     for offers in linked_sets:
         by_province, by_procedure = (pd.get_dummies(list(ids)) for ids in zip(*offers, strict=True))
         logs = np.log([waits[offer] for offer in offers])
-        effects = np.linalg.lstsq(np.hstack([by_province, by_procedure]), logs)[0][: by_province.shape[1]]
+        effects = np.linalg.lstsq(np.hstack([by_province, by_procedure]), logs)[0][
+            : by_province.shape[1]
+        ]
         effects -= np.average(effects, weights=by_province.sum())
         expected |= dict(zip(by_province.columns, np.exp(effects), strict=True))
     assert fit.converged and fit.passes <= 3
-    assert dict(tuples(fit.indexes, "province_id", "wait_index")) == pytest.approx(expected, rel=1e-9)
+    assert dict(
+        tuples(fit.indexes, "province_id", "wait_index")
+    ) == pytest.approx(expected, rel=1e-9)
 
 
 def test_scaling_a_procedure_changes_no_index(spark):
@@ -97,7 +103,9 @@ def test_predictions_stay_in_range_on_dirty_tables(spark, odd_dir):
 def test_peer_groups_are_tight_and_numbered_by_recent_ratio(star):
     grouped = peer_groups.province_peer_groups(peer_groups.wait_ratios(star))
     points = grouped.toPandas().set_index("peer_group")[list(peer_groups.RATIOS)]
-    centres = peer_groups.peer_group_centres(grouped).toPandas().set_index("peer_group").sort_index()
+    centres = peer_groups.peer_group_centres(grouped).toPandas().set_index(
+        "peer_group"
+    ).sort_index()
     assert list(centres.index) == [1, 2, 3, 4] and centres.recent_ratio.is_monotonic_increasing
     assert centres.province_count.sum() == len(points)
     within = points.to_numpy() - centres.loc[points.index, points.columns].to_numpy()
@@ -107,7 +115,9 @@ def test_peer_groups_are_tight_and_numbered_by_recent_ratio(star):
 @pytest.mark.parametrize(("ratios", "groups"), [([2, 2], [1, 1]), ([3, 1, 3, 1], [2, 1, 2, 1])])
 def test_equal_points_share_a_group(spark, ratios, groups):
     columns = {"province_id": "bigint", "earlier_ratio": "double", "recent_ratio": "double"}
-    points = literal_table(spark, columns, [(number, 1, ratio) for number, ratio in enumerate(ratios)])
+    points = literal_table(
+        spark, columns, [(number, 1, ratio) for number, ratio in enumerate(ratios)]
+    )
     assert [row[-1] for row in tuples(peer_groups.province_peer_groups(points))] == groups
 
 
@@ -118,12 +128,18 @@ def by_period(facts):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_approximate_quantiles_are_within_one_percent_of_rank(spark, request, tables):
     star = Star.from_parquet(spark, request.getfixturevalue(tables))
-    groups = by_period(star.named(P50, P90).toPandas()).groupby(["procedure_name", "metric_name", "period"])
+    groups = by_period(star.named(P50, P90).toPandas()).groupby(
+        ["procedure_name", "metric_name", "period"]
+    )
     rows = sketches.approx_wait_quantiles(star).collect()
     assert len(rows) == groups.ngroups
     for row in rows:
         exact = groups.get_group(row[:3]).indicator_result
-        assert (row.record_count, row.min_wait, row.max_wait) == (len(exact), exact.min(), exact.max())
+        assert (row.record_count, row.min_wait, row.max_wait) == (
+            len(exact),
+            exact.min(),
+            exact.max(),
+        )
         for name, share in sketches.QUANTILES.items():
             assert (exact.astype(float) < row[name]).sum() <= (share + 0.01) * len(exact) + 1
             assert (exact.astype(float) <= row[name]).sum() >= (share - 0.01) * len(exact) - 1

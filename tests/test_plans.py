@@ -25,26 +25,39 @@ def skewed(spark):
     random = Random(1)
     values = [None, 0, 5, 5, 5, -1200, 999.99, 1000, 47000]
     rows = [
-        (number, random.choice(["hot"] * 5 + ["warm", None, f"a{number % 40}", f"b{number}"]), value)
+        (
+            number,
+            random.choice(["hot"] * 5 + ["warm", None, f"a{number % 40}", f"b{number}"]),
+            value,
+        )
         for number in range(600)
         for value in [random.choice([*values, random.randrange(300000) / 100])]
     ]
-    exact = [(number, group, value if value is None else Decimal(str(value))) for number, group, value in rows]
+    exact = [
+        (number, group, value if value is None else Decimal(str(value)))
+        for number, group, value in rows
+    ]
     return literal_table(spark, {"id": "int", "grp": "string", "value": "decimal(10,2)"}, exact)
 
 
 @pytest.mark.parametrize("slices", [1, 7, 250])
 def test_predecessors_match_a_plain_window(configure, skewed, slices):
-    configure({ordering.HOT_GROUP_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": slices} | UNCOALESCED)
+    configure(
+        {ordering.HOT_GROUP_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": slices} | UNCOALESCED
+    )
     window = Window.partitionBy("grp").orderBy("value", "id")
-    expected = skewed.withColumns({"one": F.lag("id").over(window), "two": F.lag("id", 2).over(window)})
+    expected = skewed.withColumns(
+        {"one": F.lag("id").over(window), "two": F.lag("id", 2).over(window)}
+    )
     actual = ordering.with_predecessors(skewed, ["grp"], ["value", "id"], "id", ["one", "two"])
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("slices", [1, 7, 250])
 def test_row_numbers_match_a_plain_window(configure, skewed, slices):
-    configure({ordering.HOT_GROUP_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": slices} | UNCOALESCED)
+    configure(
+        {ordering.HOT_GROUP_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": slices} | UNCOALESCED
+    )
     number = F.row_number().over(Window.partitionBy("grp").orderBy("value", "id")).cast("bigint")
     actual = ordering.with_row_number(skewed, ["grp"], ["value", "id"], "place")
     assert_same_rows(actual, skewed.withColumn("place", number))
@@ -89,7 +102,9 @@ def test_tiled_join_gives_each_pair_once(configure, skewed):
     configure({joins.TILE_ROWS_SETTING: 16})
     left = skewed.where("id < 200").selectExpr("grp", "id AS left_id")
     right = skewed.selectExpr("grp", "id AS right_id")
-    assert_same_rows(joins.tiled_join(left, right, ["grp"]), joins.lookup(left, right, ["grp"], "inner"))
+    assert_same_rows(
+        joins.tiled_join(left, right, ["grp"]), joins.lookup(left, right, ["grp"], "inner")
+    )
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, configure):
@@ -103,7 +118,9 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, conf
     )
     rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 3 > 0, 0, id) AS key", "hash(id) AS x")
     greatest = rows.groupBy("key").agg(F.max("x").alias("greatest"))
-    gaps = joins.lookup(rows, greatest, ["key"]).groupBy("key").agg(F.avg(F.expr("x < greatest").cast("int")))
+    gaps = joins.lookup(rows, greatest, ["key"]).groupBy("key").agg(
+        F.avg(F.expr("x < greatest").cast("int"))
+    )
     assert "skew=true" in final_plan(gaps)
 
 
@@ -132,7 +149,9 @@ def test_name_matching_agrees_with_trying_every_pair(spark):
     def as_regex(search: str) -> str:
         return "".join({"%": ".*", "_": "."}.get(letter, re.escape(letter)) for letter in search)
 
-    expected = [(s, n) for s in searches for n in names if re.search(as_regex(s.lower()), n.lower())]
+    expected = [
+        (s, n) for s in searches for n in names if re.search(as_regex(s.lower()), n.lower())
+    ]
     search_rows = literal_table(spark, {"search": "string"}, [[s] for s in [None, *searches] * 2])
     name_rows = literal_table(spark, {"name": "string"}, [[name] for name in names])
     assert tuples(names_containing(search_rows, "search", name_rows, "name")) == sorted(expected)

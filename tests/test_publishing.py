@@ -22,7 +22,9 @@ AWKWARD_NAME = ' Île "d\'Or", \\ North\nSide '
 
 def read_csv(folder: Path) -> list[dict]:
     parts = sorted(folder.glob("part-*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines(True))]
+    return [
+        row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines(True))
+    ]
 
 
 def export(star, folder, report_type):
@@ -31,7 +33,11 @@ def export(star, folder, report_type):
 
 def test_a_report_rounds_its_figures_and_keeps_awkward_names(spark, tmp_path):
     provinces = records("dim_provinces", (1, "A", AWKWARD_NAME))
-    exports = export(star_of(spark, series([3, 1.1, 1.2], 2021), dim_provinces=provinces), tmp_path / "new", "all")
+    exports = export(
+        star_of(spark, series([3, 1.1, 1.2], 2021), dim_provinces=provinces),
+        tmp_path / "new",
+        "all",
+    )
     assert read_csv(tmp_path / "new" / "provincial_summary_20250304.csv") == [
         {
             "province_name": AWKWARD_NAME,
@@ -48,7 +54,10 @@ def test_a_report_rounds_its_figures_and_keeps_awkward_names(spark, tmp_path):
 
 
 def test_the_benchmark_report_is_sorted_and_has_a_headline(spark, tmp_path):
-    facts = [fact(value, metric="BENCH", **keys) for value, keys in [(95, {"province_id": BIRCH}), (60, {}), (90, {"procedure_id": SCAN})]]
+    facts = [
+        fact(value, metric="BENCH", **keys)
+        for value, keys in [(95, {"province_id": BIRCH}), (60, {}), (90, {"procedure_id": SCAN})]
+    ]
     [result] = export(star_of(spark, facts), tmp_path, "benchmark").values()
     lines = read_csv(tmp_path / result.file_name)
     assert [line["compliance"] for line in lines] == ["90.00", "60.00", "95.00"]
@@ -60,7 +69,9 @@ def test_a_second_run_replaces_the_report_unless_it_fails(spark, tmp_path):
     for wait in (1, 2):
         export(star_of(spark, [fact(wait)]), tmp_path, "provincial")
     star = star_of(spark, [fact(3)])
-    broken = star.facts.withColumn("province_id", F.raise_error("made up for the test").cast("bigint"))
+    broken = star.facts.withColumn(
+        "province_id", F.raise_error("made up for the test").cast("bigint")
+    )
     with pytest.raises(PySparkException):
         export(star.with_facts(broken), tmp_path, "provincial")
     [line] = read_csv(tmp_path / "provincial_summary_20250304.csv")
@@ -139,7 +150,10 @@ def test_an_argument_is_never_sql_text(spark, star):
 
 
 @pytest.mark.parametrize(
-    "call", ["sp_provincial_comparison('Hip Repair', 2021)", "sp_wait_time_trends(p_end_year => 2021)"]
+    "call", [
+        "sp_provincial_comparison('Hip Repair', 2021)",
+        "sp_wait_time_trends(p_end_year => 2021)",
+    ]
 )
 def test_the_year_of_a_call_reaches_every_scan_of_the_facts(spark, configure, star, call):
     configure({"spark.sql.maxMetadataStringLength": 1000})

@@ -33,7 +33,9 @@ from waitscope.operators import (
 
 def peers_with(spark, waits):
     """A star in which each wait belongs to a province of its own."""
-    provinces = records("dim_provinces", *((n, f"P{n}", f"Province {n}") for n in range(len(waits))))
+    provinces = records(
+        "dim_provinces", *((n, f"P{n}", f"Province {n}") for n in range(len(waits)))
+    )
     facts = [fact(wait, province_id=number) for number, wait in enumerate(waits)]
     return star_of(spark, facts, dim_provinces=provinces)
 
@@ -56,7 +58,10 @@ def column(rows, name, order=None):
     ],
 )
 def test_listings_are_sorted_by_code_point(spark, odd_dir, listing, order):
-    keys = [[row[name] for name in order] for row in listing(Star.from_parquet(spark, odd_dir)).collect()]
+    keys = [
+        [row[name] for name in order]
+        for row in listing(Star.from_parquet(spark, odd_dir)).collect()
+    ]
     assert keys and keys == sorted(keys)
 
 
@@ -75,7 +80,11 @@ def test_lookups_without_parameters_list_everything(spark):
 
 
 def test_series_filters(spark):
-    facts = [*series([1, 2, 3], metric="P90", province_id=BIRCH), fact(4, 2019, "P90"), fact(5, 2019)]
+    facts = [
+        *series([1, 2, 3], metric="P90", province_id=BIRCH),
+        fact(4, 2019, "P90"),
+        fact(5, 2019),
+    ]
     found = detail.filtered_series(star_of(spark, facts), "BIR", "hip", (2019, 2020), P90)
     assert column(found, "wait_time_value") == [2, 3]
 
@@ -101,7 +110,11 @@ def test_a_star_can_come_from_a_catalog(spark):
 
 
 def test_total_volume_is_null_only_if_all_facts_are_withheld_volumes(spark):
-    facts = [fact(None, metric="VOL"), fact(None, metric="VOL", province_id=BIRCH), fact(1, province_id=BIRCH)]
+    facts = [
+        fact(None, metric="VOL"),
+        fact(None, metric="VOL", province_id=BIRCH),
+        fact(1, province_id=BIRCH),
+    ]
     cards = scorecards.provincial_performance(star_of(spark, facts))
     assert column(cards, "total_procedure_volume", "province_code") == [None, 0]
 
@@ -122,7 +135,17 @@ def test_procedure_statistics_break_ties_by_name_and_list_long_waits_first(spark
 
 def test_percentile_ranks_round_halves_to_even(spark):
     ranks = comparison.provincial_comparison(peers_with(spark, range(9)))
-    assert column(ranks, "percentile_rank", "wait_time_days") == [100, 88, 75, 62, 50, 38, 25, 12, 0]
+    assert column(ranks, "percentile_rank", "wait_time_days") == [
+        100,
+        88,
+        75,
+        62,
+        50,
+        38,
+        25,
+        12,
+        0,
+    ]
 
 
 def test_a_lone_peer_has_rank_zero_and_no_volume(spark):
@@ -132,13 +155,20 @@ def test_a_lone_peer_has_rank_zero_and_no_volume(spark):
 
 def test_peer_grades_include_their_limits(spark):
     waits = [0.01, 0.03, 0.27, 0.33, 0.39, 0.4, 0.67]
-    grades = column(comparison.provincial_comparison(peers_with(spark, waits)), "performance_category", "wait_time_days")
+    grades = column(
+        comparison.provincial_comparison(peers_with(spark, waits)),
+        "performance_category",
+        "wait_time_days",
+    )
     assert grades == ["Excellent"] * 3 + ["Good", "Fair"] + ["Needs Improvement"] * 2
 
 
 def test_differences_from_the_mean_round_halves_away_from_zero(spark):
     rows = comparison.provincial_comparison(peers_with(spark, [1, 1.01]))
-    assert column(rows, "variance_from_average", "wait_time_days") == [Decimal("-0.01"), Decimal("0.01")]
+    assert column(rows, "variance_from_average", "wait_time_days") == [
+        Decimal("-0.01"),
+        Decimal("0.01"),
+    ]
 
 
 def test_one_procedure_and_year_come_sorted_by_wait(spark):
@@ -165,7 +195,9 @@ def test_compliance_grades_start_at_their_limits(spark):
 def test_a_withheld_latest_wait_scores_zero_and_volume_covers_all_years(spark):
     facts = [*series([50, None]), *series([3, 4], metric="VOL"), fact(100, province_id=NATION)]
     scores = compliance.target_compliance(star_of(spark, [*facts, fact(1, procedure_id=SCAN)]))
-    assert tuples(scores, "province_name", "benchmark_compliance", "compliance_category", "volume") == [
+    assert tuples(
+        scores, "province_name", "benchmark_compliance", "compliance_category", "volume"
+    ) == [
         ("Alder", 0, "Poor", 7),
         ("Nationwide", 90, "Excellent", 0),
     ]

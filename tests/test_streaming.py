@@ -49,7 +49,9 @@ def test_staged_rows_are_stored_once_across_a_crash(spark, warehouse, inbox, aft
         rows = runner.read_inbox(spark, str(inbox), schemas.SHEET_ROWS, files_per_batch=1)
         return ingestion.watch_staged_rows(target, star_of(spark), rows)
 
-    rows = staged("a", line(), line("-1"), [None] * 8, line(), line(data_year="x"), line(metric="?"))
+    rows = staged(
+        "a", line(), line("-1"), [None] * 8, line(), line(data_year="x"), line(metric="?")
+    )
     write_table(inbox / "1.parquet", "sheet_rows", rows[3:])
     write_table(inbox / "2.parquet", "sheet_rows", rows[:3])
     crash(start, warehouse, after_commit)
@@ -124,5 +126,7 @@ def test_a_load_stalls_as_time_passes_and_copies_count_once(spark, warehouse, in
     start, hour = (1, "a", NOON, "in_progress"), timedelta(hours=1)
     first = states_after("1.parquet", start, (2, "b", NOON + hour, "failed"))
     assert first == [("a", "in_progress", 1), ("b", "failed", 1)]
-    second = states_after("2.parquet", start, (3, "b", NOON + hour + timedelta.resolution, "completed"))
+    second = states_after(
+        "2.parquet", start, (3, "b", NOON + hour + timedelta.resolution, "completed")
+    )
     assert second == [("a", "stalled", 1), ("b", "completed", 2)]

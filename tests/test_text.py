@@ -35,7 +35,21 @@ def test_trimming_removes_unicode_white_space_and_nothing_else(spark):
 
 def test_numbers_are_read_strictly(spark):
     numbers = {"+8": 8, "5.": 5, ".5": 0.5, "1.250E+01": 12.5, " -1\xa0": -1, "1e-400": 0}
-    others = ["12d", "1f", "1,034", "0x1p3", "NaN", "inf", "1e999", ".", "1e", "1 2", "١", "\x011", None]
+    others = [
+        "12d",
+        "1f",
+        "1,034",
+        "0x1p3",
+        "NaN",
+        "inf",
+        "1e999",
+        ".",
+        "1e",
+        "1 2",
+        "١",
+        "\x011",
+        None,
+    ]
     assert evaluate(spark, text.to_number, numbers) == list(numbers.values())
     assert evaluate(spark, text.to_number, others) == [None] * len(others)
 
@@ -46,7 +60,9 @@ def test_results_are_rounded_from_their_digits(spark):
 
 
 def test_extreme_exponents_neither_hang_nor_lose_their_sign(spark):
-    tiny, zero, huge, negative = evaluate(spark, hundredths, ["1e-999999999", "0e99", "1e300", "-1e30"])
+    tiny, zero, huge, negative = evaluate(
+        spark, hundredths, ["1e-999999999", "0e99", "1e300", "-1e30"]
+    )
     assert tiny == zero == 0
     assert huge >= 10**8 and negative < 0
 
@@ -63,13 +79,23 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, cells):
 
 
 def test_searches_ignore_case_and_know_two_wildcards_but_no_escape(spark):
-    searches = {"ÎLE": True, "î_e": True, "n%e": True, "": True, "ile": False, "\\_": False, "w\\ ": False}
+    searches = {
+        "ÎLE": True,
+        "î_e": True,
+        "n%e": True,
+        "": True,
+        "ile": False,
+        "\\_": False,
+        "w\\ ": False,
+    }
     found = evaluate(spark, lambda search: text.contains(F.lit("New Île"), search), searches)
     assert found == list(searches.values())
 
 
 def test_fixed_point_has_no_separators(spark):
-    written = evaluate(spark, lambda cell: text.fixed_point(cell.cast("double"), 1), ["12345", None])
+    written = evaluate(
+        spark, lambda cell: text.fixed_point(cell.cast("double"), 1), ["12345", None]
+    )
     assert written == ["12345.0", "N/A"]
 
 
@@ -77,5 +103,7 @@ def test_percent_change_from_zero(spark):
     columns = {"old": "int", "new": "int"}
     rows = literal_table(spark, columns, [(0, 5), (0, 0), (0, None), (8, 10)])
     old, new = F.col("old"), F.col("new")
-    changes = rows.select(percent_change(old, new), percent_change(old, new, infinite_from_zero=True))
+    changes = rows.select(
+        percent_change(old, new), percent_change(old, new, infinite_from_zero=True)
+    )
     assert changes.collect() == [(None, math.inf), (None, 0), (None, None), (25, 25)]

@@ -45,7 +45,12 @@ def test_the_interpretation_states_p_even_without_significance(spark):
 
 def test_flat_samples_cannot_be_tested(spark):
     forward, _ = answers(spark, two_sample.compare_provinces, [0.1] * 3, [0.7] * 3)
-    assert (forward.std1, forward.cohens_d, forward.p_value, forward.effect_size) == (0, None, None, None)
+    assert (
+        forward.std1,
+        forward.cohens_d,
+        forward.p_value,
+        forward.effect_size,
+    ) == (0, None, None, None)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +63,11 @@ def test_flat_samples_cannot_be_tested(spark):
 )
 def test_mann_whitney_of_worked_examples(spark, first, second, expected):
     forward, backward = answers(spark, two_sample.mann_whitney, first, second)
-    assert (forward.u_statistic, forward.method, forward.p_value) == pytest.approx(expected, abs=1e-6)
+    assert (
+        forward.u_statistic,
+        forward.method,
+        forward.p_value,
+    ) == pytest.approx(expected, abs=1e-6)
     assert forward.u_statistic + backward.u_statistic == len(first) * len(second)
 
 
@@ -97,4 +106,7 @@ def test_mann_whitney_probabilities_agree_with_brute_force(spark, odd_dir):
     assert {row.method for row in rows} == {"exact", "asymptotic"}
     for row in rows:
         expected = brute_force_p_value(sample(row, row.province1), sample(row, row.province2))
-        assert (row.p_value, row.is_significant) == (pytest.approx(expected, abs=1e-12), expected < 0.05)
+        assert (row.p_value, row.is_significant) == (
+            pytest.approx(expected, abs=1e-12),
+            expected < 0.05,
+        )

@@ -18,7 +18,9 @@ from waitscope.sources import workbooks, xlsx
 from waitscope.sources.workbooks import DATA_SHEET
 
 DELIVERIES = {
-    "good": workbook(line(), [None] * 8, line(data_year=2030), line(data_year="2019FY"), ["NA"] * 8),
+    "good": workbook(
+        line(), [None] * 8, line(data_year=2030), line(data_year="2019FY"), ["NA"] * 8
+    ),
     "headers only": workbook(),
     "no usable row": workbook([None, "Provincial", "East"]),
     "old years": workbook(line(data_year=1999)),
@@ -55,7 +57,12 @@ def test_a_sheet_of_many_chunks_is_read_whole():
 
 @pytest.mark.parametrize(
     "rows",
-    ['<row r="4"><c', '<row><c t="s"><v>9</v></c></row>', '<row r="x"/>', '<row><c r="ZZZZZ1"/></row>'],
+    [
+        '<row r="4"><c',
+        '<row><c t="s"><v>9</v></c></row>',
+        '<row r="x"/>',
+        '<row><c r="ZZZZZ1"/></row>',
+    ],
 )
 def test_damage_inside_a_sheet_makes_the_file_unreadable(rows):
     with pytest.raises(xlsx.UnreadableWorkbookError):
@@ -77,7 +84,9 @@ def test_sample_workbooks_agree_with_a_reading_by_patterns(medium_dir):
         return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
 
     compared = 0
-    for content in pq.read_table(Path(medium_dir, "workbook_files.parquet"))["file_bytes"].to_pylist():
+    for content in pq.read_table(
+        Path(medium_dir, "workbook_files.parquet")
+    )["file_bytes"].to_pylist():
         if not zipfile.is_zipfile(io.BytesIO(content)) or not xlsx.read_sheet(content, DATA_SHEET):
             continue
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -86,7 +95,9 @@ def test_sample_workbooks_agree_with_a_reading_by_patterns(medium_dir):
         sheets = [
             {
                 (int(row), ord(column) - ord("A")): text
-                for column, row, kind, xml in re.findall(r'<c r="(.)(\d+)"(.*?)>(.*?)</c>', sheet, re.S)
+                for column, row, kind, xml in re.findall(
+                    r'<c r="(.)(\d+)"(.*?)>(.*?)</c>', sheet, re.S
+                )
                 if (text := shared[int(joined(xml))] if kind == ' t="s"' else joined(xml))
             }
             for sheet in members.values()
@@ -99,7 +110,9 @@ def test_sample_workbooks_agree_with_a_reading_by_patterns(medium_dir):
 
 def test_headers_match_trimmed_in_any_order_and_the_leftmost_wins(spark):
     headers = ["Remark", "\xa0Metric ", "Data year", "Metric", "region", None]
-    content = workbook(["x", " Volume", 2020, "ignored", "East", "y"], ["only a remark"], headers=headers)
+    content = workbook(
+        ["x", " Volume", 2020, "ignored", "East", "y"], ["only a remark"], headers=headers
+    )
     rows = workbooks.staged_rows(decoded(spark, {"a": content}))
     assert tuples(rows) == [("a", 4, None, None, None, None, " Volume", "2020", None, None)]
 
@@ -140,7 +153,9 @@ def test_gates(spark):
 
 
 def test_sheet_structure(spark):
-    gappy = workbook([None] * 9 + ["note"], [None] * 8 + ["stray"], headers=[*HEADERS, None, "Remark"])
+    gappy = workbook(
+        [None] * 9 + ["note"], [None] * 8 + ["stray"], headers=[*HEADERS, None, "Remark"]
+    )
     structure = delivery_checks.sheet_structure(decoded(spark, DELIVERIES | {"gappy": gappy}))
     assert tuples(structure) == [
         ("gappy", True, 1, 9, 0, 0, 0, 100 / 9),

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 _SETTLED_SCALE = 1e14
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of a decimal to twenty places, where `avg` keeps only six."""
-    return F.try_divide(F.sum(value), F.count(value))
+def quotient(total: Column, count: Column) -> Column:
+    """The double nearest to a total with two decimals over a count; null if the count is 0."""
+    return F.try_divide((total * 100).cast("double"), count * 100)
+
+
+def rounded_quotient(total: Column, count: Column) -> Column:
+    """A decimal total over a count, rounded to one place with halves away from zero."""
+    return F.try_divide(total.cast("decimal(22,2)"), count).cast("decimal(10,1)")
 
 
 def mean(value: Column | str) -> Column:
-    """Aggregate: the mean of a decimal, as a double."""
-    return exact_mean(value).cast("double")
+    """Aggregate: the mean of a measure as a double, where `avg` would keep only six decimals."""
+    return quotient(F.sum(value), F.count(value))
 
 
 def rounded_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of a decimal, rounded to one place with halves away from zero."""
-    return exact_mean(value).cast("decimal(10,1)")
+    """Aggregate: the mean of a measure, rounded to one place with halves away from zero."""
+    return rounded_quotient(F.sum(value), F.count(value))
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:

@@ -43,7 +43,7 @@ _SMALLEST_AMOUNT = 1e-3
 
 def is_filled(cell: Column) -> Column:
     """Whether the untrimmed cell holds something other than a missing marker; null for null."""
-    return ~cell.isin(*MISSING_MARKERS)
+    return F.find_in_set(cell, F.lit(",".join(MISSING_MARKERS))) == 0
 
 
 def null_if_missing(cell: Column) -> Column:
@@ -89,8 +89,11 @@ def contains(name: Column | str, search: Column) -> Column:
 
     In the search, `%` stands for any text and `_` for one character; nothing escapes them.
     """
-    literal_backslashes = F.replace(F.lower(search), F.lit("\\"), F.lit("\\\\"))
-    return F.like(F.lower(name), F.concat(F.lit("%"), literal_backslashes, F.lit("%")))
+    name, search = F.lower(name), F.lower(search)
+    pattern = F.concat(F.lit("%"), F.replace(search, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    # LIKE compiles its pattern anew for every row, so plain searches take a faster way.
+    has_wildcard = search.contains("%") | search.contains("_")
+    return F.when(has_wildcard, F.like(name, pattern)).otherwise(name.contains(search))
 
 
 def fixed_point(number: Column, decimals: int) -> Column:

@@ -36,7 +36,8 @@ def forecast_waits(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     yearly = yearly_figures(star, P50, mean(VALUE))
     log_wait = F.log1p(F.greatest("figure", F.lit(0.0)))
     history = materialize(with_features(yearly.where(F.col("data_year") < year), log_wait))
-    step = F.greatest(F.least(_fit_step(history).column(), F.lit(_LARGEST_STEP)), F.lit(-_LARGEST_STEP))
+    step = _fit_step(history).column()
+    step = F.greatest(F.least(step, F.lit(_LARGEST_STEP)), F.lit(-_LARGEST_STEP))
     return with_outcome(history, yearly, year).select(
         *OFFER,
         F.col("figure").alias("last_wait"),
@@ -56,7 +57,7 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
 
 def _fit_step(history: DataFrame) -> LinearScore:
     """Least absolute deviations by reweighted least squares, which sudden jumps do not sway."""
-    known = history.where(F.isnotnull("next_level")).selectExpr(*FEATURES, "next_level - level label")
+    known = history.selectExpr(*FEATURES, "next_level - level AS label").dropna()
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE)
     score, weight = LinearScore(), F.lit(1.0)
     assembler = VectorAssembler(inputCols=[*FEATURES], outputCol="features")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.domain import PROVINCIAL_LEVEL
@@ -11,7 +12,7 @@ from waitscope.sources.star import Star
 
 OFFER = ("province_id", "procedure_id")
 
-# How many years each set of features looks back, the current one included.
+# How many yearly figures each set of features looks back on, the current one included.
 SPANS = (3, 6, 30)
 FEATURES = tuple(f"{kind}_{span}" for span in SPANS for kind in ("pull", "drift"))
 
@@ -32,7 +33,8 @@ class LinearScore:
     def of(cls, model, features: Sequence[str]) -> "LinearScore":
         """The score of a fitted linear model of Spark ML."""
         weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients)
-        return cls(round(model.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
+        intercept = round(model.intercept, _WEIGHT_DECIMALS)
+        return cls(intercept, dict(zip(features, weights, strict=True)))
 
     def column(self) -> Column:
         """The score of a row."""
@@ -52,29 +54,36 @@ def with_features(yearly: DataFrame, level: Column) -> DataFrame:
     `pull` is the distance from the level to its recent mean, and `drift` how far the recent
     trend carries that mean by next year. A window holds one row per year.
     """
-    series = Window.partitionBy(*OFFER).orderBy("data_year")
-    features = {}
-    for span in SPANS:
-        past = series.rangeBetween(1 - span, 0)
-        count, mean_year, mean_level, mean_square, mean_product = (
-            F.expr(aggregate).over(past)
-            for aggregate in (
-                "count(*)",
-                "avg(data_year)",
-                "avg(level)",
-                "avg(double(data_year) * data_year)",
-                "avg(data_year * level)",
-            )
-        )
-        spread = mean_square - mean_year * mean_year + _SLOPE_DAMPING / count
-        slope = (mean_product - mean_year * mean_level) / spread
-        features[f"pull_{span}"] = mean_level - F.col("level")
-        features[f"drift_{span}"] = slope * (F.col("data_year") + 1 - mean_year)
-    features["next_level"] = F.max("level").over(series.rangeBetween(1, 1))
-    return yearly.withColumn("level", level).withColumns(features)
+    series = f"PARTITION BY {', '.join(OFFER)} ORDER BY data_year"
+    year = "double(data_year)"
+    terms = {"n": "1", "x": year, "y": "level", "xx": f"{year} * {year}", "xy": f"{year} * level"}
+    running = (f"sum({term}) OVER ({series}) AS {name}" for name, term in terms.items())
+    recent = (
+        f"{name} - lag({name}, {span}, 0) OVER ({series}) AS {name}{span}"
+        for name in terms
+        for span in SPANS
+    )
+    following = f"""CASE WHEN lead(data_year) OVER ({series}) - 1 = data_year
+                         THEN lead(level) OVER ({series}) END"""
+    return (
+        yearly.withColumn("level", level)
+        .selectExpr("*", *running, f"{following} AS next_level")
+        .selectExpr("*", *recent)
+        .selectExpr(*yearly.columns, "level", "next_level", *chain(*map(_features, SPANS)))
+    )
 
 
 def with_outcome(history: DataFrame, yearly: DataFrame, year: int) -> DataFrame:
     """The rows of the year before `year`, with the `outcome` that `year` brought, if any."""
     outcomes = yearly.where(F.col("data_year") == year).selectExpr(*OFFER, "figure AS outcome")
     return history.where(F.col("data_year") == year - 1).join(outcomes, [*OFFER], "left")
+
+
+def _features(span: int) -> tuple[str, str]:
+    """The two features of a span, from its sums of years (x) and levels (y)."""
+    n, x, y, xx, xy = (f"{name}{span}" for name in ("n", "x", "y", "xx", "xy"))
+    slope = f"({xy} - {x} * {y} / {n}) / ({xx} - {x} * {x} / {n} + {_SLOPE_DAMPING})"
+    return (
+        f"{y} / {n} - level AS pull_{span}",
+        f"{slope} * (data_year + 1 - {x} / {n}) AS drift_{span}",
+    )

@@ -33,7 +33,8 @@ def estimate_missing_waits(star: Star) -> DataFrame:
         .where(F.col("known_years") >= MIN_TREND_POINTS)
         .withColumn("data_year", F.explode("withheld_years"))
     )
-    return lookup(waits.where(F.isnull(VALUE)), estimates, [*SITE, "data_year"], "inner").selectExpr(
+    withheld = waits.where(F.isnull(VALUE))
+    return lookup(withheld, estimates, [*SITE, "data_year"], "inner").selectExpr(
         "wait_time_id",
         "data_year",
         "known_years",

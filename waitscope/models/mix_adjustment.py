@@ -59,6 +59,7 @@ def mix_adjusted_waits(
 
 def _observations(star: Star, years: Years) -> DataFrame:
     """Per province, its `offers`: one log mean wait for each of its procedures."""
+    offer = F.struct("procedure_id", F.log("wait").alias("log_wait"))
     provinces = (
         star.measurements(P50, years=years)
         .where(F.col(VALUE) > 0)
@@ -66,7 +67,7 @@ def _observations(star: Star, years: Years) -> DataFrame:
         .agg(mean(VALUE).alias("wait"))
         .groupBy("province_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(procedure_id, ln(wait) AS log_wait))) AS offers"),
+            F.sort_array(F.collect_list(offer)).alias("offers"),
             F.avg("wait").alias("raw_mean_wait"),
         )
     )

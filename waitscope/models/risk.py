@@ -54,7 +54,7 @@ def risk_accuracy(risks: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(history: DataFrame) -> LinearScore:
-    known = history.where(F.isnotnull("next_level")).selectExpr(*_INPUTS, "double(next_level < 0) label")
+    known = history.selectExpr(*_INPUTS, "double(next_level < 0) AS label").dropna()
     assembler = VectorAssembler(inputCols=[*_INPUTS], outputCol="features")
     with cached(assembler.transform(known).select("features", "label")) as examples:
         outcome_counts = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()

@@ -52,13 +52,14 @@ def audit_changes(audit: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def weekly_review(audit: DataFrame) -> DataFrame:
-    """Per week and kind of load: outcomes, durations, and failures not made good by a later load."""
+    """Per week and kind of load: outcomes, durations, and failures that were never made good."""
     keys = ["week_start", "load_kind"]
     completed, failed = F.col("load_status") == COMPLETED, F.col("load_status") == FAILED
+    is_refresh = F.col("source_file") == REFRESH_SOURCE
     loads = audit.where(F.isnotnull("load_timestamp")).withColumns(
         {
             "week_start": F.trunc(F.to_date("load_timestamp"), "week"),
-            "load_kind": F.when(F.col("source_file") == REFRESH_SOURCE, "refresh").otherwise("file"),
+            "load_kind": F.when(is_refresh, "refresh").otherwise("file"),
         }
     )
     successes = (
@@ -83,7 +84,9 @@ def weekly_review(audit: DataFrame) -> DataFrame:
     durations = (
         histograms.standings(loads, keys, seconds)
         .groupBy(*keys)
-        .agg(histograms.median(seconds).alias("median_seconds"), F.max(seconds).alias("max_seconds"))
+        .agg(
+            histograms.median(seconds).alias("median_seconds"), F.max(seconds).alias("max_seconds")
+        )
     )
     return outcomes.join(durations, keys, "left")
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.domain import PAIR, REPORT_YEAR, TREND_YEARS, VALUE, Years
-from waitscope.functions.exact import exact_mean, mean
+from waitscope.functions.exact import mean
 from waitscope.operators.compliance import benchmark_analysis
 from waitscope.plans import histograms
 from waitscope.plans.joins import expand_by_catalog, lookup
+from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 # How many interquartile ranges the whiskers of a box plot may reach.
@@ -43,8 +44,8 @@ def procedure_averages(waits: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.orderBy("avg_wait", "procedure_name"))
     return (
         waits.groupBy("procedure_name")
-        .agg(F.count("*").alias("record_count"), exact_mean(VALUE).alias("avg_wait"))
-        .withColumns({"avg_wait": F.col("avg_wait").cast("double"), "position": position})
+        .agg(F.count("*").alias("record_count"), mean(VALUE).alias("avg_wait"))
+        .withColumn("position", position)
     )
 
 
@@ -57,7 +58,7 @@ def yearly_averages(waits: DataFrame) -> DataFrame:
 
 def heatmap_matrix(waits: DataFrame) -> DataFrame:
     """The mean wait of every place in the province by procedure matrix; null for an empty one."""
-    means = waits.groupBy(*PAIR).agg(mean(VALUE).alias("avg_wait"))
+    means = _pair_means(waits)
     matrix_columns = (
         means.select("procedure_name")
         .distinct()
@@ -77,7 +78,7 @@ def heatmap_wide(waits: DataFrame, procedures: Sequence[str] | None = None) -> D
 
     Without `procedures`, Spark first finds those that occur, up to `spark.sql.pivotMaxValues`.
     """
-    means = waits.groupBy(*PAIR).agg(mean(VALUE).alias("avg_wait"))
+    means = _pair_means(waits)
     return means.groupBy("province_name").pivot("procedure_name", procedures).max("avg_wait")
 
 
@@ -147,13 +148,18 @@ def benchmark_points(
     )
 
 
+def _pair_means(waits: DataFrame) -> DataFrame:
+    """Materialized, because a heat map reads them for its columns and again for its lines."""
+    return materialize(waits.groupBy(*PAIR).agg(mean(VALUE).alias("avg_wait")))
+
+
 def _describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         histograms.accumulate(counts, keys, VALUE)
         .groupBy(*keys)
         .agg(
             F.coalesce(F.max("group_size"), F.lit(0)).alias("record_count"),
-            (F.max("group_total") / F.max("group_size")).cast("double").alias("avg_wait"),
+            F.max(histograms.group_mean()).alias("avg_wait"),
             histograms.median(VALUE).alias("median_wait"),
             F.min(VALUE).alias("min_wait"),
             F.max(VALUE).alias("max_wait"),

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import P50, PROVINCIAL_LEVEL, REGIONAL_LEVEL, REPORT_YEAR, SITE, VALUE, VOL
 from waitscope.functions import labels
-from waitscope.functions.exact import cross_difference, mean, whole_number
+from waitscope.functions.exact import (
+    cross_difference,
+    mean,
+    quotient,
+    rounded_quotient,
+    whole_number,
+)
 from waitscope.functions.measures import greatest_of, province_with_least, value_of
 from waitscope.operators.detail import with_volume
 from waitscope.plans import histograms
@@ -33,18 +39,15 @@ def provincial_comparison(
 def rank_against_peers(star: Star, facts: DataFrame) -> DataFrame:
     """The rows of `provincial_comparison` for named facts of any metrics, with `metric_name`."""
     keys = (*PEER_GROUP, "metric_name")
-    wait, average = F.col(VALUE), histograms.group_mean()
-    percentile = F.expr(
-        "try_divide(100 * CAST(group_size - below - frequency AS decimal(19,0)), group_size - 1)"
-    )
-    grade = labels.peer_grade(wait, F.col("group_total"), F.col("group_size"))
+    wait, total, size = F.col(VALUE), F.col("group_total"), F.col("group_size")
+    percentile = "int(rint(100 * (group_size - below - frequency) / greatest(group_size - 1, 1)))"
     grades = histograms.standings(facts, keys, VALUE).select(
         *keys,
         wait,
-        average.cast("double").alias("national_average"),
-        (wait - average).cast("decimal(11,2)").alias("variance_from_average"),
-        F.coalesce(F.bround(percentile).cast("int"), F.lit(0)).alias("percentile_rank"),
-        grade.alias("performance_category"),
+        histograms.group_mean().alias("national_average"),
+        (wait - total / size).cast("decimal(11,2)").alias("variance_from_average"),
+        F.expr(percentile).alias("percentile_rank"),
+        labels.peer_grade(wait, total, size).alias("performance_category"),
     )
     graded = with_volume(star, facts).join(grades, [*keys, VALUE])
     return graded.select(
@@ -101,7 +104,7 @@ def comparison_summary(
     spread = cross_difference("size", "squares", "total", "total")
     return figures.select(
         *PEER_GROUP,
-        F.expr("double(total / size) AS national_average"),
+        quotient(F.col("total"), F.col("size")).alias("national_average"),
         "median_wait",
         F.sqrt(F.try_divide(spread, F.expr("double(size) * (size - 1)"))).alias("std_dev"),
         F.expr("worst_wait - best_wait AS wait_range"),
@@ -112,7 +115,9 @@ def comparison_summary(
     )
 
 
-def best_worst_ranks(star: Star, procedure: str | None = None, year: int | None = None) -> DataFrame:
+def best_worst_ranks(
+    star: Star, procedure: str | None = None, year: int | None = None
+) -> DataFrame:
     """Number the median waits of each procedure and year from both ends; ties go by name."""
     tie = [*PEER_GROUP, VALUE]
     tie_break = ["province_name", "wait_time_id"]
@@ -148,13 +153,12 @@ def regional_comparison(
         )
         .where("wait_count > 0")
     )
-    average = F.sum("wait_total").cast("decimal(20,2)") / F.sum("wait_count")
     return (
         star.join_provinces(areas)
         .where(F.isnotnull("region"))
         .groupBy(*PEER_GROUP, "region")
         .agg(
-            average.cast("decimal(10,1)").alias("avg_wait_time"),
+            rounded_quotient(F.sum("wait_total"), F.sum("wait_count")).alias("avg_wait_time"),
             F.min("shortest").alias("min_wait_time"),
             F.max("longest").alias("max_wait_time"),
             F.count_distinct("province_id").alias("provinces_count"),
@@ -182,7 +186,7 @@ def subregion_comparison(star: Star) -> DataFrame:
         *peers,
         "wait_days",
         F.col("group_size").alias("subregion_count"),
-        histograms.group_mean().cast("double").alias("subregion_average"),
+        histograms.group_mean().alias("subregion_average"),
         F.expr("below + 1 AS wait_rank"),
         "province_wait",
         F.expr("wait_days - province_wait AS gap_to_province"),
@@ -222,7 +226,9 @@ def national_reconciliation(star: Star) -> DataFrame:
     )
 
 
-def _peer_facts(star: Star, procedure: str | None, year: int | None, metric: str = P50) -> DataFrame:
+def _peer_facts(
+    star: Star, procedure: str | None, year: int | None, metric: str = P50
+) -> DataFrame:
     return _of_procedure(star.named(metric, years=year), procedure)
 
 

@@ -23,7 +23,9 @@ from waitscope.functions.measures import greatest_of, value_of
 from waitscope.sources.star import Star
 
 
-def benchmark_analysis(star: Star, province: str | None = None, year: int | None = None) -> DataFrame:
+def benchmark_analysis(
+    star: Star, province: str | None = None, year: int | None = None
+) -> DataFrame:
     """Reported compliance beside waits and volume, per province, procedure and year.
 
     `province` keeps the names that contain it, ignoring case.
@@ -56,7 +58,9 @@ def assessments(star: Star, province: str | None = None, year: int | None = None
     return reported.groupBy(*PAIR, "data_year").agg(F.max(VALUE).alias("benchmark_compliance"))
 
 
-def benchmark_summary(star: Star, province: str | None = None, year: int | None = None) -> DataFrame:
+def benchmark_summary(
+    star: Star, province: str | None = None, year: int | None = None
+) -> DataFrame:
     """Per year, the mean reported compliance and the number of assessments in each grade."""
     compliance = F.col("benchmark_compliance")
     grade_counts = [

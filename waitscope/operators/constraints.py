@@ -43,13 +43,13 @@ class Rule(NamedTuple):
 
 def value_rules() -> list[Rule]:
     """The rules that a fact can be checked against without the dimensions."""
-    year, result = F.col("data_year"), F.col(VALUE)
+    year, result, flag = F.col("data_year"), F.col(VALUE), F.col("data_quality_flag")
     return [
         Rule("data_year", "not_null", year.isNull()),
         Rule("data_year", "year_range", ~year.between(*STORABLE_YEARS)),
         Rule(VALUE, "negative", result <= -_ROUNDING_MARGIN),
         Rule(VALUE, "too_large", result >= RESULT_LIMIT - _ROUNDING_MARGIN),
-        Rule("data_quality_flag", "allowed_values", ~F.col("data_quality_flag").isin(*QUALITY_FLAGS)),
+        Rule("data_quality_flag", "allowed_values", ~flag.isin(*QUALITY_FLAGS)),
         Rule("region_name", "too_long", F.length("region_name") > MAX_REGION_LENGTH),
     ]
 
@@ -113,9 +113,9 @@ def duplicate_dimension_keys(star: Star) -> DataFrame:
     """The ids and codes that occur more than once in their dimension."""
     keys = {
         table: star.table(table).selectExpr(
-            f"stack(2, '{member_id}', string({member_id}), '{code}', {code}) AS (column_name, value)"
+            f"stack(2, '{key}', string({key}), '{code}', {code}) AS (column_name, value)"
         )
-        for table, (member_id, code) in UNIQUE_COLUMNS.items()
+        for table, (key, code) in UNIQUE_COLUMNS.items()
     }
     return (
         stack("table_name", keys)

@@ -4,6 +4,8 @@
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from waitscope.sources.workbooks import HEADER_ROW, MISSING_COLUMNS
 
 
 def load_gates(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
-    """Per workbook, whether its load may go on. Years out of range are counted but never stop it."""
+    """Per workbook, whether its load may go on. Years out of range never stop it."""
     problem, extracted = F.max("problem"), F.expr("count_if(NOT is_blank)")
     is_open = problem.isNull()
     return (
@@ -45,7 +47,7 @@ def sheet_structure(lines: DataFrame, years: Years = COVERED_YEARS) -> DataFrame
         .withColumn("filled", F.when(is_data, F.size(F.filter("cells", is_filled))).otherwise(0))
         .groupBy("source_file")
         .agg(
-            F.max(F.when(filled > 0, F.col("source_row") - HEADER_ROW).otherwise(0)).alias("height"),
+            F.expr(f"max(IF(filled > 0, source_row - {HEADER_ROW}, 0)) AS height"),
             F.max(F.when(~is_data, F.size(F.array_compact("cells")))).alias("width"),
             F.max(F.array_size(F.split("problem_detail", ", "))).alias("missing_columns"),
             F.count_if(filled > 0).alias("used_rows"),
@@ -116,14 +118,14 @@ def column_completeness(
 ) -> DataFrame:
     """Per staged file and column, the share of filled cells. An absent column counts as empty."""
     cells = schemas.pad(staged, dict.fromkeys(columns, "string"))
-    in_use = " AND ".join(["true", *(f"{name} > 0" for name in columns if name not in may_be_empty)])
+    in_use = (F.col(name) > 0 for name in columns if name not in may_be_empty)
     return (
         cells.groupBy("source_file")
         .agg(
             F.count("*").alias("total_rows"),
             *(F.count_if(is_filled(F.col(name))).alias(name) for name in columns),
         )
-        .withColumn("file_is_valid", F.expr(in_use))
+        .withColumn("file_is_valid", reduce(and_, in_use, F.lit(True)))
         .unpivot(
             ["source_file", "total_rows", "file_is_valid"], [*columns], "column_name", "filled_rows"
         )

@@ -88,7 +88,8 @@ def insights_by_province(waits: DataFrame) -> DataFrame:
         )
     )
     counts = ["increasing_series", "decreasing_series"]
-    return lookup(high, trends, province).fillna(0, counts).select(*trends.columns, *high.columns[1:])
+    figures = lookup(high, trends, province).fillna(0, counts)
+    return figures.select(*trends.columns, *high.columns[1:])
 
 
 def _latest_totals(waits: DataFrame, keys: Sequence[str]) -> DataFrame:

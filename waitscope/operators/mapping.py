@@ -1,4 +1,4 @@
-"""From the names in a delivery to dimension ids. Of members that share a name, the lowest id wins."""
+"""From delivered names to dimension ids. Of members that share a name, the lowest id wins."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ UNMAPPED_REASON = "Missing dimension mapping"
 
 def map_dimension_keys(star: Star, rows: DataFrame) -> DataFrame:
     """Add the four ids to cleaned rows by exact name, and a `reject_reason` if one is unknown."""
-    levels = star.levels.selectExpr("level_id AS reporting_level_id", "level_name AS reporting_level")
+    levels = star.levels.selectExpr(
+        "level_id AS reporting_level_id", "level_name AS reporting_level"
+    )
     catalogs = (
         (star.procedures, "procedure_name", "procedure_id"),
         (star.metrics, "metric_name", "metric_id"),

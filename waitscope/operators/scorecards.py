@@ -1,11 +1,11 @@
 """Scorecards: waits, compliance and volume side by side, for one grouping each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.domain import BENCH, CANCER_CATEGORY, P50, P90, PAIR, REPORT_YEAR, VALUE, VOL
 from waitscope.functions import labels
-from waitscope.functions.exact import exact_mean, mean, rounded_mean, whole_number
+from waitscope.functions.exact import mean, quotient, rounded_mean, rounded_quotient, whole_number
 from waitscope.functions.measures import greatest_of, province_with_least, value_of, volume_total
 from waitscope.plans.histograms import standings
 from waitscope.plans.joins import lookup
@@ -15,32 +15,19 @@ from waitscope.sources.star import Star
 
 def provincial_performance(star: Star) -> DataFrame:
     """Each province over all years: coverage, mean wait, mean compliance and volume."""
-    wait, compliance = value_of(P50), value_of(BENCH)
-    by_procedure = (
-        star.join_procedures(star.measurements(nulls=True))
-        .groupBy("province_id", "procedure_id")
+    facts = star.join_procedures(star.measurements(nulls=True))
+    by_province = (
+        _subtotals(facts, "province_id", "procedure_id")
+        .groupBy("province_id")
         .agg(
-            F.count(VALUE).alias("value_count"),
-            F.sum(wait).alias("wait_total"),
-            F.count(wait).alias("wait_count"),
-            F.sum(compliance).alias("compliance_total"),
-            F.count(compliance).alias("compliance_count"),
-            volume_total().alias("volume"),
-            F.max("data_year").alias("last_year"),
+            F.count("*").alias("procedures_offered"),
+            F.count_if(F.col("value_count") > 0).alias("procedures_with_data"),
+            quotient(*_total_and_count("wait")).alias("avg_median_wait_time"),
+            quotient(*_total_and_count("compliance")).alias("avg_benchmark_compliance"),
+            F.sum("volume").cast("decimal(20,2)").alias("total_procedure_volume"),
+            F.max("last_year").alias("latest_data_year"),
         )
     )
-    mean_wait = F.try_divide(F.sum("wait_total").cast("double"), F.sum("wait_count"))
-    mean_compliance = F.try_divide(
-        F.sum("compliance_total").cast("double"), F.sum("compliance_count")
-    )
-    by_province = by_procedure.groupBy("province_id").agg(
-        F.count("*").alias("procedures_offered"),
-        F.count_if(F.col("value_count") > 0).alias("procedures_with_data"),
-        mean_wait.alias("avg_median_wait_time"),
-        mean_compliance.alias("avg_benchmark_compliance"),
-        F.sum("volume").cast("decimal(20,2)").alias("total_procedure_volume"),
-        F.max("last_year").alias("latest_data_year"),
-    )
     return star.join_provinces(by_province).select(
         "province_code", "province_name", "region", *by_province.columns[1:]
     )
@@ -125,25 +112,33 @@ def procedure_statistics(
 
     `procedure` keeps the names that contain it, ignoring case.
     """
-    figures = procedure_figures(star.named(years=year, procedure=procedure, nulls=True))
+    figures = procedure_figures(star, procedure, year)
     ordered = figures.orderBy("data_year", F.desc_nulls_first("unrounded_wait"), "procedure_name")
     return ordered.drop("unrounded_wait")
 
 
-def procedure_figures(facts: DataFrame) -> DataFrame:
-    """The rows of `procedure_statistics` for named facts, unsorted and with `unrounded_wait`."""
-    wait = value_of(P50)
-    reporting = F.when(wait.isNotNull(), F.col("province_id"))
-    return facts.groupBy("procedure_name", "procedure_category", "data_year").agg(
-        whole_number(volume_total()).alias("total_national_volume"),
-        rounded_mean(wait).alias("avg_median_wait_time"),
-        F.min(wait).alias("min_median_wait_time"),
-        F.max(wait).alias("max_median_wait_time"),
-        F.count_distinct(reporting).alias("provinces_reporting"),
-        province_with_least(wait).alias("best_performing_province"),
-        province_with_least(-wait).alias("worst_performing_province"),
-        rounded_mean(value_of(BENCH)).alias("national_benchmark_compliance"),
-        exact_mean(wait).alias("unrounded_wait"),
+def procedure_figures(
+    star: Star, procedure: str | None = None, year: int | None = None
+) -> DataFrame:
+    """The rows of `procedure_statistics`, unsorted and with their `unrounded_wait`."""
+    keys = ("procedure_name", "procedure_category", "data_year")
+    facts = star.join_procedures(star.measurements(years=year, nulls=True), search=procedure)
+    shortest, longest = F.col("shortest_wait"), F.col("longest_wait")
+    compliance = rounded_quotient(*_total_and_count("compliance"))
+    return (
+        star.join_provinces(_subtotals(facts, *keys, "province_id"))
+        .groupBy(*keys)
+        .agg(
+            whole_number(F.sum("volume")).alias("total_national_volume"),
+            rounded_quotient(*_total_and_count("wait")).alias("avg_median_wait_time"),
+            F.min(shortest).alias("min_median_wait_time"),
+            F.max(longest).alias("max_median_wait_time"),
+            F.count(shortest).alias("provinces_reporting"),
+            province_with_least(shortest).alias("best_performing_province"),
+            province_with_least(-longest).alias("worst_performing_province"),
+            compliance.alias("national_benchmark_compliance"),
+            quotient(*_total_and_count("wait")).alias("unrounded_wait"),
+        )
     )
 
 
@@ -226,5 +221,25 @@ def _headline_figures(star: Star) -> DataFrame:
     )
 
 
+def _subtotals(facts: DataFrame, *keys: str) -> DataFrame:
+    """Figures that add up over groups, so that far fewer rows need their province looked up."""
+    wait, compliance = value_of(P50), value_of(BENCH)
+    return facts.groupBy(*keys).agg(
+        F.count(VALUE).alias("value_count"),
+        F.sum(wait).alias("wait_total"),
+        F.count(wait).alias("wait_count"),
+        F.min(wait).alias("shortest_wait"),
+        F.max(wait).alias("longest_wait"),
+        F.sum(compliance).alias("compliance_total"),
+        F.count(compliance).alias("compliance_count"),
+        volume_total().alias("volume"),
+        F.max("data_year").alias("last_year"),
+    )
+
+
+def _total_and_count(subtotal: str) -> tuple[Column, Column]:
+    return F.sum(f"{subtotal}_total"), F.sum(f"{subtotal}_count")
+
+
 def _latest_facts(star: Star) -> DataFrame:
     return star.named(nulls=True).where(F.col("data_year") == star.latest_year())

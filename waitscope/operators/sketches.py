@@ -1,4 +1,4 @@
-"""Approximate figures from mergeable sketches: one pass, and a shuffle of a few kilobytes a group."""
+"""Approximate figures in one pass, from sketches of a few kilobytes per group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

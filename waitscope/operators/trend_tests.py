@@ -15,11 +15,17 @@ from waitscope.functions.text import fixed_point
 from waitscope.operators.trends import fit_trends
 from waitscope.plans import histograms
 
+# How many years one pass of running counts tells apart, as a power of two.
+_DIGIT_BITS = 5
+_DIGITS = 1 << _DIGIT_BITS
+
 
 def trend_significance(waits: DataFrame) -> DataFrame:
     """Student's test of the slope of each series that spans at least two years."""
     flat, significant, r_squared = F.col("is_flat"), F.col("is_significant"), F.col("r_squared")
-    t = F.expr("sqrt(r_squared * (data_points - 2)) * try_divide(value_deviation, residual_deviation)")
+    t = F.expr(
+        "sqrt(r_squared * (data_points - 2)) * try_divide(value_deviation, residual_deviation)"
+    )
     p_value = (
         F.when(flat, 1.0)
         .when(F.col("residual_deviation") == 0, 0.0)
@@ -77,7 +83,10 @@ def mann_kendall(waits: DataFrame) -> DataFrame:
         .agg(F.sum("points").alias("n"), F.sum("net_rises").alias("s"))
         .where(F.col("n") >= MIN_TREND_POINTS)
         .selectExpr(
-            *PAIR, "n AS data_points", "try_cast(s AS bigint) AS s_statistic", f"{z_score} AS z_score"
+            *PAIR,
+            "n AS data_points",
+            "try_cast(s AS bigint) AS s_statistic",
+            f"{z_score} AS z_score",
         )
         .withColumn("p_value", normal_p_value(F.col("z_score")))
         .withColumn("is_significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
@@ -87,28 +96,33 @@ def mann_kendall(waits: DataFrame) -> DataFrame:
 def _net_rises(counts: DataFrame, keys: Sequence[str], height: str) -> DataFrame:
     """Terms that add up to each group's rising minus falling pairs, and to its `points`.
 
-    The years are halved again and again, as in a merge sort, so two different years are in
-    opposite halves of exactly one block. Within a block, a running count by height tells each
-    row how many rows of the other half are not above it; equal heights cancel out.
+    Running counts by height, one per year, tell each row how many rows of earlier and of later
+    years are not above it; equal heights cancel out. A group that spans more years than there
+    are running counts takes one pass per digit of the year, as in a radix sort.
     """
     group = Window.partitionBy(*keys)
     year = F.col("data_year").cast("bigint")
-    not_above = Window.partitionBy(*keys, "depth", "block").orderBy(height)
-    earlier, later = F.expr("IF(is_later, 0, frequency)"), F.expr("IF(is_later, frequency, 0)")
-    partners = F.when(F.col("is_later"), F.sum(earlier).over(not_above)).otherwise(
-        -F.sum(later).over(not_above)
+    not_above = f"PARTITION BY {', '.join(keys)}, shift, block ORDER BY {height}"
+    before_digit = ", ".join(
+        f"sum(IF(digit < {digit}, frequency, 0)) OVER ({not_above})" for digit in range(_DIGITS + 1)
     )
+    earlier, later = "before[digit]", f"before[{_DIGITS}] - before[digit + 1]"
     return (
         counts.select(
             "*",
             (year - F.min(year).over(group)).alias("age"),
             (F.max(year).over(group) - F.min(year).over(group)).alias("span"),
         )
-        .selectExpr("*", "explode(sequence(0, length(bin(span)) - 1)) AS depth")
-        .selectExpr("*", "shiftright(age, depth + 1) AS block", "getbit(age, depth) = 1 AS is_later")
-        .select(
+        .selectExpr("*", f"explode(sequence(0, length(bin(span)) - 1, {_DIGIT_BITS})) AS shift")
+        .selectExpr(
+            "*",
+            f"shiftright(age, shift + {_DIGIT_BITS}) AS block",
+            f"int(shiftright(age, shift) & {_DIGITS - 1}) AS digit",
+        )
+        .selectExpr("*", f"array({before_digit}) AS before")
+        .selectExpr(
             *PAIR,
-            (F.col("frequency").cast("decimal(18,0)") * partners).alias("net_rises"),
-            F.expr("IF(depth = 0, frequency, 0) AS points"),
+            f"CAST(frequency AS decimal(18,0)) * ({earlier} - ({later})) AS net_rises",
+            "IF(shift = 0, frequency, 0) AS points",
         )
     )

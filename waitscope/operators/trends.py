@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import MIN_TREND_POINTS, NATIONAL_NAME, PAIR, SERIES_ORDER, VALUE
 from waitscope.functions import labels
-from waitscope.functions.exact import cross_difference, exact_cross_difference, percent_change
+from waitscope.functions.exact import (
+    cross_difference,
+    exact_cross_difference,
+    percent_change,
+    quotient,
+)
 
 # Years are counted from here, which keeps their powers small.
 _ORIGIN = 2015
@@ -45,14 +50,14 @@ def fit_trends(waits: DataFrame) -> DataFrame:
             "is_flat",
             "is_one_year",
             slope,
-            F.expr(f"double(y / n) - slope * (x / n + {_ORIGIN}) AS intercept"),
+            F.expr(f"double(y) / n - slope * (x / n + {_ORIGIN}) AS intercept"),
             r_squared,
             F.least(r_squared + _gain_from_curvature(), F.lit(1.0)).alias("quadratic_r_squared"),
             first,
             last,
             (last - first).alias("absolute_change"),
             change.alias("percent_change"),
-            F.expr("double(y / n) AS average_wait"),
+            quotient(F.col("y"), F.col("n")).alias("average_wait"),
             F.expr("sqrt(greatest(s_yy, 0)) / n AS value_deviation"),
             F.expr("sqrt(greatest(unexplained, 0)) / n AS residual_deviation"),
             labels.trend_category(slope, r_squared).alias("trend_category"),

@@ -16,7 +16,7 @@ from waitscope.functions.distributions import (
     normal_p_value,
     student_p_value,
 )
-from waitscope.functions.exact import cross_difference
+from waitscope.functions.exact import cross_difference, quotient
 from waitscope.functions.text import contains, fixed_point
 from waitscope.plans import histograms
 from waitscope.plans.joins import expand_by_catalog, lookup, tiled_join
@@ -107,7 +107,7 @@ def compare_provinces(star: Star, requests: DataFrame) -> DataFrame:
         *_both_sides("size", "sample_size"),
         *_both_sides("mean", "mean_wait"),
         *_both_sides("median", "median_wait"),
-        *(F.expr(f"sqrt(try_divide(scatter{side}, size{side} - 1)) AS std{side}") for side in SIDES),
+        *_both_sides("deviation", "std"),
         *_TEST_RESULTS,
         interpretation,
     )
@@ -154,9 +154,8 @@ def peer_effect_sizes(star: Star) -> DataFrame:
     """
     peers = ["procedure_id", "region"]
     sums = _moments(star.measurements(P50), "province_id", "procedure_id").where("size > 1")
-    samples = materialize(
-        star.join_provinces(sums).where(F.isnotnull("region")).select(*peers, "province_id", *MOMENTS)
-    )
+    in_regions = star.join_provinces(sums).where(F.isnotnull("region"))
+    samples = materialize(in_regions.select(*peers, "province_id", *MOMENTS))
     first, second = (_suffixed(samples, side, ["province_id", *MOMENTS]) for side in SIDES)
     pairs = tiled_join(first, second, peers).where("province_id1 < province_id2")
     return _with_effect_size(pairs).select(
@@ -180,7 +179,7 @@ def _moments(facts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_effect_size(pairs: DataFrame) -> DataFrame:
-    """Add means and Cohen's d to the moments of two samples.
+    """Add means, sample deviations and Cohen's d to the moments of two samples.
 
     `scatter` is a sample's sum of squared deviations. d is null if a sample has one value or
     if both are flat.
@@ -188,8 +187,10 @@ def _with_effect_size(pairs: DataFrame) -> DataFrame:
     figures = {}
     for side in SIDES:
         size, total, squares = (f"{moment}{side}" for moment in MOMENTS)
-        figures[f"mean{side}"] = F.expr(f"double({total}) / {size}")
-        figures[f"scatter{side}"] = cross_difference(size, squares, total, total) / F.col(size)
+        scatter = cross_difference(size, squares, total, total) / F.col(size)
+        figures[f"mean{side}"] = quotient(F.col(total), F.col(size))
+        figures[f"scatter{side}"] = scatter
+        figures[f"deviation{side}"] = F.sqrt(F.try_divide(scatter, F.col(size) - 1))
     weighted_gap = cross_difference("total1", "size2", "total2", "size1")
     figures["mean_difference"] = weighted_gap / F.expr("double(size1) * size2")
     cohens_d = """CASE WHEN size1 > 1 AND size2 > 1 AND scatter1 + scatter2 > 0

@@ -11,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitscope.functions.exact import quotient
+
 BAND_WIDTH = 1000
 
 
@@ -84,8 +86,8 @@ def median(value: str) -> Column:
 
 
 def group_mean() -> Column:
-    """The mean of the group that a row of standings belongs to, as a decimal."""
-    return F.col("group_total") / F.col("group_size")
+    """The mean of the group that a row of standings belongs to."""
+    return quotient(F.col("group_total"), F.col("group_size"))
 
 
 def moments(value: str) -> list[Column]:

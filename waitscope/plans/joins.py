@@ -64,7 +64,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The output of such a key is far larger than its input, which Spark's skew handling cannot
     see. Both sides of the key are cut into strips of about `spark.waitscope.tileRows` rows,
     and each pair of strips is joined under a key of its own. Each side is read twice, so pass
-    materialized inputs.
+    inputs that are cheap or materialized.
     """
     tile_rows = setting(left.sparkSession, TILE_ROWS_SETTING, DEFAULT_TILE_ROWS)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
@@ -73,11 +73,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     crowded = materialize(
         sides.groupBy(*keys)
         .agg(
-            F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _left_strips"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _right_strips"),
+            F.expr(f"count_if(_is_left) / {tile_rows} AS _height"),
+            F.expr(f"count_if(NOT _is_left) / {tile_rows} AS _width"),
         )
-        .where("_left_strips * _right_strips > 1")
+        .where("_height * _width > 1")
+        .selectExpr(*keys, "ceil(_height) AS _left_strips", "ceil(_width) AS _right_strips")
     )
+    if crowded.isEmpty():
+        return lookup(left, right, keys, "inner")
     tile = [*keys, "_left_strip", "_right_strip"]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -26,13 +26,14 @@ def names_containing(searches: DataFrame, search: str, names: DataFrame, name: s
         *names.columns, F.explode(_grams(F.lower(name))).alias("_gram")
     )
     postings = lookup(name_grams, search_grams.select("_gram").distinct(), ["_gram"], "left_semi")
-    popularity = postings.groupBy("_gram").agg(F.count("*").alias("_names"))
+    # Spark takes exploded rows to be as few as their source, so it must not choose to broadcast.
+    popularity = postings.groupBy("_gram").agg(F.count("*").alias("_names")).hint("merge")
     rarest = (
         lookup(search_grams, popularity, ["_gram"])
         .groupBy(search)
         .agg(F.min(F.struct("_names", "_gram"))["_gram"].alias("_gram"))
     )
-    candidates = lookup(postings, rarest, ["_gram"], "inner")
+    candidates = lookup(postings, rarest.hint("merge"), ["_gram"], "inner")
     return candidates.where(contains(name, F.col(search))).select(search, *names.columns)
 
 

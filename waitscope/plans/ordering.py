@@ -43,8 +43,9 @@ def with_predecessors(
         }
     )
     across_slices = lags(_seams(keys, F.expr("_opens OR _closes")).orderBy(*order))
+    opens = F.col("_opens")
     mended = sliced.withColumns(
-        {name: F.when(F.col("_opens"), across_slices[name]).otherwise(F.col(name)) for name in names}
+        {name: F.when(opens, across_slices[name]).otherwise(F.col(name)) for name in names}
     )
     in_group = Window.partitionBy(*keys).orderBy(*order)
     return ordinary.withColumns(lags(in_group)).unionByName(mended.select(*rows.columns, *names))

@@ -140,7 +140,9 @@ def export_reports(
 ) -> dict[str, Export]:
     """Write one report, or all of them, into `folder`, which is created if it is absent."""
     if report_type not in (*REPORTS, ALL):
-        raise ValueError(f"Unknown report {report_type!r}; choose from {', '.join(REPORTS)} or {ALL}")
+        raise ValueError(
+            f"Unknown report {report_type!r}; choose from {', '.join(REPORTS)} or {ALL}"
+        )
     spark = star.facts.sparkSession
     exports = Folder(spark, folder)
     exports.create()

@@ -140,19 +140,22 @@ def register_views(star: Star, warehouse: Warehouse | None = None) -> None:
     summary = warehouse.read(SUMMARY) if is_stored(SUMMARY) else scorecards.dashboard_summary(star)
     _register({name: build(star) for name, build in VIEWS.items()})
     _register(
-        {"mv_wait_time_trends": changes.name_trend_rows(star, trends), "mv_dashboard_summary": summary}
+        {
+            "mv_wait_time_trends": changes.name_trend_rows(star, trends),
+            "mv_dashboard_summary": summary,
+        }
     )
 
 
 def register_reports(star: Star) -> None:
-    """Make the six reports callable, as in `SELECT * FROM sp_benchmark_analysis(p_year => 2022)`."""
+    """Make the six reports callable, as in `FROM sp_benchmark_analysis(p_year => 2022)`."""
     _register(
         {
             "all_named_facts": star.named(national=True),
             "all_provincial_comparisons": comparison.rank_against_peers(star, star.named()),
             "all_regional_comparisons": comparison.regional_comparison(star),
             "all_benchmark_analyses": compliance.benchmark_analysis(star),
-            "all_procedure_statistics": scorecards.procedure_figures(star.named(nulls=True)),
+            "all_procedure_statistics": scorecards.procedure_figures(star),
             "all_metric_quality": quality.quality_report(star),
         }
     )

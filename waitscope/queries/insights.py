@@ -36,7 +36,10 @@ FROM high
 
 
 def insights(
-    spark: SparkSession, data_dir: str, province: str | None = None, procedure: str | None = "repair"
+    spark: SparkSession,
+    data_dir: str,
+    province: str | None = None,
+    procedure: str | None = "repair",
 ) -> DataFrame:
     """Findings, alerts and recommendations for one kind of procedure."""
     return rules.insights(Star.from_parquet(spark, data_dir), province, procedure)

@@ -16,7 +16,15 @@ from waitscope.queries.trends import ROLLING_TRENDS_SQL
 from waitscope.sources import workbooks
 from waitscope.sources.star import Star
 from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning
-from waitscope.warehouse.tables import AUDIT, FACTS, REJECTED_ROWS, REMOVED_FACTS, STAR, TRENDS, Table
+from waitscope.warehouse.tables import (
+    AUDIT,
+    FACTS,
+    REJECTED_ROWS,
+    REMOVED_FACTS,
+    STAR,
+    TRENDS,
+    Table,
+)
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ SERIES_WINDOW = f"""
     PARTITION BY province_id, procedure_id, metric_id ORDER BY {SERIES_ORDER}, wait_time_id"""
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_CELLS = ", ".join(f"if({cell} IN ({_MARKERS}), NULL, {cell}) AS {cell}" for cell in SHEET_CELLS)
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 
@@ -113,7 +114,8 @@ def _trimmed(cell: str) -> str:
 def _number(cell: str) -> str:
     text = _trimmed(cell)
     return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                      AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
+                      AND isfinite(try_cast({text} AS DOUBLE))
+                     THEN try_cast({text} AS DOUBLE) END"""
 
 
 def _lowest_id(table: str, member: str, name: str) -> str:
@@ -123,9 +125,7 @@ def _lowest_id(table: str, member: str, name: str) -> str:
 # Staged rows step by step: missing cells as nulls, typed, mapped to ids, and with an outcome.
 WITH_STAGED = f"""
 WITH cells AS (
-    SELECT source_file, source_row,
-           {", ".join(f"if({cell} IN ({_MARKERS}), NULL, {cell}) AS {cell}" for cell in SHEET_CELLS)}
-    FROM sheet_rows
+    SELECT source_file, source_row, {_CELLS} FROM sheet_rows
 ), typed AS (
     SELECT *, coalesce(province_territory, indicator_name, metric, data_year) IS NULL AS is_blank,
            {_trimmed("province_territory")} AS province_name,

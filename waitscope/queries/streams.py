@@ -1,4 +1,4 @@
-"""Queries that feed a whole table to a streaming job in several batches and return what it stored."""
+"""Queries that feed a whole table to a streaming job in batches and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

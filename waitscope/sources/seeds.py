@@ -34,7 +34,13 @@ PROCEDURES = (
     ("COLR_SURG", "Colorectal Cancer Surgery", "Cancer Surgery", True, 28),
     ("CT_SCAN", "CT Scan", "Diagnostic Imaging", False, 30),
     ("HIP_FRAC", "Hip Fracture Repair", "Orthopedic Surgery", True, 2),
-    ("HIP_FRAC_EI", "Hip Fracture Repair/Emergency and Inpatient", "Orthopedic Surgery", True, None),
+    (
+        "HIP_FRAC_EI",
+        "Hip Fracture Repair/Emergency and Inpatient",
+        "Orthopedic Surgery",
+        True,
+        None,
+    ),
     ("HIP_REPL", "Hip Replacement", "Orthopedic Surgery", True, 182),
     ("KNEE_REPL", "Knee Replacement", "Orthopedic Surgery", True, 182),
     ("LUNG_SURG", "Lung Cancer Surgery", "Cancer Surgery", True, 28),

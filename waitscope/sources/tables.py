@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
+def literal_table(
+    spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()
+) -> DataFrame:
     """A few rows as a relation that the optimizer can see into and that needs no Python worker."""
     schema = StructType.fromDDL(schemas.ddl(columns))
     records = [dict(zip(columns, row, strict=True)) for row in rows]

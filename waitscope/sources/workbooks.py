@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waitscope.functions.text import WHITE_SPACE, null_if_missing
+from waitscope.plans.resources import estimated_bytes
 from waitscope.schemas import SHEET_CELLS, SHEET_HEADERS
 from waitscope.sources import xlsx
 from waitscope.sources.archive import delivered_name
@@ -39,6 +40,8 @@ _LINE_SCHEMA = pa.schema(
 )
 _NO_CELLS = (None,) * len(SHEET_CELLS)
 _LINES_PER_BATCH = 10_000
+_TASK_BYTES = 16 * 1024 * 1024
+_MAX_TASKS = 2**31 - 1
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +82,7 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool =
         if lines:
             yield _record_batch(lines)
 
-    contents = files.select("source_file", F.sha2("file_bytes", 256), "file_bytes")
+    contents = _in_full_tasks(files).select("source_file", F.sha2("file_bytes", 256), "file_bytes")
     return contents.mapInArrow(decode_partition, from_arrow_schema(_LINE_SCHEMA))
 
 
@@ -95,13 +98,19 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return unread.selectExpr("source_file", "problem", "problem_detail AS reason")
 
 
+def _in_full_tasks(files: DataFrame) -> DataFrame:
+    """Spark puts few small files in a task, so that starting Python would outweigh the work."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(min(max(cores, estimated_bytes(files) // _TASK_BYTES), _MAX_TASKS))
+
+
 def _named_content(scan: DataFrame) -> DataFrame:
     return scan.select(_source_file(F.col("_metadata.file_path")), F.expr("content AS file_bytes"))
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     listed = listed_files(scan).select(_source_file(F.col("uri")))
-    empty = listed.join(_named_content(scan), "source_file", "left_anti")
+    empty = listed.join(_in_full_tasks(_named_content(scan)), "source_file", "left_anti")
     return empty.withColumn("file_bytes", F.lit(b""))
 
 

@@ -82,16 +82,22 @@ class Warehouse:
         """The current rows of a table. A declared table that was never written is empty."""
         return self._current_rows(table, self.batches(table))
 
+    def read_staged(self, table: Table, staged: Staged) -> DataFrame:
+        """The rows of a batch that is not committed yet, for the job that wrote it."""
+        return self._current_rows(table, [staged[table]])
+
     def add(self, rows: Mapping[Table, DataFrame], properties: Properties | None = None) -> None:
         """Add rows to tables in one commit."""
         self.commit(self.stage(rows), properties=properties)
 
-    def replace(self, rows: Mapping[Table, DataFrame], properties: Properties | None = None) -> None:
+    def replace(
+        self, rows: Mapping[Table, DataFrame], properties: Properties | None = None
+    ) -> None:
         """Replace the content of tables in one commit."""
         self.commit(self.stage(rows), replacing=rows, properties=properties)
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables that consist of several batches as one, which makes them faster to read."""
+        """Rewrite each table that consists of several batches as one, which is faster to read."""
         scattered = {table: self.read(table) for table in tables if len(self.batches(table)) > 1}
         if scattered:
             self.replace(scattered)
@@ -102,20 +108,25 @@ class Warehouse:
         return dict(zip(rows, concurrently(self.spark, writes), strict=True))
 
     def commit(
-        self, staged: Staged, replacing: Collection[Table] = (), properties: Properties | None = None
+        self,
+        staged: Staged,
+        replacing: Collection[Table] = (),
+        properties: Properties | None = None,
     ) -> None:
         """Make staged batches visible, beside their tables' batches or `replacing` them."""
         with self._lock:
             batches = dict(self._state["batches"])
             for table, batch in staged.items():
-                batches[table.name] = [batch] if table in replacing else [*self.batches(table), batch]
+                earlier = [] if table in replacing else self.batches(table)
+                batches[table.name] = [*earlier, batch]
+            version = self.version + 1
             state = {
-                "version": self.version + 1,
+                "version": version,
                 "batches": batches,
                 "properties": {**self.properties, **(properties or {})},
             }
             try:
-                self.folder.write_text(f"{_COMMITS}/{state['version']:012d}.json", json.dumps(state))
+                self.folder.write_text(f"{_COMMITS}/{version:012d}.json", json.dumps(state))
             except FileExistsError as error:
                 raise ConcurrentChangeError(f"Another writer has committed {error}") from error
             self._state = state
@@ -124,13 +135,12 @@ class Warehouse:
         batch = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
         if table.columns:
             rows = schemas.conform(rows, table.columns)
-        writer = rows.write
         if table.by_year:
             # Rebalancing gathers each year into few files, yet splits a large year over tasks.
-            order = ("data_year", "metric_id", "procedure_id", "province_id")
-            by_year = rows.hint("rebalance", "data_year").sortWithinPartitions(*order)
-            writer = by_year.write.partitionBy("data_year")
-        writer.parquet(self._batch_path(table, batch))
+            rows = rows.hint("rebalance", "data_year")
+            rows = rows.sortWithinPartitions("data_year", "metric_id")
+        folders = ["data_year"] if table.by_year else None
+        rows.write.parquet(self._batch_path(table, batch), partitionBy=folders)
         return batch
 
     def _current_rows(self, table: Table, batches: Sequence[str]) -> DataFrame:

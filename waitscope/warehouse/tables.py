@@ -1,6 +1,6 @@
 """The tables of a warehouse and how each is laid out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from waitscope import schemas
 from waitscope.domain import SERIES, SERIES_ORDER
@@ -53,21 +53,20 @@ REJECTED_ROWS = Table(
     },
 )
 
-# What merges did with the cells that were delivered to them.
-MERGE_LOG = Table(
-    "merge_log",
-    {
-        "wait_time_id": "string",
-        "action": "string",
-        "previous_result": "decimal(10,2)",
-        "merged_at": "timestamp_ntz",
-    },
+# The fact table as a merge writes it: with two more columns, which other readers ignore.
+MERGED_FACTS = replace(
+    FACTS, columns=FACTS.columns | {"previous_result": "decimal(10,2)", "action": "string"}
 )
 
 # Facts that a newer fact of the same cell superseded.
 REMOVED_FACTS = Table(
     "removed_facts",
-    FACTS.columns | {"kept_id": "string", "kept_result": "decimal(10,2)", "was_restated": "boolean"},
+    {
+        **FACTS.columns,
+        "kept_id": "string",
+        "kept_result": "decimal(10,2)",
+        "was_restated": "boolean",
+    },
 )
 
 TRENDS = Table(
