@@ -243,3 +243,11 @@ def test_the_trend_table_is_rebuilt_after_a_merge(spark, warehouse):
         (2018, None),
         (2019, 7),
     ]
+
+
+@pytest.mark.parametrize("created_at", [None, NOON])
+def test_a_backdated_fact_is_not_missed(spark, warehouse, created_at):
+    old = [fact(1, 2018, created_at=NOON)]
+    derived.update_trends(warehouse, star_of(spark, old))
+    derived.update_trends(warehouse, star_of(spark, [*old, fact(2, created_at=created_at)]))
+    assert warehouse.read(TRENDS).count() == 2

@@ -42,7 +42,8 @@ def test_compaction_keeps_the_rows(warehouse, rows):
     warehouse.add({STATE: rows(a=1, b=1)})
     warehouse.add({STATE: rows(b=2)})
     warehouse.compact(STATE, LOG)
-    assert len(warehouse.batches(STATE)) == 1
+    [batch] = warehouse.batches(STATE)
+    assert [batch in path for path in warehouse.unused_batches()] == [False, False]
     assert tuples(warehouse.read(STATE)) == [("a", 1), ("b", 2)]
 
 

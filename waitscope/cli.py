@@ -30,15 +30,18 @@ log = logging.getLogger("waitscope")
 
 SUCCESS, FAILURE = 0, 1
 
-_COMPACTED_TABLES = (
-    tables.FACTS,
-    tables.AUDIT,
-    tables.REJECTED_ROWS,
-    tables.TRENDS,
-    monitors.LOAD_STATES,
-    monitors.TARGET_SCORES,
-    monitors.DAILY_COMPLETENESS,
-)
+_GROWING_TABLES = {
+    table.name: table
+    for table in (
+        tables.FACTS,
+        tables.AUDIT,
+        tables.REJECTED_ROWS,
+        tables.TRENDS,
+        monitors.LOAD_STATES,
+        monitors.TARGET_SCORES,
+        monitors.DAILY_COMPLETENESS,
+    )
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -70,7 +73,7 @@ def _setup(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _verify(spark: SparkSession, arguments: Namespace) -> int:
-    """Check the keys and references of the stored tables."""
+    """Check that the stored tables have rows, unique keys and no facts with unknown ids."""
     checks = provisioning.verify(_open(spark, arguments).star()).collect()
     for check in checks:
         print(json.dumps(check.asDict()))
@@ -111,8 +114,12 @@ def _apply_events(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Rewrite the tables that have grown by many batches."""
-    _open(spark, arguments).compact(*_COMPACTED_TABLES)
+    """Rewrite the tables that consist of several batches, and list the folders no longer used."""
+    warehouse = _open(spark, arguments)
+    chosen = arguments.tables or _GROWING_TABLES
+    warehouse.compact(*(_GROWING_TABLES[name] for name in chosen))
+    for path in warehouse.unused_batches():
+        print(path)
 
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> None:
@@ -220,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge).add_argument("path", help="Parquet table of prepared facts")
     command("deduplicate", _deduplicate)
     command("apply-events", _apply_events).add_argument("path", help="Parquet table of notices")
-    command("compact", _compact)
+    command("compact", _compact).add_argument("--tables", nargs="+", choices=_GROWING_TABLES)
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--incremental", action="store_true", help="only extend the trend table")

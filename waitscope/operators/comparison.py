@@ -17,7 +17,7 @@ from waitscope.functions.exact import (
     whole_number,
 )
 from waitscope.functions.measures import greatest_of, province_with_least, value_of
-from waitscope.operators.detail import with_volume
+from waitscope.operators.detail import in_order, with_volume
 from waitscope.plans import histograms
 from waitscope.plans.joins import lookup
 from waitscope.plans.ordering import with_row_number
@@ -67,19 +67,16 @@ def comparison_ranking(
     star: Star, procedure: str | None = None, year: int | None = REPORT_YEAR
 ) -> DataFrame:
     """The bars of the comparison chart, from the shortest wait to the longest."""
-    return (
-        provincial_comparison(star, procedure, year)
-        .selectExpr(
-            *PEER_GROUP,
-            "province_name AS province",
-            "wait_time_days AS wait_time",
-            "variance_from_average AS variance_from_avg",
-            "percentile_rank",
-            "performance_category",
-            "volume_cases AS volume",
-            "CAST(national_average AS decimal(10,1)) AS national_average",
-        )
-        .orderBy(*PEER_GROUP, "wait_time", "province")
+    compared = provincial_comparison(star, procedure, year)
+    return in_order(compared, *PEER_GROUP, "wait_time_days", "province_name").selectExpr(
+        *PEER_GROUP,
+        "province_name AS province",
+        "wait_time_days AS wait_time",
+        "variance_from_average AS variance_from_avg",
+        "percentile_rank",
+        "performance_category",
+        "volume_cases AS volume",
+        "CAST(national_average AS decimal(10,1)) AS national_average",
     )
 
 

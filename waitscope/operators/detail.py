@@ -39,13 +39,13 @@ def latest_detail(star: Star) -> DataFrame:
 def observations(star: Star) -> DataFrame:
     """Every value with its three names, sorted by province, procedure and year."""
     columns = (*PAIR, "metric_name", "data_year", VALUE, "data_quality_flag")
-    return star.named(national=True).select(*columns).orderBy(*PAIR, "data_year")
+    return in_order(star.named(national=True), *PAIR, "data_year").select(*columns)
 
 
 def latest_observations(star: Star) -> DataFrame:
     """The provinces' values of the latest year, sorted by province and procedure."""
     latest = star.named().where(F.col("data_year") == star.latest_year())
-    return latest.select(*PAIR, "metric_name", VALUE).orderBy(*PAIR)
+    return in_order(latest, *PAIR).select(*PAIR, "metric_name", VALUE)
 
 
 def filtered_series(
@@ -59,21 +59,23 @@ def filtered_series(
 
     `province` and `procedure` keep the names that contain them, ignoring case.
     """
-    return (
-        star.named(metric, years=years, province=province, procedure=procedure)
-        .selectExpr(
-            *PAIR,
-            "procedure_category",
-            "metric_name",
-            "data_year",
-            f"{VALUE} AS wait_time_value",
-            "unit_of_measurement",
-            "region",
-        )
-        .orderBy(*PAIR, "data_year")
+    facts = star.named(metric, years=years, province=province, procedure=procedure)
+    return in_order(facts, *PAIR, "data_year").selectExpr(
+        *PAIR,
+        "procedure_category",
+        "metric_name",
+        "data_year",
+        f"{VALUE} AS wait_time_value",
+        "unit_of_measurement",
+        "region",
     )
 
 
+def in_order(facts: DataFrame, *columns: str) -> DataFrame:
+    """Sort facts. Ties are broken by a hash of the id, so that a huge tie spreads over tasks."""
+    return facts.withColumn("_tie", F.hash("wait_time_id")).orderBy(*columns, "_tie").drop("_tie")
+
+
 def with_volume(star: Star, facts: DataFrame) -> DataFrame:
     """Add `volume_cases`: the volume of the same procedure, reporting area and year.
 

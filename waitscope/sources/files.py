@@ -38,6 +38,11 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern."""
+        matches = self._files.globStatus(self._entry(pattern)) or []
+        return [match.getPath().toString() for match in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))

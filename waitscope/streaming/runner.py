@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_STATE_PARTITIONS = 8
 
 
 def read_inbox(
@@ -41,7 +42,10 @@ def start(
     """Start a stream. After a stop, `handle_batch` may get its last batch a second time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    # Every batch saves every state partition, and adaptive execution cannot merge them.
+    partitions = max(stream.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with _defaults(stream.sparkSession, settings):
         return writer.start(checkpointLocation=warehouse.folder.path(f"_streams/{name}"))
 
 

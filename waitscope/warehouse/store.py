@@ -102,6 +102,15 @@ class Warehouse:
         if scattered:
             self.replace(scattered)
 
+    def unused_batches(self) -> list[str]:
+        """The folders of batches that were replaced or never committed.
+
+        They can be deleted once no job that began before this call is still running.
+        """
+        batches = self._state["batches"]
+        in_use = {self._batch_path(name, batch) for name in batches for batch in batches[name]}
+        return [path for path in self.folder.paths("*/batch=*") if path not in in_use]
+
     def stage(self, rows: Mapping[Table, DataFrame]) -> Staged:
         """Write a new batch of each table without making it visible."""
         writes = [partial(self._write_batch, table, content) for table, content in rows.items()]
@@ -140,7 +149,7 @@ class Warehouse:
             rows = rows.hint("rebalance", "data_year")
             rows = rows.sortWithinPartitions("data_year", "metric_id")
         folders = ["data_year"] if table.by_year else None
-        rows.write.parquet(self._batch_path(table, batch), partitionBy=folders)
+        rows.write.parquet(self._batch_path(table.name, batch), partitionBy=folders)
         return batch
 
     def _current_rows(self, table: Table, batches: Sequence[str]) -> DataFrame:
@@ -160,11 +169,11 @@ class Warehouse:
 
     def _scan(self, table: Table, batches: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder.path(table.name))
-        paths = [self._batch_path(table, batch) for batch in batches]
+        paths = [self._batch_path(table.name, batch) for batch in batches]
         if not table.columns:
             return reader.parquet(*paths)
         columns = table.columns | {"batch": "string"}
         return reader.schema(schemas.ddl(columns)).parquet(*paths).select(*columns)
 
-    def _batch_path(self, table: Table, batch: str) -> str:
-        return self.folder.path(f"{table.name}/batch={batch}")
+    def _batch_path(self, table_name: str, batch: str) -> str:
+        return self.folder.path(f"{table_name}/batch={batch}")
