@@ -2,16 +2,31 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.building import write_tables
 from waitscope import build_session
+from waitscope.plans.joins import TILE_ROWS_SETTING
+from waitscope.plans.ordering import HOT_GROUP_ROWS_SETTING
+from waitscope.queries import Query
 from waitscope.warehouse import Warehouse
 
+# Queries on the dirty tables take the paths meant for large data, in a zone with summer time.
+STRESS_SETTINGS = {
+    HOT_GROUP_ROWS_SETTING: "12",
+    TILE_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.session.timeZone": "America/Toronto",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,6 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -64,3 +80,29 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_queries(request, spark) -> Iterator[dict[str, Future]]:
+    """Run the queries behind `query_result` early, on the cores that other tests leave idle."""
+
+    def run(query: Query, data_dir: str, settings: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return query(session, data_dir).toArrow()
+
+    def submit(query: Query, tables: str) -> Future:
+        settings = STRESS_SETTINGS if tables == "odd_dir" else {}
+        return pool.submit(run, query, request.getfixturevalue(tables), settings)
+
+    tests = [item for item in request.session.items if "query_result" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {test.nodeid: submit(**test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(request, background_queries) -> pa.Table:
+    """The rows of the test's `query` on the folder that its `tables` fixture names."""
+    return background_queries[request.node.nodeid].result()

@@ -104,13 +104,14 @@ def test_mapping_is_strict_where_resolving_is_lenient(spark):
     ]
 
 
-def test_repeated_dimension_keys_are_found(spark):
-    constraints.require_unique_dimension_keys(star_of(spark))
-    extra = records("dim_provinces", (ALDER, "XX", "Elm"), (50, "BI", "Fir"))
+def test_repeated_keys_and_null_names_are_found(spark):
+    constraints.require_valid_dimensions(star_of(spark))
+    extra = records("dim_provinces", (ALDER, "XX", "Alder"), (50, "BI", None))
     star = star_of(spark, dim_provinces=DIMENSIONS["dim_provinces"] + extra)
-    assert tuples(constraints.duplicate_dimension_keys(star)) == [
+    assert tuples(constraints.dimension_violations(star)) == [
         ("dim_provinces", "province_code", "BI", 2),
         ("dim_provinces", "province_id", "1", 2),
+        ("dim_provinces", "province_name", None, 1),
     ]
     with pytest.raises(constraints.ConstraintError, match="dim_provinces"):
-        constraints.require_unique_dimension_keys(star)
+        constraints.require_valid_dimensions(star)

@@ -1,6 +1,8 @@
 """The command line, through a day's work on one warehouse."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +21,7 @@ from tests.building import (
 )
 from waitscope.cli import main
 from waitscope.publishing import dashboard
+from waitscope.queries import catalog
 from waitscope.warehouse.tables import AUDIT, FACTS, TRENDS
 
 
@@ -74,6 +77,11 @@ def test_a_ready_made_query_runs_on_a_folder(spark, source, capsys):
     assert "Latest Data Year" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(catalog())
+
+
 def test_missing_inputs_end_with_a_failure(spark, warehouse, tmp_path):
     assert main(["refresh", warehouse.root]) == 1
     assert main(["setup", warehouse.root, "--source", str(tmp_path / "nowhere")]) == 1

@@ -124,14 +124,15 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, conf
     assert "skew=true" in final_plan(gaps)
 
 
-def test_a_large_catalog_is_not_broadcast(spark, configure):
+@pytest.mark.parametrize("check", [joins.broadcast_catalog, joins.broadcast_if_small])
+def test_only_a_small_side_is_broadcast(spark, configure, check):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
     def plan(size: int) -> str:
-        return final_plan(spark.range(5).join(joins.broadcast_catalog(spark.range(size)), "id"))
+        return final_plan(spark.range(5).join(check(spark.range(size)), "id"))
 
     assert "Broadcast" in plan(100)
-    assert "Broadcast" not in plan(1_000_000)
+    assert "Broadcast" not in plan(2_500_000)
 
 
 def test_a_large_catalog_is_not_expanded(spark):

@@ -1,5 +1,8 @@
 """Jobs carry on when an executor's cached blocks and shuffle files are gone."""
 
+from concurrent.futures import wait
+
+import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import frame, line, staged, star_of, tuples
@@ -9,6 +12,11 @@ from waitscope.warehouse import Warehouse, loading
 from waitscope.warehouse.tables import FACTS
 
 
+@pytest.fixture(autouse=True)
+def idle_session(background_queries):
+    wait(background_queries.values())
+
+
 def lose_the_executor(spark: SparkSession) -> None:
     """Make Spark forget everything that the executor of a local session holds."""
     environment = spark.sparkContext._jsc.env()

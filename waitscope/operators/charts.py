@@ -41,6 +41,7 @@ def overview_by_choice(waits: DataFrame) -> DataFrame:
 
 def procedure_averages(waits: DataFrame) -> DataFrame:
     """The mean wait of each procedure, numbered from the shortest."""
+    # The window sees one row per procedure.
     position = F.row_number().over(Window.orderBy("avg_wait", "procedure_name"))
     return (
         waits.groupBy("procedure_name")

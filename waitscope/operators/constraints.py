@@ -20,12 +20,12 @@ MAX_REGION_LENGTH = 100
 # A result is judged as it will be stored: rounded to two decimals, halves away from zero.
 _ROUNDING_MARGIN = Decimal("0.005")
 
-# The columns of each dimension in which no value may occur twice.
-UNIQUE_COLUMNS = {
-    "dim_provinces": ("province_id", "province_code"),
-    "dim_procedures": ("procedure_id", "procedure_code"),
-    "dim_metrics": ("metric_id", "metric_code"),
-    "dim_reporting_levels": ("level_id", "level_code"),
+# The id, the code and the name of each dimension. None may be null, and only names may repeat.
+DIMENSION_COLUMNS = {
+    "dim_provinces": ("province_id", "province_code", "province_name"),
+    "dim_procedures": ("procedure_id", "procedure_code", "procedure_name"),
+    "dim_metrics": ("metric_id", "metric_code", "metric_name"),
+    "dim_reporting_levels": ("level_id", "level_code", "level_name"),
 }
 
 
@@ -109,24 +109,27 @@ def failing_loads(violations: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_dimension_keys(star: Star) -> DataFrame:
-    """The ids and codes that occur more than once in their dimension."""
-    keys = {
+def dimension_violations(star: Star) -> DataFrame:
+    """The repeated ids and codes, and the null ids, codes and names, of the four dimensions."""
+    values = {
         table: star.table(table).selectExpr(
-            f"stack(2, '{key}', string({key}), '{code}', {code}) AS (column_name, value)"
+            f"""stack(3,
+                '{key}', string({key}), true, '{code}', {code}, true, '{name}', {name}, false
+            ) AS (column_name, value, is_key)"""
         )
-        for table, (key, code) in UNIQUE_COLUMNS.items()
+        for table, (key, code, name) in DIMENSION_COLUMNS.items()
     }
     return (
-        stack("table_name", keys)
-        .groupBy("table_name", "column_name", "value")
+        stack("table_name", values)
+        .groupBy("table_name", "column_name", "value", "is_key")
         .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+        .where("value IS NULL OR (is_key AND occurrences > 1)")
+        .drop("is_key")
     )
 
 
-def require_unique_dimension_keys(star: Star) -> None:
-    """Raise `ConstraintError` if a dimension repeats an id or a code."""
-    example = duplicate_dimension_keys(star).first()
-    if example:
-        raise ConstraintError(f"{example.table_name} repeats {example.column_name} {example.value}")
+def require_valid_dimensions(star: Star) -> None:
+    """Raise `ConstraintError` if `dimension_violations` finds any."""
+    if example := dimension_violations(star).first():
+        table, column, value, occurrences = example
+        raise ConstraintError(f"{table} has {occurrences} rows whose {column} is {value}")

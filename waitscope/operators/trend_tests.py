@@ -73,9 +73,15 @@ def mann_kendall(waits: DataFrame) -> DataFrame:
     """
     counts = histograms.value_counts(waits, [*PAIR, "data_year"], VALUE)
     counts = counts.withColumn("band", histograms.band_of(VALUE))
-    bands = counts.groupBy(*PAIR, "data_year", "band").agg(F.sum("frequency").alias("frequency"))
-    within_bands = _net_rises(counts, [*PAIR, "band"], VALUE).drop("points")
-    across_bands = _net_rises(bands, PAIR, "band")
+    series = Window.partitionBy(*PAIR)
+    bands = (
+        counts.groupBy(*PAIR, "data_year", "band")
+        .agg(F.sum("frequency").alias("frequency"))
+        .withColumn("has_other_bands", F.min("band").over(series) < F.max("band").over(series))
+        .where("has_other_bands")
+    )
+    within_bands = _net_rises(counts, [*PAIR, "band"], VALUE)
+    across_bands = _net_rises(bands, PAIR, "band").drop("points")
     z_score = "(double(s) - sign(s)) / sqrt(double(n) * (n - 1) * (2 * n + 5) / 18)"
     return (
         across_bands.unionByName(within_bands, allowMissingColumns=True)

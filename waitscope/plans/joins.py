@@ -12,6 +12,8 @@ from waitscope.plans.resources import estimated_bytes, materialize, setting
 CATALOG_MAX_BYTES = 4 * 1024 * 1024
 CATALOG_MAX_MEMBERS = 100_000
 
+MEASURED_MAX_BYTES = 32 * 1024 * 1024
+
 TILE_ROWS_SETTING = "spark.waitscope.tileRows"
 DEFAULT_TILE_ROWS = 512
 
@@ -21,6 +23,19 @@ def broadcast_catalog(catalog: DataFrame) -> DataFrame:
     return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_MAX_BYTES else catalog
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize rows of flat columns and mark them for broadcast if they turn out small.
+
+    Spark estimates an aggregate at about the size of its input, and would shuffle the other
+    side of a join before it learns better.
+    """
+    rows = materialize(rows)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns)
+    [size] = rows.agg(F.sum(row_bytes)).first()
+    return F.broadcast(rows) if (size or 0) <= MEASURED_MAX_BYTES else rows
+
+
 def expand_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeat each row for every member of a catalog, without a shuffle.
 

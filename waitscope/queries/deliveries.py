@@ -197,7 +197,7 @@ GROUP BY source_file, column_name
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of a fact rule in the pending loads. Stops if a dimension repeats a key."""
     star = Star.from_parquet(spark, data_dir)
-    constraints.require_unique_dimension_keys(star)
+    constraints.require_valid_dimensions(star)
     return constraints.constraint_violations(star, star.table("pending_facts"))
 
 

@@ -23,21 +23,23 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_staged_rows(spark, table_path(data_dir, "sheet_rows")))
 
 
+def pending_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapped rows of the loads that wait to be stored."""
+    return spread(read_table(spark, data_dir, "pending_facts"))
+
+
 def workbook_lines(spark: SparkSession, data_dir: str, *, all_cells: bool = False) -> DataFrame:
     """The archived workbooks, decoded."""
-    return workbooks.decode(_archived_workbooks(spark, data_dir), all_cells=all_cells)
+    return workbooks.decode(read_table(spark, data_dir, "workbook_files"), all_cells=all_cells)
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str) -> Inbox:
     """Restore the archived workbooks as files in a new folder."""
     folder = work_folder(spark, "workbooks")
-    return Inbox(folder, archive.unpack(_archived_workbooks(spark, data_dir), folder))
+    archived = spread(read_table(spark, data_dir, "workbook_files"))
+    return Inbox(folder, archive.unpack(archived, folder))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the session's shared folder."""
     return Warehouse(spark, work_folder(spark, "warehouse"))
-
-
-def _archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "workbook_files"))

@@ -122,7 +122,7 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending loads to the facts and return control totals per province and year."""
     star = Star.from_parquet(spark, data_dir)
     warehouse = _warehouse_with(spark, star, FACTS)
-    loading.load_prepared_facts(warehouse, star, star.table("pending_facts"))
+    loading.load_prepared_facts(warehouse, star, inputs.pending_facts(spark, data_dir))
     return (
         warehouse.read(FACTS)
         .groupBy("province_id", "data_year")
@@ -147,7 +147,7 @@ FROM (SELECT * FROM fact_wait_times UNION ALL BY NAME SELECT * FROM storable) GR
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run before its commit, restart, and reconcile audit and facts."""
     star = Star.from_parquet(spark, data_dir)
-    rows = intake.sort_prepared_facts(star, star.table("pending_facts"))
+    rows = intake.sort_prepared_facts(star, inputs.pending_facts(spark, data_dir))
     warehouse = inputs.new_warehouse(spark)
     with loading.open_run(warehouse, rows) as stopped_run:
         stopped_run.record_start()
@@ -171,7 +171,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending loads into the facts by cell and return what became of each cell."""
     star = Star.from_parquet(spark, data_dir)
     warehouse = _warehouse_with(spark, star, FACTS)
-    merged = maintenance.merge_prepared_facts(warehouse, star, star.table("pending_facts"))
+    pending = inputs.pending_facts(spark, data_dir)
+    merged = maintenance.merge_prepared_facts(warehouse, star, pending)
     return merged.select(*CELL, VALUE, "data_quality_flag", "previous_result", "action")
 
 

@@ -41,7 +41,7 @@ _LINE_SCHEMA = pa.schema(
 _NO_CELLS = (None,) * len(SHEET_CELLS)
 _LINES_PER_BATCH = 10_000
 _TASK_BYTES = 16 * 1024 * 1024
-_MAX_TASKS = 2**31 - 1
+_MAX_TASKS_PER_CORE = 16
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool =
         if lines:
             yield _record_batch(lines)
 
-    contents = _in_full_tasks(files).select("source_file", F.sha2("file_bytes", 256), "file_bytes")
+    contents = _in_even_tasks(files).select("source_file", F.sha2("file_bytes", 256), "file_bytes")
     return contents.mapInArrow(decode_partition, from_arrow_schema(_LINE_SCHEMA))
 
 
@@ -98,10 +98,15 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return unread.selectExpr("source_file", "problem", "problem_detail AS reason")
 
 
-def _in_full_tasks(files: DataFrame) -> DataFrame:
-    """Spark puts few small files in a task, so that starting Python would outweigh the work."""
+def _in_even_tasks(files: DataFrame) -> DataFrame:
+    """Deal the files out anew, which costs far less than decoding them.
+
+    Spark would put the largest files together, and so few small ones in a task that starting
+    Python outweighs the work.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(min(max(cores, estimated_bytes(files) // _TASK_BYTES), _MAX_TASKS))
+    tasks_per_core = min(estimated_bytes(files) // (cores * _TASK_BYTES) + 1, _MAX_TASKS_PER_CORE)
+    return files.repartition(cores * tasks_per_core, "source_file")
 
 
 def _named_content(scan: DataFrame) -> DataFrame:
@@ -110,8 +115,8 @@ def _named_content(scan: DataFrame) -> DataFrame:
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     listed = listed_files(scan).select(_source_file(F.col("uri")))
-    empty = listed.join(_in_full_tasks(_named_content(scan)), "source_file", "left_anti")
-    return empty.withColumn("file_bytes", F.lit(b""))
+    filled = _named_content(scan).coalesce(scan.sparkSession.sparkContext.defaultParallelism)
+    return listed.join(filled, "source_file", "left_anti").withColumn("file_bytes", F.lit(b""))
 
 
 def _source_file(uri: Column) -> Column:

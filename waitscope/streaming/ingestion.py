@@ -37,15 +37,16 @@ def watch_staged_rows(
     A file's rows may come in different batches, so a bad row does not hold back the others.
     """
 
-    def to_tables(batch: DataFrame) -> dict[Table, DataFrame]:
-        rows, now = intake.sort_staged_rows(star, batch), clock.utc_now()
+    def to_tables(rows: DataFrame) -> dict[Table, DataFrame]:
+        now = clock.utc_now()
         set_aside = rows.where(~intake.has_outcome(intake.ACCEPTED))
         return {
             FACTS: loading.as_facts(rows, now),
             REJECTED_ROWS: set_aside.withColumn("rejected_at", clock.timestamp(now)),
         }
 
-    return runner.start_adding(warehouse, "staged_rows", staged, to_tables, interval)
+    sorted_rows = intake.sort_staged_rows(star, staged)
+    return runner.start_adding(warehouse, "staged_rows", sorted_rows, to_tables, interval)
 
 
 def row_outcomes(warehouse: Warehouse) -> DataFrame:

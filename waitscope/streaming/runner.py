@@ -5,12 +5,13 @@ it works through what has arrived and stops; with an `interval` it keeps watchin
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waitscope import schemas
+from waitscope.plans.resources import cached
 from waitscope.warehouse import Warehouse
 from waitscope.warehouse.tables import Table
 
@@ -64,7 +65,9 @@ def start_adding(
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if number > warehouse.properties.get(progress, -1):
-            warehouse.add(to_tables(batch), {progress: number})
+            tables = to_tables(batch)
+            with cached(batch) if len(tables) > 1 else nullcontext():
+                warehouse.add(tables, {progress: number})
         else:
             # Spark saves the state of a batch only while its rows are being read.
             batch.write.format("noop").mode("append").save()
