@@ -109,9 +109,9 @@ def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehous
     )
     everything = [pending("done", 1), pending("new", 1), pending("new", 2), pending("bad", 1, -1)]
     rows = intake.sort_prepared_facts(star, frame(spark, "pending_facts", everything))
-    with loading.open_run(warehouse, rows) as run:
-        run.record_start()
-        run.stage_rows()
+    run = loading.plan_run(warehouse, rows)
+    run.record_start()
+    run.stage_rows()
 
     def state():
         return tuples(

@@ -32,17 +32,17 @@ def test_materialized_rows_outlive_the_executor(spark):
     assert tuples(rows) == before
 
 
-def test_a_load_that_loses_its_cache_stores_the_same_facts_under_the_same_ids(
+def test_a_load_that_loses_its_executor_stores_the_same_facts_under_the_same_ids(
     spark, warehouse, tmp_path
 ):
     delivered = staged("good", line("1"), line("2"), line("2")) + staged("bad", line(), line("-1"))
     rows = intake.sort_staged_rows(star_of(spark), frame(spark, "sheet_rows", delivered))
-    with loading.open_run(warehouse, rows.repartition(3)) as run:
-        run.record_start()
-        lose_the_executor(spark)
-        batches = run.stage_rows()
-        lose_the_executor(spark)
-        warehouse.commit(batches | run.stage_end(run.loads))
+    run = loading.plan_run(warehouse, rows.repartition(3))
+    run.record_start()
+    lose_the_executor(spark)
+    batches = run.stage_rows()
+    lose_the_executor(spark)
+    warehouse.commit(batches | run.stage_end(run.loads))
 
     undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
     loading.load(undisturbed, rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waitscope.plans.joins import stack
 from waitscope.plans.ordering import with_row_number
+from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 
@@ -44,8 +45,7 @@ def pick_lists(lookups: Mapping[str, DataFrame]) -> DataFrame:
     members = {
         name: found.select(*found.columns[:3]).toDF(*columns) for name, found in lookups.items()
     }
-    order = ["member_name", "member_id"]
-    return with_row_number(stack("lookup", members), ["lookup"], order, "position")
+    return _numbered_lists("lookup", members, ["member_name", "member_id"])
 
 
 def filter_options(star: Star) -> DataFrame:
@@ -57,8 +57,7 @@ def filter_options(star: Star) -> DataFrame:
         "procedure": star.procedures.selectExpr("procedure_name AS value", "0 AS _age").distinct(),
         "year": years.selectExpr("string(data_year) AS value", "-data_year AS _age"),
     }
-    numbered = with_row_number(stack("kind", options), ["kind"], ["_age", "value"], "position")
-    return numbered.drop("_age")
+    return _numbered_lists("kind", options, ["_age", "value"]).drop("_age")
 
 
 def dimension_members(star: Star) -> DataFrame:
@@ -93,6 +92,10 @@ def dimension_summary(star: Star) -> DataFrame:
     )
 
 
+def _numbered_lists(label: str, lists: Mapping[str, DataFrame], order: list[str]) -> DataFrame:
+    return with_row_number(materialize(stack(label, lists)), [label], order, "position")
+
+
 def _where_equal(rows: DataFrame, **wanted: object) -> DataFrame:
     """Filter on the columns whose wanted value is given."""
     for column, value in wanted.items():

@@ -149,9 +149,9 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.from_parquet(spark, data_dir)
     rows = intake.sort_prepared_facts(star, inputs.pending_facts(spark, data_dir))
     warehouse = inputs.new_warehouse(spark)
-    with loading.open_run(warehouse, rows) as stopped_run:
-        stopped_run.record_start()
-        stopped_run.stage_rows()
+    stopped_run = loading.plan_run(warehouse, rows)
+    stopped_run.record_start()
+    stopped_run.stage_rows()
     # The first restart finishes the loads, and the second must find nothing to do.
     loading.load(warehouse.reopen(), rows)
     loading.load(warehouse.reopen(), rows)
