@@ -22,9 +22,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

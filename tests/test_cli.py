@@ -61,9 +61,8 @@ def test_a_day_of_jobs(spark, warehouse, source, tmp_path, capsys):
 
     stored = warehouse.reopen()
     waits = [(2020, 5), (2021, 10), (2022, 25), (2023, 30)]
-    assert tuples(
-        spark.read.parquet(str(tmp_path / "answer")), "data_year", "wait_time_days"
-    ) == waits
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert tuples(answer, "data_year", "wait_time_days") == waits
     assert tuples(stored.read(TRENDS), "data_year", "indicator_result") == waits
     assert ("old", "completed") in tuples(stored.read(AUDIT), "load_id", "load_status")
     assert len(stored.batches(FACTS)) == 1 and stored.read(dashboard.OVERVIEW).count() == 4

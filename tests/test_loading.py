@@ -108,7 +108,7 @@ def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehous
         warehouse, star, frame(spark, "pending_facts", [pending("done", 1)])
     )
     everything = [pending("done", 1), pending("new", 1), pending("new", 2), pending("bad", 1, -1)]
-    rows = intake.sort_prepared_facts(star, frame(spark, "pending_facts", everything))
+    rows = intake.triage_prepared_facts(star, frame(spark, "pending_facts", everything))
     run = loading.plan_run(warehouse, rows)
     run.record_start()
     run.stage_rows()
@@ -130,16 +130,12 @@ def test_a_stopped_run_shows_nothing_and_is_finished_by_the_next(spark, warehous
 def test_failed_loads_are_tried_again_only_on_request(spark, warehouse):
     def load(value, **options):
         rows = frame(spark, "pending_facts", [pending("a", 1, value)])
-        return loading.load_prepared_facts(
-            warehouse, star_of(spark), rows, **options
-        ).records_inserted
-
-    assert [
-        load(-1),
-        load(5),
-        load(5, retry_failed=True),
-        load(5, retry_failed=True),
-    ] == [0, 0, 1, 0]
+        report = loading.load_prepared_facts(warehouse, star_of(spark), rows, **options)
+        return report.records_inserted
+
+    assert load(-1) == load(5) == 0
+    assert load(5, retry_failed=True) == 1
+    assert load(5, retry_failed=True) == 0
 
 
 def test_a_merge_updates_in_place_audits_and_can_be_repeated(spark, warehouse):

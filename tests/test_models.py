@@ -48,9 +48,8 @@ def test_mix_adjustment_agrees_with_least_squares_in_each_linked_set(spark):
         effects -= np.average(effects, weights=by_province.sum())
         expected |= dict(zip(by_province.columns, np.exp(effects), strict=True))
     assert fit.converged and fit.passes <= 3
-    assert dict(
-        tuples(fit.indexes, "province_id", "wait_index")
-    ) == pytest.approx(expected, rel=1e-9)
+    indexes = dict(tuples(fit.indexes, "province_id", "wait_index"))
+    assert indexes == pytest.approx(expected, rel=1e-9)
 
 
 def test_scaling_a_procedure_changes_no_index(spark):
@@ -103,9 +102,8 @@ def test_predictions_stay_in_range_on_dirty_tables(spark, odd_dir):
 def test_peer_groups_are_tight_and_numbered_by_recent_ratio(star):
     grouped = peer_groups.province_peer_groups(peer_groups.wait_ratios(star))
     points = grouped.toPandas().set_index("peer_group")[list(peer_groups.RATIOS)]
-    centres = peer_groups.peer_group_centres(grouped).toPandas().set_index(
-        "peer_group"
-    ).sort_index()
+    centres = peer_groups.peer_group_centres(grouped).toPandas()
+    centres = centres.set_index("peer_group").sort_index()
     assert list(centres.index) == [1, 2, 3, 4] and centres.recent_ratio.is_monotonic_increasing
     assert centres.province_count.sum() == len(points)
     within = points.to_numpy() - centres.loc[points.index, points.columns].to_numpy()

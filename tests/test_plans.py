@@ -3,6 +3,7 @@
 import re
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -162,3 +163,17 @@ def test_work_folders_are_new_paths_in_the_shared_folder(spark):
     first, second = (resources.work_folder(spark, "trial") for _ in range(2))
     assert first != second
     assert first.startswith(resources.shared_folder(spark))
+
+
+def session_without_a_shared_folder(master: str) -> Mock:
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    local = session_without_a_shared_folder("local[4]")
+    folder = resources.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    with pytest.raises(RuntimeError, match=resources.CHECKPOINT_SETTING):
+        resources.shared_folder(session_without_a_shared_folder("yarn"))

@@ -36,7 +36,7 @@ def test_a_load_that_loses_its_executor_stores_the_same_facts_under_the_same_ids
     spark, warehouse, tmp_path
 ):
     delivered = staged("good", line("1"), line("2"), line("2")) + staged("bad", line(), line("-1"))
-    rows = intake.sort_staged_rows(star_of(spark), frame(spark, "sheet_rows", delivered))
+    rows = intake.triage_staged_rows(star_of(spark), frame(spark, "sheet_rows", delivered))
     run = loading.plan_run(warehouse, rows.repartition(3))
     run.record_start()
     lose_the_executor(spark)

@@ -195,9 +195,8 @@ def test_compliance_grades_start_at_their_limits(spark):
 def test_a_withheld_latest_wait_scores_zero_and_volume_covers_all_years(spark):
     facts = [*series([50, None]), *series([3, 4], metric="VOL"), fact(100, province_id=NATION)]
     scores = compliance.target_compliance(star_of(spark, [*facts, fact(1, procedure_id=SCAN)]))
-    assert tuples(
-        scores, "province_name", "benchmark_compliance", "compliance_category", "volume"
-    ) == [
+    columns = ("province_name", "benchmark_compliance", "compliance_category", "volume")
+    assert tuples(scores, *columns) == [
         ("Alder", 0, "Poor", 7),
         ("Nationwide", 90, "Excellent", 0),
     ]

@@ -114,9 +114,7 @@ def test_filters_on_year_and_metric_reach_the_stored_files(spark, warehouse, con
 def test_the_canadian_dimensions_take_deliveries(spark, warehouse):
     provisioning.set_up(warehouse, seeds.canadian_star(spark))
     star = warehouse.star()
-    assert [
-        table.count() for table in (star.provinces, star.procedures, star.targets)
-    ] == [11, 14, 13]
+    assert (star.provinces.count(), star.procedures.count(), star.targets.count()) == (11, 14, 13)
     lines = [
         line("364", province_territory=area, indicator_name="Hip Replacement")
         for area in ("Ontario", "Canada")

@@ -9,7 +9,7 @@ from tests.building import NOON, fact, line, records, staged, star_of, tuples, w
 from tests.comparing import assert_same_rows, run_sql
 from waitscope import schemas
 from waitscope.queries import loads, streams
-from waitscope.streaming import ingestion, monitors, runner
+from waitscope.streaming import backfill, ingestion, monitors, runner
 from waitscope.warehouse import Warehouse
 from waitscope.warehouse.tables import AUDIT, FACTS
 
@@ -104,6 +104,15 @@ def test_streamed_workbooks_store_what_their_rows_would_as_one_batch(spark, odd_
     assert_same_rows(streams.stream_workbook_load(spark, odd_dir), run_sql(odd_dir, expected))
 
 
+def test_a_backfill_delivers_every_row_in_several_batches(spark, warehouse):
+    batches = []
+    stream = backfill.as_stream(spark.range(100))
+    job = runner.start(warehouse, "numbers", stream, lambda batch, _: batches.append(tuples(batch)))
+    job.awaitTermination()
+    assert len(batches) == backfill.BATCHES
+    assert sorted(number for batch in batches for (number,) in batch) == list(range(100))
+
+
 def test_a_correction_replaces_a_score_and_a_late_old_fact_does_not(spark, warehouse, inbox):
     def score_after(name, *facts):
         write_table(inbox / name, "fact_wait_times", facts)

@@ -84,9 +84,8 @@ def test_sample_workbooks_agree_with_a_reading_by_patterns(medium_dir):
         return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
 
     compared = 0
-    for content in pq.read_table(
-        Path(medium_dir, "workbook_files.parquet")
-    )["file_bytes"].to_pylist():
+    files = pq.read_table(Path(medium_dir, "workbook_files.parquet"))
+    for content in files["file_bytes"].to_pylist():
         if not zipfile.is_zipfile(io.BytesIO(content)) or not xlsx.read_sheet(content, DATA_SHEET):
             continue
         archive = zipfile.ZipFile(io.BytesIO(content))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import VALUE
 from waitscope.operators.mapping import DIMENSION_IDS
-from waitscope.plans.joins import broadcast_catalog, lookup, stack
+from waitscope.plans.joins import broadcast_catalog, labelled_union, lookup
 from waitscope.sources.star import Star
 
 STORABLE_YEARS = (2000, 2030)
@@ -120,7 +120,7 @@ def dimension_violations(star: Star) -> DataFrame:
         for table, (key, code, name) in DIMENSION_COLUMNS.items()
     }
     return (
-        stack("table_name", values)
+        labelled_union("table_name", values)
         .groupBy("table_name", "column_name", "value", "is_key")
         .agg(F.count("*").alias("occurrences"))
         .where("value IS NULL OR (is_key AND occurrences > 1)")

@@ -14,7 +14,7 @@ from waitscope import schemas
 from waitscope.domain import COVERED_YEARS, VALUE, Years
 from waitscope.functions.text import is_filled
 from waitscope.operators import cleaning
-from waitscope.plans.joins import lookup, stack
+from waitscope.plans.joins import labelled_union, lookup
 from waitscope.sources.star import Star
 from waitscope.sources.workbooks import HEADER_ROW, MISSING_COLUMNS
 
@@ -177,5 +177,5 @@ def _delivered_names(star: Star, staged: DataFrame, years: Years) -> DataFrame:
         "provinces": star.provinces.selectExpr("province_name AS name", "true AS is_known"),
         "procedures": star.procedures.selectExpr("procedure_name AS name", "true AS is_known"),
     }
-    known = stack("dimension", members).distinct()
+    known = labelled_union("dimension", members).distinct()
     return lookup(delivered, known, ["dimension", "name"]).fillna({"is_known": False})

@@ -5,11 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.plans.joins import stack
+from waitscope.plans.joins import labelled_union
 from waitscope.plans.ordering import with_row_number
 from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
+# The title of each dimension, with its table and the column of its members' names.
+_NAME_COLUMNS = {
+    "Provinces": ("dim_provinces", "province_name"),
+    "Procedures": ("dim_procedures", "procedure_name"),
+    "Metrics": ("dim_metrics", "metric_name"),
+    "Reporting Levels": ("dim_reporting_levels", "level_name"),
+}
+
 
 def find_provinces(star: Star, pattern: str | None = None, region: str | None = None) -> DataFrame:
     """Provinces sorted by name: all, those that fit an ILIKE pattern, or those of a region."""
@@ -63,12 +71,10 @@ def filter_options(star: Star) -> DataFrame:
 def dimension_members(star: Star) -> DataFrame:
     """The name of every member of the four dimensions, one per row."""
     names = {
-        "Provinces": star.provinces.select("province_name"),
-        "Procedures": star.procedures.select("procedure_name"),
-        "Metrics": star.metrics.select("metric_name"),
-        "Reporting Levels": star.levels.select("level_name"),
+        title: star.table(table).select(F.col(name).alias("member_name"))
+        for title, (table, name) in _NAME_COLUMNS.items()
     }
-    return stack("table_name", {table: rows.toDF("member_name") for table, rows in names.items()})
+    return labelled_union("table_name", names)
 
 
 def dimension_summary(star: Star) -> DataFrame:
@@ -77,10 +83,9 @@ def dimension_summary(star: Star) -> DataFrame:
     That text is a single value, so it must fit in one task. For a province dimension of many
     millions of rows, read `dimension_members` instead.
     """
-    tables = ["Provinces", "Procedures", "Metrics", "Reporting Levels"]
-    placeholders = star.provinces.sparkSession.range(1).select(
-        F.explode(F.lit(tables)).alias("table_name")
-    )
+    # One nameless row per dimension keeps an empty dimension in the result.
+    titles = F.explode(F.lit([*_NAME_COLUMNS])).alias("table_name")
+    placeholders = star.provinces.sparkSession.range(1).select(titles)
     return (
         dimension_members(star)
         .unionByName(placeholders, allowMissingColumns=True)
@@ -93,7 +98,7 @@ def dimension_summary(star: Star) -> DataFrame:
 
 
 def _numbered_lists(label: str, lists: Mapping[str, DataFrame], order: list[str]) -> DataFrame:
-    return with_row_number(materialize(stack(label, lists)), [label], order, "position")
+    return with_row_number(materialize(labelled_union(label, lists)), [label], order, "position")
 
 
 def _where_equal(rows: DataFrame, **wanted: object) -> DataFrame:

@@ -112,7 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("_left_strip", "_right_strip")
 
 
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The union of `parts`, with each part's name in the leading column `label`."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, labelled)

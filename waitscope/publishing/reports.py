@@ -26,7 +26,7 @@ from waitscope.functions.exact import mean
 from waitscope.operators.compliance import benchmark_analysis
 from waitscope.operators.trends import linear_trends
 from waitscope.plans import histograms
-from waitscope.plans.joins import stack
+from waitscope.plans.joins import labelled_union
 from waitscope.plans.resources import concurrently, materialize
 from waitscope.sources.files import Folder
 from waitscope.sources.staged import CSV_OPTIONS
@@ -162,7 +162,7 @@ def describe_exports(exports: Mapping[str, Export]) -> DataFrame:
         )
         for kind, export in exports.items()
     }
-    return stack("report_type", counts)
+    return labelled_union("report_type", counts)
 
 
 def _export(star: Star, report: Report, folder: Folder, run_date: date) -> Export:

@@ -147,7 +147,7 @@ FROM (SELECT * FROM fact_wait_times UNION ALL BY NAME SELECT * FROM storable) GR
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run before its commit, restart, and reconcile audit and facts."""
     star = Star.from_parquet(spark, data_dir)
-    rows = intake.sort_prepared_facts(star, inputs.pending_facts(spark, data_dir))
+    rows = intake.triage_prepared_facts(star, inputs.pending_facts(spark, data_dir))
     warehouse = inputs.new_warehouse(spark)
     stopped_run = loading.plan_run(warehouse, rows)
     stopped_run.record_start()

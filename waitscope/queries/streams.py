@@ -16,7 +16,7 @@ def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks from a watched folder and return control totals per province and year."""
     star, warehouse = Star.from_parquet(spark, data_dir), inputs.new_warehouse(spark)
     inbox = inputs.unpack_workbooks(spark, data_dir)
-    files_per_batch = inbox.file_count // backfill.BATCHES + 1
+    files_per_batch = backfill.batch_size(inbox.file_count)
     ingestion.watch_workbooks(warehouse, star, inbox.folder, files_per_batch).awaitTermination()
     return (
         warehouse.read(FACTS)
@@ -32,7 +32,7 @@ def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged rows as they arrive and return each file's rows by outcome."""
     star, warehouse = Star.from_parquet(spark, data_dir), inputs.new_warehouse(spark)
-    staged = backfill.as_stream(inputs.staged_rows(spark, data_dir))
+    staged = backfill.as_stream(read_table(spark, data_dir, "sheet_rows"))
     ingestion.watch_staged_rows(warehouse, star, staged).awaitTermination()
     return ingestion.row_outcomes(warehouse)
 

@@ -35,13 +35,16 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
-        matches = self._files.globStatus(self._entry(pattern))
+        matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._matches(pattern))
+
     def paths(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a glob pattern."""
-        matches = self._files.globStatus(self._entry(pattern)) or []
-        return [match.getPath().toString() for match in matches]
+        return [match.getPath().toString() for match in self._matches(pattern)]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -70,6 +73,9 @@ class Folder:
         if not self._files.rename(self._entry(name), target):
             raise OSError(f"Could not rename {self.path(name)} to {new_name}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._entry(pattern)) or []
+
     def _entry(self, name: str):
         return self._path_class(self.path(name))
 

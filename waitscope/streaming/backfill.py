@@ -1,21 +1,26 @@
 """Feeding stored rows to a streaming job, to build its tables from the history."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from waitscope.plans.resources import estimated_bytes, work_folder
+from waitscope.plans.resources import work_folder
+from waitscope.sources.files import Folder
 from waitscope.streaming.runner import read_inbox
 
 BATCHES = 3
 
-_FILE_BYTES = 128 * 1024 * 1024
-
 
 def as_stream(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     """All of `rows` as a stream of about `batches` batches, in no particular order."""
     spark = rows.sparkSession
-    files_per_batch = max(
-        spark.sparkContext.defaultParallelism, estimated_bytes(rows) // (batches * _FILE_BYTES)
-    )
     inbox = work_folder(spark, "inbox")
-    rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(inbox)
-    return read_inbox(spark, inbox, dict(rows.dtypes), files_per_batch)
+    rows_per_file = batch_size(rows.count(), batches * spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    file_count = Folder(spark, inbox).count("part-*")
+    return read_inbox(spark, inbox, dict(rows.dtypes), batch_size(file_count, batches))
+
+
+def batch_size(items: int, batches: int = BATCHES) -> int:
+    """How many items a batch must take for `batches` of them to cover all."""
+    return max(1, math.ceil(items / batches))

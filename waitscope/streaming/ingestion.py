@@ -45,8 +45,8 @@ def watch_staged_rows(
             REJECTED_ROWS: set_aside.withColumn("rejected_at", clock.timestamp(now)),
         }
 
-    sorted_rows = intake.sort_staged_rows(star, staged)
-    return runner.start_adding(warehouse, "staged_rows", sorted_rows, to_tables, interval)
+    triaged = intake.triage_staged_rows(star, staged)
+    return runner.start_adding(warehouse, "staged_rows", triaged, to_tables, interval)
 
 
 def row_outcomes(warehouse: Warehouse) -> DataFrame:

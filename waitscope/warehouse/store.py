@@ -43,7 +43,8 @@ class ConcurrentChangeError(RuntimeError):
 class Warehouse:
     """A warehouse as it was when it was opened, plus the changes made through this object.
 
-    Any number of processes may read a warehouse, but only one may write to it at a time.
+    Any number of processes may read a warehouse, but only one may write to it at a time. Its
+    threads may share this object as long as none replaces a table that another adds to.
     """
 
     def __init__(self, spark: SparkSession, root: str):
