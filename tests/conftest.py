@@ -34,7 +34,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

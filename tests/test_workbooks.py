@@ -61,6 +61,7 @@ def test_a_sheet_of_many_chunks_is_read_whole():
         '<row r="4"><c',
         '<row><c t="s"><v>9</v></c></row>',
         '<row r="x"/>',
+        '<row r="99999999999999999999"/>',
         '<row><c r="ZZZZZ1"/></row>',
     ],
 )

@@ -21,6 +21,7 @@ from waitscope.operators.detail import in_order, with_volume
 from waitscope.plans import histograms
 from waitscope.plans.joins import lookup
 from waitscope.plans.ordering import with_row_number
+from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 PEER_GROUP = ("procedure_name", "data_year")
@@ -86,8 +87,10 @@ def comparison_summary(
     """The spread of median waits and the best and worst province, per procedure and year."""
     wait = F.col(VALUE)
     first_name = F.min("province_name").alias("province_name")
+    facts = _peer_facts(star, procedure, year)
+    counts = materialize(histograms.value_counts(facts, PEER_GROUP, VALUE, first_name))
     figures = (
-        histograms.standings(_peer_facts(star, procedure, year), PEER_GROUP, VALUE, first_name)
+        histograms.accumulate(counts, PEER_GROUP, VALUE)
         .groupBy(*PEER_GROUP)
         .agg(
             *histograms.moments(VALUE),

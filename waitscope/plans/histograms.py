@@ -31,7 +31,8 @@ def accumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Place each row of value counts within its group.
 
     Adds `below`, the number of the group's rows with a smaller value, and the group's
-    `group_size` and `group_total`, the number and the sum of its values.
+    `group_size` and `group_total`, the number and the sum of its values. `counts` is read twice;
+    Spark shares that work unless it has extra columns.
     """
     banded = counts.withColumn("_band", band_of(value))
     group = Window.partitionBy(*keys)
@@ -67,9 +68,9 @@ def accumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def standings(rows: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
+def standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The accumulated value counts of `rows`."""
-    return accumulate(value_counts(rows, keys, value, *extra), keys, value)
+    return accumulate(value_counts(rows, keys, value), keys, value)
 
 
 def quantile(value: str, share: float) -> Column:

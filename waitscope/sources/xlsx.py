@@ -12,7 +12,10 @@ from xml.etree.ElementTree import Element
 Sheet = dict[int, dict[int, str]]
 """Non-empty cell text by row number, from 1, and column index, from 0."""
 
+# The limits of the format.
+_MAX_ROWS = 1_048_576
 _MAX_COLUMNS = 16_384
+
 _CHUNK_BYTES = 256 * 1024
 
 # What the zip and XML readers raise for truncated, encrypted or otherwise damaged content.
@@ -23,6 +26,7 @@ _DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -61,6 +65,8 @@ def _read_sheet(archive: zipfile.ZipFile, sheet_name: str) -> Sheet | None:
     number = 0
     for row in _children(archive, parts[links[sheet_name]], "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
+        if not 1 <= number <= _MAX_ROWS:
+            raise ValueError(f"Bad row number {number}")
         cells = sheet.setdefault(number, {})
         column = -1
         for cell in row:
