@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.plans.joins import broadcast_catalog, lookup
+from waitscope.plans.joins import broadcast_catalog, broadcast_if_small, lookup
 from waitscope.plans.matching import names_containing
+from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 DIMENSION_IDS = ("province_id", "procedure_id", "metric_id", "reporting_level_id")
@@ -57,17 +58,15 @@ def resolve_province(star: Star, rows: DataFrame) -> DataFrame:
     """
     spelling = F.lower("province_name").alias("_spelling")
     provinces = star.provinces.select("province_id", "province_name")
-    spellings = lookup(
-        rows.select(spelling).where("_spelling != ''").distinct(),
-        _lowest_ids(provinces, spelling, "province_id"),
-        ["_spelling"],
-    )
+    typed = rows.select(spelling).distinct()
+    known = _lowest_ids(provinces, spelling, "province_id")
+    spellings = materialize(lookup(typed, known, ["_spelling"])).where("_spelling != ''")
     exact = spellings.where(F.isnotnull("province_id")).withColumn("match_kind", F.lit("exact"))
     unknown = spellings.where(F.isnull("province_id"))
     containing = names_containing(unknown, "_spelling", provinces, "province_name")
     partial = _lowest_ids(containing, "_spelling", "province_id")
     matches = exact.unionByName(partial.withColumn("match_kind", F.lit("partial")))
-    resolved = lookup(rows.select("*", spelling), matches, ["_spelling"])
+    resolved = lookup(rows.select("*", spelling), broadcast_if_small(matches), ["_spelling"])
     return resolved.drop("_spelling").fillna({"match_kind": "none"})
 
 
