@@ -14,6 +14,7 @@ from tests.building import (
     records,
     series,
     staged,
+    star_of,
     tuples,
     workbook,
     write_table,
@@ -22,18 +23,22 @@ from tests.building import (
 from waitscope.cli import main
 from waitscope.publishing import dashboard
 from waitscope.queries import catalog
+from waitscope.streaming import monitors
+from waitscope.warehouse import provisioning
 from waitscope.warehouse.tables import AUDIT, FACTS, TRENDS
 
+TABLES = DIMENSIONS | {
+    "fact_wait_times": series([10, 20], 2021, created_at=NOON),
+    "audit_data_loads": records("audit_data_loads", ("old",)),
+    "load_events": records("load_events", (1, "old", NOON, "completed")),
+    "pending_facts": [pending("restated", 1, 25, year=2022)],
+    "sheet_rows": staged("late", line("5")),
+}
+
 
 @pytest.fixture
 def source(tmp_path):
-    tables = {
-        "fact_wait_times": series([10, 20], 2021),
-        "audit_data_loads": records("audit_data_loads", ("old",)),
-        "load_events": records("load_events", (1, "old", NOON, "completed")),
-        "pending_facts": [pending("restated", 1, 25, year=2022)],
-    }
-    return write_tables(tmp_path / "source", DIMENSIONS | tables)
+    return write_tables(tmp_path / "source", TABLES)
 
 
 def test_a_day_of_jobs(spark, warehouse, source, tmp_path, capsys):
@@ -53,7 +58,7 @@ def test_a_day_of_jobs(spark, warehouse, source, tmp_path, capsys):
     assert run("deduplicate") == run("merge", f"{source}/pending_facts.parquet") == 0
     assert run("apply-events", f"{source}/load_events.parquet") == run("refresh") == 0
 
-    write_table(tmp_path / "inbox" / "rows.parquet", "sheet_rows", staged("late", line("5")))
+    write_table(tmp_path / "inbox" / "rows.parquet", "sheet_rows", TABLES["sheet_rows"])
     assert run("watch", "staged", tmp_path / "inbox") == run("refresh", "--incremental") == 0
     assert run("compact") == run("dashboard") == 0
     assert run("report", tmp_path / "exports", "--type", "trends", "--date", "2025-02-03") == 0
@@ -71,6 +76,25 @@ def test_a_day_of_jobs(spark, warehouse, source, tmp_path, capsys):
     ]
 
 
+@pytest.mark.parametrize(
+    ("command", "kind", "delivered", "stored"),
+    [
+        ("load", "prepared", "pending_facts", FACTS),
+        ("load", "staged", "sheet_rows", FACTS),
+        ("watch", "events", "load_events", monitors.LOAD_STATES),
+        ("watch", "scores", "fact_wait_times", monitors.TARGET_SCORES),
+        ("watch", "completeness", "fact_wait_times", monitors.DAILY_COMPLETENESS),
+    ],
+)
+def test_each_kind_of_input_reaches_its_table(
+    spark, warehouse, tmp_path, command, kind, delivered, stored
+):
+    provisioning.set_up(warehouse, star_of(spark), load_history=False)
+    write_table(tmp_path / "inbox" / "rows.parquet", delivered, TABLES[delivered])
+    assert main([command, warehouse.root, kind, str(tmp_path / "inbox")]) == 0
+    assert warehouse.reopen().read(stored).count() == 1
+
+
 def test_a_ready_made_query_runs_on_a_folder(spark, source, capsys):
     assert main(["query", "dashboard_summary", source]) == 0
     assert "Latest Data Year" in capsys.readouterr().out

@@ -96,6 +96,20 @@ def test_workbooks_are_audited_once_across_a_crash(spark, warehouse, inbox):
     assert finished.read(FACTS).count() == 2
 
 
+def test_a_watching_stream_loads_files_that_arrive_later(spark, warehouse, inbox):
+    job = ingestion.watch_workbooks(warehouse, star_of(spark), str(inbox), 5, "100 milliseconds")
+    try:
+        (inbox / "_upload").write_bytes(workbook(line()))
+        (inbox / "_upload").rename(inbox / "later.xlsx")
+        # The first call may be answered by a trigger that listed the folder before the rename.
+        job.processAllAvailable()
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert tuples(warehouse.read(FACTS), "source_file") == [("later.xlsx",)]
+
+
 def test_streamed_workbooks_store_what_their_rows_would_as_one_batch(spark, odd_dir):
     expected = f"""
         SELECT province_id, data_year, count(DISTINCT source_file) AS file_count,

@@ -47,7 +47,10 @@ FROM waits WHERE data_year BETWEEN 2008 AND 2023 GROUP BY ALL
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place in the heat map of provinces by procedures, the empty ones too."""
+    """Every place in the heat map of provinces by procedures, the empty ones too.
+
+    `heatmap_wide` has the same figures with one column per procedure.
+    """
     return charts.heatmap_matrix(_waits(spark, data_dir))
 
 

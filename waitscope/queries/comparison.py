@@ -11,7 +11,10 @@ _VOLUMES = f"(SELECT wait_time_id, volume_cases AS volume FROM ({ATTACH_VOLUME_S
 
 
 def provincial_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every median wait, ranked and graded against those of its procedure and year."""
+    """Every median wait, ranked and graded against those of its procedure and year.
+
+    `comparison.comparison_ranking` gives one procedure and year, sorted for a chart.
+    """
     return comparison.provincial_comparison(Star.from_parquet(spark, data_dir))
 
 

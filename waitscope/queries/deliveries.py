@@ -13,7 +13,10 @@ _ROW = ("source_file", "source_row")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a folder of workbooks as text, each with its file and its row number."""
+    """The rows of a folder of workbooks as text, each with its file and its row number.
+
+    Files that cannot be read give no rows; `unreadable_workbooks` lists them with a reason.
+    """
     files = workbooks.read_folder(spark, inputs.unpack_workbooks(spark, data_dir).folder)
     return workbooks.staged_rows(workbooks.decode(files))
 
@@ -76,7 +79,10 @@ FROM typed
 
 
 def map_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four dimension ids of each cleaned row, or the reason why the row is rejected."""
+    """The four dimension ids of each cleaned row, or the reason why the row is rejected.
+
+    `mapping.split_rejected` divides the result into its accepted and its rejected rows.
+    """
     star = Star.from_parquet(spark, data_dir)
     mapped = mapping.map_dimension_keys(star, standardize(spark, data_dir))
     return mapped.select(*_ROW, *mapping.DIMENSION_IDS, "reject_reason")
@@ -195,7 +201,10 @@ GROUP BY source_file, column_name
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every breach of a fact rule in the pending loads. Stops if a dimension repeats a key."""
+    """Every breach of a fact rule in the pending loads.
+
+    Stops if a dimension repeats an id or a code. `failing_loads` names the loads concerned.
+    """
     star = Star.from_parquet(spark, data_dir)
     constraints.require_valid_dimensions(star)
     return constraints.constraint_violations(star, star.table("pending_facts"))

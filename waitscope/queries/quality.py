@@ -9,9 +9,12 @@ from waitscope.sources.star import Star
 _COMPLETENESS = rounded("100 * count(indicator_result)", "count(*)", 1, precision=4)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completeness and the coverage of each metric."""
-    return quality.quality_report(Star.from_parquet(spark, data_dir))
+def quality_report(
+    spark: SparkSession, data_dir: str, *, most_complete_first: bool = False
+) -> DataFrame:
+    """The completeness and the coverage of each metric, sorted by name or by completeness."""
+    star = Star.from_parquet(spark, data_dir)
+    return quality.quality_report(star, most_complete_first=most_complete_first)
 
 
 QUALITY_REPORT_SQL = f"""

@@ -132,7 +132,10 @@ FROM cards
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five headline figures of the dashboard."""
+    """The five headline figures of the dashboard.
+
+    `summary_stats` is the short form.
+    """
     return scorecards.dashboard_summary(Star.from_parquet(spark, data_dir))
 
 

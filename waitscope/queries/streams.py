@@ -1,4 +1,7 @@
-"""Queries that feed a whole table to a streaming job in batches and return what it stored."""
+"""Queries that feed a whole table to a streaming job in batches and return what it stored.
+
+Each job saves its progress in its warehouse and resumes from there when it is started again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
