@@ -25,7 +25,7 @@ def unpack(archive: DataFrame, folder: str) -> int:
     """
     target = Folder(archive.sparkSession, folder)
     target.create()
-    uri = re.sub("^s3a:", "s3:", target.uri)
+    uri = target.arrow_uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

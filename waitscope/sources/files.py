@@ -1,5 +1,6 @@
 """Small operations on any file system that Spark can write to, through Hadoop's client."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,11 @@ class Folder:
         """The folder's address with its scheme, percent-encoded."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow reaches the folder from a task."""
+        return re.sub("^s3a:", "s3:", self.uri)
+
     def path(self, name: str) -> str:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self._path}/{name}"
