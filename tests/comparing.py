@@ -48,7 +48,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
