@@ -26,7 +26,7 @@ def write(spark, folder, rows, name=WORD_TOKENIZER, end_id=1) -> TokenStore:
 def test_ids_come_back_in_the_order_of_the_documents(spark, tmp_path, configure, name, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(4)
-    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 80)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "the \x01 divider\x01", *(prose(rng, rng.randint(1, 80)) for _ in range(200))]
     rows = [(None, "no id"), (-3, "a tie"), (-3, "b tie"), (-3, "b tie"), *enumerate(texts)]
     store = write(spark, tmp_path, rng.sample(rows, len(rows)), name, end_id)
 
@@ -61,13 +61,13 @@ def test_shards_of_lost_attempts_are_ignored_and_a_wrong_dictionary_is_not(spark
 
 
 def test_a_full_memo_forgets_words_but_not_results():
-    memo = WordMemo(lambda words: [word.upper().encode() for word in words], capacity=6)
+    memo = WordMemo(lambda words: pa.array(map(str.upper, words), pa.binary()), capacity=300)
     for first in range(0, 40, 2):
         texts = [[f"a{first}", "the", f"a{first + 1}"], [], ["the", "y" * 99]]
         assert memo.encode(pa.array(texts)).to_pylist() == [
             "".join(words).upper().encode() for words in texts
         ]
-    assert len(memo._known) <= 6
+    assert 0 < memo._known.nbytes <= 300
 
 
 def test_no_documents_give_an_empty_store(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Helpers for the code that runs inside tasks, on Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import TypeVar
 
 import numpy as np
@@ -11,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Tasks work on about this much text at a time, however many rows Spark sends at once.
 SLICE_BYTES = 2 * 1024 * 1024
+# A `WordMemo` is searched once per slice, so it prefers larger ones.
+MEMO_SLICE_BYTES = 5 * 1024 * 1024
 
 Built = TypeVar("Built")
 
@@ -26,10 +27,12 @@ def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of `text`, which must not be null."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of `text`, which must not be null."""
     for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for run in runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[run]
 
 
@@ -50,6 +53,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
+def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The stretches of an array's bytes between consecutive `bounds`, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def python_values(values: pa.Array) -> list:
     """Strings or binaries as Python objects; several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -75,32 +84,31 @@ def once_per_worker(
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the encodings of a bounded number of words."""
-
-    def __init__(
-        self,
-        encode_words: Callable[[list], Iterable[bytes]],
-        capacity: int = 650_000,
-        longest_word: int = 48,
-    ):
+    """Encodes texts word by word, and remembers as many encodings as fit `capacity` bytes."""
+
+    def __init__(self, encode_words: Callable[[list], pa.BinaryArray], capacity: int = 48_000_000):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._longest_word = longest_word
-        self._known: dict[str | bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "encoding": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.ListArray) -> pa.BinaryArray:
         """For each list of words, the encodings of its words end to end."""
         words = texts.flatten().dictionary_encode()
-        distinct = python_values(words.dictionary)
-        encodings = list(map(self._known.get, distinct))
-        unseen = [place for place, encoding in enumerate(encodings) if encoding is None]
-        if len(self._known) + len(unseen) > self._capacity:
-            # The words that came first tend to be the frequent ones.
-            self._known = dict(islice(self._known.items(), self._capacity * 2 // 3))
-        fresh = self._encode_words([distinct[place] for place in unseen])
-        for place, encoding in zip(unseen, fresh, strict=True):
-            encodings[place] = encoding
-            if len(distinct[place]) <= self._longest_word:
-                self._known[distinct[place]] = encoding
-        in_order = pa.array(encodings, pa.binary()).take(words.indices)
+        in_order = self._encodings(words.dictionary).take(words.indices)
         return pc.binary_join(as_lists(in_order, texts.value_lengths().to_numpy()), b"")
+
+    def _encodings(self, distinct: pa.Array) -> pa.BinaryArray:
+        spellings = distinct.cast(pa.binary())
+        places = pc.index_in(self._known["word"], spellings)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        recalled = self._known["encoding"].filter(places.is_valid())
+        fresh = self._encode_words(python_values(distinct.take(unseen)))
+
+        learnt = pa.table({"word": spellings.take(unseen), "encoding": fresh})
+        self._known = pa.concat_tables([self._known, learnt])
+        while self._known.nbytes > self._capacity:
+            # The words that came first tend to be the frequent ones.
+            self._known = self._known.take(np.arange(len(self._known) * 2 // 3))
+        encodings = pa.concat_arrays([*recalled.chunks, fresh])
+        return encodings.take(np.argsort(np.concatenate([seen, unseen])))

@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm.batches import (
+    MEMO_SLICE_BYTES,
     SLICE_BYTES,
     WordMemo,
+    as_binaries,
     as_lists,
     flat_bytes,
     list_offsets,
@@ -43,7 +45,7 @@ def encode(docs: DataFrame, model_path: str, *carried: Column | str) -> DataFram
     encoder = once_per_worker(docs.sparkSession, _Encoder, _checked_model_file(model_path))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, MEMO_SLICE_BYTES):
             yield pa.record_batch({"kept": batch["kept"], "ids": encoder().encode(batch["text"])})
 
     rows = docs.select(F.struct(doc_id(), *carried).alias("kept"), whole_text())
@@ -82,7 +84,7 @@ class _Encoder:
     def __init__(self, model_file: bytes):
         model = parse_model(model_file)
         transducer = PieceTransducer(model)
-        self._memo = WordMemo(lambda segments: map(transducer.encode, segments))
+        self._memo = WordMemo(lambda parts: pa.array(map(transducer.encode, parts), pa.binary()))
         self._separable = _separable_bytes(model).ravel()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -96,10 +98,8 @@ class _Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        return as_lists(segments, np.diff(np.searchsorted(cuts, text_bounds)))
+        cuts = np.flatnonzero(is_cut)
+        return as_lists(as_binaries(data, cuts), np.diff(np.searchsorted(cuts, text_bounds)))
 
 
 def _separable_bytes(model: PieceModel) -> np.ndarray:

@@ -38,8 +38,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from waitscope.llm.batches import (
+    MEMO_SLICE_BYTES,
     SLICE_BYTES,
     WordMemo,
+    as_binaries,
     as_lists,
     flat_bytes,
     list_offsets,
@@ -59,6 +61,8 @@ COMPRESSION_LEVEL = 3
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_TEXT_BYTES = 8192
 
+# A word that real texts hardly have, by which many words can be encoded in one call.
+_DIVIDER = " \x01 "
 _MAGIC = b"WSTOKEN1"
 _HEADER = "<8sB32s"
 _INDEX = (
@@ -163,20 +167,32 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(json.dumps(unlimited))
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
-        self._memo = WordMemo(self._serialize) if by_word else None
+        self._divider_ids = self._ids(_DIVIDER)
+        self._memo = WordMemo(self._serialize_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._memo:
             bodies = python_values(self._memo.encode(pc.ascii_split_whitespace(texts)))
         else:
-            bodies = self._serialize(python_values(texts))
+            bodies = (self._ids(text).tobytes() for text in python_values(texts))
         return [body + self._end for body in bodies]
 
-    def _serialize(self, texts: list[str]) -> Iterator[bytes]:
-        id_type = np.dtype(f"<u{self.id_bytes}")
-        for some in batched(texts, 1024):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, id_type).tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, f"<u{self.id_bytes}")
+
+    def _serialize_words(self, words: list[str]) -> pa.BinaryArray:
+        """Encode words together and cut at the dividers; one by one if a word resembles them."""
+        arrays = [pa.array([], pa.binary())]
+        for some in batched(words, 256):
+            ids = self._ids(_DIVIDER.join([*some, ""]))
+            divides = np.isin(ids, self._divider_ids)
+            if np.count_nonzero(divides) == len(some):
+                ends = np.flatnonzero(divides) - np.arange(len(some))
+                arrays.append(as_binaries(ids[~divides], np.append(0, ends) * self.id_bytes))
+            else:
+                arrays.append(pa.array([self._ids(word).tobytes() for word in some]))
+        return pa.concat_arrays(arrays)
 
 
 def _train_dictionary(texts: DataFrame, encoder: _Encoder) -> bytes:
@@ -202,7 +218,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, encoder: _Encoder, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted partition as a shard, and yield its rows of the index."""
-    slices = text_slices(batches)
+    slices = text_slices(batches, MEMO_SLICE_BYTES)
     if (batch := next(slices, None)) is None:
         return
     compressor = zstandard.ZstdCompressor(
