@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,20 @@ def test_student_tail_has_no_step_where_it_turns_normal(spark):
     assert below == pytest.approx(above, abs=1e-10)
 
 
+@pytest.mark.parametrize("freedom", [10_000, 1_000_000, 1_000_002, 4_000_000])
+def test_student_tail_of_large_samples_against_the_finite_series(spark, freedom):
+    def finite_series(t: float) -> float:
+        """Abramowitz and Stegun, 26.7.4, in extended precision."""
+        k = np.arange(1, freedom // 2, dtype=np.longdouble)
+        radius = np.longdouble(t) ** 2 + freedom
+        terms = np.cumprod((2 * k - 1) / (2 * k) * freedom / radius)
+        return float(1 - t / np.sqrt(radius) * (1 + terms.sum()))
+
+    scores = [0.1, 0.7, 0.99, 1, 1.5, 1.96, 3, 6]
+    found = evaluate(spark, student_p_value, [(t, freedom) for t in scores])
+    assert found == pytest.approx([finite_series(t) for t in scores], rel=0, abs=1e-9)
+
+
 def test_null_statistics_give_null(spark):
     assert evaluate(spark, student_p_value, [(None, 0)]) == [None]
     assert evaluate(spark, normal_p_value, [(None,)]) == [None]

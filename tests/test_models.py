@@ -71,10 +71,24 @@ def test_the_forecast_beats_repeating_last_year_and_never_sees_the_outcome(star)
     assert tuples(blind, *OFFER, "predicted_wait") == tuples(forecasts, *OFFER, "predicted_wait")
 
 
-def test_with_little_history_the_forecast_is_the_last_wait(spark):
+@pytest.mark.parametrize("growth", [0.8, 1.25])
+def test_ten_examples_are_enough_for_the_forecast_to_follow_them(spark, growth):
+    facts = series([round(100 * growth**year, 2) for year in range(11)], 2012)
+    [row] = forecast.forecast_waits(star_of(spark, facts)).collect()
+    assert row.predicted_wait == pytest.approx(row.last_wait * growth, rel=0.01)
+
+
+@pytest.mark.parametrize("waits", [[10, 20], [5, 5, 5], [0, 0]])
+def test_the_forecast_is_fitted_on_degenerate_histories(spark, waits):
+    [row] = forecast.forecast_waits(star_of(spark, series(waits, 2023 - len(waits)))).collect()
+    assert 1 + row.predicted_wait == pytest.approx((1 + waits[-1]) ** 2 / (1 + waits[-2]), rel=1e-5)
+
+
+def test_without_any_example_the_forecast_is_the_last_wait(spark, caplog):
     facts = [fact(10, 2022), fact(20, 2022), fact(99, 2023), fact(-3, 2022, province_id=BIRCH)]
     rows = tuples(forecast.forecast_waits(star_of(spark, facts)))
     assert rows == [(1, 1, 15, 99, pytest.approx(15)), (2, 1, -3, None, 0)]
+    assert "No series has two years in a row" in caplog.text
 
 
 def test_the_risk_beats_the_simple_rule_and_never_sees_the_outcome(star):
@@ -85,10 +99,23 @@ def test_the_risk_beats_the_simple_rule_and_never_sees_the_outcome(star):
     assert tuples(blind, *OFFER, "risk") == tuples(risks, *OFFER, "risk")
 
 
-def test_with_little_history_the_risk_follows_the_margin(spark):
-    facts = series([80, 74.99], 2022, metric="BENCH") + [fact(75, 2022, "BENCH", province_id=BIRCH)]
+@pytest.mark.parametrize(
+    ("first", "second", "at_risk"),
+    [([90] * 6, [60] * 6, [False, True]), ([60, 90] * 3, [90, 60] * 3, [True, False])],
+)
+def test_ten_examples_are_enough_for_the_risk_to_follow_them(spark, first, second, at_risk):
+    facts = series(first, 2017, metric="BENCH")
+    facts += series(second, 2017, metric="BENCH", province_id=BIRCH)
+    rows = tuples(risk.compliance_risk(star_of(spark, facts)))
+    assert [row[-1] for row in rows] == pytest.approx(list(map(float, at_risk)), abs=0.1)
+
+
+def test_with_one_outcome_only_the_risk_is_its_smoothed_share(spark, caplog):
+    facts = series([90, 80, 74.99], 2021, metric="BENCH")
+    facts.append(fact(75, 2022, "BENCH", province_id=BIRCH))
     rows = tuples(risk.compliance_risk(star_of(spark, facts)))
-    assert rows == [(1, 1, 80, True, pytest.approx(1 / 3)), (2, 1, 75, None, 0.5)]
+    assert rows == [(1, 1, 80, True, pytest.approx(1 / 3)), (2, 1, 75, None, pytest.approx(1 / 3))]
+    assert "1 examples above the line, 0 below" in caplog.text
 
 
 def test_predictions_stay_in_range_on_dirty_tables(spark, odd_dir):

@@ -1,5 +1,7 @@
 """Predicting next year's median wait."""
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from waitscope.models.history import (
 from waitscope.plans.resources import cached, materialize
 from waitscope.sources.star import Star
 
-MIN_EXAMPLES = 50
+log = logging.getLogger(__name__)
 
 _REWEIGHTING_PASSES = 3
 _SMALLEST_ERROR = 0.02
@@ -30,8 +32,9 @@ _LARGEST_STEP = 5.0
 def forecast_waits(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     """Predict each province's and procedure's wait in `year` from the years before it.
 
-    One model learns from all series how the log of the wait moves in a year. With too little
-    history it repeats the last wait. `actual_wait` is only reported, never learnt from.
+    One model learns from all series how the log of the wait moves in a year. If no series has
+    two years in a row, there is nothing to learn, and the last wait is repeated with a warning.
+    `actual_wait` is only reported, never learnt from.
     """
     yearly = yearly_figures(star, P50, mean(VALUE))
     log_wait = F.log1p(F.greatest("figure", F.lit(0.0)))
@@ -62,7 +65,8 @@ def _fit_step(history: DataFrame) -> LinearScore:
     score, weight = LinearScore(), F.lit(1.0)
     assembler = VectorAssembler(inputCols=[*FEATURES], outputCol="features")
     with cached(assembler.transform(known)) as examples:
-        if examples.count() < MIN_EXAMPLES:
+        if not examples.count():
+            log.warning("No series has two years in a row; the forecast is the last wait")
             return score
         for _ in range(_REWEIGHTING_PASSES):
             score = LinearScore.of(regression.fit(examples.withColumn("weight", weight)), FEATURES)

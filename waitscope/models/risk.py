@@ -1,5 +1,6 @@
 """Predicting which provinces and procedures will fall below the compliance alert line."""
 
+import logging
 import math
 
 from pyspark.ml.feature import VectorAssembler
@@ -19,18 +20,17 @@ from waitscope.models.history import (
 from waitscope.plans.resources import cached, materialize
 from waitscope.sources.star import Star
 
-MIN_EXAMPLES_PER_OUTCOME = 25
+log = logging.getLogger(__name__)
 
-# Without enough history, the odds of falling below halve with every five points of margin.
-_RULE_OF_THUMB = LinearScore(weights={"level": -math.log(2) / 5})
 _INPUTS = ("level", *FEATURES)
 
 
 def compliance_risk(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     """The probability that each province's compliance in a procedure is below the line in `year`.
 
-    A logistic model learns from all series and all years before `year`. `fell_below` is only
-    reported, never learnt from.
+    A logistic model learns from all series and all years before `year`. If the history lacks one
+    of the two outcomes, no such model exists, and every series gets the smoothed share of years
+    below the line, with a warning. `fell_below` is only reported, never learnt from.
     """
     yearly = yearly_figures(star, BENCH, F.max(VALUE))
     margin = F.expr(f"double(least(greatest(figure, 0), 100)) - {COMPLIANCE_ALERT}")
@@ -57,8 +57,9 @@ def _fit_log_odds(history: DataFrame) -> LinearScore:
     known = history.selectExpr(*_INPUTS, "double(next_level < 0) AS label").dropna()
     assembler = VectorAssembler(inputCols=[*_INPUTS], outputCol="features")
     with cached(assembler.transform(known).select("features", "label")) as examples:
-        outcome_counts = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        if min(outcome_counts) < MIN_EXAMPLES_PER_OUTCOME:
-            return _RULE_OF_THUMB
+        above, below = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        if not (above and below):
+            log.warning("%d examples above the line, %d below; all risks are equal", above, below)
+            return LinearScore(math.log((below + 1) / (above + 1)))
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
         return LinearScore.of(regression.fit(examples), _INPUTS)

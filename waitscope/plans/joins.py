@@ -39,14 +39,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def expand_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeat each row for every member of a catalog, without a shuffle.
 
-    The query fails if the catalog has more than `CATALOG_MAX_MEMBERS` members.
+    This is a cross join with a side of bounded size. The query fails if the catalog has more than
+    `CATALOG_MAX_MEMBERS` members, and gathers no more than that to find out.
     """
     too_long = F.raise_error(f"A catalog may have at most {CATALOG_MAX_MEMBERS} members")
     members = F.when(F.count("*") > CATALOG_MAX_MEMBERS, too_long).otherwise(
         F.collect_list(F.struct(*catalog.columns))
     )
-    with_members = rows.withColumn("_members", catalog.agg(members).scalar())
-    return with_members.select(*rows.columns, F.inline("_members"))
+    gathered = catalog.limit(CATALOG_MAX_MEMBERS + 1).agg(members).scalar()
+    return rows.withColumn("_members", gathered).select(*rows.columns, F.inline("_members"))
 
 
 def lookup(
@@ -112,7 +113,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("_left_strip", "_right_strip")
 
 
-def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The union of `parts`, with each part's name in the leading column `label`."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, labelled)
