@@ -3,8 +3,10 @@
 import json
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -27,12 +29,21 @@ from waitscope.operators import changes, intake
 from waitscope.queries import loads
 from waitscope.queries.shared_sql import WITH_STAGED
 from waitscope.sources import workbooks
-from waitscope.warehouse import derived, loading, maintenance, provisioning
+from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning
 from waitscope.warehouse.tables import AUDIT, FACTS, REJECTED_ROWS, REMOVED_FACTS, SUMMARY, TRENDS
 
 LATER = NOON + timedelta(days=1)
 
 
+class FullWarehouse(Warehouse):
+    """Cannot write facts, for a made-up reason."""
+
+    def stage(self, rows):
+        if any(table.name == FACTS.name for table in rows):
+            raise OSError("No space left")
+        return super().stage(rows)
+
+
 def test_each_workbook_is_loaded_audited_and_never_loaded_twice(spark, warehouse, tmp_path):
     files = {
         "good": workbook(line("1.005"), line(metric="volume"), line(data_year=2007), [None, "x"]),
@@ -78,6 +89,53 @@ def test_each_workbook_is_loaded_audited_and_never_loaded_twice(spark, warehouse
     assert run() == loading.LoadReport(1, 1, 1, 0, 0, 1)
 
 
+def test_a_second_run_decodes_only_new_files(spark, warehouse, tmp_path, monkeypatch):
+    decoded, decode = [], workbooks.decode
+
+    def watched_decode(files):
+        decoded.append([name for (name,) in tuples(files, "source_file")])
+        return decode(files)
+
+    monkeypatch.setattr(workbooks, "decode", watched_decode)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.xlsx", "a.xlsx", "b.xlsx"):
+        (inbox / name).write_bytes(workbook(line()))
+        loading.load_workbooks(warehouse, star_of(spark), workbooks.read_folder(spark, str(inbox)))
+    assert decoded == [["a.xlsx"], [], ["b.xlsx"]]
+
+
+def test_hidden_names_are_loaded_but_unfinished_uploads_are_not(spark, warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name in ("_north.xlsx", ".south.xlsx", "_upload-east.xlsx", "_SUCCESS"):
+        (inbox / name).write_bytes(workbook(line()))
+    loading.load_workbooks(warehouse, star_of(spark), workbooks.read_folder(spark, str(inbox)))
+    audit = tuples(warehouse.read(AUDIT), "source_file", "records_inserted")
+    assert audit == [(".south.xlsx", 1), ("_north.xlsx", 1)]
+
+
+def test_a_failed_write_is_audited_and_made_good_by_the_next_run(spark, warehouse):
+    rows = frame(spark, "pending_facts", [pending("bad", 1, -1), pending("good", 1)])
+    obstacle = Path(warehouse.root, FACTS.name)
+    obstacle.parent.mkdir()
+    obstacle.write_text("A file in the place of the table's folder, made up for the test")
+    with pytest.raises(Py4JJavaError):
+        loading.load_prepared_facts(warehouse, star_of(spark), rows)
+
+    def state():
+        return [row[:-1] for row in tuples(loading.reconcile(warehouse.reopen(), "failure_cause"))]
+
+    bad = ("bad", "failed", "rules", 1, 0, 1, 0)
+    assert state() == [bad, ("good", "failed", "store", 1, 0, 1, 0)]
+    hit = warehouse.read(AUDIT).where("load_id = 'good'").first()
+    assert FACTS.name in hit.error_message and hit.load_duration_seconds >= 0
+
+    obstacle.unlink()
+    assert loading.load_prepared_facts(warehouse.reopen(), star_of(spark), rows).loads == 1
+    assert state() == [bad, ("good", "completed", None, 1, 1, 0, 1)]
+
+
 def test_workbooks_load_like_their_rows_staged_as_text(spark, odd_dir):
     expected = f"""{WITH_STAGED}
         SELECT source_file,
@@ -162,9 +220,36 @@ def test_a_merge_updates_in_place_audits_and_can_be_repeated(spark, warehouse):
     counts = ("load_status", "records_inserted", "records_updated", "records_failed")
     assert tuples(warehouse.read(AUDIT), *counts) == [("completed", 1, 1, 0), ("failed", 0, 0, 2)]
 
-    before = warehouse.read(FACTS)
-    maintenance.merge_prepared_facts(warehouse, warehouse.star(), rows)
+    before, version = warehouse.read(FACTS), warehouse.version
+    again = maintenance.merge_prepared_facts(warehouse, warehouse.star(), rows)
     assert_same_rows(warehouse.read(FACTS), before)
+    assert warehouse.version == version and tuples(again, "action") == [("kept",)] * 4
+
+
+def test_a_merge_rewrites_only_years_with_a_delivery_or_a_repeat(spark, warehouse):
+    star = star_of(spark, [*series([1, 2, 3]), fact(4, 2019)])
+    provisioning.set_up(warehouse, star)
+
+    def rewritten_years(load_id: str, year: int) -> list[int]:
+        before = warehouse.year_parts(FACTS)
+        rows = frame(spark, "pending_facts", [pending(load_id, 1, 9, year=year)])
+        maintenance.merge_prepared_facts(warehouse, star, rows)
+        return [year for year, parts in warehouse.year_parts(FACTS).items() if parts != before[year]]
+
+    assert rewritten_years("a", 2020) == [2019, 2020]
+    assert rewritten_years("b", 2018) == [2018]
+    stored = tuples(warehouse.reopen().read(FACTS), "data_year", "indicator_result")
+    assert stored == [(2018, 9), (2019, 4), (2020, 9)]
+
+
+def test_a_merge_that_cannot_write_is_audited_and_retried(spark, warehouse):
+    star, rows = star_of(spark), frame(spark, "pending_facts", [pending("a", 1)])
+    with pytest.raises(OSError):
+        maintenance.merge_prepared_facts(FullWarehouse(spark, warehouse.root), star, rows)
+    audit = tuples(warehouse.reopen().read(AUDIT), "load_status", "error_message")
+    assert audit == [("failed", "No space left")]
+    merged = maintenance.merge_prepared_facts(warehouse.reopen(), star, rows)
+    assert tuples(merged, "action") == [("inserted",)]
 
 
 def test_removed_and_surviving_facts_are_the_whole_table(spark, warehouse, odd_dir):
@@ -241,9 +326,18 @@ def test_the_trend_table_is_rebuilt_after_a_merge(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize("created_at", [None, NOON])
-def test_a_backdated_fact_is_not_missed(spark, warehouse, created_at):
-    old = [fact(1, 2018, created_at=NOON)]
+@pytest.mark.parametrize("created_at", [None, NOON - timedelta(days=1), NOON])
+def test_a_backdated_fact_changes_only_its_own_rows(spark, warehouse, created_at):
+    old = series([1, None, 3, 4, 5, 6], created_at=NOON)
     derived.update_trends(warehouse, star_of(spark, old))
-    derived.update_trends(warehouse, star_of(spark, [*old, fact(2, created_at=created_at)]))
-    assert warehouse.read(TRENDS).count() == 2
+    star = star_of(spark, [*old, fact(2, 2019, created_at=created_at)])
+    touched = tuples(derived.update_trends(warehouse, star), "data_year", "change_kind")
+    assert touched == [(2019, "inserted"), (2020, "updated"), (2021, "updated")]
+    assert_same_rows(warehouse.read(TRENDS), changes.trend_rows(star).select(*TRENDS.columns))
+
+
+def test_the_trend_table_is_rebuilt_after_a_fact_has_vanished(spark, warehouse):
+    facts = series([1, 2, 3], created_at=NOON)
+    for known in (facts, facts[1:]):
+        derived.update_trends(warehouse, star_of(spark, known))
+    assert tuples(warehouse.read(TRENDS), "previous_year_value") == [(None,), (2,)]

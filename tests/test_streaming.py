@@ -1,5 +1,7 @@
 """Streams: resuming, repeated batches and late data. The crashes are made up for the tests."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -8,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.building import NOON, fact, line, records, staged, star_of, tuples, workbook, write_table
 from tests.comparing import assert_same_rows, run_sql
 from waitscope import schemas
+from waitscope.cli import main
 from waitscope.queries import loads, streams
 from waitscope.streaming import backfill, ingestion, monitors, runner
-from waitscope.warehouse import Warehouse
+from waitscope.warehouse import Warehouse, provisioning
 from waitscope.warehouse.tables import AUDIT, FACTS
 
 
@@ -110,6 +113,49 @@ def test_a_watching_stream_loads_files_that_arrive_later(spark, warehouse, inbox
     assert tuples(warehouse.read(FACTS), "source_file") == [("later.xlsx",)]
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("workbooks", FACTS),
+        ("staged", FACTS),
+        ("events", monitors.LOAD_STATES),
+        ("scores", monitors.TARGET_SCORES),
+        ("completeness", monitors.DAILY_COMPLETENESS),
+    ],
+)
+def test_a_file_that_arrives_a_month_old_is_read_once(spark, warehouse, inbox, job, stored):
+    def deliver(number: int, days_old: int) -> None:
+        path, when = inbox / f"delivery-{number}", NOON + timedelta(days=number)
+        if job == "workbooks":
+            path.write_bytes(workbook(line()))
+        elif job == "staged":
+            write_table(path, "sheet_rows", staged(path.name, line()))
+        elif job == "events":
+            event = (number, path.name, when, "completed")
+            write_table(path, "load_events", records("load_events", event))
+        else:
+            write_table(path, "fact_wait_times", [fact(1, province_id=number, created_at=when)])
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+    def rows_after_a_run() -> int:
+        assert main(["watch", warehouse.root, job, str(inbox)]) == 0
+        return warehouse.reopen().read(stored).count()
+
+    provisioning.set_up(warehouse, star_of(spark), load_history=False)
+    deliver(1, days_old=0)
+    assert rows_after_a_run() == 1
+    deliver(2, days_old=30)
+    deliver(3, days_old=0)
+    assert rows_after_a_run() == rows_after_a_run() == 3
+
+
+def test_a_hidden_workbook_is_loaded_although_it_starts_no_batch(spark, warehouse, inbox):
+    (inbox / "_north.xlsx").write_bytes(workbook(line()))
+    for _ in range(2):
+        ingestion.watch_workbooks(warehouse, star_of(spark), str(inbox), 5).awaitTermination()
+    assert tuples(warehouse.read(FACTS), "source_file") == [("_north.xlsx",)]
+
+
 def test_streamed_workbooks_store_what_their_rows_would_as_one_batch(spark, odd_dir):
     expected = f"""
         SELECT province_id, data_year, count(DISTINCT source_file) AS file_count,

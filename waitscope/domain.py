@@ -14,6 +14,7 @@ BENCH = "BENCH"
 
 PROVINCIAL_LEVEL = "Provincial"
 REGIONAL_LEVEL = "Regional"
+NATIONAL_LEVEL = "National"
 CANCER_CATEGORY = "Cancer Surgery"
 
 # Default reporting periods.
@@ -37,6 +38,10 @@ COMPLETED = "completed"
 FAILED = "failed"
 INVALID = "invalid"
 
+# Why a load failed: a row broke a fact rule, or the facts could not be written.
+BROKEN_RULES = "rules"
+STORE_ERROR = "store"
+
 # The source name under which refreshes of the derived tables are audited.
 REFRESH_SOURCE = "materialized_view_refresh"
 

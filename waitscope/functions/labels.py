@@ -112,6 +112,11 @@ def significant_trend_strength(r_squared: Column) -> Column:
     return F.when(fit > 0.7, "strong").when(fit > 0.4, "moderate").otherwise("weak")
 
 
+def answer_status(is_answered: Column) -> Column:
+    """Whether a question could be answered or lacks the data."""
+    return F.when(is_answered, "answered").otherwise("insufficient_data")
+
+
 def effect_size(cohens_d: Column) -> Column:
     """Grade Cohen's d; null for null."""
     size = settled(F.abs(cohens_d))

@@ -106,5 +106,11 @@ def stable_id(*parts: Column | str) -> Column:
     return F.md5(F.concat_ws("\x1f", *parts))
 
 
+def error_text(error: Exception) -> str:
+    """An error's own words, without the stack frames that errors from the JVM carry."""
+    lines = (line for line in str(error).splitlines() if not line.startswith("\t"))
+    return "\n".join(lines).strip() or type(error).__name__
+
+
 def _digits(text: Column | str) -> Column:
     return F.regexp_extract(text, _PADDED_NUMBER, 1)

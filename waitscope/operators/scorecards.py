@@ -122,7 +122,8 @@ def procedure_figures(
 ) -> DataFrame:
     """The rows of `procedure_statistics`, unsorted and with their `unrounded_wait`."""
     keys = ("procedure_name", "procedure_category", "data_year")
-    facts = star.join_procedures(star.measurements(years=year, nulls=True), search=procedure)
+    star = star.searching_procedures(procedure)
+    facts = star.join_procedures(star.measurements(years=year, nulls=True))
     shortest, longest = F.col("shortest_wait"), F.col("longest_wait")
     compliance = rounded_quotient(*_total_and_count("compliance"))
     return (

@@ -30,7 +30,8 @@ def pending_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_lines(spark: SparkSession, data_dir: str, *, all_cells: bool = False) -> DataFrame:
     """The archived workbooks, decoded."""
-    return workbooks.decode(read_table(spark, data_dir, "workbook_files"), all_cells=all_cells)
+    archived = spread(read_table(spark, data_dir, "workbook_files"))
+    return workbooks.decode(archived, all_cells=all_cells)
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str) -> Inbox:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from waitscope.sources.files import Folder
 
+# A file whose name starts like this is still being written.
+UPLOAD_PREFIX = "_upload"
+
 # A name that some file system would hide or reject is percent-encoded behind this mark.
 _ENCODED_MARK = "%%"
 _PORTABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 _().-]*[A-Za-z0-9]")
@@ -31,7 +34,7 @@ def unpack(archive: DataFrame, folder: str) -> int:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
+                draft = f"{root}/{UPLOAD_PREFIX}-{uuid.uuid4().hex}"
                 with files.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_py())
                 files.move(draft, f"{root}/{_stored_name(name.as_py())}")

@@ -3,7 +3,11 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# By default a file stream ignores files that were modified a week before the newest one, such as
+# those that `mv` or `rsync -a` deliver late.
+ANY_FILE_AGE = "36500d"
 
 
 class Folder:
@@ -52,6 +56,11 @@ class Folder:
         """The full paths of the entries that match a glob pattern."""
         return [match.getPath().toString() for match in self._matches(pattern)]
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files under an entry, and their bytes."""
+        summary = self._files.getContentSummary(self._entry(name))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))
@@ -84,11 +93,3 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(self.path(name))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark listed for a scan, even of those that yield no rows."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")

@@ -13,6 +13,9 @@ from waitscope.functions.text import contains
 from waitscope.plans.joins import broadcast_catalog, lookup
 from waitscope.sources.tables import read_table
 
+# A choice of more procedures than this is applied by the join alone.
+_PUSHED_IDS = 1000
+
 
 class Star:
     """The tables that the operators read, each opened when it is first used.
@@ -70,15 +73,30 @@ class Star:
 
     def with_facts(self, facts: DataFrame) -> Star:
         """The same dimensions around other facts."""
-        return Star(
-            lambda name: facts if name == "fact_wait_times" else self.table(name),
-            self.national_name,
-        )
+        return self._replacing({"fact_wait_times": facts})
 
     def at_levels(self, *level_names: str) -> Star:
         """The star with only the facts of these reporting levels. By default all levels count."""
         return self.with_facts(self.join_levels(self.facts, *level_names).drop("level_name"))
 
+    def of_procedures(self, condition: Column) -> Star:
+        """The star with only the procedures that meet a condition, and only their facts.
+
+        The ids are looked up at once, because a list of them reaches the Parquet reader.
+        """
+        chosen = {"dim_procedures": self.procedures.where(condition)}
+        ids = chosen["dim_procedures"].select("procedure_id").take(_PUSHED_IDS + 1)
+        if len(ids) <= _PUSHED_IDS:
+            is_chosen = F.col("procedure_id").isin([row.procedure_id for row in ids])
+            chosen["fact_wait_times"] = self.facts.where(is_chosen)
+        return self._replacing(chosen)
+
+    def searching_procedures(self, search: str | None) -> Star:
+        """`of_procedures` for the names that contain a search, ignoring case; all without one."""
+        if search is None:
+            return self
+        return self.of_procedures(contains("procedure_name", F.lit(search)))
+
     def is_national(self) -> Column:
         """Whether a row's `province_name` is that of the national total."""
         return F.col("province_name") == self.national_name
@@ -122,9 +140,9 @@ class Star:
         `province` and `procedure` keep the names that contain them, ignoring case. The
         national total is left out unless `national` is set.
         """
-        facts = self.measurements(*metrics, years=years, nulls=nulls)
-        facts = self.join_procedures(facts, search=procedure)
-        return self.join_provinces(facts, search=province, national=national)
+        star = self.searching_procedures(procedure)
+        facts = star.join_procedures(star.measurements(*metrics, years=years, nulls=nulls))
+        return star.join_provinces(facts, search=province, national=national)
 
     def join_provinces(
         self, rows: DataFrame, *, search: str | None = None, national: bool = False
@@ -137,13 +155,11 @@ class Star:
             provinces = provinces.where(contains("province_name", F.lit(search)))
         return lookup(rows, provinces, ["province_id"], "inner")
 
-    def join_procedures(self, rows: DataFrame, *, search: str | None = None) -> DataFrame:
+    def join_procedures(self, rows: DataFrame) -> DataFrame:
         """Add `procedure_name`, `procedure_category` and `is_surgery`."""
         procedures = broadcast_catalog(self.procedures).select(
             "procedure_id", "procedure_name", "procedure_category", "is_surgery"
         )
-        if search is not None:
-            procedures = procedures.where(contains("procedure_name", F.lit(search)))
         return rows.join(procedures, "procedure_id")
 
     def join_metrics(self, rows: DataFrame, *codes: str) -> DataFrame:
@@ -167,3 +183,8 @@ class Star:
     def join_targets(self, rows: DataFrame) -> DataFrame:
         """Add `target_days` to rows that have a `procedure_name`."""
         return rows.join(broadcast_catalog(self.targets), "procedure_name")
+
+    def _replacing(self, tables: dict[str, DataFrame]) -> Star:
+        return Star(
+            lambda name: tables[name] if name in tables else self.table(name), self.national_name
+        )

@@ -2,21 +2,25 @@
 
 A workbook cannot be split, so each is decoded by one task and the work spreads over files. The
 format limits a sheet to about a million rows, which bounds what a task holds at a time.
+
+Every file of a folder is a delivery, whatever its age, size or name, with one exception: give a
+file a name that starts with `_upload` while it is being written, and rename it when it is whole.
 """
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waitscope.functions.text import WHITE_SPACE, null_if_missing
-from waitscope.plans.resources import estimated_bytes
 from waitscope.schemas import SHEET_CELLS, SHEET_HEADERS
 from waitscope.sources import xlsx
-from waitscope.sources.archive import delivered_name
-from waitscope.sources.files import listed_files
+from waitscope.sources.archive import UPLOAD_PREFIX, delivered_name
+from waitscope.sources.files import ANY_FILE_AGE, Folder
 
 DATA_SHEET = "Wait times 2008 to 2023"
 HEADER_ROW = 3
@@ -26,6 +30,14 @@ UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 MISSING_COLUMNS = "missing_columns"
 
+# Decoding costs far more than opening, so a scan's tasks should get equal and few bytes.
+SCAN_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "1k",
+}
+
+# Unfinished uploads, and the markers and checksums that Hadoop leaves in a folder.
+_NO_DELIVERY = re.compile(rf"{UPLOAD_PREFIX}.*|_SUCCESS|\..*\.crc")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LINE_SCHEMA = pa.schema(
     {
@@ -40,25 +52,53 @@ _LINE_SCHEMA = pa.schema(
 )
 _NO_CELLS = (None,) * len(SHEET_CELLS)
 _LINES_PER_BATCH = 10_000
-_TASK_BYTES = 16 * 1024 * 1024
-_MAX_TASKS_PER_CORE = 16
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `source_file` and `file_bytes` of every file in a folder."""
     scan = spark.read.format("binaryFile").load(folder)
-    return _named_content(scan).unionByName(_empty_files(scan))
+    return _named_content(scan).unionByName(overlooked_files(spark, folder))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files of a folder as they arrive, except those that `empty_files` lists."""
+    """The files of a folder as they arrive, except those that `overlooked_files` lists."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named_content(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _named_content(reader.load(folder))
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's sources skip without notice: empty ones, and `_name` or `.name`.
+
+    One task lists the folder and passes on only their paths, which are then read in parallel.
+    """
+    uri = Folder(spark, folder).arrow_uri
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        is_folder = files.get_file_info(root).type == FileType.Directory
+        paths = [
+            entry.path
+            for entry in files.get_file_info(FileSelector(root) if is_folder else [root])
+            if entry.is_file and (entry.size == 0 or entry.base_name[0] in "_.")
+            if not _NO_DELIVERY.fullmatch(entry.base_name)
+        ]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with files.open_input_file(path) as file:
+                yield pa.record_batch({"name": [path.split("/")[-1]], "file_bytes": [file.read()]})
 
+    paths = spark.range(0, 1, numPartitions=1).mapInArrow(find, "path string").repartition("path")
+    contents = paths.mapInArrow(read, "name string, file_bytes binary")
+    return contents.select(delivered_name(F.col("name")).alias("source_file"), "file_bytes")
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no length in a folder, which Spark's file sources skip without notice."""
-    return _empty_files(spark.read.format("binaryFile").load(folder))
+
+def checksum() -> Column:
+    """The digest of a file's content."""
+    return F.sha2("file_bytes", 256)
 
 
 def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool = False) -> DataFrame:
@@ -72,8 +112,8 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool =
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = []
         for batch in batches:
-            for name, checksum, content in zip(*batch.columns, strict=True):
-                origin = (name.as_py(), checksum.as_py())
+            for name, digest, content in zip(*batch.columns, strict=True):
+                origin = (name.as_py(), digest.as_py())
                 for line in _sheet_lines(content.as_py(), sheet_name, all_cells):
                     lines.append(origin + line)
                     if len(lines) == _LINES_PER_BATCH:
@@ -82,7 +122,7 @@ def decode(files: DataFrame, sheet_name: str = DATA_SHEET, *, all_cells: bool =
         if lines:
             yield _record_batch(lines)
 
-    contents = _in_even_tasks(files).select("source_file", F.sha2("file_bytes", 256), "file_bytes")
+    contents = files.select("source_file", checksum(), "file_bytes")
     return contents.mapInArrow(decode_partition, from_arrow_schema(_LINE_SCHEMA))
 
 
@@ -98,27 +138,10 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return unread.selectExpr("source_file", "problem", "problem_detail AS reason")
 
 
-def _in_even_tasks(files: DataFrame) -> DataFrame:
-    """Deal the files out anew, which costs far less than decoding them.
-
-    Spark would put the largest files together, and so few small ones in a task that starting
-    Python outweighs the work.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks_per_core = min(estimated_bytes(files) // (cores * _TASK_BYTES) + 1, _MAX_TASKS_PER_CORE)
-    return files.repartition(cores * tasks_per_core, "source_file")
-
-
 def _named_content(scan: DataFrame) -> DataFrame:
     return scan.select(_source_file(F.col("_metadata.file_path")), F.expr("content AS file_bytes"))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    listed = listed_files(scan).select(_source_file(F.col("uri")))
-    filled = _named_content(scan).coalesce(scan.sparkSession.sparkContext.defaultParallelism)
-    return listed.join(filled, "source_file", "left_anti").withColumn("file_bytes", F.lit(b""))
-
-
 def _source_file(uri: Column) -> Column:
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return delivered_name(F.url_decode(encoded)).alias("source_file")

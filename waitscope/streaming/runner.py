@@ -4,14 +4,15 @@ A stream's progress is saved inside the warehouse, so starting it again resumes
 it works through what has arrived and stops; with an `interval` it keeps watching.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waitscope import schemas
-from waitscope.plans.resources import cached
+from waitscope.plans.resources import cached, configured, is_local
+from waitscope.sources.files import ANY_FILE_AGE
 from waitscope.warehouse import Warehouse
 from waitscope.warehouse.tables import Table
 
@@ -22,14 +23,15 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_STATE_PARTITIONS = 8
+# A stream keeps its number of state partitions for good, even if the cluster grows later.
+_LOCAL_STATE_PARTITIONS, _CLUSTER_STATE_PARTITIONS = 8, 200
 
 
 def read_inbox(
     spark: SparkSession, folder: str, columns: schemas.Columns, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schemas.ddl(columns))
+    reader = spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -43,10 +45,13 @@ def start(
     """Start a stream. After a stop, `handle_batch` may get its last batch a second time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    spark = stream.sparkSession
     # Every batch saves every state partition, and adaptive execution cannot merge them.
-    partitions = max(stream.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    least = _LOCAL_STATE_PARTITIONS if is_local(spark) else _CLUSTER_STATE_PARTITIONS
+    partitions = max(spark.sparkContext.defaultParallelism, least)
     settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    with _defaults(stream.sparkSession, settings):
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    with configured(spark, left_open):
         return writer.start(checkpointLocation=warehouse.folder.path(f"_streams/{name}"))
 
 
@@ -80,16 +85,3 @@ def start_upserting(
 ) -> StreamingQuery:
     """Start a streaming aggregate whose changed rows supersede those of a keyed table."""
     return start_adding(warehouse, table.name, aggregate, lambda batch: {table: batch}, interval)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a stream is being started."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,8 +1,9 @@
 """Parquet tables whose changes become visible all at once.
 
 Spark writes each change to a new batch folder under its table. A small commit file then lists
-the batches that make up every table, and readers open only those. A job that stops before its
-commit therefore leaves nothing visible, and no job deletes or overwrites a file.
+the batches, or the years of batches, that make up every table, and readers open only those. A job
+that stops before its commit therefore leaves nothing visible, and no job deletes or overwrites a
+file.
 
     <root>/_commits/000000000002.json
     <root>/fact_wait_times/batch=000000000002-9f3c.../data_year=2023/part-....parquet
@@ -11,6 +12,7 @@ commit therefore leaves nothing visible, and no job deletes or overwrites a file
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
@@ -73,6 +75,15 @@ class Warehouse:
         """The visible batches of a table, oldest first."""
         return self._state["batches"].get(table.name, [])
 
+    def year_parts(self, table: Table, staged: Staged | None = None) -> dict[int, list[str]]:
+        """By year, the folders under a table that hold its visible rows, or its `staged` ones."""
+        parts = defaultdict(list)
+        for batch in [staged[table]] if staged else self.batches(table):
+            pattern = batch if "/" in batch else f"{batch}/data_year=*"
+            for path in self.folder.paths(f"{table.name}/batch={pattern}"):
+                parts[int(path.rpartition("=")[2])].append(path.rpartition("/batch=")[2])
+        return dict(sorted(parts.items()))
+
     def star(self) -> Star:
         """The stored facts and dimensions, for the operators."""
         national_name = self.properties.get(NATIONAL_NAME_PROPERTY, NATIONAL_NAME)
@@ -104,13 +115,17 @@ class Warehouse:
             self.replace(scattered)
 
     def unused_batches(self) -> list[str]:
-        """The folders of batches that were replaced or never committed.
+        """The folders of batches, or of their years, that were replaced or never committed.
 
         They can be deleted once no job that began before this call is still running.
         """
         batches = self._state["batches"]
         in_use = {self._batch_path(name, batch) for name in batches for batch in batches[name]}
-        return [path for path in self.folder.paths("*/batch=*") if path not in in_use]
+        in_part = {path.rpartition("/data_year=")[0] for path in in_use}
+        years = self.folder.paths("*/batch=*/data_year=*")
+        folders = [path for path in self.folder.paths("*/batch=*") if path not in in_part]
+        folders += [path for path in years if path.rpartition("/")[0] in in_part]
+        return [path for path in folders if path not in in_use]
 
     def stage(self, rows: Mapping[Table, DataFrame]) -> Staged:
         """Write a new batch of each table without making it visible."""
@@ -122,12 +137,21 @@ class Warehouse:
         staged: Staged,
         replacing: Collection[Table] = (),
         properties: Properties | None = None,
+        *,
+        replacing_years: Collection[Table] = (),
     ) -> None:
-        """Make staged batches visible, beside their tables' batches or `replacing` them."""
+        """Make staged batches visible, beside their tables' batches or `replacing` them.
+
+        In a table of `replacing_years`, which must have no key, the batch replaces only the years
+        that it has rows for.
+        """
         with self._lock:
             batches = dict(self._state["batches"])
             for table, batch in staged.items():
                 earlier = [] if table in replacing else self.batches(table)
+                if table in replacing_years:
+                    parts, new_years = self.year_parts(table), self.year_parts(table, staged)
+                    earlier = sorted(p for year in parts.keys() - new_years for p in parts[year])
                 batches[table.name] = [*earlier, batch]
             version = self.version + 1
             state = {
@@ -148,7 +172,7 @@ class Warehouse:
         if table.by_year:
             # Rebalancing gathers each year into few files, yet splits a large year over tasks.
             rows = rows.hint("rebalance", "data_year")
-            rows = rows.sortWithinPartitions("data_year", "metric_id")
+            rows = rows.sortWithinPartitions("data_year", "metric_id", "procedure_id")
         folders = ["data_year"] if table.by_year else None
         rows.write.parquet(self._batch_path(table.name, batch), partitionBy=folders)
         return batch

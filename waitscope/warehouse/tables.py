@@ -12,7 +12,7 @@ class Table:
 
     Without `columns`, the table takes those of the rows written to it. With a `key`, adding a
     row supersedes the earlier row of that key. A table `by_year` has a folder per `data_year`
-    and is sorted by metric within it, so that filters on either skip most of the data.
+    and is sorted by metric and procedure within it, so that filters on them skip most of the data.
     """
 
     name: str
@@ -35,7 +35,8 @@ FACTS = Table("fact_wait_times", schemas.FACTS | _ORIGIN, by_year=True)
 
 AUDIT = Table(
     "audit_data_loads",
-    schemas.AUDIT | {"load_duration_seconds": "bigint", "records_filtered": "bigint"},
+    schemas.AUDIT
+    | {"load_duration_seconds": "bigint", "records_filtered": "bigint", "failure_cause": "string"},
     key=("load_id",),
 )
 
@@ -83,3 +84,6 @@ TRENDS = Table(
 )
 
 SUMMARY = Table("dashboard_summary", {"metric": "string", "value": "string", "unit": "string"})
+
+FACT_STATISTICS = Table("fact_statistics")
+QUALITY_REPORT = Table("quality_report")
