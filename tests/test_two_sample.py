@@ -1,12 +1,14 @@
 """Tests of differences between provinces: worked examples and brute force."""
 
 import math
+import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 
-from tests.building import BIRCH, records, series, star_of
+from tests.building import BIRCH, fact, records, series, star_of
 from waitscope import Star
 from waitscope.domain import P50
 from waitscope.operators import two_sample
@@ -35,7 +37,7 @@ def test_t_test_of_a_worked_example(spark, test):
     assert figures == pytest.approx((2.691011, 0.022660, 1.553656), abs=1e-6)
     assert (-backward.t_statistic, backward.p_value, -backward.cohens_d) == figures
     assert "longer" in forward.interpretation and "large" in forward.interpretation
-    assert "shorter" in backward.interpretation
+    assert "New Birch are significantly shorter than in Alder" in backward.interpretation
 
 
 def test_the_interpretation_states_p_even_without_significance(spark):
@@ -110,3 +112,28 @@ def test_mann_whitney_probabilities_agree_with_brute_force(spark, odd_dir):
             pytest.approx(expected, abs=1e-12),
             expected < 0.05,
         )
+
+
+def test_many_sets_of_years_on_one_large_province_agree_with_numpy(spark):
+    rng = random.Random(3)
+    years = range(2014, 2024)
+    large = [fact(rng.randint(1, 90), year) for year in years for _ in range(60)]
+    small = series(rng.sample(range(100), 9), 2015, province_id=BIRCH)
+    year_sets = [None, [], [None], [2014], *(rng.choices(years, k=4) for _ in range(80))]
+    asked = [(n, "Alder", "New Birch", "Hip Repair", chosen) for n, chosen in enumerate(year_sets)]
+    star = star_of(spark, large + small, comparison_requests=records("comparison_requests", *asked))
+    rows = sorted(two_sample.comparison_answers(star, star.table("comparison_requests")).collect())
+
+    for row, chosen in zip(rows, year_sets, strict=True):
+        first, second = (
+            [float(f["indicator_result"]) for f in facts if not chosen or f["data_year"] in chosen]
+            for facts in (large, small)
+        )
+        assert (row.sample_size1, row.sample_size2) == (len(first), len(second))
+        if not second:
+            assert row.status == "insufficient_data" and set(row[7:]) == {None}
+            continue
+        found = (row.mean_wait1, row.median_wait1, row.std1, row.median_wait2, row.u_p_value)
+        expected = (np.mean(first), np.median(first), np.std(first, ddof=1), np.median(second))
+        assert found == pytest.approx((*expected, brute_force_p_value(first, second)))
+        assert "Alder" in row.interpretation and "New Birch" in row.interpretation

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.domain import PAIR, REPORT_YEAR, TREND_YEARS, VALUE, Years
-from waitscope.functions.exact import mean
+from waitscope.functions.exact import mean, quotient
+from waitscope.operators.choices import with_scope
 from waitscope.operators.compliance import benchmark_analysis
 from waitscope.plans import histograms
 from waitscope.plans.joins import expand_by_catalog, lookup
@@ -57,6 +58,19 @@ def yearly_averages(waits: DataFrame) -> DataFrame:
     )
 
 
+def yearly_averages_by_choice(waits: DataFrame, province_choices: DataFrame) -> DataFrame:
+    """The rows of `yearly_averages` for every choice of a province, and for none."""
+    yearly = waits.groupBy(*PAIR, "data_year").agg(
+        F.sum(VALUE).alias("total"), F.count("*").alias("size")
+    )
+    size = F.sum("size")
+    return with_scope(
+        lookup(yearly, province_choices, ["province_name"], "inner")
+        .groupBy("chosen_province", "procedure_name", "data_year")
+        .agg(size.alias("record_count"), quotient(F.sum("total"), size).alias("avg_wait"))
+    )
+
+
 def heatmap_matrix(waits: DataFrame) -> DataFrame:
     """The mean wait of every place in the province by procedure matrix; null for an empty one."""
     means = _pair_means(waits)

@@ -34,7 +34,10 @@ def provincial_comparison(
 
     `procedure` is an exact name. The longest wait has percentile rank 0, the shortest 100.
     """
-    return rank_against_peers(star, _peer_facts(star, procedure, year, metric)).drop("metric_name")
+    star = _of_procedure(star, procedure)
+    columns = ("wait_time_id", *SITE, *PEER_GROUP, "metric_name", "province_name", VALUE)
+    facts = materialize(star.named(metric, years=year).select(*columns))
+    return rank_against_peers(star, facts).drop("metric_name")
 
 
 def rank_against_peers(star: Star, facts: DataFrame) -> DataFrame:
@@ -141,7 +144,8 @@ def regional_comparison(
     A reporting area's volume counts once, and only if the area also reported a wait.
     """
     wait = value_of(P50)
-    facts = _of_procedure(star.join_procedures(star.measurements(P50, VOL, years=year)), procedure)
+    star = _of_procedure(star, procedure)
+    facts = star.join_procedures(star.measurements(P50, VOL, years=year))
     areas = (
         facts.groupBy(*SITE, *PEER_GROUP)
         .agg(
@@ -226,11 +230,9 @@ def national_reconciliation(star: Star) -> DataFrame:
     )
 
 
-def _peer_facts(
-    star: Star, procedure: str | None, year: int | None, metric: str = P50
-) -> DataFrame:
-    return _of_procedure(star.named(metric, years=year), procedure)
+def _peer_facts(star: Star, procedure: str | None, year: int | None) -> DataFrame:
+    return _of_procedure(star, procedure).named(P50, years=year)
 
 
-def _of_procedure(facts: DataFrame, procedure: str | None) -> DataFrame:
-    return facts if procedure is None else facts.where(F.col("procedure_name") == procedure)
+def _of_procedure(star: Star, procedure: str | None) -> Star:
+    return star if procedure is None else star.of_procedures(F.col("procedure_name") == procedure)

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope import schemas
@@ -146,25 +146,34 @@ def unmapped_names(star: Star, staged: DataFrame, years: Years = COVERED_YEARS)
     return _delivered_names(star, staged, years).where("NOT is_known").drop("is_known")
 
 
+def mapping_counts(star: Star, staged: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
+    """Per file and dimension, how many of its names are known. A missing one counts as unmapped."""
+    names = _delivered_names(star, staged, years)
+    return names.groupBy("source_file", "dimension").agg(*_name_counts())
+
+
 def mapping_coverage(star: Star, staged: DataFrame, years: Years = COVERED_YEARS) -> DataFrame:
-    """Per file and dimension, how many of its names are known, and the unknown ones as one text.
+    """The rows of `mapping_counts` with the unknown names as one text.
 
-    A missing name counts as unmapped. For a file with too many unknown names to hold in one
-    value, read `unmapped_names` instead.
+    For a file with too many unknown names to hold in one value, read `unmapped_names` instead.
     """
+    listed = F.expr("listagg(unknown, ' | ') WITHIN GROUP (ORDER BY unknown) AS unmapped_names")
     return (
         _delivered_names(star, staged, years)
         .withColumn("unknown", F.expr("IF(is_known, NULL, name)"))
         .groupBy("source_file", "dimension")
-        .agg(
-            F.expr("count(name) AS total_unique"),
-            F.expr("count_if(is_known) AS mapped"),
-            F.expr("count_if(NOT is_known) AS unmapped"),
-            F.expr("listagg(unknown, ' | ') WITHIN GROUP (ORDER BY unknown) AS unmapped_names"),
-        )
+        .agg(*_name_counts(), listed)
     )
 
 
+def _name_counts() -> list[Column]:
+    return [
+        F.expr("count(name) AS total_unique"),
+        F.expr("count_if(is_known) AS mapped"),
+        F.expr("count_if(NOT is_known) AS unmapped"),
+    ]
+
+
 def _delivered_names(star: Star, staged: DataFrame, years: Years) -> DataFrame:
     both = "stack(2, 'provinces', province_name, 'procedures', procedure_name) AS (dimension, name)"
     delivered = (

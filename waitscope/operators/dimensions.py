@@ -77,11 +77,26 @@ def dimension_members(star: Star) -> DataFrame:
     return labelled_union("table_name", names)
 
 
+def counted_members(star: Star) -> DataFrame:
+    """Every member with its `position` by name and its dimension's `record_count`."""
+    members = {
+        title: star.table(table).select(F.col(star.table(table).columns[0]), name)
+        for title, (table, name) in _NAME_COLUMNS.items()
+    }
+    counted = {
+        title: rows.toDF("member_id", "member_name").withColumn(
+            "record_count", rows.agg(F.count("*")).scalar()
+        )
+        for title, rows in members.items()
+    }
+    return _numbered_lists("table_name", counted, ["member_name", "member_id"])
+
+
 def dimension_summary(star: Star) -> DataFrame:
     """The size of each dimension and its names as one sorted, comma-separated text.
 
     That text is a single value, so it must fit in one task. For a province dimension of many
-    millions of rows, read `dimension_members` instead.
+    millions of rows, read `counted_members` instead.
     """
     # One nameless row per dimension keeps an empty dimension in the result.
     titles = F.explode(F.lit([*_NAME_COLUMNS])).alias("table_name")

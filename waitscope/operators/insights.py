@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope import schemas
-from waitscope.domain import COMPLIANCE_ALERT, P50, PAIR, RECENT_YEARS, VALUE, Years
+from waitscope.domain import COMPLIANCE_ALERT, P50, PAIR, RECENT_YEARS, SERIES_ORDER, VALUE, Years
 from waitscope.functions.exact import rounded_mean
+from waitscope.operators.choices import CHOICE, procedure_choices, province_choices, with_scope
 from waitscope.operators.compliance import assessments
 from waitscope.operators.trends import fit_trends
 from waitscope.plans.joins import lookup
+from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 # A wait is high above this multiple of the mean. This many high waits are singled out for action.
@@ -35,8 +37,8 @@ def high_wait_outliers(waits: DataFrame, *, longest_first: bool = False) -> Data
 
     "First" is by province and procedure name, or by length of wait with `longest_first`.
     """
-    high = _high_waits(waits)
-    first_few = high.orderBy(*_focus_order(longest_first)).limit(RECOMMENDATIONS)
+    high = materialize(_high_waits(waits.select("wait_time_id", *PAIR, "data_year", VALUE)))
+    first_few = high.orderBy(*_focus_order(longest_first), "wait_time_id").limit(RECOMMENDATIONS)
     recommended = first_few.agg(F.collect_list("wait_time_id")).scalar()
     return high.select(
         "wait_time_id",
@@ -61,18 +63,47 @@ def insights(
     `province` and `procedure` keep the names that contain them, ignoring case. Compliance is
     judged only when a procedure is given, and then over all procedures in the last of `years`.
     """
-    waits = star.named(P50, years=years, province=province, procedure=procedure)
-    high = _high_waits(waits)
-    parts = [_trend_insights(waits), _high_wait_alert(high), _focus_advice(high, longest_first)]
+    waits = _read_once(star.named(P50, years=years, province=province, procedure=procedure))
+    parts = _wait_insights([], fit_trends(waits), _high_waits(waits), longest_first)
     if procedure is not None:
-        parts.append(_compliance_insights(assessments(star, province, years[1])))
-    rows = (schemas.conform(schemas.pad(part, INSIGHT_COLUMNS), INSIGHT_COLUMNS) for part in parts)
-    return reduce(DataFrame.unionByName, rows).fillna({"position": 1})
+        compliance = assessments(star, province, years[1]).agg(_mean_compliance())
+        parts.append(_compliance_insights(compliance))
+    return _as_insights([], parts)
+
+
+def insights_by_choice(star: Star, years: Years = RECENT_YEARS) -> DataFrame:
+    """The rows of `insights` for every choice of a province, a procedure, both or neither.
+
+    Series are fitted and summed once, and only those results are repeated for the choices that
+    they serve, along with the waits of each series' last year.
+    """
+    waits = _read_once(star.named(P50, years=years))
+    provinces, procedures = province_choices(star), procedure_choices(star)
+
+    def by_province(rows: DataFrame) -> DataFrame:
+        return lookup(rows, provinces, ["province_name"], "inner")
+
+    def by_choice(rows: DataFrame) -> DataFrame:
+        return lookup(by_province(rows), procedures, ["procedure_name"], "inner")
+
+    last_years = _latest_totals(waits, PAIR).select(*PAIR, "latest.*")
+    latest = materialize(_latest_of(by_choice(last_years), CHOICE))
+    last_waits = lookup(waits, last_years, [*PAIR, "data_year"], "left_semi")
+    high = lookup(by_choice(last_waits), latest, CHOICE, "inner").where(_is_latest_and_high())
+    compliance = by_province(assessments(star, year=years[1])).groupBy("chosen_province")
+    judged = lookup(
+        latest.where(F.isnotnull("chosen_procedure")),
+        compliance.agg(_mean_compliance()),
+        ["chosen_province"],
+        "inner",
+    )
+    parts = _wait_insights(CHOICE, by_choice(fit_trends(waits)), high, longest_first=False)
+    return with_scope(_as_insights(CHOICE, [*parts, _compliance_insights(judged)]))
 
 
 def insights_by_province(waits: DataFrame) -> DataFrame:
     """The figures of the insight rules for every province, each against its own latest mean."""
-    province = ["province_name"]
+    waits, province = _read_once(waits), ["province_name"]
     trends = fit_trends(waits).groupBy(*province).agg(*_trend_counts())
     focus = F.min(F.when(_is_high(), F.struct("procedure_name", VALUE)))
     high = (
@@ -92,11 +123,20 @@ def insights_by_province(waits: DataFrame) -> DataFrame:
     return figures.select(*trends.columns, *high.columns[1:])
 
 
+def _read_once(waits: DataFrame) -> DataFrame:
+    """The few columns that the rules need, kept so that no rule scans the facts again."""
+    return materialize(waits.select(*PAIR, *SERIES_ORDER))
+
+
 def _latest_totals(waits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, `latest`: its last `data_year` with that year's `total` and `size`."""
+    return _latest_of(waits.withColumns({"total": F.col(VALUE), "size": F.lit(1)}), keys)
+
+
+def _latest_of(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        waits.groupBy(*keys, "data_year")
-        .agg(F.sum(VALUE).alias("total"), F.count("*").alias("size"))
+        totals.groupBy(*keys, "data_year")
+        .agg(F.sum("total").cast("decimal(22,2)").alias("total"), F.sum("size").alias("size"))
         .groupBy(*keys)
         .agg(F.max(F.struct("data_year", "total", "size")).alias("latest"))
     )
@@ -110,14 +150,21 @@ def _is_high() -> Column:
     return F.col(VALUE) * F.col("latest.size") > F.col("latest.total") * HIGH_WAIT_FACTOR
 
 
+def _is_latest_and_high() -> Column:
+    return F.expr("data_year = latest.data_year") & _is_high()
+
+
 def _high_waits(waits: DataFrame) -> DataFrame:
     with_latest = waits.withColumn("latest", _latest_totals(waits, []).scalar())
-    return with_latest.where("data_year = latest.data_year").where(_is_high())
+    return with_latest.where(_is_latest_and_high())
 
 
 def _focus_order(longest_first: bool) -> list[Column | str]:
-    by_name = [*PAIR, VALUE, "wait_time_id"]
-    return [F.desc(VALUE), *by_name] if longest_first else by_name
+    return [F.desc(VALUE), *PAIR] if longest_first else [*PAIR, VALUE]
+
+
+def _mean_compliance() -> Column:
+    return rounded_mean("benchmark_compliance").alias("figure")
 
 
 def _trend_counts() -> list[Column]:
@@ -128,53 +175,65 @@ def _trend_counts() -> list[Column]:
     ]
 
 
-def _trend_insights(waits: DataFrame) -> DataFrame:
+def _as_insights(keys: Sequence[str], parts: list[DataFrame]) -> DataFrame:
+    columns = dict.fromkeys(keys, "string") | INSIGHT_COLUMNS
+    rows = (schemas.conform(schemas.pad(part, columns), columns) for part in parts)
+    return reduce(DataFrame.unionByName, rows).fillna({"position": 1})
+
+
+def _wait_insights(
+    keys: Sequence[str], fits: DataFrame, high: DataFrame, longest_first: bool
+) -> list[DataFrame]:
+    return [
+        _trend_insights(fits, keys),
+        _high_wait_alert(high, keys),
+        _focus_advice(high, keys, longest_first),
+    ]
+
+
+def _trend_insights(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
     rules = """stack(2,
         'alert', 'increasing', increasing_series, 'finding', 'decreasing', decreasing_series
     ) AS (kind, rule, figure)"""
     return (
-        fit_trends(waits)
+        fits.groupBy(*keys)
         .agg(*_trend_counts())
-        .selectExpr(rules)
+        .selectExpr(*keys, rules)
         .where("figure > 0")
         .withColumn("message", F.format_string("Waits are %s in %d series.", "rule", "figure"))
     )
 
 
-def _high_wait_alert(high: DataFrame) -> DataFrame:
+def _high_wait_alert(high: DataFrame, keys: Sequence[str]) -> DataFrame:
     message = f"%d of the latest waits exceed {HIGH_WAIT_FACTOR} times their mean."
     return (
-        high.selectExpr("'alert' AS kind", "'high_wait' AS rule", "count(*) AS figure")
+        high.groupBy(*keys)
+        .count()
+        .selectExpr(*keys, "'alert' AS kind", "'high_wait' AS rule", "count AS figure")
         .where("figure > 0")
         .withColumn("message", F.format_string(message, "figure"))
     )
 
 
-def _focus_advice(high: DataFrame, longest_first: bool) -> DataFrame:
-    order = _focus_order(longest_first)
+def _focus_advice(high: DataFrame, keys: Sequence[str], longest_first: bool) -> DataFrame:
+    """Spark keeps only each partition's first few rows of a group before it shuffles them."""
+    in_order = Window.partitionBy(*keys).orderBy(*_focus_order(longest_first))
     message = "In %s, look into %s first: its median wait is %s days."
     return (
-        high.orderBy(*order)
-        .limit(RECOMMENDATIONS)
-        .select(
-            F.lit("recommendation").alias("kind"),
-            F.lit("focus").alias("rule"),
-            F.row_number().over(Window.orderBy(*order)).alias("position"),
-            *PAIR,
-            F.col(VALUE).alias("figure"),
-            F.format_string(message, *PAIR, VALUE).alias("message"),
-        )
+        high.withColumn("position", F.row_number().over(in_order))
+        .where(F.col("position") <= RECOMMENDATIONS)
+        .selectExpr("*", "'recommendation' AS kind", "'focus' AS rule", f"{VALUE} AS figure")
+        .withColumn("message", F.format_string(message, *PAIR, VALUE))
     )
 
 
-def _compliance_insights(assessed: DataFrame) -> DataFrame:
+def _compliance_insights(means: DataFrame) -> DataFrame:
     rules = f"""stack(2,
         'alert', 'Mean benchmark compliance is %s%%, under the alert line of {COMPLIANCE_ALERT}%%.',
         'recommendation', 'Review capacity and scheduling to lift compliance from %s%%.'
     ) AS (kind, wording)"""
     return (
-        assessed.agg(rounded_mean("benchmark_compliance").alias("figure"))
-        .where(F.col("figure") < COMPLIANCE_ALERT)
-        .selectExpr("figure", "'low_compliance' AS rule", rules)
+        means.where(F.col("figure") < COMPLIANCE_ALERT)
+        .selectExpr("*", "'low_compliance' AS rule", rules)
         .withColumn("message", F.printf("wording", "figure"))
     )

@@ -1,6 +1,6 @@
 """Tests of whether a series' rise or fall is more than chance.
 
-The functions take `waits`: named facts of one metric, as `Star.named` selects them.
+The two tests take `waits`: named facts of one metric, as `Star.named` selects them.
 """
 
 from collections.abc import Sequence
@@ -8,18 +8,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitscope.domain import MIN_TREND_POINTS, PAIR, SIGNIFICANCE_LEVEL, VALUE
+from waitscope.domain import MIN_TREND_POINTS, P50, PAIR, SERIES_ORDER, SIGNIFICANCE_LEVEL, VALUE
 from waitscope.functions import labels
 from waitscope.functions.distributions import normal_p_value, student_p_value
 from waitscope.functions.text import fixed_point
 from waitscope.operators.trends import fit_trends
 from waitscope.plans import histograms
+from waitscope.plans.resources import materialize
+from waitscope.sources.star import Star
 
 # How many years one pass of running counts tells apart, as a power of two.
 _DIGIT_BITS = 5
 _DIGITS = 1 << _DIGIT_BITS
 
 
+def trend_answers(
+    star: Star, province: str | None = None, procedure: str | None = None
+) -> DataFrame:
+    """Both tests for every series of median waits, or for those with the exact names given.
+
+    A series with too few values, or with one year only, has the `status` 'insufficient_data'.
+    """
+    if procedure is not None:
+        star = star.of_procedures(F.col("procedure_name") == procedure)
+    facts = star.named(P50, national=True, nulls=True).select(*PAIR, *SERIES_ORDER)
+    if province is not None:
+        facts = facts.where(F.col("province_name") == province)
+    facts = materialize(facts)
+    waits = facts.where(F.isnotnull(VALUE))
+    slopes = trend_significance(waits).withColumnsRenamed(
+        {"p_value": "slope_p_value", "is_significant": "slope_significant"}
+    )
+    ranks = mann_kendall(waits).selectExpr(
+        *PAIR, "s_statistic mk_statistic", "p_value mk_p_value", "is_significant mk_significant"
+    )
+    series = facts.groupBy(*PAIR).agg(F.count(VALUE).alias("data_points"))
+    return series.join(slopes.drop("data_points").join(ranks, [*PAIR]), [*PAIR], "left").select(
+        *PAIR,
+        labels.answer_status(F.isnotnull("slope")).alias("status"),
+        "data_points",
+        "year_range",
+        "slope",
+        "r_squared",
+        "slope_p_value",
+        "slope_significant",
+        *ranks.columns[len(PAIR) :],
+        "direction",
+        "strength",
+        "interpretation",
+    )
+
+
 def trend_significance(waits: DataFrame) -> DataFrame:
     """Student's test of the slope of each series that spans at least two years."""
     flat, significant, r_squared = F.col("is_flat"), F.col("is_significant"), F.col("r_squared")

@@ -26,6 +26,8 @@ from waitscope.sources.star import Star
 
 SIDES = (1, 2)
 MOMENTS = ("size", "total", "squares")
+_NAMES = ("province1", "province2")
+_SAMPLES = ("sample1", "sample2")
 _TEST_RESULTS = ("cohens_d", "t_statistic", "p_value", "is_significant", "effect_size")
 
 
@@ -37,6 +39,7 @@ def significance_test(star: Star, requests: DataFrame) -> DataFrame:
     """
     sides = requests.selectExpr(
         "request_id",
+        *_NAMES,
         "stack(2, 1, lower(province1), 2, lower(province2)) AS (side, province_search)",
         "procedure_name AS procedure_search",
         "data_years",
@@ -66,7 +69,7 @@ def significance_test(star: Star, requests: DataFrame) -> DataFrame:
     pairs = (
         lookup(sides, pooled, pool, "inner")
         .where("array_contains(data_years, data_year)")
-        .groupBy("request_id")
+        .groupBy("request_id", *_NAMES)
         .agg(*by_side)
         .where("size1 > 0 AND size2 > 0")
     )
@@ -92,25 +95,9 @@ def compare_provinces(star: Star, requests: DataFrame) -> DataFrame:
 
     A null or empty list of years means all years. Requests with an empty sample give no row.
     """
-    questions = _exact_questions(requests)
-    samples = (
-        histograms.accumulate(_sample_counts(star, questions), ["sample"], VALUE)
-        .groupBy("sample")
-        .agg(*histograms.moments(VALUE), histograms.median(VALUE).alias("median"))
-    )
-    interpretation = _interpretation(
-        F.format_string("a %s effect", F.lower("effect_size")),
-        F.lit(f"at the {SIGNIFICANCE_LEVEL:.0%} level"),
-    )
-    return _with_t_test(_with_both_samples(questions, samples)).select(
-        "request_id",
-        *_both_sides("size", "sample_size"),
-        *_both_sides("mean", "mean_wait"),
-        *_both_sides("median", "median_wait"),
-        *_both_sides("deviation", "std"),
-        *_TEST_RESULTS,
-        interpretation,
-    )
+    samples = _described(_sample_counts(star, requests))
+    tested = _with_t_test(_with_both_samples(_questions(requests), samples))
+    return tested.select("request_id", *_descriptives(), *_TEST_RESULTS, _short_interpretation())
 
 
 def mann_whitney(star: Star, requests: DataFrame) -> DataFrame:
@@ -119,31 +106,77 @@ def mann_whitney(star: Star, requests: DataFrame) -> DataFrame:
     The probability is exact if there are no ties and one sample is small. Otherwise it is the
     normal approximation with corrections for ties and continuity; `method` says which.
     """
-    questions = _exact_questions(requests)
-    counts = materialize(_sample_counts(star, questions))
-    pair = ["sample1", "sample2"]
-    is_exact = F.expr(f"ties = 0 AND least(n1, n2) <= {EXACT_RANK_TEST_SIZE}")
-    deviation = "sqrt(pairs / 12 * (n1 + n2 + 1 - ties / (double(n1 + n2) * (n1 + n2 - 1))))"
-    excess = "abs(u_statistic - pairs / 2) - 0.5"
-    lesser_u = F.when(is_exact, F.expr("least(u_statistic, pairs - u_statistic)"))
-    p_value = F.coalesce(
-        exact_rank_p_value(F.least("n1", "n2"), F.greatest("n1", "n2"), lesser_u), "approximate_p"
+    questions = _questions(requests).select("request_id", *_SAMPLES)
+    tests = _rank_tests(questions, materialize(_sample_counts(star, requests)))
+    answered = lookup(questions, tests, _SAMPLES, "inner").drop(*_SAMPLES)
+    return answered.withColumn("is_significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
+
+
+def comparison_answers(star: Star, requests: DataFrame) -> DataFrame:
+    """The figures of `compare_provinces` and `mann_whitney` together, from one set of samples.
+
+    Every request gets a row. With an empty sample, its `status` is 'insufficient_data' and it has
+    only the two sizes.
+    """
+    questions, counts = _questions(requests), materialize(_sample_counts(star, requests))
+    rank_tests = _rank_tests(questions, counts).selectExpr(
+        *_SAMPLES, "u_statistic", "p_value AS u_p_value"
     )
-    answers = (
-        _rank_sums(questions.select(*pair).distinct(), counts)
-        .withColumn("z", F.expr(f"IF({excess} > 0, try_divide({excess}, {deviation}), 0)"))
-        .withColumn("approximate_p", normal_p_value(F.col("z")))
+    sampled = _with_both_samples(lookup(questions, rank_tests, _SAMPLES), _described(counts), "left")
+    is_answered = F.expr("size1 IS NOT NULL AND size2 IS NOT NULL")
+    withheld = [f"{figure}{side}" for figure in ("mean", "median", "deviation") for side in SIDES]
+    return (
+        _with_t_test(sampled)
+        .withColumns({name: F.when(is_answered, F.col(name)) for name in withheld})
         .select(
-            *pair,
-            "n1",
-            "n2",
+            "request_id",
+            *_NAMES,
+            "procedure_name",
+            labels.answer_status(is_answered).alias("status"),
+            *_descriptives(),
+            "cohens_d",
+            "effect_size",
+            "t_statistic",
+            F.col("p_value").alias("t_p_value"),
+            F.col("is_significant").alias("t_significant"),
             "u_statistic",
-            F.when(is_exact, "exact").otherwise("asymptotic").alias("method"),
-            p_value.alias("p_value"),
+            "u_p_value",
+            (F.col("u_p_value") < SIGNIFICANCE_LEVEL).alias("u_significant"),
+            F.when(is_answered, _short_interpretation()).alias("interpretation"),
         )
+        .fillna(0, ["sample_size1", "sample_size2"])
+    )
+
+
+def peer_effect_vs_region(star: Star) -> DataFrame:
+    """Cohen's d between each province and the rest of its region, per procedure.
+
+    The rest is the region's sums less the province's own, so no pairs are formed.
+    """
+    peers = ["procedure_id", "region"]
+    sums = _moments(star.measurements(P50), "province_id", "procedure_id")
+    in_regions = star.join_provinces(sums).where(F.isnotnull("region"))
+    samples = materialize(in_regions.select(*peers, "province_id", *MOMENTS))
+    regions = samples.groupBy(*peers).agg(
+        F.expr("count(*) - 1 AS peer_provinces"),
+        F.expr("sum(size) AS size"),
+        F.expr("CAST(sum(total) AS decimal(22,2)) AS total"),
+        F.expr("CAST(sum(squares) AS decimal(32,4)) AS squares"),
+    )
+    pairs = (
+        lookup(_suffixed(samples, 1, [*MOMENTS]), regions, peers, "inner")
+        .withColumns({f"{moment}2": F.expr(f"{moment} - {moment}1") for moment in MOMENTS})
+        .where("size1 > 1 AND size2 > 1")
+    )
+    return _with_effect_size(pairs).select(
+        "province_id",
+        *peers,
+        "peer_provinces",
+        *_both_sides("size", "n"),
+        "mean_difference",
+        "cohens_d",
+        "effect_size",
     )
-    answered = lookup(questions, answers, pair, "inner").drop(*pair)
-    return answered.withColumn("is_significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
 
 
 def peer_effect_sizes(star: Star) -> DataFrame:
@@ -217,44 +250,105 @@ def _interpretation(if_significant: Column, if_not: Column) -> Column:
     significant = F.col("is_significant")
     direction = F.when(F.col("cohens_d") > 0, "longer").otherwise("shorter")
     differ = F.format_string(
-        "The first province waits significantly %s than the second (%s).", direction, if_significant
+        "Waits in %1$s are significantly %3$s than in %2$s (%4$s).",
+        *_NAMES,
+        direction,
+        if_significant,
     )
-    return (
-        F.when(significant, differ)
-        .when(~significant, F.format_string("The difference is not significant (%s).", if_not))
-        .otherwise("The samples are too small or too uniform to test.")
-        .alias("interpretation")
+    alike = F.format_string(
+        "The difference between %s and %s is not significant (%s).", *_NAMES, if_not
+    )
+    untested = F.format_string(
+        "The samples of %s and %s are too small or too uniform to be significant.", *_NAMES
     )
+    sentence = F.when(significant, differ).when(~significant, alike).otherwise(untested)
+    return sentence.alias("interpretation")
 
 
-def _exact_questions(requests: DataFrame) -> DataFrame:
-    """Each request as two sample keys. Equal sets of years give equal keys; null means all."""
-    years = """CASE WHEN size(data_years) > 0
-        THEN sort_array(array_distinct(array_compact(data_years))) END"""
-    samples = (
-        f"struct(province{side} AS province_name, procedure_name, {years} AS years) AS sample{side}"
-        for side in SIDES
+def _short_interpretation() -> Column:
+    return _interpretation(
+        F.format_string("a %s effect", F.lower("effect_size")),
+        F.lit(f"at the {SIGNIFICANCE_LEVEL:.0%} level"),
     )
-    return requests.selectExpr("request_id", *samples)
 
 
-def _sample_counts(star: Star, questions: DataFrame) -> DataFrame:
-    """The value counts of every non-empty sample that a question names."""
-    samples = (
-        questions.selectExpr("explode(array(sample1, sample2)) AS sample")
+def _descriptives() -> list[Column]:
+    names = {"size": "sample_size", "mean": "mean_wait", "median": "median_wait", "deviation": "std"}
+    return [column for figure, name in names.items() for column in _both_sides(figure, name)]
+
+
+def _sample_of(side: int) -> Column:
+    """What one side of a request selects. Equal sets of years are equal lists; null means all."""
+    years = "IF(size(data_years) > 0, sort_array(array_distinct(array_compact(data_years))), NULL)"
+    return F.expr(f"struct(province{side} AS province_name, procedure_name, {years} AS years)")
+
+
+def _sample_key(selection: Column) -> Column:
+    """A short key, which is far cheaper to shuffle, sort and compare than names and a list."""
+    return F.md5(F.to_json(selection))
+
+
+def _questions(requests: DataFrame) -> DataFrame:
+    keys = (_sample_key(_sample_of(side)).alias(f"sample{side}") for side in SIDES)
+    return requests.select("request_id", *_NAMES, "procedure_name", *keys)
+
+
+def _sample_counts(star: Star, requests: DataFrame) -> DataFrame:
+    """The value counts of every non-empty sample that a request names.
+
+    Waits are counted under their year and again under the null year, which stands for all. A
+    sample then meets only the counts that it takes, and its years spread it over tasks.
+    """
+    keys = [*PAIR, "year"]
+    wanted = (
+        requests.select(F.explode(F.array(*map(_sample_of, SIDES))).alias("selection"))
         .distinct()
-        .select("sample", "sample.province_name", "sample.procedure_name")
+        .select(_sample_key(F.col("selection")).alias("sample"), "selection.*")
+        .selectExpr("sample", *PAIR, "explode(coalesce(years, array(NULL))) AS year")
     )
-    waits = lookup(star.named(P50, national=True), samples.select(*PAIR).distinct(), PAIR, "inner")
-    yearly = histograms.value_counts(waits, [*PAIR, "data_year"], VALUE)
+    named = requests.select(F.explode(F.array(*_NAMES)).alias("province_name"), "procedure_name")
+    waits = lookup(star.named(P50, national=True), named.distinct(), PAIR, "inner")
+    by_year = waits.withColumn("year", F.expr("explode(array(data_year, NULL))"))
     return (
-        tiled_join(samples, materialize(yearly), PAIR)
-        .where("sample.years IS NULL OR array_contains(sample.years, data_year)")
+        lookup(wanted, histograms.value_counts(by_year, keys, VALUE), keys, "inner")
         .groupBy("sample", VALUE)
         .agg(F.sum("frequency").alias("frequency"))
     )
 
 
+def _described(counts: DataFrame) -> DataFrame:
+    """The moments and the median of each sample."""
+    return (
+        histograms.accumulate(counts, ["sample"], VALUE)
+        .groupBy("sample")
+        .agg(*histograms.moments(VALUE), histograms.median(VALUE).alias("median"))
+    )
+
+
+def _rank_tests(questions: DataFrame, counts: DataFrame) -> DataFrame:
+    """The Mann-Whitney test of each distinct pair of non-empty samples."""
+    is_exact = F.expr(f"ties = 0 AND least(n1, n2) <= {EXACT_RANK_TEST_SIZE}")
+    deviation = "sqrt(pairs / 12 * (n1 + n2 + 1 - ties / (double(n1 + n2) * (n1 + n2 - 1))))"
+    excess = "abs(u_statistic - pairs / 2) - 0.5"
+    lesser_u = F.when(is_exact, F.expr("least(u_statistic, pairs - u_statistic)"))
+    p_value = F.coalesce(
+        exact_rank_p_value(F.least("n1", "n2"), F.greatest("n1", "n2"), lesser_u), "approximate_p"
+    )
+    return (
+        _rank_sums(questions.select(*_SAMPLES).distinct(), counts)
+        .withColumn("z", F.expr(f"IF({excess} > 0, try_divide({excess}, {deviation}), 0)"))
+        .withColumn("approximate_p", normal_p_value(F.col("z")))
+        .select(
+            *_SAMPLES,
+            "n1",
+            "n2",
+            "u_statistic",
+            F.when(is_exact, "exact").otherwise("asymptotic").alias("method"),
+            p_value.alias("p_value"),
+        )
+    )
+
+
 def _rank_sums(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Per pair of samples: `n1`, `n2`, their product `pairs`, `u_statistic` and the sum of `ties`.
 
@@ -297,11 +391,11 @@ def _tie_term(size: Column) -> Column:
     return F.pow(size, 3) - size
 
 
-def _with_both_samples(questions: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add each sample's figures, suffixed 1 and 2, to the questions that have both samples."""
+def _with_both_samples(questions: DataFrame, samples: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each sample's figures, suffixed 1 and 2, to the questions."""
     for side in SIDES:
         figures = _suffixed(samples, side, samples.columns)
-        questions = lookup(questions, figures, [f"sample{side}"], "inner")
+        questions = lookup(questions, figures, [f"sample{side}"], how)
     return questions
 
 

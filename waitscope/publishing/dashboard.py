@@ -1,12 +1,14 @@
 """Precomputing everything that the dashboard shows, so that a page view scans no facts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waitscope.domain import P50, PAIR, TREND_YEARS, VALUE, Years
-from waitscope.operators import charts
+from waitscope.domain import COVERED_YEARS, P50, PAIR, TREND_YEARS, VALUE, Years
+from waitscope.functions.text import contains
+from waitscope.operators import charts, choices
 from waitscope.operators.comparison import comparison_ranking
 from waitscope.operators.dimensions import filter_options
-from waitscope.operators.insights import insights
+from waitscope.operators.insights import insights, insights_by_choice
 from waitscope.operators.scorecards import dashboard_summary
 from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
@@ -19,6 +21,8 @@ PROCEDURE_AVERAGES = Table("dashboard_procedure_averages")
 YEARLY_AVERAGES = Table("dashboard_yearly_averages")
 COMPARISON = Table("dashboard_comparison")
 INSIGHTS = Table("dashboard_insights")
+CHOICE_TRENDS = Table("dashboard_choice_trends")
+CHOICE_INSIGHTS = Table("dashboard_choice_insights")
 
 
 def datasets(star: Star, years: Years = TREND_YEARS) -> dict[Table, DataFrame]:
@@ -35,6 +39,49 @@ def datasets(star: Star, years: Years = TREND_YEARS) -> dict[Table, DataFrame]:
     }
 
 
-def publish_dashboard(warehouse: Warehouse, star: Star, years: Years = TREND_YEARS) -> None:
-    """Replace all the datasets in one commit, so that the dashboard never mixes two runs."""
-    warehouse.replace(datasets(star, years))
+def trend_tab(star: Star) -> dict[Table, DataFrame]:
+    """The trend lines of every choice of province, over all covered years."""
+    waits = star.named(P50, years=COVERED_YEARS)
+    lines = charts.yearly_averages_by_choice(waits, choices.province_choices(star))
+    return {CHOICE_TRENDS: _by_choice(lines)}
+
+
+def insight_tab(star: Star) -> dict[Table, DataFrame]:
+    """The insights of every choice of province and procedure."""
+    return {CHOICE_INSIGHTS: _by_choice(insights_by_choice(star))}
+
+
+def publish_dashboard(
+    warehouse: Warehouse, star: Star, years: Years = TREND_YEARS, *, with_tabs: bool = True
+) -> None:
+    """Replace all the datasets in one commit, so that the dashboard never mixes two runs.
+
+    Without `with_tabs`, the trend and insight tabs are stored for the unfiltered choice only.
+    """
+    tabs = trend_tab(star) | insight_tab(star) if with_tabs else {}
+    warehouse.replace(datasets(star, years) | tabs)
+
+
+def stored_trend_lines(
+    warehouse: Warehouse,
+    province: str | None = None,
+    procedure: str | None = None,
+    years: Years = COVERED_YEARS,
+) -> DataFrame:
+    """The trend tab for one choice. It shows every procedure whose name contains the chosen."""
+    lines = choices.of_choice(warehouse.read(CHOICE_TRENDS), province)
+    if procedure is not None:
+        lines = lines.where(contains("procedure_name", F.lit(procedure)))
+    return lines.where(F.col("data_year").between(*years))
+
+
+def stored_insights(
+    warehouse: Warehouse, province: str | None = None, procedure: str | None = None
+) -> DataFrame:
+    """The insight tab for one choice."""
+    return choices.of_choice(warehouse.read(CHOICE_INSIGHTS), province, procedure)
+
+
+def _by_choice(rows: DataFrame) -> DataFrame:
+    """Order each file by province, so that a reader of one choice skips most of its pages."""
+    return rows.sortWithinPartitions("scope", "chosen_province")
