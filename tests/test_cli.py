@@ -95,6 +95,23 @@ def test_each_kind_of_input_reaches_its_table(
     assert warehouse.reopen().read(stored).count() == 1
 
 
+def test_the_daily_and_the_weekly_job(spark, warehouse, source, tmp_path, capsys):
+    (tmp_path / "new.xlsx").write_bytes(workbook(line("30", data_year=2022)))
+    assert main(["setup", warehouse.root, "--source", source]) == 0
+    assert main(["daily", warehouse.root, str(tmp_path / "new.xlsx"), str(tmp_path / "out")]) == 0
+    capsys.readouterr()
+    assert main(["maintain", warehouse.root]) == 0
+    last_line = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert last_line == {"data_year": 2022, "files_before": 2, "files_after": 1}
+
+
+def test_a_failed_write_ends_with_a_failure_and_an_audit_row(spark, warehouse, source):
+    assert main(["setup", warehouse.root, "--source", source, "--skip-history"]) == 0
+    Path(warehouse.root, FACTS.name).write_text("An obstacle, made up for the test")
+    assert main(["load", warehouse.root, "prepared", f"{source}/pending_facts.parquet"]) == 1
+    assert tuples(warehouse.reopen().read(AUDIT), "failure_cause") == [("store",)]
+
+
 def test_a_ready_made_query_runs_on_a_folder(spark, source, capsys):
     assert main(["query", "dashboard_summary", source]) == 0
     assert "Latest Data Year" in capsys.readouterr().out

@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import BIRCH, SCAN, fact, records, series, star_of, tuples
-from tests.comparing import assert_same_rows, final_plan
+from tests.comparing import assert_same_rows, final_plan, run_sql, specification
 from waitscope import Star
 from waitscope.domain import P90
 from waitscope.operators import changes, comparison, compliance, quality, scorecards
+from waitscope.operators.charts import yearly_averages
+from waitscope.operators.insights import insights
 from waitscope.publishing import dashboard, reports, sql
+from waitscope.queries import catalog
 from waitscope.warehouse import derived
 
 RUN_DATE = date(2025, 3, 4)
@@ -143,6 +146,48 @@ def test_sql_reports_give_the_rows_of_their_operators(spark, configure, star, ca
     assert_same_rows(rows, operator(star).select(*rows.column_names))
 
 
+@pytest.mark.parametrize(
+    ("view", "query"),
+    {
+        "v_wait_times_detail": "wait_detail",
+        "v_latest_wait_times": "latest_detail",
+        "v_provincial_performance": "provincial_performance",
+        "v_procedure_performance": "procedure_performance",
+        "v_surgery_comparison": "surgery_comparison",
+        "v_regional_performance": "regional_performance",
+        "v_cancer_surgery_waits": "cancer_surgery_waits",
+        "v_data_freshness": "data_freshness",
+        "v_missing_data_analysis": "missing_data",
+        "v_reference_data_summary": "dimension_summary",
+        "mv_wait_time_trends": "rolling_trends",
+        "mv_dashboard_summary": "dashboard_summary",
+    }.items(),
+)
+def test_each_view_meets_the_specification_of_its_query(views, odd_dir, view, query):
+    assert_same_rows(views.table(view), run_sql(odd_dir, specification(catalog()[query])))
+
+
+@pytest.fixture(scope="module")
+def views(spark, odd_dir):
+    session = spark.newSession()
+    sql.register_views(Star.from_parquet(session, odd_dir))
+    return session
+
+
+def test_filtered_tabs_come_from_stored_tables_and_equal_the_live_ones(spark, warehouse, odd_dir):
+    star = Star.from_parquet(spark, odd_dir)
+    warehouse.replace(dashboard.trend_tab(star) | dashboard.insight_tab(star))
+    waits = star.named("P50", years=2023, procedure="Hip Repair")
+    [name] = waits.selectExpr("mode(province_name)").first()
+    for province, procedure in [(None, None), (name, None), (None, "Hip Repair"), (name, "Hip Repair")]:
+        stored = dashboard.stored_insights(warehouse, province, procedure)
+        assert_same_rows(stored, insights(star, province, procedure))
+        lines = dashboard.stored_trend_lines(warehouse, province, procedure, (2019, 2023))
+        live = star.named("P50", years=(2019, 2023), province=province, procedure=procedure)
+        assert_same_rows(lines, yearly_averages(live).select(*lines.columns))
+        assert lines.count() and "fact_wait_times" not in str(lines.inputFiles() + stored.inputFiles())
+
+
 def test_an_argument_is_never_sql_text(spark, star):
     # A made-up attempt at injection.
     hostile = "x' OR 1 = 1 --"
@@ -165,8 +210,6 @@ def test_the_year_of_a_call_reaches_every_scan_of_the_facts(spark, configure, st
 def test_views_are_queryable_and_the_stored_ones_wait_for_a_refresh(spark, warehouse):
     derived.refresh(warehouse, star_of(spark, [fact(1)]))
     sql.register_views(star_of(spark, series([1, 2])), warehouse)
-    for name in sql.VIEWS:
-        spark.table(name).collect()
     assert spark.table("v_wait_times_detail").count() == 2
     assert spark.table("mv_wait_time_trends").count() == 1
     assert ("Total Data Points", "1", "records") in tuples(spark.table("mv_dashboard_summary"))

@@ -12,18 +12,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from waitscope import queries, schemas
+from waitscope import daily, queries, schemas
 from waitscope.domain import NATIONAL_NAME
+from waitscope.functions.text import error_text
 from waitscope.operators.constraints import ConstraintError
 from waitscope.publishing import dashboard, reports, sql
 from waitscope.session import build_session
 from waitscope.sources import seeds, staged, workbooks
 from waitscope.sources.star import Star
 from waitscope.streaming import ingestion, monitors, runner
-from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning, tables
+from waitscope.warehouse import (
+    Warehouse,
+    derived,
+    loading,
+    maintenance,
+    provisioning,
+    tables,
+    upkeep,
+)
 from waitscope.warehouse.store import ConcurrentChangeError
 
 log = logging.getLogger("waitscope")
@@ -54,11 +64,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (
         ConcurrentChangeError,
         ConstraintError,
-        FileNotFoundError,
+        OSError,
+        Py4JJavaError,
         PySparkException,
         schemas.MissingColumnsError,
+        upkeep.VerificationError,
     ) as error:
-        log.error("The %s job stopped: %s", arguments.command, error)
+        log.error("The %s job stopped: %s", arguments.command, error_text(error))
         return FAILURE
 
 
@@ -95,6 +107,23 @@ def _load(spark: SparkSession, arguments: Namespace) -> int:
     return SUCCESS if report.completed_loads == report.loads else FAILURE
 
 
+def _daily(spark: SparkSession, arguments: Namespace) -> int:
+    """Load new workbooks, refresh the derived tables, check quality and export the reports."""
+    warehouse = _open(spark, arguments)
+    star = warehouse.star()
+    run = daily.run_day(warehouse, star, arguments.path, arguments.folder, arguments.date)
+    print(json.dumps(asdict(run.loads)))
+    run.quality.show(truncate=False)
+    reports.describe_exports(run.exports).show(truncate=False)
+    return SUCCESS if run.loads.completed_loads == run.loads.loads else FAILURE
+
+
+def _maintain(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the fact table's small files, verify them, and renew the table's statistics."""
+    for year in upkeep.maintain(_open(spark, arguments)):
+        print(json.dumps(asdict(year)))
+
+
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge prepared facts by cell, so that restated figures replace the stored ones."""
     warehouse, pending = _open(spark, arguments), _read(spark, arguments, schemas.PENDING_FACTS)
@@ -237,6 +266,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--type", choices=[*reports.REPORTS, reports.ALL], default=reports.ALL)
     report.add_argument("--date", type=date.fromisoformat, help="run date; today by default")
 
+    day = command("daily", _daily)
+    day.add_argument("path", help="folder of the workbooks")
+    day.add_argument("folder", help="where to put the reports")
+    day.add_argument("--date", type=date.fromisoformat, help="run date; today by default")
+    command("maintain", _maintain)
+
     watch = command("watch", _watch)
     watch.add_argument("job", choices=["workbooks", "staged", "events", "scores", "completeness"])
     watch.add_argument("path", help="folder in which files arrive")

@@ -173,6 +173,15 @@ FROM (SELECT DISTINCT * FROM names) GROUP BY ALL
 """
 
 
+def mapping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged file, how many of its province and procedure names are known and unknown."""
+    star = Star.from_parquet(spark, data_dir)
+    return delivery_checks.mapping_counts(star, inputs.staged_rows(spark, data_dir))
+
+
+MAPPING_COUNTS_SQL = f"SELECT * EXCLUDE (unmapped_names) FROM ({VALIDATE_MAPPINGS_SQL})"
+
+
 def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged file and unknown name, with the number of rows that carry it."""
     star = Star.from_parquet(spark, data_dir)

@@ -147,15 +147,32 @@ def dimension_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dimension_summary(Star.from_parquet(spark, data_dir))
 
 
+_DIMENSIONS = (
+    ("Provinces", "dim_provinces", "province"),
+    ("Procedures", "dim_procedures", "procedure"),
+    ("Metrics", "dim_metrics", "metric"),
+    ("Reporting Levels", "dim_reporting_levels", "level"),
+)
+
 DIMENSION_SUMMARY_SQL = " UNION ALL ".join(
     f"""
     SELECT '{title}' AS table_name, count(*) AS record_count,
-           string_agg({name}, ', ' ORDER BY {name}) AS sample_values
+           string_agg({member}_name, ', ' ORDER BY {member}_name) AS sample_values
     FROM {table}"""
-    for title, table, name in (
-        ("Provinces", "dim_provinces", "province_name"),
-        ("Procedures", "dim_procedures", "procedure_name"),
-        ("Metrics", "dim_metrics", "metric_name"),
-        ("Reporting Levels", "dim_reporting_levels", "level_name"),
-    )
+    for title, table, member in _DIMENSIONS
+)
+
+
+def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of the four dimensions, one per row, each with its dimension's size."""
+    return dimensions.counted_members(Star.from_parquet(spark, data_dir))
+
+
+DIMENSION_MEMBERS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{title}' AS table_name, {member}_id AS member_id, {member}_name AS member_name,
+           count(*) OVER () AS record_count,
+           row_number() OVER (ORDER BY member_name, member_id) AS position
+    FROM {table}"""
+    for title, table, member in _DIMENSIONS
 )

@@ -113,6 +113,50 @@ FROM ranked GROUP BY request_id HAVING n1 > 0 AND n2 > 0
 """
 
 
+def comparison_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete answer to every request: both tests and the effect size, or a lack of data."""
+    star = Star.from_parquet(spark, data_dir)
+    return two_sample.comparison_answers(star, star.table("comparison_requests"))
+
+
+COMPARISON_ANSWERS_SQL = f"""{_EXACT_SAMPLES}
+SELECT request_id, province1, province2, procedure_name,
+       if(u_statistic IS NULL, 'insufficient_data', 'answered') AS status,
+       (SELECT count(*) FROM samples s WHERE s.request_id = r.request_id AND side = 1) sample_size1,
+       (SELECT count(*) FROM samples s WHERE s.request_id = r.request_id AND side = 2) sample_size2,
+       mean_wait1, mean_wait2, median_wait1, median_wait2, std1, std2, cohens_d, effect_size,
+       t_statistic, p_value AS t_p_value, is_significant AS t_significant, u_statistic
+FROM comparison_requests r
+LEFT JOIN ({COMPARE_PROVINCES_SQL}) USING (request_id)
+LEFT JOIN ({MANN_WHITNEY_SQL}) USING (request_id)
+"""
+
+
+def peer_effect_vs_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the wait difference between each province and the rest of its region."""
+    return two_sample.peer_effect_vs_region(Star.from_parquet(spark, data_dir))
+
+
+PEER_EFFECT_VS_REGION_SQL = f"""
+WITH waits AS (
+    SELECT procedure_id, region, province_id, indicator_result AS v
+    FROM fact_wait_times JOIN dim_provinces USING (province_id) JOIN dim_metrics USING (metric_id)
+    WHERE metric_code = 'P50' AND province_name <> 'Nationwide' AND v IS NOT NULL
+), own AS (
+    SELECT province_id, procedure_id, region, count(*) AS n1, avg(v) AS mean1, var_samp(v) AS var1
+    FROM waits GROUP BY ALL HAVING n1 > 1
+), compared AS (
+    SELECT own.*, count(DISTINCT waits.province_id) AS peer_provinces,
+           count(*) AS n2, avg(v) AS mean2, var_samp(v) AS var2
+    FROM own JOIN waits USING (procedure_id, region)
+    WHERE own.province_id <> waits.province_id GROUP BY ALL HAVING n2 > 1
+)
+SELECT province_id, procedure_id, region, peer_provinces, n1, n2, mean1 - mean2 AS mean_difference,
+       d AS cohens_d, {_EFFECT_SIZE} AS effect_size
+FROM (SELECT *, {_COHENS_D} AS d FROM compared)
+"""
+
+
 def peer_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the wait difference between every two provinces of a region, per procedure."""
     return two_sample.peer_effect_sizes(Star.from_parquet(spark, data_dir))
@@ -176,3 +220,26 @@ SELECT province_name, procedure_name, n AS data_points, s AS s_statistic, z AS z
        {_NORMAL_P} AS p_value, p_value < 0.05 AS is_significant
 FROM rises
 """
+
+
+def trend_test_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slope test and the Mann-Kendall test of every series together, or a lack of data."""
+    return trend_tests.trend_answers(Star.from_parquet(spark, data_dir))
+
+
+TREND_TEST_ANSWERS_SQL = f"""{WITH_FACTS}
+, series AS (
+    SELECT province_name, procedure_name, count(v) AS data_points
+    FROM facts WHERE metric_code = 'P50' GROUP BY ALL
+), tested AS (
+    SELECT province_name, procedure_name, year_range, slope, r_squared,
+           line.p_value AS slope_p_value, line.is_significant AS slope_significant,
+           s_statistic AS mk_statistic, mk.p_value AS mk_p_value,
+           mk.is_significant AS mk_significant, direction, strength
+    FROM ({TREND_SIGNIFICANCE_SQL}) line
+    JOIN ({MANN_KENDALL_SQL}) mk USING (province_name, procedure_name)
+)
+SELECT province_name, procedure_name, if(slope IS NULL, 'insufficient_data', 'answered') AS status,
+       * EXCLUDE (province_name, procedure_name)
+FROM series LEFT JOIN tested USING (province_name, procedure_name)
+"""

@@ -1,23 +1,28 @@
 """Queries that run a job on a new warehouse and return what the job stored."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitscope import schemas
+from waitscope import daily, schemas
 from waitscope.domain import CELL, RECENT_YEARS, SERIES, VALUE, Years
 from waitscope.functions import clock
 from waitscope.operators import changes, intake
+from waitscope.plans.joins import labelled_union, lookup
+from waitscope.plans.resources import configured, materialize, work_folder
 from waitscope.publishing import sql
 from waitscope.queries import inputs, shared_sql
 from waitscope.queries.shared_sql import WITH_PENDING, WITH_STAGED, three_points
 from waitscope.queries.trends import ROLLING_TRENDS_SQL
 from waitscope.sources import workbooks
 from waitscope.sources.star import Star
-from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning
+from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning, upkeep
+from waitscope.warehouse.store import Staged
 from waitscope.warehouse.tables import (
     AUDIT,
+    FACT_STATISTICS,
     FACTS,
     REJECTED_ROWS,
     REMOVED_FACTS,
@@ -26,6 +31,18 @@ from waitscope.warehouse.tables import (
     Table,
 )
 
+# How scattered the copy is that the upkeep starts from.
+_SMALL_FILES, _SMALL_FILE_ROWS = 50, 50_000
+
+
+class _FactsUnwritable(Warehouse):
+    """A warehouse in an outage, for a drill: everything but facts can be written."""
+
+    def stage(self, rows: dict[Table, DataFrame]) -> Staged:
+        if FACTS in rows:
+            raise OSError("The store refuses to write facts")
+        return super().stage(rows)
+
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse with its history, register it for SQL, and verify the stored tables."""
@@ -90,6 +107,15 @@ def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDIT).select("source_file", "load_status", *loading.RECORD_COUNTS)
 
 
+def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run on top of the stored history; returns totals of the stored facts and trends."""
+    star = Star.from_parquet(spark, data_dir)
+    warehouse = _warehouse_with(spark, star, FACTS, AUDIT)
+    inbox = inputs.unpack_workbooks(spark, data_dir)
+    daily.run_day(warehouse, star, inbox.folder, work_folder(spark, "exports"))
+    return daily.control_totals(warehouse, star)
+
+
 def staged_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged text, one audited load per file, and return the stored facts."""
     content = [column for column in schemas.FACTS if column not in ("created_at", "updated_at")]
@@ -167,6 +193,42 @@ FROM pending_facts LEFT JOIN storable s USING (load_id, row_no) GROUP BY ALL
 """
 
 
+def load_failure_audit(
+    spark: SparkSession, data_dir: str, outage_at: datetime = datetime(2025, 2, 1)
+) -> DataFrame:
+    """An outage drill: load, fail to write, retry, and reconcile audit and facts after each run."""
+    star, warehouse = Star.from_parquet(spark, data_dir), inputs.new_warehouse(spark)
+    rows = materialize(intake.triage_prepared_facts(star, inputs.pending_facts(spark, data_dir)))
+    early = rows.where(F.col("prepared_at") < clock.timestamp(outage_at)).select("load_id")
+
+    def stored_state() -> DataFrame:
+        return loading.reconcile(warehouse.reopen(), "failure_cause", "error_message")
+
+    loading.load(warehouse, lookup(rows, early.distinct(), ["load_id"], "left_semi"))
+    before = stored_state()
+    with suppress(OSError):
+        loading.load(_FactsUnwritable(spark, warehouse.root), rows)
+    during = stored_state()
+    loading.load(warehouse.reopen(), rows)
+    return labelled_union("run_no", {1: before, 2: during, 3: stored_state()}).drop("result_total")
+
+
+LOAD_FAILURE_AUDIT_SQL = f"""{WITH_PENDING}
+, loads AS (
+    SELECT load_id, count(*) AS n, min(prepared_at) < TIMESTAMP '2025-02-01' AS is_early,
+           load_id IN (SELECT load_id FROM violations) AS is_bad
+    FROM pending_facts GROUP BY load_id
+), runs AS (
+    SELECT *, CASE WHEN is_bad THEN 'rules' WHEN run_no = 2 AND NOT is_early THEN 'store' END cause
+    FROM loads, unnest([1, 2, 3]) AS run (run_no) WHERE is_early OR run_no > 1
+)
+SELECT run_no, load_id, if(cause IS NULL, 'completed', 'failed') AS load_status,
+       cause AS failure_cause, n AS records_processed, if(cause IS NULL, n, 0) AS records_inserted,
+       n - records_inserted AS records_failed, records_inserted AS facts_visible
+FROM runs
+"""
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending loads into the facts by cell and return what became of each cell."""
     star = Star.from_parquet(spark, data_dir)
@@ -220,6 +282,28 @@ QUALIFY wait_time_id <> kept_id
 """
 
 
+def warehouse_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of a stored fact table and return its renewed statistics."""
+    star = Star.from_parquet(spark, data_dir)
+    file_rows = min(star.facts.count() // _SMALL_FILES + 1, _SMALL_FILE_ROWS)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
+        warehouse = _warehouse_with(spark, star, FACTS)
+    upkeep.maintain(warehouse)
+    return warehouse.read(FACT_STATISTICS)
+
+
+WAREHOUSE_MAINTENANCE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT data_year, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
+           min({number})::DECIMAL(21, 2) AS min_value, max({number})::DECIMAL(21, 2) AS max_value
+    FROM fact_wait_times GROUP BY data_year"""
+    for name in schemas.FACTS
+    for number in [name if name in (*SERIES, "reporting_level_id", VALUE) else "NULL"]
+    if name != "data_year"
+)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the start and end notices to a stored audit table and return that table."""
     star = Star.from_parquet(spark, data_dir)
@@ -309,9 +393,9 @@ WHERE p.data_year IS NULL OR p.previous_year_value IS DISTINCT FROM n.previous_y
 """
 
 
-def _warehouse_with(spark: SparkSession, star: Star, table: Table) -> Warehouse:
+def _warehouse_with(spark: SparkSession, star: Star, *tables: Table) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
-    warehouse.add(provisioning.copies(star, table))
+    warehouse.add(provisioning.copies(star, *tables))
     return warehouse
 
 

@@ -9,10 +9,9 @@ from waitscope.plans.resources import work_folder
 from waitscope.publishing import dashboard, reports, sql
 from waitscope.queries import inputs
 from waitscope.queries.compliance import BENCHMARK_ANALYSIS_SQL
-from waitscope.queries.shared_sql import WITH_FACTS, fits
+from waitscope.queries.shared_sql import WITH_FACTS, fits, rounded
 from waitscope.queries.trends import STEP_CHANGES
 from waitscope.sources.star import Star
-from waitscope.warehouse import derived
 
 
 def report_provincial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ REPORTS_ALL_SQL = " UNION ALL ".join(
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all the dashboard's datasets and return the overview for every filter choice."""
     warehouse = inputs.new_warehouse(spark)
-    dashboard.publish_dashboard(warehouse, Star.from_parquet(spark, data_dir))
+    dashboard.publish_dashboard(warehouse, Star.from_parquet(spark, data_dir), with_tabs=False)
     return warehouse.read(dashboard.OVERVIEW)
 
 
@@ -89,13 +88,81 @@ GROUP BY CUBE (w.province_name, w.procedure_name) HAVING count(*) > 0
 """
 
 
+def dashboard_trends_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's trend lines for every choice of province and return them."""
+    warehouse = inputs.new_warehouse(spark)
+    warehouse.replace(dashboard.trend_tab(Star.from_parquet(spark, data_dir)))
+    return warehouse.read(dashboard.CHOICE_TRENDS)
+
+
+# A choice of nothing is the search '', which every name contains.
+_CHOICES = """
+, provinces AS (
+    SELECT true AS has_province, province_name AS chosen_province, lower(province_name) AS area
+    FROM dim_provinces WHERE province_name <> 'Nationwide' UNION SELECT false, 'all', ''
+), procedures AS (
+    SELECT true AS has_procedure, procedure_name AS chosen_procedure, lower(procedure_name) AS kind
+    FROM dim_procedures UNION SELECT false, 'all', ''
+)"""
+_BY_PROVINCE = "JOIN provinces ON lower(province_name) LIKE '%' || area || '%'"
+
+DASHBOARD_TRENDS_PUBLISH_SQL = f"""{WITH_FACTS}{_CHOICES}
+SELECT if(has_province, 'province', 'all') AS scope, chosen_province, procedure_name, data_year,
+       count(*) AS record_count, avg(v) AS avg_wait
+FROM waits {_BY_PROVINCE} WHERE data_year BETWEEN 2008 AND 2023 GROUP BY ALL
+"""
+
+
+def dashboard_insights_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's insights for every choice and return each rule's figures."""
+    warehouse = inputs.new_warehouse(spark)
+    warehouse.replace(dashboard.insight_tab(Star.from_parquet(spark, data_dir)))
+    # Low compliance is stored as an alert and as a recommendation, with the same figure.
+    stored = warehouse.read(dashboard.CHOICE_INSIGHTS)
+    return stored.where("rule <> 'low_compliance' OR kind = 'alert'").drop("kind", "message")
+
+
+DASHBOARD_INSIGHTS_PUBLISH_SQL = f"""{WITH_FACTS}{_CHOICES}
+{fits("waits WHERE data_year BETWEEN 2020 AND 2023")}
+, selected AS (
+    SELECT province_name, procedure_name, data_year, v, area, has_procedure, struct_pack(
+        scope := [['all', 'province'], ['procedure', 'pair']]
+            [has_procedure::INT + 1][has_province::INT + 1],
+        chosen_province, chosen_procedure) AS choice
+    FROM waits {_BY_PROVINCE} JOIN procedures ON lower(procedure_name) LIKE '%' || kind || '%'
+    WHERE data_year BETWEEN 2020 AND 2023
+), high AS (
+    FROM (FROM selected QUALIFY data_year = max(data_year) OVER (PARTITION BY choice))
+    QUALIFY v * count(*) OVER (PARTITION BY choice) > 1.5 * sum(v) OVER (PARTITION BY choice)
+), compliance AS (
+    SELECT area, {rounded("sum(best)", "count(best)", 1)} AS mean
+    FROM (SELECT province_name, procedure_name, max(bench) AS best
+          FROM provincial WHERE data_year = 2023 GROUP BY ALL) {_BY_PROVINCE}
+    GROUP BY area
+), figures (choice, rule, figure) AS (
+    SELECT choice, lower(heading), count(DISTINCT (province_name, procedure_name))::DOUBLE
+    FROM selected JOIN fits USING (province_name, procedure_name)
+    WHERE trend_category <> 'Stable' GROUP BY ALL
+    UNION ALL SELECT choice, 'high_wait', count(*) FROM high GROUP BY ALL
+    UNION ALL SELECT DISTINCT choice, 'low_compliance', mean
+    FROM selected JOIN compliance USING (area) WHERE has_procedure AND mean < 75
+)
+SELECT choice.*, rule, 1 AS position, NULL AS province_name, NULL AS procedure_name, figure
+FROM figures
+UNION ALL
+SELECT choice.*, 'focus', (row_number() OVER in_order)::INTEGER AS place,
+       province_name, procedure_name, v
+FROM high WINDOW in_order AS (PARTITION BY choice ORDER BY province_name, procedure_name, v)
+QUALIFY place <= 3
+"""
+
+
 def sql_surface(
     spark: SparkSession, data_dir: str, province: str = "north", years: Years = TREND_YEARS
 ) -> DataFrame:
     """Register all views and reports for SQL, then call the year-over-year report."""
-    star, warehouse = Star.from_parquet(spark, data_dir), inputs.new_warehouse(spark)
-    derived.refresh(warehouse, star)
-    sql.register_views(star, warehouse)
+    star = Star.from_parquet(spark, data_dir)
+    sql.register_views(star)
     sql.register_reports(star)
     return spark.sql(
         """

@@ -16,17 +16,42 @@ def yoy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.yearly_changes(Star.from_parquet(spark, data_dir))
 
 
-STEP_CHANGES = f"""{WITH_FACTS}
-SELECT wait_time_id, province_name, procedure_name, metric_name, data_year, v AS wait_time_days,
-       if(before > 0, {rounded("100 * (v - before)", "before", 2, precision=20)}, NULL)
+_STEP = f"""if(before > 0, {rounded("100 * (v - before)", "before", 2, precision=20)}, NULL)
            AS year_over_year_change,
        CASE WHEN before IS NULL THEN 'No Previous Data' WHEN v > before THEN 'Increasing'
-            WHEN v < before THEN 'Decreasing' ELSE 'Stable' END AS trend_direction
+            WHEN v < before THEN 'Decreasing' ELSE 'Stable' END AS trend_direction"""
+
+STEP_CHANGES = f"""{WITH_FACTS}
+SELECT wait_time_id, province_name, procedure_name, metric_name, data_year, v AS wait_time_days,
+       {_STEP}
 FROM (SELECT *, lag(v) OVER ({SERIES_WINDOW}) AS before FROM all_waits WHERE {{selection}})
 """
 YOY_TRENDS_SQL = STEP_CHANGES.format(selection="data_year BETWEEN 2008 AND 2023")
 
 
+def provincial_yoy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly change of each province's own median wait, free of sub-regions and repeats."""
+    return changes.provincial_changes(Star.from_parquet(spark, data_dir))
+
+
+PROVINCIAL_YOY_TRENDS_SQL = f"""{WITH_FACTS}
+, figures AS (
+    SELECT w.* FROM all_waits w JOIN dim_reporting_levels ON level_id = reporting_level_id
+    WHERE level_name IN ('Provincial', 'National') AND data_year BETWEEN 2008 AND 2023
+    QUALIFY 1 = row_number() OVER (PARTITION BY province_id, procedure_id, data_year
+                                   ORDER BY created_at DESC NULLS LAST, wait_time_id DESC)
+), paired AS (
+    SELECT f.*, e.data_year AS previous_year, e.v AS before
+    FROM figures f ASOF LEFT JOIN figures e
+    ON f.province_id = e.province_id AND f.procedure_id = e.procedure_id
+        AND f.data_year > e.data_year
+)
+SELECT province_id, procedure_id, data_year, province_name, procedure_name, metric_name,
+       v AS wait_time_days, previous_year, before AS previous_wait, {_STEP}
+FROM paired
+"""
+
+
 def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provincial value with its two predecessors, its change and its direction."""
     return changes.rolling_trends(Star.from_parquet(spark, data_dir))
