@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import odd_tables
+from tests import odd_tables, worked_tables
 from tests.building import write_tables
 from waitscope import build_session
 from waitscope.plans.joins import TILE_ROWS_SETTING
@@ -61,14 +61,25 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+def sample_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("worked"), worked_tables.TABLES)
 
 
 @pytest.fixture(scope="session")
