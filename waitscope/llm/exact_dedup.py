@@ -60,17 +60,19 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
     """`digest`, `keep_id` and `group_size` of the copies above 1 / (counters + 1) of all rows.
 
-    Misra-Gries summaries are mergeable: adding those of all partitions and keeping the largest
-    counters loses no digest above that share.
+    A summary undercounts a digest by at most 1 / (counters + 1) of the weight that it has shed.
+    So a digest above that share of the rows is also above that share of all summaries' weights,
+    and no more than `counters` digests can be.
     """
-    summaries = digests.select("digest").mapInArrow(
-        lambda batches: _misra_gries(batches, counters), "digest binary, weight bigint"
+    summaries = materialize(
+        digests.select("digest").mapInArrow(
+            lambda batches: _misra_gries(batches, counters), "digest binary, weight bigint"
+        )
     )
     candidates = (
         summaries.groupBy("digest")
         .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "digest")
-        .limit(counters)
+        .where(F.col("weight") * (counters + 1) > summaries.agg(F.sum("weight")).scalar())
     )
     return materialize(
         digests.join(F.broadcast(candidates), "digest", "left_semi")
