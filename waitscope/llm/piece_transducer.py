@@ -16,6 +16,9 @@ each of its adjacent pairs is, so the filter leaves that path as the only finite
 
 import math
 import struct
+from collections import defaultdict
+from collections.abc import Sequence
+from os.path import commonprefix
 
 from waitscope.llm.piece_model import BYTE, NORMAL, PieceModel
 
@@ -29,10 +32,15 @@ _AT_START, _IN_WORD, _IN_GAP = range(3)
 # SentencePiece scores an unknown character this far below the worst piece.
 _FALLBACK_PENALTY = 10.0
 _FILTER_ARCS_KEPT = 1_000_000
+# SentencePiece allows no longer pieces, so states further back than this are not needed again.
+_LONGEST_PIECE = 512
+
+_Column = dict[str, tuple[float, tuple | None]]
+"""The states at one input position: by the filter's state, a distance and (piece, earlier path)."""
 
 
 class PieceTransducer:
-    """Encodes a text that begins with `TEXT_START`, or a part that follows a non-space."""
+    """Encodes texts that begin with `TEXT_START`, and parts that follow a non-space."""
 
     def __init__(self, model: PieceModel):
         numbered = list(enumerate(model.pieces))
@@ -45,16 +53,25 @@ class PieceTransducer:
         self._fallback_weight = max(self._weights.values(), default=0) + _FALLBACK_PENALTY
         self._on_space, self._before_other = _compile_normalizer(model)
         self._lexicon = _compile_lexicon(self._weights)
-        self._filter: dict[str, dict[str, float]] = {}
+        self._filter: dict[str, dict[str, float]] = defaultdict(dict)
         self._filter_arcs = 0
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids on the shortest path, as little-endian 32-bit integers."""
-        symbols = self._normalize(text.decode(errors="surrogateescape"))
-        return b"".join(
-            self._outputs.get(piece) or b"".join(self._byte_outputs[b] for b in piece.encode())
-            for piece in self._shortest_path(symbols)
-        )
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """For each text, the ids on its shortest path, as little-endian 32-bit integers.
+
+        Inputs are taken in sorted order, and each keeps the states of the prefix that it shares
+        with the one before.
+        """
+        inputs = [self._normalize(text.decode(errors="surrogateescape")) for text in texts]
+        columns: list[_Column] = [{"": (0.0, None)}]
+        outputs, previous = {}, ""
+        for symbols in sorted(inputs):
+            del columns[len(commonprefix((previous, symbols))) + 1 :]
+            self._extend(columns, symbols)
+            _, path = min(columns[-1].values())
+            outputs[symbols] = self._output(path)
+            previous = symbols if len(symbols) <= _LONGEST_PIECE else ""
+        return [outputs[symbols] for symbols in inputs]
 
     def _normalize(self, text: str) -> str:
         state, output = _IN_WORD, []
@@ -69,50 +86,49 @@ class PieceTransducer:
                 state = _IN_WORD
         return "".join(output)
 
-    def _shortest_path(self, symbols: str) -> list[str]:
-        """Relax the arcs of the composed machine in the order of their input positions.
-
-        A state is a position with the filter's state. It holds its distance and its path, as
-        a chain of (piece, earlier path).
-        """
-        ahead = {0: {"": (0.0, None)}}
-        for start in range(len(symbols)):
-            arcs = self._lexicon_arcs(symbols, start)
-            for last, (distance, path) in ahead.pop(start, {}).items():
-                filter_arcs = self._filter.setdefault(last, {})
-                for piece, weight in arcs:
-                    toll = filter_arcs.get(piece)
-                    if toll is None:
-                        toll = filter_arcs[piece] = self._filter_weight(last, piece)
+    def _extend(self, columns: list[_Column], symbols: str) -> None:
+        """Add a column for each further position, by relaxing all arcs that end there."""
+        for end in range(len(columns), len(symbols) + 1):
+            column: _Column = {}
+            for piece, weight in self._arcs_into(symbols, end):
+                tolls = self._filter[piece]
+                for last, (distance, path) in columns[end - len(piece)].items():
+                    if (toll := tolls.get(last)) is None:
+                        toll = tolls[last] = self._filter_weight(last, piece)
                     if toll < math.inf:
-                        states = ahead.setdefault(start + len(piece), {})
                         state = piece if self._is_bpe else ""
-                        if state not in states or distance + weight < states[state][0]:
-                            states[state] = (distance + weight, (piece, path))
-        _, path = min(ahead[len(symbols)].values(), key=lambda final: final[0])
-        pieces = []
-        while path:
-            piece, path = path
-            pieces.append(piece)
-        return pieces[::-1]
-
-    def _lexicon_arcs(self, symbols: str, start: int) -> list[tuple[str, float]]:
-        """Each piece that begins at `start`, with its weight."""
-        first = symbols[start]
-        arcs = [] if first in self._weights else [(first, self._fallback_weight)]
+                        if state not in column or distance + weight <= column[state][0]:
+                            column[state] = (distance + weight, (piece, path))
+            columns.append(column)
+            if end > _LONGEST_PIECE:
+                columns[end - _LONGEST_PIECE].clear()
+
+    def _arcs_into(self, symbols: str, end: int) -> list[tuple[str, float]]:
+        """Each piece that ends at `end`, from the shortest, with its weight."""
+        last = symbols[end - 1]
+        arcs = [] if last in self._weights else [(last, self._fallback_weight)]
         node = self._lexicon
-        for position in range(start, len(symbols)):
-            if (node := node.get(symbols[position])) is None:
-                break
+        while end and (node := node.get(symbols[end - 1])):
             if "" in node:
                 arcs.append(node[""])
+            end -= 1
         return arcs
 
+    def _output(self, path: tuple | None) -> bytes:
+        backwards = []
+        while path:
+            piece, path = path
+            if piece in self._outputs:
+                backwards.append(self._outputs[piece])
+            else:
+                backwards += (self._byte_outputs[byte] for byte in reversed(piece.encode()))
+        return b"".join(reversed(backwards))
+
     def _filter_weight(self, last: str, piece: str) -> float:
         """The weight of an arc of the filter, which is too large to be built ahead."""
         self._filter_arcs += 1
-        if self._filter_arcs > _FILTER_ARCS_KEPT:
-            self._filter, self._filter_arcs = {}, 0
+        if self._filter_arcs % _FILTER_ARCS_KEPT == 0:
+            self._filter.clear()
         wanted = [last, piece] if last else [piece]
         return 0.0 if not self._is_bpe or self._merge(last + piece) == wanted else math.inf
 
@@ -139,11 +155,11 @@ def _compile_normalizer(model: PieceModel) -> tuple[dict, dict]:
 
 
 def _compile_lexicon(weights: dict[str, float]) -> dict:
-    """A trie of nested dictionaries. The empty symbol holds the arc that emits a piece."""
+    """A trie of nested dictionaries, from the last symbol. The key  holds a piece's arc."""
     root: dict = {}
     for piece, weight in weights.items():
         node = root
-        for symbol in piece:
+        for symbol in reversed(piece):
             node = node.setdefault(symbol, {})
         node[""] = (piece, weight)
     return root

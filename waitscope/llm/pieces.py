@@ -84,7 +84,7 @@ class _Encoder:
     def __init__(self, model_file: bytes):
         model = parse_model(model_file)
         transducer = PieceTransducer(model)
-        self._memo = WordMemo(lambda parts: pa.array(map(transducer.encode, parts), pa.binary()))
+        self._memo = WordMemo(lambda parts: pa.array(transducer.encode(parts), pa.binary()))
         self._separable = _separable_bytes(model).ravel()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
