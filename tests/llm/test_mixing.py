@@ -13,7 +13,8 @@ WEIGHTS = {"small": 3.0, "large": 1.0, None: 2.0, "blank": 1.0, "unwanted": 0.0}
 
 
 def plan(docs, weights=WEIGHTS, volume=1.5, block_words=16) -> mixing.Mix:
-    table = literal_table(docs.sparkSession, {"source": "string", "weight": "double"}, weights.items())
+    columns = {"source": "string", "weight": "double"}
+    table = literal_table(docs.sparkSession, columns, weights.items())
     return mixing.plan_mix(mixing.document_sizes(docs), table, volume, 2, block_words)
 
 

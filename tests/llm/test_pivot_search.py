@@ -65,7 +65,8 @@ def test_odd_vectors(spark):
         *zip((20, 40, 60, 80, 100), (None, [None], [math.nan], [-math.inf], [1e30])),
     ]
     found = pivot_search.top_k(table_of(spark, rows), F.col("vec_id") % 20 == 0, 20)
-    assert sorted(found.collect()) == [(0, 1, 4, 8192), (0, 2, 2, 4096), (0, 3, 1, 4032), (0, 4, 3, 0)]
+    expected = [(0, 1, 4, 8192), (0, 2, 2, 4096), (0, 3, 1, 4032), (0, 4, 3, 0)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

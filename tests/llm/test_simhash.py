@@ -60,7 +60,8 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 @pytest.mark.parametrize(
-    ("distance", "reach", "tile_side"), [(4, None, 1024), (4, 1, 3), (4, 2, 50), (3, 0, 5), (6, 1, 9)]
+    ("distance", "reach", "tile_side"),
+    [(4, None, 1024), (4, 1, 3), (4, 2, 50), (3, 0, 5), (6, 1, 9)],
 )
 def test_no_grid_or_tile_size_loses_a_link(spark, distance, reach, tile_side):
     rng = random.Random(distance)
@@ -107,8 +108,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 def test_null_ids_name_only_their_own_component(spark):
     docs = corpus(spark, [(None, "the same"), (4, "The  same"), (None, "another")])
-    found = {(row.doc_id, row.component_id) for row in simhash.near_duplicate_groups(docs).collect()}
-    assert found == {(None, 4), (4, 4), (None, None)}
+    found = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert set(found) == {(None, 4), (4, 4), (None, None)}
 
 
 def test_no_documents_give_no_rows(spark):

@@ -26,7 +26,8 @@ def write(spark, folder, rows, name=WORD_TOKENIZER, end_id=1) -> TokenStore:
 def test_ids_come_back_in_the_order_of_the_documents(spark, tmp_path, configure, name, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(4)
-    texts = [*ODD_TEXTS, "the \x01 divider\x01", *(prose(rng, rng.randint(1, 80)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "the \x01 divider\x01"]
+    texts += [prose(rng, rng.randint(1, 80)) for _ in range(200)]
     rows = [(None, "no id"), (-3, "a tie"), (-3, "b tie"), (-3, "b tie"), *enumerate(texts)]
     store = write(spark, tmp_path, rng.sample(rows, len(rows)), name, end_id)
 

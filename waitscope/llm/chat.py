@@ -99,9 +99,8 @@ class _Message:
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """A table of finished turns (`conv_id`, `turn`, `role`, `text`) as a log of messages."""
-    return turns.selectExpr(
-        "conv_id", "turn", "bigint(NULL) AS seq", "'message' AS kind", "0 AS attempt", "role", "text"
-    )
+    as_message = ("bigint(NULL) AS seq", "'message' AS kind", "0 AS attempt")
+    return turns.selectExpr("conv_id", "turn", *as_message, "role", "text")
 
 
 def format_conversations(
@@ -225,10 +224,10 @@ def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[tup
             yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
 
 
-def _batches(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(sized: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Batches of bounded size, from rows that come with the length of their text."""
     rows, size = [], 0
-    for row, length in sized_rows:
+    for row, length in sized:
         rows.append(dict(zip(schema.names, row, strict=True)))
         size += length + 256
         if size >= SLICE_BYTES:

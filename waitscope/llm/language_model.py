@@ -42,7 +42,7 @@ _BUCKETS = 64
 # The E step needs only the ratio of a token's two estimates. Rounding it to this many steps per
 # doubling turns the held-out counts of any corpus into a histogram of under 300,000 cells.
 _RATIO_STEPS = 32
-_EM_TOLERANCE, _EM_ROUNDS = 1e-7, 1000
+_EM_TOLERANCE, _EM_STEPS = 1e-7, 1000
 _SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -98,7 +98,7 @@ def maximize_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndar
     """
     weights = np.full(_BUCKETS, 0.5)
     sizes = np.bincount(buckets, tokens, _BUCKETS)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         own = weights[buckets] * ratios
         credited = np.bincount(buckets, tokens * own / (own + 1 - weights[buckets]), _BUCKETS)
         earlier, weights = weights, (credited + 1) / (sizes + 2)

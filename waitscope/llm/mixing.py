@@ -175,7 +175,9 @@ def _targets(
     )
 
 
-def _shuffled_streams(sizes: DataFrame, targets: DataFrame, bucket_bits: int, seed: int) -> DataFrame:
+def _shuffled_streams(
+    sizes: DataFrame, targets: DataFrame, bucket_bits: int, seed: int
+) -> DataFrame:
     """Each document and epoch with the word at which it starts in its source's stream.
 
     A bucket is a prefix of the shuffling hash, so the number of buckets does not affect the order.
