@@ -234,7 +234,8 @@ def test_a_merge_rewrites_only_years_with_a_delivery_or_a_repeat(spark, warehous
         before = warehouse.year_parts(FACTS)
         rows = frame(spark, "pending_facts", [pending(load_id, 1, 9, year=year)])
         maintenance.merge_prepared_facts(warehouse, star, rows)
-        return [year for year, parts in warehouse.year_parts(FACTS).items() if parts != before[year]]
+        after = warehouse.year_parts(FACTS)
+        return [year for year in after if after[year] != before[year]]
 
     assert rewritten_years("a", 2020) == [2019, 2020]
     assert rewritten_years("b", 2018) == [2018]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.building import tuples
 from tests.comparing import assert_same_rows, final_plan
 from waitscope.plans import histograms, joins, ordering, resources
-from waitscope.plans.matching import names_containing
+from waitscope.plans.matching import first_containing, names_containing
 from waitscope.sources.tables import literal_table
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -158,6 +158,10 @@ def test_name_matching_agrees_with_trying_every_pair(spark):
     name_rows = literal_table(spark, {"name": "string"}, [[name] for name in names])
     assert tuples(names_containing(search_rows, "search", name_rows, "name")) == sorted(expected)
 
+    keyed = name_rows.withColumn("key", name_rows.name)
+    least = dict(sorted(expected, reverse=True))
+    assert dict(tuples(first_containing(search_rows, "search", keyed, "name", "key"))) == least
+
 
 def test_work_folders_are_new_paths_in_the_shared_folder(spark):
     first, second = (resources.work_folder(spark, "trial") for _ in range(2))

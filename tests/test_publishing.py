@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -179,13 +180,14 @@ def test_filtered_tabs_come_from_stored_tables_and_equal_the_live_ones(spark, wa
     warehouse.replace(dashboard.trend_tab(star) | dashboard.insight_tab(star))
     waits = star.named("P50", years=2023, procedure="Hip Repair")
     [name] = waits.selectExpr("mode(province_name)").first()
-    for province, procedure in [(None, None), (name, None), (None, "Hip Repair"), (name, "Hip Repair")]:
+    for province, procedure in product([None, name], [None, "Hip Repair"]):
         stored = dashboard.stored_insights(warehouse, province, procedure)
         assert_same_rows(stored, insights(star, province, procedure))
         lines = dashboard.stored_trend_lines(warehouse, province, procedure, (2019, 2023))
         live = star.named("P50", years=(2019, 2023), province=province, procedure=procedure)
         assert_same_rows(lines, yearly_averages(live).select(*lines.columns))
-        assert lines.count() and "fact_wait_times" not in str(lines.inputFiles() + stored.inputFiles())
+        assert lines.count()
+        assert "fact_wait_times" not in str(lines.inputFiles() + stored.inputFiles())
 
 
 def test_an_argument_is_never_sql_text(spark, star):

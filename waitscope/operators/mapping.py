@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.plans.joins import broadcast_catalog, broadcast_if_small, lookup
-from waitscope.plans.matching import names_containing
+from waitscope.plans.matching import first_containing
 from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
@@ -63,8 +63,7 @@ def resolve_province(star: Star, rows: DataFrame) -> DataFrame:
     spellings = materialize(lookup(typed, known, ["_spelling"])).where("_spelling != ''")
     exact = spellings.where(F.isnotnull("province_id")).withColumn("match_kind", F.lit("exact"))
     unknown = spellings.where(F.isnull("province_id"))
-    containing = names_containing(unknown, "_spelling", provinces, "province_name")
-    partial = _lowest_ids(containing, "_spelling", "province_id")
+    partial = first_containing(unknown, "_spelling", provinces, "province_name", "province_id")
     matches = exact.unionByName(partial.withColumn("match_kind", F.lit("partial")))
     resolved = lookup(rows.select("*", spelling), broadcast_if_small(matches), ["_spelling"])
     return resolved.drop("_spelling").fillna({"match_kind": "none"})

@@ -122,7 +122,8 @@ def comparison_answers(star: Star, requests: DataFrame) -> DataFrame:
     rank_tests = _rank_tests(questions, counts).selectExpr(
         *_SAMPLES, "u_statistic", "p_value AS u_p_value"
     )
-    sampled = _with_both_samples(lookup(questions, rank_tests, _SAMPLES), _described(counts), "left")
+    ranked = lookup(questions, rank_tests, _SAMPLES)
+    sampled = _with_both_samples(ranked, _described(counts), "left")
     is_answered = F.expr("size1 IS NOT NULL AND size2 IS NOT NULL")
     withheld = [f"{figure}{side}" for figure in ("mean", "median", "deviation") for side in SIDES]
     return (
@@ -273,8 +274,12 @@ def _short_interpretation() -> Column:
 
 
 def _descriptives() -> list[Column]:
-    names = {"size": "sample_size", "mean": "mean_wait", "median": "median_wait", "deviation": "std"}
-    return [column for figure, name in names.items() for column in _both_sides(figure, name)]
+    return [
+        *_both_sides("size", "sample_size"),
+        *_both_sides("mean", "mean_wait"),
+        *_both_sides("median", "median_wait"),
+        *_both_sides("deviation", "std"),
+    ]
 
 
 def _sample_of(side: int) -> Column:

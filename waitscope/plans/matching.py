@@ -21,20 +21,48 @@ def names_containing(searches: DataFrame, search: str, names: DataFrame, name: s
 
     Case is ignored, `%` stands for any text and `_` for one character.
     """
+    return _matches(*_index(searches, search, names, name), search, name)
+
+
+def first_containing(
+    searches: DataFrame, search: str, names: DataFrame, name: str, key: str
+) -> DataFrame:
+    """Each distinct search with the least unique `key` among the names that contain it.
+
+    A search first tries only the least of its candidates. That settles the short and the wildcard
+    ones, which nearly every name contains, without pairing them with all those names.
+    """
+    postings, rarest = _index(searches, search, names, name, F.min(key).alias(key))
+    fits = contains(name, F.col(search))
+    tried = materialize(lookup(rarest, names, [key], "inner").withColumn("_fits", fits))
+    unsettled = tried.where("NOT _fits").select(search, "_gram")
+    later = _matches(postings, unsettled, search, name).groupBy(search).agg(F.min(key).alias(key))
+    return tried.where("_fits").select(search, key).unionByName(later)
+
+
+def _index(
+    searches: DataFrame, search: str, names: DataFrame, name: str, *figures: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The names under each searched `_gram`, and each search's rarest one with its `figures`."""
     search_grams = materialize(_search_grams(searches.select(search).distinct(), search))
     name_grams = names.withColumn("_length", F.explode(F.lit(GRAM_LENGTHS))).select(
         *names.columns, F.explode(_grams(F.lower(name))).alias("_gram")
     )
     postings = lookup(name_grams, search_grams.select("_gram").distinct(), ["_gram"], "left_semi")
+    popularity = postings.groupBy("_gram").agg(F.count("*").alias("_names"), *figures)
     # Spark takes exploded rows to be as few as their source, so it must not choose to broadcast.
-    popularity = postings.groupBy("_gram").agg(F.count("*").alias("_names")).hint("merge")
     rarest = (
-        lookup(search_grams, popularity, ["_gram"])
+        lookup(search_grams, popularity.hint("merge"), ["_gram"])
         .groupBy(search)
-        .agg(F.min(F.struct("_names", "_gram"))["_gram"].alias("_gram"))
+        .agg(F.min(F.struct("_names", *popularity.drop("_names").columns)).alias("_rarest"))
     )
+    return postings, rarest.select(search, "_rarest.*")
+
+
+def _matches(postings: DataFrame, rarest: DataFrame, search: str, name: str) -> DataFrame:
     candidates = lookup(postings, rarest.hint("merge"), ["_gram"], "inner")
-    return candidates.where(contains(name, F.col(search))).select(search, *names.columns)
+    found = candidates.where(contains(name, F.col(search)))
+    return found.select(search, *postings.drop("_gram").columns)
 
 
 def _search_grams(searches: DataFrame, search: str) -> DataFrame:
