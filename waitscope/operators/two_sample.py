@@ -107,7 +107,7 @@ def mann_whitney(star: Star, requests: DataFrame) -> DataFrame:
     normal approximation with corrections for ties and continuity; `method` says which.
     """
     questions = _questions(requests).select("request_id", *_SAMPLES)
-    tests = _rank_tests(questions, materialize(_sample_counts(star, requests)))
+    tests = _rank_tests(questions, _sample_counts(star, requests))
     answered = lookup(questions, tests, _SAMPLES, "inner").drop(*_SAMPLES)
     return answered.withColumn("is_significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
 
@@ -118,7 +118,7 @@ def comparison_answers(star: Star, requests: DataFrame) -> DataFrame:
     Every request gets a row. With an empty sample, its `status` is 'insufficient_data' and it has
     only the two sizes.
     """
-    questions, counts = _questions(requests), materialize(_sample_counts(star, requests))
+    questions, counts = _questions(requests), _sample_counts(star, requests)
     rank_tests = _rank_tests(questions, counts).selectExpr(
         *_SAMPLES, "u_statistic", "p_value AS u_p_value"
     )
@@ -314,7 +314,7 @@ def _sample_counts(star: Star, requests: DataFrame) -> DataFrame:
     named = requests.select(F.explode(F.array(*_NAMES)).alias("province_name"), "procedure_name")
     waits = lookup(star.named(P50, national=True), named.distinct(), PAIR, "inner")
     by_year = waits.withColumn("year", F.expr("explode(array(data_year, NULL))"))
-    return (
+    return materialize(
         lookup(wanted, histograms.value_counts(by_year, keys, VALUE), keys, "inner")
         .groupBy("sample", VALUE)
         .agg(F.sum("frequency").alias("frequency"))
