@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two\twords\n",
-    "Ünïcode İstanbul K ΟΔΟΣ é ́x no break em space 漢字かな 🙂🙂",
+    "Ünïcode İstanbul \u212a ΟΔΟΣ e\u0301 \u0301x no\u00a0break em\u2003space 漢字かな 🙂🙂",
     "nul\x00byte \x1c separators\x85here, back\\slash <|endoftext|> <s> </s> <0x41> it's 12,345",
     "x" * 3000,
     LONG_TEXT,

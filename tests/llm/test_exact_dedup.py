@@ -19,7 +19,7 @@ ROWS = [
     (9, "a\x0bb"),
     (4, "a b "),
     (6, "A b"),
-    (7, "a b"),
+    (7, "a\u00a0b"),
     (2, None),
     (1, ""),
     (8, LONG_TEXT),

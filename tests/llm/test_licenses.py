@@ -43,7 +43,7 @@ def test_labels_places_and_scores(spark):
     texts = [
         "Released under the MIT License.",
         "UNDER\nthe_mit-LICENSE, or cc by nc cc by nc",
-        "under the mit licenses; under the mit license; under the MİT license",
+        "under the mit licenses; under the mit\u00a0license; under the MİT license",
         "This work is licensed under the GNU General Public License, version 3.",
         "We wrote about the GNU General Public License, in version 33 of our paper.",
         f"{LONG_TEXT} Apache License, Version 2.0",

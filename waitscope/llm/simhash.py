@@ -120,7 +120,7 @@ def near_links(
     residents = _strips(_cells(points, grids, 0), "residents", tile_side)
     visitors = _strips(_cells(points, grids, max_distance // grids), "visitors", tile_side)
     return (
-        residents.join(visitors, "cell")
+        residents.join(visitors.hint("merge"), "cell")
         .repartition(partitions, "cell", "residents_strip", "visitors_strip")
         .select("residents", "visitors")
         .mapInArrow(lambda tiles: _link_tiles(tiles, max_distance), "node bigint, parent bigint")
