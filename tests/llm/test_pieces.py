@@ -88,6 +88,12 @@ def test_a_corpus_is_encoded_and_restored_without_a_shuffle(spark):
     assert "Exchange" not in final_plan(decoded)
 
 
+def test_verification_flags_the_one_character_that_cannot_be_restored(spark):
+    docs = corpus(spark, enumerate(["a b", "a\u2581b", None]))
+    rows = pieces.encode(docs, tokenizer_file(MODEL), verify=True).collect()
+    assert [row[2:] for row in rows] == [("a b", True), ("a b", False), ("", True)]
+
+
 def test_odd_ids_decode_to_defined_texts(spark):
     model = tokenizer_file(MODEL)
     library = SentencePieceProcessor(model_file=model)
@@ -95,7 +101,7 @@ def test_odd_ids_decode_to_defined_texts(spark):
     lists = [None, [], [1, word, word, 2], [word, stray_byte], [0], [None], [-5], [32_000]]
     rows = literal_table(spark, {"ids": "array<int>"}, [[ids] for ids in lists])
     texts = [row.text for row in pieces.decode(rows, model).collect()]
-    assert texts == ["", "", "word word", "word�", *[" ⁇ "] * 4]
+    assert texts == ["", "", "word word", "word\ufffd", *[" ⁇ "] * 4]
 
 
 def test_a_model_that_cannot_be_encoded_exactly_is_refused():

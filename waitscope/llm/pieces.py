@@ -16,11 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm.batches import (
-    MEMO_SLICE_BYTES,
     SLICE_BYTES,
     WordMemo,
     as_binaries,
@@ -40,17 +39,26 @@ from waitscope.llm.piece_transducer import SPACE, TEXT_START, PieceTransducer
 _UNKNOWN_TEXT = " ⁇ "
 
 
-def encode(docs: DataFrame, model_path: str, *carried: Column | str) -> DataFrame:
-    """`doc_id`, the `carried` columns and `ids` of every whole text."""
-    encoder = once_per_worker(docs.sparkSession, _Encoder, _checked_model_file(model_path))
+def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFrame:
+    """`doc_id` and `ids` of every whole text.
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, MEMO_SLICE_BYTES):
-            yield pa.record_batch({"kept": batch["kept"], "ids": encoder().encode(batch["text"])})
+    With `verify`, the same task decodes the ids again, and adds the `decoded` text and whether it
+    equals the input (`round_trip`).
+    """
+    model_file = _checked_model_file(model_path)
+    encoder = once_per_worker(docs.sparkSession, _Encoder, model_file)
+    decoder = once_per_worker(docs.sparkSession, _Decoder, model_file)
 
-    rows = docs.select(F.struct(doc_id(), *carried).alias("kept"), whole_text())
-    schema = rows.select("kept", F.lit(None).cast("array<int>").alias("ids")).schema
-    return rows.mapInArrow(encode_partition, schema).select("kept.*", "ids")
+    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            columns = {"doc_id": batch["doc_id"], "ids": encoder().encode(batch["text"])}
+            if verify:
+                columns["decoded"] = decoder().decode(columns["ids"])
+                columns["round_trip"] = pc.equal(columns["decoded"], batch["text"])
+            yield pa.record_batch(columns)
+
+    schema = "doc_id bigint, ids array<int>" + ", decoded string, round_trip boolean" * verify
+    return docs.select(doc_id(), whole_text()).mapInArrow(encode_partition, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from waitscope.llm import (
     simhash,
     token_store,
 )
-from waitscope.llm.columns import in_fold, whole_text
+from waitscope.llm.columns import in_fold
 from waitscope.llm.license_templates import BASE_TEMPLATES
 from waitscope.plans.resources import spread, stored, work_folder
 from waitscope.sources.tables import table_path
@@ -79,16 +79,9 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`doc_id`, `ids`, `n_tokens`, the digest of the decoded text, and `round_trip`."""
-    model = _tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = pieces.encode(docs, model, F.sha2(whole_text(), 256).alias("text_sha256"))
-    decoded = pieces.decode(encoded, model).withColumn("decoded_sha256", F.sha2("text", 256))
-    return decoded.selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(size(ids)) AS n_tokens",
-        "decoded_sha256",
-        "decoded_sha256 = text_sha256 AS round_trip",
-    )
+    encoded = pieces.encode(docs, _tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
+    figures = ("bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
+    return encoded.selectExpr("doc_id", "ids", *figures, "round_trip")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
