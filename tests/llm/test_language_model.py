@@ -6,10 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, lower_words, with_clashing_columns
 from waitscope.llm import language_model, ngram_counts
+from waitscope.llm.batches import flat_bytes, list_offsets
 from waitscope.llm.language_model import document_role, fit_weights, score_documents
 
 IS_TRAINING = "doc_id % 5 <> 1"
@@ -109,6 +112,14 @@ def test_expectation_maximization_finds_the_known_optimum():
     assert language_model.maximize_likelihood(*histogram)[1:3] == pytest.approx([5 / 9, 0.5])
 
 
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**53)), min_size=1))
+def test_packed_counts_unpack_stretch_by_stretch(stretches):
+    bounds = list_offsets(np.array([len(stretch) for stretch in stretches]))
+    packed = ngram_counts._pack(np.array(sum(stretches, []), np.int64), bounds)
+    for place, stretch in enumerate(stretches):
+        assert ngram_counts._unpack(flat_bytes(packed.slice(place, 1))[0]).tolist() == stretch
+
+
 def test_without_training_documents_every_token_is_unknown(spark):
     [row] = score_documents(corpus(spark, [(None, "two words")]), F.expr(IS_TRAINING)).collect()
     assert row == (None, 3, 0, 0, 0.0, 0.0)

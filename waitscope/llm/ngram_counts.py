@@ -4,6 +4,8 @@ Documents are packed into blocks of word numbers. For each order, a block sends
 n-grams with their counts to the shards that own their hashes. A shard adds up what it gets and
 answers each block with the totals, in the order asked. An n-gram leaves a block once however
 often it occurs there, so frequent ones make no hot key, and no count table is ever broadcast.
+What a block has for one shard travels as one row. Rows are cut from whole arrays, so with very
+many shards the exchange becomes an ordinary shuffle of a row per n-gram, and nothing worse.
 
 N-grams are told apart by 64-bit hashes. Among 10^13 distinct ones, about one in two million
 shares its count with another.
@@ -22,13 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from waitscope.llm.batches import list_offsets, python_values, text_slices
+from waitscope.llm.batches import as_binaries, flat_bytes, list_offsets, python_values, text_slices
 from waitscope.llm.columns import doc_id, whole_text
 from waitscope.plans.resources import configured, stored
 
@@ -55,7 +56,7 @@ _QUESTIONS = pa.schema(
         "shard": pa.int64(),
         "block": pa.int64(),
         "role": pa.int32(),
-        "hash_steps": pa.binary(),
+        "hashes": pa.binary(),
         "counts": pa.binary(),
     }
 )
@@ -112,9 +113,9 @@ class CountedCorpus:
     def _map(
         self, chosen: Column, counts: str, totals: Totals, function: Callable, schema: str
     ) -> DataFrame:
-        answers = self.answers.where(chosen).selectExpr("block", "n", "shard", f"{counts} AS counts")
+        answers = self.answers.where(chosen).selectExpr("block", "n", "shard", f"{counts} counts")
         both = self.blocks.where(chosen).groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(lambda own, told: function(_with_counts(own, told, totals)), schema)
+        return both.applyInArrow(lambda own, got: function(_with_counts(own, got, totals)), schema)
 
 
 def count_ngrams(docs: DataFrame, role: Column, order: int) -> CountedCorpus:
@@ -146,18 +147,27 @@ def count_ngrams(docs: DataFrame, role: Column, order: int) -> CountedCorpus:
     )
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, with their bytes regrouped by significance."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The stretches of natural numbers between `bounds`, seven bits to a byte as in LEB128."""
+    values = values.astype(np.int64)
+    firsts = list_offsets((np.maximum(np.frexp(values)[1], 1) + 6) // 7)
+    data, places = np.empty(firsts[-1], np.uint8), firsts[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        data[places] = values & 0x7F | goes_on << 7
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return as_binaries(data, firsts[bounds])
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : packed[0]] = planes.T
-    return values.view("<u8").ravel()
+def _unpack(data: np.ndarray) -> np.ndarray:
+    """The numbers in any run of packed stretches."""
+    places = np.flatnonzero(data <= 0x7F)
+    values, unfinished = data[places].astype(np.int64), np.arange(len(places))
+    while len(places):
+        has_lower_bits = data[places - 1] > 0x7F
+        places, unfinished = places[has_lower_bits] - 1, unfinished[has_lower_bits]
+        values[unfinished] = values[unfinished] << 7 | data[places] & 0x7F
+    return values
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,14 +201,14 @@ def _block(number: int, role: int, docs: pa.RecordBatch) -> pa.RecordBatch:
         "n_tokens": len(tokens),
         "doc_ids": docs["doc_id"].to_pylist(),
         "word_hashes": np.fromiter(hashes, "<u8").tobytes(),
-        "tokens": _pack(tokens),
+        "tokens": _pack(tokens, np.array([0, len(tokens)]))[0].as_py(),
     }
     return pa.RecordBatch.from_pylist([row], _BLOCKS)
 
 
 def _ngram_hashes(block: dict) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """Where each document starts, and for n = 1, 2, ... the hash of the n-gram at each token."""
-    tokens = _unpack(block["tokens"])
+    tokens = _unpack(np.frombuffer(block["tokens"], np.uint8))
     starts = np.concatenate([[0], np.flatnonzero(tokens == 0)[:-1] + 1])
     words = np.frombuffer(block["word_hashes"], "<u8")[tokens]
 
@@ -221,43 +231,43 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Shards own ranges of hashes, so a block's sorted hashes travel as small differences."""
+    """Shards own ranges of hashes, so their answers line up with a block's sorted hashes."""
     for batch in batches:
         for place in range(len(batch)):
             [block] = batch.slice(place, 1).to_pylist()
             _, by_order = _ngram_hashes(block)
             hashes, counts = np.unique(next(islice(by_order, n - 1, None)), return_counts=True)
             owners, firsts = np.unique((hashes >> 32) * shards >> 32, return_index=True)
-            parts = zip(owners, np.split(hashes, firsts[1:]), np.split(counts, firsts[1:]))
-            questions = [
-                {
-                    "shard": int(shard),
-                    "block": block["block"],
-                    "role": block["role"],
-                    "hash_steps": _pack(np.diff(own_hashes, prepend=np.uint64(0))),
-                    "counts": _pack(own_counts * (block["role"] != SCORED)),
-                }
-                for shard, own_hashes, own_counts in parts
-            ]
-            yield pa.RecordBatch.from_pylist(questions, _QUESTIONS)
+            bounds = np.append(firsts, len(hashes))
+            questions = {
+                "shard": owners,
+                "block": np.full(len(owners), block["block"]),
+                "role": np.full(len(owners), block["role"]),
+                "hashes": as_binaries(hashes, bounds * hashes.itemsize),
+                "counts": _pack(counts * (block["role"] != SCORED), bounds),
+            }
+            yield pa.record_batch(questions, _QUESTIONS)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Answer all questions to one shard. The first answer also carries its distinct counts."""
-    hashes = [_unpack(steps).cumsum() for steps in asked["hash_steps"].to_pylist()]
-    lengths = np.array([len(part) for part in hashes])
-    _, ngrams = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.concatenate([_unpack(part) for part in asked["counts"].to_pylist()])
-    is_retained = np.repeat(asked["role"].to_numpy() == RETAINED, lengths)
-    totals, retained = np.bincount(ngrams, counts), np.bincount(ngrams, counts * is_retained)
-    answers = asked.select(["shard", "block", "role"]).to_pylist()
-    for answer, own in zip(answers, np.split(ngrams, list_offsets(lengths)[1:-1]), strict=True):
-        answer["counts"] = _pack(totals[own])
-        if answer["role"] == DELETED:
-            answer["retained_counts"] = _pack(retained[own])
-    answers[0]["distinct"] = np.count_nonzero(totals)
-    answers[0]["retained_distinct"] = np.count_nonzero(retained)
-    return pa.Table.from_pylist(answers, _ANSWERS)
+    hashes, hash_bytes = flat_bytes(asked["hashes"].combine_chunks())
+    _, ngrams = np.unique(hashes.view("<u8"), return_inverse=True)
+    counts = _unpack(flat_bytes(asked["counts"].combine_chunks())[0])
+    lengths, roles = hash_bytes // 8, asked["role"].to_numpy()
+    role_of = np.repeat(roles, lengths)
+    totals = np.bincount(ngrams, counts)
+    retained = np.bincount(ngrams, counts * (role_of == RETAINED))
+    deleted_bounds = list_offsets(lengths * (roles == DELETED))
+    is_first = np.arange(len(asked)) == 0
+    answers = {
+        **{name: asked[name] for name in ("shard", "block", "role")},
+        "counts": _pack(totals[ngrams], list_offsets(lengths)),
+        "retained_counts": _pack(retained[ngrams[role_of == DELETED]], deleted_bounds),
+        "distinct": is_first * np.count_nonzero(totals),
+        "retained_distinct": is_first * np.count_nonzero(retained),
+    }
+    return pa.table(answers, _ANSWERS)
 
 
 def _with_counts(own: pa.Table, answers: pa.Table, totals: Totals) -> CountedBlock:
@@ -266,9 +276,9 @@ def _with_counts(own: pa.Table, answers: pa.Table, totals: Totals) -> CountedBlo
     starts, by_order = _ngram_hashes(block)
     counts, contexts = [], [np.full(block["n_tokens"], totals.tokens)]
     for n, hashes in zip(range(1, pc.max(answers["n"]).as_py() + 1), by_order):
-        parts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"].to_pylist()
+        in_order = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")
         _, ngrams = np.unique(hashes, return_inverse=True)
-        counts.append(np.concatenate([_unpack(part) for part in parts]).view(np.int64)[ngrams])
+        counts.append(_unpack(flat_bytes(in_order["counts"].combine_chunks())[0])[ngrams])
     for shorter in counts[:-1]:
         contexts.append(np.roll(shorter, 1))
         contexts[-1][starts] = totals.documents
