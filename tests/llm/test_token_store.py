@@ -49,6 +49,11 @@ def test_the_dictionary_shrinks_short_documents(spark, tmp_path):
     assert stored_bytes < 0.8 * sum(len(zstandard.compress(array)) for array in arrays)
 
 
+def test_a_corpus_without_short_documents_needs_no_dictionary(spark, tmp_path):
+    [row] = write(spark, tmp_path, [(1, "long " * 5000)]).read().collect()
+    assert row.ids == [row.ids[0]] * 5000 + [1]
+
+
 def test_shards_of_lost_attempts_are_ignored_and_a_wrong_dictionary_is_not(spark, tmp_path):
     store = write(spark, tmp_path, [(1, "first"), (2, "second")])
     # Made-up remains of a task that died while writing.

@@ -1,7 +1,8 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small selections that the corpus operators share."""
 
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def in_fold(fold: int) -> Column:
     return (checksum % FOLDS).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, eligible: str = "true") -> pa.Table:
+    """At most `size` eligible rows, chosen by the hash of `key`, as a local table.
+
+    Tasks pass on about `size` rows between them, however many tasks there are.
+    """
+    thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, rows.count() // size))) == 0)
+    return thinned.where(eligible).orderBy(F.xxhash64(key), *rows.columns).limit(size).toArrow()
+
+
 def boxed(rows: DataFrame, *working_columns: Column | str) -> DataFrame:
     """Put each input row into the struct `row`, where no working column can clash with it."""
     return rows.select(F.struct("*").alias("row"), *working_columns)

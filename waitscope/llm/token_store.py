@@ -50,7 +50,7 @@ from waitscope.llm.batches import (
     runs,
     text_slices,
 )
-from waitscope.llm.columns import doc_id, whole_text
+from waitscope.llm.columns import bounded_sample, doc_id, whole_text
 from waitscope.sources.files import Folder
 
 DICTIONARY_BYTES = 64 * 1024
@@ -196,13 +196,8 @@ class _Encoder:
 
 
 def _train_dictionary(texts: DataFrame, encoder: _Encoder) -> bytes:
-    sample = (
-        texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .limit(SAMPLE_DOCUMENTS)
-        .toArrow()
-    )
-    slices = text_slices(sample.to_batches())
+    is_short = f"octet_length(text) <= {SAMPLE_TEXT_BYTES}"
+    slices = text_slices(bounded_sample(texts, "doc_id", SAMPLE_DOCUMENTS, is_short).to_batches())
     arrays = [array for batch in slices for array in encoder.encode(batch["text"])]
     try:
         trained = zstandard.train_dictionary(
