@@ -1,10 +1,12 @@
 """Source mixing against hand-computed targets and the van der Corput sequence itself."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from tests.comparing import final_plan
 from tests.llm.corpus import ODD_TEXTS, corpus, lower_words, with_clashing_columns
 from waitscope.llm import mixing
 from waitscope.sources.tables import literal_table
@@ -70,6 +72,11 @@ def test_the_schedule_is_the_van_der_corput_sequence_and_stays_balanced(spark):
     assert sorted(mixing.schedule(targets, 2500).collect()) == expected
 
 
+def test_the_schedule_is_never_broadcast(spark, rows):
+    joins = re.findall(r"(\w+Join) .*block#", final_plan(plan(corpus(spark, rows)).spans))
+    assert joins == ["SortMergeJoin"]
+
+
 def test_documents_come_whole_and_in_the_order_of_the_mix(spark, rows):
     docs = with_clashing_columns(corpus(spark, rows))
     mix = plan(docs)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from waitscope.llm.columns import boxed, doc_id, whole_text, word_count
 from waitscope.plans.joins import broadcast_if_small, lookup
-from waitscope.plans.resources import stored
+from waitscope.plans.resources import materialize, stored
 
 BLOCK_WORDS = 2048
 SEED = 17
@@ -58,7 +58,7 @@ class Mix:
             .groupBy(*_DOCUMENT)
             .agg(F.sum("taken").alias("taken"), F.sum("copies").alias("copies"))
         )
-        return lookup(totals, self.targets, ["source"]).select(
+        return lookup(totals, broadcast_if_small(self.targets), ["source"]).select(
             "doc_id", "size", "source_size", "target", "taken", "source", "copies"
         )
 
@@ -98,11 +98,13 @@ def plan_mix(
     No source gives more than `max_epochs` times its size; what it lacks is shared among the
     others by their weights.
     """
-    targets = broadcast_if_small(_targets(sizes, weights, volume, max_epochs, block_words))
+    targets = materialize(_targets(sizes, weights, volume, max_epochs, block_words))
     blocks, documents = targets.agg(F.sum("blocks"), F.max("documents")).first()
     bucket_bits = max(1, ((documents or 0) // _BUCKET_DOCUMENTS).bit_length())
     cut = _cut_blocks(_shuffled_streams(sizes, targets, bucket_bits, seed), block_words)
-    spans = lookup(cut, schedule(targets, blocks or 0), ["source", "block"], "inner")
+    # Spark takes the schedule to be as small as the targets, so it must not choose to broadcast.
+    slots = schedule(targets, blocks or 0).hint("merge")
+    spans = lookup(cut, slots, ["source", "block"], "inner")
     columns = ["slot", "position", *_DOCUMENT, "epoch", "first_word", "n_words"]
     return Mix(sizes, targets, spans.select(*columns))
 
@@ -184,7 +186,7 @@ def _shuffled_streams(
     """
     quotas = targets.where("quota > 0").select("source", "source_size", "quota")
     drawn = (
-        lookup(sizes.where("size > 0"), quotas, ["source"], "inner")
+        lookup(sizes.where("size > 0"), broadcast_if_small(quotas), ["source"], "inner")
         .withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - 1) DIV source_size)")))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
         .withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
