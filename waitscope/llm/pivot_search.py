@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.llm.batches import as_lists
+from waitscope.llm.columns import bounded_sample
 from waitscope.plans.resources import stored
 
 PIVOTS = 24
@@ -49,7 +50,8 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 def pivot_table(vectors: DataFrame, pivot_count: int = PIVOTS) -> DataFrame:
     """Store every `vec_id` and integer `vector` with its `distances` to the pivots."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
+    vectors = stored(vectors, "vectors")
+    sample = bounded_sample(vectors, "vec_id", PIVOT_SAMPLE)
     pivots = _farthest_first(_matrix(sample["vector"].combine_chunks()), pivot_count)
 
     @F.arrow_udf("array<float>")
@@ -82,6 +84,7 @@ def top_k(
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_tiles(rows: DataFrame, own: str, other: str):
+        # Both sides come from one table, and only fresh aliases let Spark tell them apart.
         dealt = rows.select(
             *(F.col(name).alias(name) for name in rows.columns),
             F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).alias(own),
