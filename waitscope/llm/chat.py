@@ -27,7 +27,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -43,6 +43,8 @@ PART_CHARS = 1_000_000
 TRAINED_ROLE = "assistant"
 
 _KINDS = ("message", "delta", "edit", "regenerate", "delete")
+# Not an event of the log: it tells a conversation's first section that there are others.
+_CONTINUED = "continued"
 _LAST_SECTION = 2**63 - 1
 _TO_ESCAPE = re.compile(r"\\|<(?=/?(?:turn|role)>)")
 _ESCAPED = re.compile(r"\\(.)")
@@ -52,6 +54,7 @@ _PARTS = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -108,7 +111,8 @@ def format_conversations(
 ) -> DataFrame:
     """The final `text` of each `conv_id`, in the order of `section` and `part`.
 
-    `loss_spans` are the half-open ranges of code points in `text` that the assistant wrote.
+    `is_whole` marks a part that is known to be all of its conversation. `loss_spans` are the
+    half-open ranges of code points in `text` that the assistant wrote.
     """
     log = events.where(F.col("kind").isin(*_KINDS)).selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -120,19 +124,17 @@ def format_conversations(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
+    continued = log.where("section <> 0").select("conv_id").distinct()
+    notices = continued.withColumns({"section": F.lit(0), "kind": F.lit(_CONTINUED)})
+    order = [*_Event._fields[:2], F.col("kind") != _CONTINUED, *_Event._fields[2:]]
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = groupby(map(_Event._make, _rows(batches)), attrgetter("conv_id", "section"))
-        parts = (
-            ((*section, number, text, spans), len(text))
-            for section, own_events in sections
-            for number, (text, spans) in enumerate(_render(_fold(own_events), part_chars))
-        )
-        return _batches(parts, _PARTS)
+        return _batches(_parts(map(_Event._make, _rows(batches)), part_chars), _PARTS)
 
     return (
-        log.repartition("conv_id", "section")
-        .sortWithinPartitions(*map(F.asc_nulls_last, _Event._fields))
+        log.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions(*map(F.asc_nulls_last, order))
         .mapInArrow(format_partition, from_arrow_schema(_PARTS))
     )
 
@@ -147,19 +149,31 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars`
     and `loss_sha256` cover the unescaped text under the loss spans. SHA-256 cannot be split, so
-    the parts of a conversation stream through one task, one at a time.
+    the parts of a long conversation are shuffled to one task and stream through it one at a time.
     """
 
     def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_rows(batches), itemgetter(0))
         return _batches((((key, *_digest(parts)), 0) for key, parts in conversations), _DIGESTS)
 
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "part")
-        .select("conv_id", "text", "loss_spans")
-        .mapInArrow(digest_partition, from_arrow_schema(_DIGESTS))
-    )
+    def digested(parts: DataFrame) -> DataFrame:
+        texts = parts.select("conv_id", "text", "loss_spans")
+        return texts.mapInArrow(digest_partition, from_arrow_schema(_DIGESTS))
+
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = split.sortWithinPartitions("conv_id", "section", "part")
+    return digested(formatted.where("is_whole")).unionByName(digested(in_order))
+
+
+def _parts(events: Iterable[_Event], part_chars: int) -> Iterator[tuple[tuple, int]]:
+    """The rows of `_PARTS` for a sorted log, each with the length of its text."""
+    for (conv_id, section), own in groupby(events, attrgetter("conv_id", "section")):
+        first = next(own)
+        is_continued = first.kind == _CONTINUED
+        messages = _fold(own if is_continued else chain([first], own))
+        for number, (text, spans) in enumerate(_render(messages, part_chars)):
+            is_whole = section == number == 0 and len(text) < part_chars and not is_continued
+            yield (conv_id, section, number, is_whole, text, spans), len(text)
 
 
 def _fold(events: Iterable[_Event]) -> Iterator[_Message]:
