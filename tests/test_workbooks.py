@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import HEADERS, frame, line, tuples, workbook, workbook_of_xml
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from waitscope.operators import cleaning, delivery_checks
 from waitscope.queries import deliveries, inputs
 from waitscope.schemas import SHEET_CELLS
@@ -130,6 +130,13 @@ def test_a_folder_gives_plain_names_and_includes_empty_files(spark, tmp_path):
     assert dict(workbooks.read_folder(spark, str(tmp_path)).collect()) == files
 
 
+def test_files_are_decoded_where_they_are_read(spark, tmp_path):
+    for name in ("a.xlsx", "_b.xlsx"):
+        (tmp_path / name).write_bytes(workbook(line()))
+    plan = final_plan(workbooks.decode(workbooks.read_folder(spark, str(tmp_path))))
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(path"]
+
+
 def test_unreadable_files_are_listed_with_a_reason(spark):
     assert tuples(workbooks.unreadable_files(decoded(spark, DELIVERIES))) == [
         ("cut off", "unreadable", "File is not a zip file"),
