@@ -35,8 +35,8 @@ from waitscope.plans.resources import configured, stored
 
 RETAINED, DELETED, SCORED = range(3)
 
-BLOCK_TEXT_BYTES = 6 * 1024 * 1024
-SHARD_TOKENS = 1_500_000
+BLOCK_TEXT_BYTES = 5 * 1024 * 1024
+SHARD_TOKENS = 800_000
 
 # No word is empty or holds a space, so neither marker can be mistaken for one.
 _END_WORD, _START_WORD = b"", b" "
