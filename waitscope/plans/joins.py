@@ -23,6 +23,14 @@ def broadcast_catalog(catalog: DataFrame) -> DataFrame:
     return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_MAX_BYTES else catalog
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether materialized rows of flat columns measure few enough bytes to be broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns)
+    [size] = rows.agg(F.sum(row_bytes)).first()
+    return (size or 0) <= MEASURED_MAX_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize rows of flat columns and mark them for broadcast if they turn out small.
 
@@ -30,10 +38,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     side of a join before it learns better.
     """
     rows = materialize(rows)
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns)
-    [size] = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= MEASURED_MAX_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def expand_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
