@@ -24,7 +24,7 @@ from tests.building import (
     workbook,
 )
 from tests.comparing import assert_same_rows, run_sql
-from waitscope import Star
+from waitscope import Star, schemas
 from waitscope.operators import changes, intake
 from waitscope.queries import loads
 from waitscope.queries.shared_sql import WITH_STAGED
@@ -263,6 +263,21 @@ def test_removed_and_surviving_facts_are_the_whole_table(spark, warehouse, odd_d
     assert warehouse.read(REMOVED_FACTS).count() == removed.count() > 0
 
 
+def test_removing_repeats_rewrites_only_the_years_that_have_some(spark, warehouse):
+    facts = star_of(spark, series([1, 2, 3])).facts
+    *clean_years, repeated_year = sorted(row.data_year for row in facts.collect())
+    again = facts.where(F.col("data_year") == repeated_year).withColumn("wait_time_id", F.lit("z"))
+    warehouse.add({FACTS: schemas.pad(facts.unionByName(again), FACTS.columns)})
+    before = warehouse.year_parts(FACTS)
+
+    maintenance.remove_repeated_facts(warehouse)
+    after, version = warehouse.year_parts(FACTS), warehouse.version
+    assert [year for year in before if after[year] == before[year]] == clean_years
+    assert (warehouse.read(FACTS).count(), warehouse.read(REMOVED_FACTS).count()) == (3, 1)
+    maintenance.remove_repeated_facts(warehouse)
+    assert warehouse.version == version
+
+
 def test_applying_events_again_changes_nothing(spark, warehouse, odd_dir):
     source = Star.from_parquet(spark, odd_dir)
     warehouse.add(provisioning.copies(source, AUDIT))
