@@ -90,13 +90,24 @@ def test_odd_and_repeated_rows_when_the_volume_exceeds_every_ceiling(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     docs = corpus(spark, rows)
     mix = plan(docs, volume=5, block_words=2048)
-    taken = Counter()
-    for n, text in rows:
-        taken[n] += 2 * len(lower_words(text))
-    assert {row.doc_id: row.taken for row in mix.usage().collect()} == taken
+    taken = Counter((n, 2 * len(lower_words(text))) for n, text in rows)
+    assert Counter((row.doc_id, row.taken) for row in mix.usage().collect()) == taken
     copies = Counter(row.doc_id for row in mix.documents(docs).collect())
     assert copies == Counter(2 * [n for n, text in rows if lower_words(text)])
 
 
+def test_each_repeated_row_is_reported_and_stays_within_its_own_ceiling(spark):
+    usage = plan(corpus(spark, [(1, "a b c d")] * 5).repartition(3)).usage().collect()
+    assert {row[:4] for row in usage} == {(1, 4, 20, 30.0)}
+    assert sorted(row.taken for row in usage) == [4, 4, 6, 8, 8]
+
+
+def test_texts_of_one_size_stay_apart_when_their_ids_are_equal_or_null(spark):
+    rows = [(None, "a b"), (None, "c d"), (1, "e f"), (1, "g h"), *[(2, "i j")] * 3000]
+    docs = corpus(spark, rows)
+    mixed = plan(docs, volume=2).documents(docs)
+    assert Counter(row[:2] for row in mixed.collect()) == Counter(2 * rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan(corpus(spark, [])).usage().isEmpty()

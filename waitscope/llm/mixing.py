@@ -7,13 +7,14 @@ source, and ranks each source's slots. Joining rank to block number puts the blo
 slots. Every source gets its target to the word, and every prefix of the mix has nearly the
 weights of the whole.
 
-Only ids and sizes are shuffled. Positions within a source come from running sums over hash
+Planning shuffles no text. Positions within a source come from running sums over hash
 buckets, and ranks from a formula, so a large source spreads over all tasks. The only windows over
 everything see one row per source. Equal input gives an equal mix, however it is partitioned.
 
 A null text has the size 0, and documents without words are never taken. The null source is a
-source like any other; one without a positive weight gets nothing. Rows that agree in id, source
-and size each count, as copies of the one with the least text. No rows give no rows.
+source like any other; one without a positive weight gets nothing. Every row counts, whether its id
+is repeated or null; rows that agree in id, source and text come out as copies of one of them. No
+rows give no rows.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,8 @@ from waitscope.plans.resources import materialize, stored
 BLOCK_WORDS = 2048
 SEED = 17
 
-_DOCUMENT = ("doc_id", "source", "size")
+_DOCUMENT = ("doc_id", "source", "checksum")
+_ROW = ("row_id", *_DOCUMENT, "size")
 _BUCKET_DOCUMENTS = 1000
 _POINTS_PER_ROW = 1024
 
@@ -37,29 +39,30 @@ _POINTS_PER_ROW = 1024
 class Mix:
     """A planned mix.
 
-    `sizes` has each document's `doc_id`, `source` and `size`, and `targets` each source's
-    `source_size` and `target`. `spans` is the mix itself: at `position` in the block of `slot`
-    stand `n_words` words of a document, from its `first_word`, in its source's `epoch`.
+    `sizes` is the result of `document_sizes`, and `targets` has each source's `source_size` and
+    `target`. `row_spans` are the `spans`, each with the `row_id` that it was cut from.
     """
 
     sizes: DataFrame
     targets: DataFrame
-    spans: DataFrame
+    row_spans: DataFrame
 
-    def usage(self) -> DataFrame:
-        """Each document with its source's figures and the words `taken` from it, repeats counted.
+    @property
+    def spans(self) -> DataFrame:
+        """The mix itself.
 
-        Rows that agree in id, source and size are reported as one, with their number of `copies`.
+        At `position` in the block of `slot` stand `n_words` words of a document, from its
+        `first_word`, in its source's `epoch`.
         """
-        listed = self.sizes.selectExpr(*_DOCUMENT, "1L AS copies", "0L AS taken")
-        used = self.spans.selectExpr(*_DOCUMENT, "0L AS copies", "n_words AS taken")
-        totals = (
-            listed.unionByName(used)
-            .groupBy(*_DOCUMENT)
-            .agg(F.sum("taken").alias("taken"), F.sum("copies").alias("copies"))
-        )
+        return self.row_spans.drop("row_id")
+
+    def usage(self) -> DataFrame:
+        """Each input row with its source's figures and the words `taken` from it in all epochs."""
+        listed = self.sizes.selectExpr(*_ROW, "0L AS taken")
+        used = self.row_spans.selectExpr(*_ROW, "n_words AS taken")
+        totals = listed.unionByName(used).groupBy(*_ROW).agg(F.sum("taken").alias("taken"))
         return lookup(totals, broadcast_if_small(self.targets), ["source"]).select(
-            "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+            "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
@@ -68,21 +71,18 @@ class Mix:
         Texts stay whole, so a source exceeds its target by less than one document.
         """
         openings = self.spans.where("first_word = 0").select(*_DOCUMENT, "slot", "position")
-        keyed = boxed(docs, doc_id(), "source", word_count(whole_text()).alias("size"))
+        keyed = boxed(docs, *_document_key())
+        # One of several repeated rows fills the openings of all, or each would match all of them.
+        if not self.sizes.groupBy(*_DOCUMENT).count().where("count > 1").isEmpty():
+            keyed = keyed.dropDuplicates(list(_DOCUMENT))
         placed = lookup(keyed, broadcast_if_small(openings), _DOCUMENT, "inner")
-        # Repeated rows match each other's openings, and only one of them may fill each.
-        filling = Window.partitionBy("slot", "position").orderBy("row.text")
-        return (
-            placed.repartitionByRange("slot", "position")
-            .withColumn("claim", F.row_number().over(filling))
-            .where("claim = 1")
-            .select("row.*")
-        )
+        return placed.orderBy("slot", "position").select("row.*")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Store each document's `doc_id`, `source` and `size` in words."""
-    return stored(docs.select(doc_id(), "source", word_count(whole_text()).alias("size")), "sizes")
+    """Store each row's `doc_id`, `source`, text `checksum`, `size` in words and unique `row_id`."""
+    sizes = docs.select(*_document_key(), word_count(whole_text()).alias("size"))
+    return stored(sizes.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
 
 
 def plan_mix(
@@ -105,7 +105,7 @@ def plan_mix(
     # Spark takes the schedule to be as small as the targets, so it must not choose to broadcast.
     slots = schedule(targets, blocks or 0).hint("merge")
     spans = lookup(cut, slots, ["source", "block"], "inner")
-    columns = ["slot", "position", *_DOCUMENT, "epoch", "first_word", "n_words"]
+    columns = ["slot", "position", *_ROW, "epoch", "first_word", "n_words"]
     return Mix(sizes, targets, spans.select(*columns))
 
 
@@ -130,6 +130,10 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     return points.select(slot.alias("slot"), "source", rank.alias("block"))
 
 
+def _document_key() -> list[Column]:
+    return [doc_id(), F.col("source"), F.xxhash64(whole_text()).alias("checksum")]
+
+
 def _earlier_points_below(bound: str, bits: int) -> Column:
     """How many integers below `bound` precede `point` in bit-reversed order.
 
@@ -188,7 +192,7 @@ def _shuffled_streams(
     drawn = (
         lookup(sizes.where("size > 0"), broadcast_if_small(quotas), ["source"], "inner")
         .withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - 1) DIV source_size)")))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "checksum"))
         .withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
     )
     bucket = ["source", "epoch", "bucket"]
@@ -198,7 +202,8 @@ def _shuffled_streams(
         .agg(F.sum("size").alias("words"))
         .select(*bucket, bucket_start.alias("bucket_start"))
     )
-    in_bucket = _sum_before("size", Window.partitionBy(*bucket).orderBy("draw", "doc_id", "size"))
+    shuffled = Window.partitionBy(*bucket).orderBy("draw", "doc_id", "checksum", "row_id")
+    in_bucket = _sum_before("size", shuffled)
     placed = lookup(drawn.withColumn("in_bucket", in_bucket), bucket_starts, bucket, "inner")
     return placed.selectExpr("*", "bucket_start + in_bucket AS start").where("start < quota")
 
@@ -209,7 +214,7 @@ def _cut_blocks(streams: DataFrame, block_words: int) -> DataFrame:
         streams.selectExpr("*", "least(start + size, quota) AS stop", f"{block_words}L AS width")
         .selectExpr("*", "explode(sequence(start DIV width, (stop - 1) DIV width)) AS block")
         .selectExpr(
-            *_DOCUMENT,
+            *_ROW,
             "epoch",
             "block",
             "greatest(start - block * width, 0) AS position",
