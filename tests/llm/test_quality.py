@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from tests.comparing import final_plan
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from waitscope.llm import quality
 from waitscope.sources.tables import literal_table
@@ -34,9 +35,38 @@ def test_unlabelled_junk_goes_and_clean_documents_stay(spark, texts):
     docs = with_clashing_columns(corpus(spark, enumerate(texts)))
     statistics = quality.document_statistics(docs)
     model = quality.fit(statistics, labels_of(spark, [(n, int(n % 5 > 0)) for n in range(300)]))
-    kept = quality.drop_rejected(docs, quality.scores(statistics, model))
+    kept = quality.drop_rejected(docs, model)
     assert kept.columns == docs.columns
     assert sorted(by_id(kept)) == [n for n in range(600) if n % 5]
+    accepted = quality.scores(statistics, model).where("predicted = 1")
+    assert by_id(kept).keys() == by_id(accepted).keys()
+
+
+def test_rows_with_one_id_are_judged_apart_without_a_shuffle(spark, texts):
+    statistics = quality.document_statistics(corpus(spark, enumerate(texts)))
+    model = quality.fit(statistics, labels_of(spark, [(n, int(n % 5 > 0)) for n in range(300)]))
+    clean = [(7, texts[1]), (7, texts[1]), (None, texts[2])]
+    junk = [(7, texts[0]), (None, texts[5]), (8, None), (9, "")]
+    kept = quality.drop_rejected(corpus(spark, [*junk, *clean]), model)
+    assert [row[:2] for row in kept.collect()] == clean
+    assert "Exchange" not in final_plan(kept)
+    assert quality.drop_rejected(corpus(spark, []), model).isEmpty()
+
+
+def test_the_model_is_the_same_when_labels_are_too_many_to_broadcast(spark, texts, monkeypatch):
+    docs = corpus(spark, enumerate(texts))
+    labels = labels_of(spark, [(n, n % 2) for n in [*range(100), 3]])
+
+    def measured_and_scores() -> tuple[int, list[float]]:
+        examples = quality.training_candidates(docs, labels)
+        model = quality.fit(quality.document_statistics(examples), labels)
+        scored = quality.scores(quality.document_statistics(docs), model)
+        return examples.count(), [row.score for row in scored.collect()]
+
+    measured, scores = measured_and_scores()
+    monkeypatch.setattr("waitscope.plans.joins.MEASURED_MAX_BYTES", 0)
+    assert measured == 100
+    assert measured_and_scores() == (600, pytest.approx(scores))
 
 
 def test_scores_equal_the_posterior_of_two_shrunk_gaussians(spark, texts):

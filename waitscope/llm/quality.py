@@ -4,8 +4,8 @@ Each class is a Gaussian over statistics that depend on no language. Its covaria
 towards the pooled one and towards the diagonal (Friedman, 1989), and factored once. A score is
 the posterior of good quality, from the difference of the two Mahalanobis log-densities.
 
-Fitting is one aggregate of counts, sums and products over all labelled rows; texts are never
-shuffled. Only the text enters a score.
+Fitting is one aggregate of counts, sums and products over all labelled rows, and filtering judges
+each row where it is read, so texts are never shuffled. Only the text enters a score.
 
 A null text or one without words scores 0 and teaches nothing. Labels other than 0 and 1, null
 ones too, are ignored; a repeated label counts once, and a repeated document each time. Without
@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm.batches import as_lists, python_values, text_slices
-from waitscope.llm.columns import boxed, doc_id, whole_text
-from waitscope.plans.joins import broadcast_if_small, lookup
+from waitscope.llm.columns import doc_id, whole_text
+from waitscope.plans.joins import is_small
+from waitscope.plans.resources import materialize
 
 THRESHOLD = 0.3
 POOLING = 0.5
@@ -85,20 +86,28 @@ class QualityModel:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """`doc_id` and `statistics`: logarithms of sizes and square roots of shares, of whole texts.
 
-    Fitting and scoring both read the result, so materialize it.
+    Materialize the result if both `fit` and `scores` are to read it.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts = python_values(batch["text"].cast(pa.binary()))
-            values = np.concatenate([_measure(text) for text in texts])
-            statistics = as_lists(values, np.full(len(texts), len(STATISTICS)))
+            statistics = as_lists(_points(batch).ravel(), np.full(len(batch), len(STATISTICS)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
 
     texts = docs.select(doc_id(), whole_text())
     return texts.mapInArrow(measure, "doc_id bigint, statistics array<double>")
 
 
+def training_candidates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of the documents that are worth measuring for `fit`.
+
+    They are the labelled ones if their ids are few enough to broadcast. Otherwise they are all,
+    since measuring a text costs less than shuffling it. The model is the same either way.
+    """
+    texts, ids = docs.select(doc_id(), "text"), materialize(labels.select(doc_id()))
+    return texts.join(F.broadcast(ids), "doc_id", "left_semi") if is_small(ids) else texts
+
+
 def fit(
     statistics: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> QualityModel:
@@ -132,10 +141,19 @@ def scores(statistics: DataFrame, model: QualityModel, threshold: float = THRESH
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_rejected(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """The documents that `scores` did not reject. Rows with one id go if any of them does."""
-    rejected = broadcast_if_small(scored.where("predicted = 0").select("doc_id").distinct())
-    return lookup(boxed(docs, doc_id()), rejected, ["doc_id"], "left_anti").select("row.*")
+def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least `threshold`. Each row is judged by its own text."""
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        points = np.concatenate([*map(_points, text_slices([pa.record_batch({"text": texts})]))])
+        return pa.array(model.probabilities(points) >= threshold)
+
+    return docs.where(is_accepted(whole_text()))
+
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([_measure(text) for text in python_values(batch["text"].cast(pa.binary()))])
 
 
 def _measure(text: bytes) -> np.ndarray:

@@ -160,17 +160,18 @@ FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that has not seen a fifth of the labels."""
-    scored = score_quality(read_corpus_table(spark, data_dir), data_dir)
+    docs = read_corpus_table(spark, data_dir)
+    statistics = stored(quality.document_statistics(docs), "statistics")
+    scored = quality.scores(statistics, quality.fit(statistics, _training_labels(spark, data_dir)))
     held_out = in_fold(QUALITY_HELD_OUT_FOLD).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted")
 
 
-def score_quality(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fit the classifier on the folder's labels outside the held-out fold, and score `docs`."""
-    statistics = stored(quality.document_statistics(docs), "statistics")
-    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
-    model = quality.fit(statistics, labels.where(~in_fold(QUALITY_HELD_OUT_FOLD)))
-    return quality.scores(statistics, model)
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The classifier for `docs`, fitted on the folder's labels outside the held-out fold."""
+    labels = _training_labels(docs.sparkSession, data_dir)
+    examples = quality.training_candidates(docs, labels)
+    return quality.fit(quality.document_statistics(examples), labels)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +195,9 @@ def usual_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(sizes, weights, MIX_VOLUME, MAX_EPOCHS)
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "labels")).where(~in_fold(QUALITY_HELD_OUT_FOLD))
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
