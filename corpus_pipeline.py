@@ -19,7 +19,7 @@ from waitscope.plans.resources import stored
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects, after fitting it on the folder's labels."""
-    return quality.drop_rejected(docs, queries.score_quality(docs, sf_dir))
+    return quality.drop_rejected(docs, queries.quality_model(docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
