@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.plans.resources import estimated_bytes, materialize, setting
+from waitscope.plans.resources import estimated_bytes, materialize_with, setting
 
 # A catalog is a short, curated list, such as the procedures or the metrics.
 CATALOG_MAX_BYTES = 4 * 1024 * 1024
@@ -24,10 +24,8 @@ def broadcast_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether materialized rows of flat columns measure few enough bytes to be broadcast."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns)
-    [size] = rows.agg(F.sum(row_bytes)).first()
+    """Whether stored rows of flat columns measure few enough bytes to be broadcast."""
+    [size] = rows.agg(_measured_bytes(rows)).first()
     return (size or 0) <= MEASURED_MAX_BYTES
 
 
@@ -35,10 +33,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize rows of flat columns and mark them for broadcast if they turn out small.
 
     Spark estimates an aggregate at about the size of its input, and would shuffle the other
-    side of a join before it learns better.
+    side of a join before it learns better. The rows are measured while they are written.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if is_small(rows) else rows
+    rows, [size] = materialize_with(rows, _measured_bytes(rows))
+    return F.broadcast(rows) if (size or 0) <= MEASURED_MAX_BYTES else rows
 
 
 def expand_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -91,16 +89,17 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )
-    crowded = materialize(
+    crowded, [crowded_keys] = materialize_with(
         sides.groupBy(*keys)
         .agg(
             F.expr(f"count_if(_is_left) / {tile_rows} AS _height"),
             F.expr(f"count_if(NOT _is_left) / {tile_rows} AS _width"),
         )
         .where("_height * _width > 1")
-        .selectExpr(*keys, "ceil(_height) AS _left_strips", "ceil(_width) AS _right_strips")
+        .selectExpr(*keys, "ceil(_height) AS _left_strips", "ceil(_width) AS _right_strips"),
+        F.count("*"),
     )
-    if crowded.isEmpty():
+    if not crowded_keys:
         return lookup(left, right, keys, "inner")
     tile = [*keys, "_left_strip", "_right_strip"]
 
@@ -122,3 +121,8 @@ def labelled_union(label: str, parts: Mapping[str | int, DataFrame]) -> DataFram
     """The union of `parts`, with each part's name in the leading column `label`."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, labelled)
+
+
+def _measured_bytes(rows: DataFrame) -> Column:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return F.sum(F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns))

@@ -9,10 +9,13 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For steps that each store their result: a step's shuffle files are dropped as soon as it ends.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # By default Spark gives a task no less of a file than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -24,6 +27,12 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session's shuffles start."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which rests on file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -68,6 +77,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """The rows, and a function that gives their aggregates once an action has read them all.
+
+    The aggregates are taken in passing and cost no job. They are exact, retried tasks or not, if
+    no shuffle lies between `rows` and the action. They are null if Spark finds that it need not
+    run the plan because there are no rows.
+    """
+    observation, names = Observation(), [f"figure_{at}" for at in range(len(aggregates))]
+
+    def figures() -> list:
+        found = observation.get
+        return [found.get(name) for name in names]
+
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+    return rows.observe(observation, *named), figures
+
+
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize` rows and take their aggregates in the same pass; see `observed`."""
+    watched, figures = observed(rows, *aggregates)
+    return materialize(watched), figures()
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` as Parquet to a new work folder and read them from there.
 
