@@ -27,7 +27,8 @@ ODD_TEXTS = [
 # Names of the operators' own working and result columns.
 CLASHING_NAMES = (
     "row digest keep_id group_size kept place fingerprint component_id words votes matches score "
-    "size slot position role part ids statistics quality predicted vector distances section"
+    "size slot position role part ids statistics quality predicted vector distances section "
+    "block count n phrase tokens weight copies set_id tree node leaf root proof width tile"
 ).split()
 
 

@@ -16,6 +16,8 @@ SPECIFIED = [
     queries.language_model_scores,
     queries.license_scan,
     queries.source_mix,
+    queries.phrase_collocations,
+    queries.similar_documents,
 ]
 
 

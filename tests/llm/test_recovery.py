@@ -14,6 +14,8 @@ QUERIES = [
     queries.near_duplicates,
     queries.language_model_scores,
     queries.source_mix,
+    queries.phrase_collocations,
+    queries.similar_documents,
 ]
 
 

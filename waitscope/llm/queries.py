@@ -6,12 +6,15 @@ folder that the environment variable TOKENIZER_DIR names.
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitscope.llm import (
+    collocations,
     exact_dedup,
+    jaccard,
     language_model,
     licenses,
     mixing,
@@ -31,6 +34,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_HELD_OUT_FOLD, LANGUAGE_MODEL_HELD_OUT_FOLD = 0, 1
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+PHRASES_PER_LANGUAGE = 2000
+
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -195,6 +201,72 @@ def usual_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(sizes, weights, MIX_VOLUME, MAX_EPOCHS)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's frequent phrases whose words belong together most, ranked."""
+    counts = collocations.count_phrases(read_corpus_table(spark, data_dir))
+    return collocations.best_collocations(collocations.collocations(counts), PHRASES_PER_LANGUAGE)
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array({_LOWER_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS phrase
+        FROM pieces, range(1, 6) lengths(k))
+    GROUP BY ALL HAVING f >= 100),
+spaced AS (SELECT *, ' ' || array_to_string(phrase, ' ') || ' ' AS spelt FROM frequent),
+cuts AS (
+    SELECT lang, phrase, f AS a, unnest(range(1, len(phrase))) AS k FROM spaced own
+    WHERE NOT EXISTS (SELECT 1 FROM spaced longer WHERE longer.lang = own.lang
+        AND longer.f >= own.f AND longer.spelt <> own.spelt AND contains(longer.spelt, own.spelt))),
+scored AS (
+    SELECT c.lang, array_to_string(c.phrase, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.phrase = c.phrase[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.phrase = c.phrase[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and its group of texts that share most of them."""
+    return jaccard.prepare_join(spark.read.parquet(table_path(data_dir, "documents"))).components()
+
+
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place
+        FROM split)
+    QUALIFY place = 0 OR place + 5 <= n),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id),
+links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM sizes
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id)
+GROUP BY ALL
+"""
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).where(~in_fold(QUALITY_HELD_OUT_FOLD))
 
