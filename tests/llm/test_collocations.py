@@ -59,7 +59,7 @@ def plain_ranking(counts: dict, totals: Counter, limit: int, percent: int) -> li
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(5)
-    idioms = ["New York CITY hall of fame", "ha ha ha ha ha ha ha", "é 🙂\t￿ z", "Ünï code; no"]
+    idioms = ["New York CITY hall of fame", "ha ha ha ha ha ha ha", "é 🙂\t\uffff z", "Ünï code; no"]
     texts = [f"{prose(rng, 50, 60)} {rng.choice(idioms)}\n{prose(rng, 20, 60)}" for _ in range(150)]
     texts += [*ODD_TEXTS, *ODD_TEXTS[:-1] * 15]
     return [(rng.choice(["en", "en", "", "und", None]), text) for text in texts]

@@ -52,7 +52,7 @@ def plain_entries(rows: list[tuple], fan_out: int = 3) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(11)
-    names = [None, "", "-", "a", "B", "é", "￿", "🙂", "=", "web", "hot"]
+    names = [None, "", "-", "a", "B", "é", "\uffff", "🙂", "=", "web", "hot"]
     sizes = [2, 1, 3, 4, 9, 10, 27, 28, 1, 13, 250]
     sources = [name for name, size in zip(names, sizes) for _ in range(size)]
     texts = [*ODD_TEXTS, *(f"line\n{number}" for number in range(len(sources)))]
