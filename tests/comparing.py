@@ -52,6 +52,18 @@ def final_plan(rows: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """Run a query without adaptive execution, and count the rows from scans of this column."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet") and column in scan.output().toString()
+    )
+
+
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in rows.schema]
 

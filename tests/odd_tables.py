@@ -112,7 +112,7 @@ def _dimensions() -> dict[str, list[dict]]:
         for number, (name, category, is_surgery) in enumerate(PROCEDURES, 1)
     )
     targets = [("Hip Repair", 9), ("Tumour Removal", 45), ("Échographie", 0), ("hip repair", 5)]
-    second_volume = records("dim_metrics", (5, "VOL2", "Volume", "other"))
+    second_volume = records("dim_metrics", (5, "VOL2", "Volume", "a type too long to store"))
     return building.DIMENSIONS | {
         "dim_provinces": records("dim_provinces", *provinces),
         "dim_procedures": records("dim_procedures", *procedures),

@@ -106,12 +106,17 @@ def test_mapping_is_strict_where_resolving_is_lenient(spark):
 
 def test_repeated_keys_and_null_names_are_found(spark):
     constraints.require_valid_dimensions(star_of(spark))
-    extra = records("dim_provinces", (ALDER, "XX", "Alder"), (50, "BI", None))
+    extra = records(
+        "dim_provinces", (ALDER, "🙂🙂🙂", "Alder"), (50, "BI", None), (51, "BI  ", ""), (52, "bi", "")
+    )
     star = star_of(spark, dim_provinces=DIMENSIONS["dim_provinces"] + extra)
     assert tuples(constraints.dimension_violations(star)) == [
-        ("dim_provinces", "province_code", "BI", 2),
-        ("dim_provinces", "province_id", "1", 2),
-        ("dim_provinces", "province_name", None, 1),
+        ("dim_provinces", ALDER, "province_id", "unique", "1", None),
+        ("dim_provinces", ALDER, "province_id", "unique", "1", None),
+        ("dim_provinces", 2, "province_code", "unique", "BI", None),
+        ("dim_provinces", 50, "province_code", "unique", "BI", None),
+        ("dim_provinces", 50, "province_name", "not_null", None, None),
+        ("dim_provinces", 51, "province_code", "too_long", "BI  ", 3),
     ]
     with pytest.raises(constraints.ConstraintError, match="dim_provinces"):
         constraints.require_valid_dimensions(star)

@@ -10,6 +10,7 @@ from waitscope import Star
 from waitscope.domain import P50, RECENT_YEARS
 from waitscope.operators import comparison, detail, insights, trend_tests, two_sample
 from waitscope.publishing import sql
+from waitscope.queries import catalog
 
 
 def yearly_report(star: Star):
@@ -65,3 +66,24 @@ def test_a_choice_too_large_to_push_down_gives_the_same_facts(spark, odd_dir, mo
     assert star.named(procedure="no such procedure").isEmpty()
     monkeypatch.setattr("waitscope.sources.star._PUSHED_IDS", 0)
     assert star.named(procedure="repair").count() == expected
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        ("regional_comparison", "metric_id"),
+        ("target_compliance", "metric_id"),
+        ("target_report", "metric_id"),
+        ("national_reconciliation", "metric_id"),
+        ("province_scorecard", "metric_id"),
+        ("multi_metric_series", "metric_id"),
+        ("cancer_surgery_waits", "procedure_id"),
+    ],
+)
+def test_several_chosen_ids_reach_the_scan(spark, configure, odd_dir, monkeypatch, query, column):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    monkeypatch.setattr("waitscope.operators.scorecards.materialize", lambda rows: rows)
+    steps = final_plan(catalog()[query](spark, odd_dir)).splitlines()
+    scans = [step for step in steps if "FileScan" in step and "fact_wait_times" in step]
+    pushed = (scan.partition("PushedFilters")[2] for scan in scans)
+    assert scans and all(re.search(rf"(In|EqualTo)\({column}", filters) for filters in pushed)

@@ -1,6 +1,7 @@
 """Loads, merges and refreshes: all or nothing, audited, and safe to repeat."""
 
 import json
+import os
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -29,6 +30,7 @@ from waitscope.operators import changes, intake
 from waitscope.queries import loads
 from waitscope.queries.shared_sql import WITH_STAGED
 from waitscope.sources import workbooks
+from waitscope.sources.inbox import draft_name
 from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning
 from waitscope.warehouse.tables import AUDIT, FACTS, REJECTED_ROWS, REMOVED_FACTS, SUMMARY, TRENDS
 
@@ -108,11 +110,30 @@ def test_a_second_run_decodes_only_new_files(spark, warehouse, tmp_path, monkeyp
 def test_hidden_names_are_loaded_but_unfinished_uploads_are_not(spark, warehouse, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
-    for name in ("_north.xlsx", ".south.xlsx", "_upload-east.xlsx", "_SUCCESS"):
+    delivered = [".lone.crc", ".south.xlsx", "_north.xlsx", "_upload-a.xlsx", "_uploaded_2023.xlsx"]
+    for name in (*delivered, draft_name(), "_SUCCESS", "._north.xlsx.crc"):
         (inbox / name).write_bytes(workbook(line()))
     loading.load_workbooks(warehouse, star_of(spark), workbooks.read_folder(spark, str(inbox)))
     audit = tuples(warehouse.read(AUDIT), "source_file", "records_inserted")
-    assert audit == [(".south.xlsx", 1), ("_north.xlsx", 1)]
+    assert audit == [(name, 1) for name in delivered]
+
+
+def test_a_file_that_is_unchanged_since_the_last_run_is_not_opened(spark, warehouse, tmp_path):
+    def loads(**options) -> int:
+        return loading.load_inbox(warehouse, star_of(spark), str(path.parent), **options).loads
+
+    path = tmp_path / "inbox" / "a.xlsx"
+    path.parent.mkdir()
+    path.write_bytes(workbook(line()))
+    assert loads() == 1
+    # Other bytes of the same size and time would be a new load if they were read.
+    listed = path.stat()
+    path.write_bytes(bytes(listed.st_size))
+    os.utime(path, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    version = warehouse.version
+    assert loads() == 0 and warehouse.version == version
+    path.touch()
+    assert loads() == 1
 
 
 def test_a_failed_write_is_audited_and_made_good_by_the_next_run(spark, warehouse):
@@ -330,7 +351,7 @@ def test_an_updated_trend_table_equals_a_rebuilt_one(spark, warehouse, odd_dir):
     assert_same_rows(warehouse.read(TRENDS), changes.trend_rows(star).select(*TRENDS.columns))
 
 
-def test_the_trend_table_is_rebuilt_after_a_merge(spark, warehouse):
+def test_the_trend_table_follows_a_merge(spark, warehouse):
     provisioning.set_up(warehouse, star_of(spark, series([1, 2], created_at=NOON)))
     derived.update_trends(warehouse, warehouse.star())
     restated = frame(spark, "pending_facts", [pending("a", 1, 7, year=2018)])
@@ -352,7 +373,7 @@ def test_a_backdated_fact_changes_only_its_own_rows(spark, warehouse, created_at
     assert_same_rows(warehouse.read(TRENDS), changes.trend_rows(star).select(*TRENDS.columns))
 
 
-def test_the_trend_table_is_rebuilt_after_a_fact_has_vanished(spark, warehouse):
+def test_the_trend_table_follows_a_fact_that_has_vanished(spark, warehouse):
     facts = series([1, 2, 3], created_at=NOON)
     for known in (facts, facts[1:]):
         derived.update_trends(warehouse, star_of(spark, known))

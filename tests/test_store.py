@@ -100,6 +100,14 @@ def test_setup_refuses_repeated_keys(spark, warehouse):
     assert warehouse.version == 0
 
 
+def test_setup_reports_long_and_null_values_and_stores_them_as_they_are(spark, warehouse):
+    procedures = records("dim_procedures", (1, "C" * 21, "N" * 100, None), (2, "D", None, None))
+    star = star_of(spark, dim_procedures=procedures)
+    breaches = {("dim_procedures", "not_null"): 3, ("dim_procedures", "too_long"): 1}
+    assert provisioning.set_up(warehouse, star) == breaches
+    assert_same_rows(warehouse.star().procedures, star.procedures)
+
+
 def test_filters_on_year_and_metric_reach_the_stored_files(spark, warehouse, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     provisioning.set_up(warehouse, star_of(spark, [fact(1, 2022), fact(2, 2023)]))

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from waitscope import schemas
 from waitscope.cli import main
 from waitscope.queries import loads, streams
+from waitscope.sources.inbox import draft_name
 from waitscope.streaming import backfill, ingestion, monitors, runner
 from waitscope.warehouse import Warehouse, provisioning
 from waitscope.warehouse.tables import AUDIT, FACTS
@@ -102,15 +103,18 @@ def test_workbooks_are_audited_once_across_a_crash(spark, warehouse, inbox):
 def test_a_watching_stream_loads_files_that_arrive_later(spark, warehouse, inbox):
     job = ingestion.watch_workbooks(warehouse, star_of(spark), str(inbox), 5, "100 milliseconds")
     try:
-        (inbox / "_upload").write_bytes(workbook(line()))
-        (inbox / "_upload").rename(inbox / "later.xlsx")
+        draft = inbox / draft_name()
+        draft.write_bytes(workbook(line()))
+        draft.rename(inbox / "_later.xlsx")
+        (inbox / "empty.xlsx").touch()
         # The first call may be answered by a trigger that listed the folder before the rename.
         job.processAllAvailable()
         job.processAllAvailable()
         assert job.isActive
     finally:
         job.stop()
-    assert tuples(warehouse.read(FACTS), "source_file") == [("later.xlsx",)]
+    assert tuples(warehouse.read(FACTS), "source_file") == [("_later.xlsx",)]
+    assert tuples(warehouse.read(AUDIT), "source_file") == [("_later.xlsx",), ("empty.xlsx",)]
 
 
 @pytest.mark.parametrize(
@@ -149,11 +153,14 @@ def test_a_file_that_arrives_a_month_old_is_read_once(spark, warehouse, inbox, j
     assert rows_after_a_run() == rows_after_a_run() == 3
 
 
-def test_a_hidden_workbook_is_loaded_although_it_starts_no_batch(spark, warehouse, inbox):
-    (inbox / "_north.xlsx").write_bytes(workbook(line()))
+def test_hidden_workbooks_fill_batches_like_any_others(spark, warehouse, inbox):
+    names = [".east.xlsx", "_north.xlsx", "_south.xlsx"]
+    for name in names:
+        (inbox / name).write_bytes(workbook(line()))
     for _ in range(2):
-        ingestion.watch_workbooks(warehouse, star_of(spark), str(inbox), 5).awaitTermination()
-    assert tuples(warehouse.read(FACTS), "source_file") == [("_north.xlsx",)]
+        ingestion.watch_workbooks(warehouse, star_of(spark), str(inbox), 2).awaitTermination()
+    assert tuples(warehouse.read(FACTS), "source_file") == [*zip(names)]
+    assert len(warehouse.batches(FACTS)) == 2
 
 
 def test_streamed_workbooks_store_what_their_rows_would_as_one_batch(spark, odd_dir):

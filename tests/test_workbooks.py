@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, final_plan
 from waitscope.operators import cleaning, delivery_checks
 from waitscope.queries import deliveries, inputs
 from waitscope.schemas import SHEET_CELLS
-from waitscope.sources import workbooks, xlsx
+from waitscope.sources import inbox, workbooks, xlsx
 from waitscope.sources.workbooks import DATA_SHEET
 
 DELIVERIES = {
@@ -134,7 +134,15 @@ def test_files_are_decoded_where_they_are_read(spark, tmp_path):
     for name in ("a.xlsx", "_b.xlsx"):
         (tmp_path / name).write_bytes(workbook(line()))
     plan = final_plan(workbooks.decode(workbooks.read_folder(spark, str(tmp_path))))
-    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(path"]
+    assert "Exchange" not in plan
+
+
+def test_skipped_drafts_are_logged(tmp_path, caplog):
+    draft = inbox.draft_name()
+    for name in (draft, "_upload"):
+        (tmp_path / name).write_bytes(b"")
+    assert [name for name, *_ in inbox.list_deliveries(tmp_path.as_uri())] == ["_upload"]
+    assert draft in caplog.text
 
 
 def test_unreadable_files_are_listed_with_a_reason(spark):

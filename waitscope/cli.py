@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from waitscope import daily, queries, schemas
 from waitscope.domain import NATIONAL_NAME
 from waitscope.functions.text import error_text
+from waitscope.operators import searches
 from waitscope.operators.constraints import ConstraintError
-from waitscope.publishing import dashboard, reports, sql
+from waitscope.publishing import dashboard, lasting_sql, reports, sql
 from waitscope.session import build_session
-from waitscope.sources import seeds, staged, workbooks
+from waitscope.sources import large_csv, seeds, staged
 from waitscope.sources.star import Star
 from waitscope.streaming import ingestion, monitors, runner
 from waitscope.warehouse import (
     Warehouse,
+    backup,
+    buckets,
     derived,
+    figures,
     loading,
     maintenance,
     provisioning,
@@ -46,6 +50,7 @@ _GROWING_TABLES = {
         tables.FACTS,
         tables.AUDIT,
         tables.REJECTED_ROWS,
+        tables.SEEN_FILES,
         tables.TRENDS,
         monitors.LOAD_STATES,
         monitors.TARGET_SCORES,
@@ -67,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         OSError,
         Py4JJavaError,
         PySparkException,
+        backup.BackupError,
+        large_csv.MalformedCsvError,
         schemas.MissingColumnsError,
         upkeep.VerificationError,
     ) as error:
@@ -96,7 +103,7 @@ def _load(spark: SparkSession, arguments: Namespace) -> int:
     """Append deliveries, each all or nothing. Finished loads are skipped."""
     warehouse = _open(spark, arguments)
     if arguments.kind == "workbooks":
-        load, rows = loading.load_workbooks, workbooks.read_folder(spark, arguments.path)
+        load, rows = loading.load_inbox, arguments.path
     elif arguments.kind == "staged":
         load = loading.load_staged_rows
         rows = staged.read_staged_rows(spark, arguments.path, arguments.format)
@@ -154,10 +161,50 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the trend table and the headline figures."""
     warehouse = _open(spark, arguments)
-    job = derived.update_trends if arguments.incremental else derived.refresh
+    job = derived.update if arguments.incremental else derived.refresh
     job(warehouse, warehouse.star())
 
 
+def _figures(spark: SparkSession, arguments: Namespace) -> None:
+    """Update and show the headline figures and the quality report, reading only changed facts."""
+    warehouse = _open(spark, arguments)
+    figures.update_figures(warehouse, warehouse.star())
+    warehouse.read(tables.SUMMARY).show(truncate=False)
+    warehouse.read(tables.QUALITY_REPORT).orderBy("metric_name").show(truncate=False)
+
+
+def _bucket(spark: SparkSession, arguments: Namespace) -> None:
+    """Update the bucketed copy of the facts."""
+    buckets.update_buckets(_open(spark, arguments), arguments.buckets)
+
+
+def _search(spark: SparkSession, arguments: Namespace) -> None:
+    """List the median waits and volumes of the provinces whose name contains a text."""
+    star = _open(spark, arguments).star()
+    found = searches.province_waits(star, arguments.province, procedure=arguments.procedure)
+    _deliver(found, arguments.output)
+
+
+def _stage_csv(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn one large CSV delivery into staged rows, reading its parts in parallel."""
+    print(json.dumps(asdict(large_csv.stage_csv(spark, arguments.path, arguments.folder))))
+
+
+def _backup(spark: SparkSession, arguments: Namespace) -> None:
+    """Save the warehouse as of its last commit, while other jobs go on."""
+    print(json.dumps({"version": backup.back_up(_open(spark, arguments), arguments.folder)}))
+
+
+def _restore(spark: SparkSession, arguments: Namespace) -> None:
+    """Make a new warehouse from a backup, if the backup proves whole."""
+    backup.restore(spark, arguments.folder, arguments.warehouse)
+
+
+def _install_sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Install the tables, views, reports and name lookups in a database of the SQL catalog."""
+    lasting_sql.install(_open(spark, arguments), arguments.database)
+
+
 def _dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Store the datasets of the dashboard."""
     warehouse = _open(spark, arguments)
@@ -259,7 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact).add_argument("--tables", nargs="+", choices=_GROWING_TABLES)
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--incremental", action="store_true", help="only extend the trend table")
+    refresh.add_argument("--incremental", action="store_true", help="apply only what has changed")
     command("dashboard", _dashboard)
     report = command("report", _report)
     report.add_argument("folder", help="where to put the reports")
@@ -271,6 +318,18 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("folder", help="where to put the reports")
     day.add_argument("--date", type=date.fromisoformat, help="run date; today by default")
     command("maintain", _maintain)
+    command("figures", _figures)
+    command("bucket", _bucket).add_argument("--buckets", type=int, help="lay the copy out anew")
+    command("backup", _backup).add_argument("folder", help="new folder for the backup")
+    command("restore", _restore).add_argument("folder", help="folder of the backup")
+    command("install-sql", _install_sql).add_argument("database")
+
+    stage_csv = command("stage-csv", _stage_csv, on_warehouse=False)
+    stage_csv.add_argument("path", help="the CSV file")
+    stage_csv.add_argument("folder", help="new Parquet folder, which `load staged` can read")
+    search = command("search", _search)
+    search.add_argument("province", help="part of a province's name")
+    search.add_argument("--procedure", help="part of a procedure's name")
 
     watch = command("watch", _watch)
     watch.add_argument("job", choices=["workbooks", "staged", "events", "scores", "completeness"])
@@ -283,6 +342,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, on_warehouse=False)
     query.add_argument("name", choices=queries.catalog(), metavar="name")
     query.add_argument("data_dir", help="folder of Parquet tables")
-    for subparser in (statement, query):
+    for subparser in (search, statement, query):
         subparser.add_argument("--output", help="new Parquet folder for the rows; else a preview")
     return parser

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import VALUE
 from waitscope.operators.changes import name_trend_rows
-from waitscope.operators.quality import quality_report
 from waitscope.publishing import reports
-from waitscope.sources import workbooks
 from waitscope.sources.star import Star
 from waitscope.warehouse import Warehouse, derived, loading
 from waitscope.warehouse.tables import FACTS, QUALITY_REPORT, TRENDS
@@ -31,12 +29,12 @@ def run_day(
     """Load the new workbooks of `inbox` against the dimensions of `star`, and publish the result.
 
     Each stage commits by itself. One that fails ends the run with its error and leaves what the
-    earlier ones stored; running again loads nothing twice.
+    earlier ones stored; running again loads nothing twice. Apart from the exports, a run costs
+    only what has changed: old files are not opened, and the derived tables are not rebuilt.
     """
-    loads = loading.load_workbooks(warehouse, star, workbooks.read_folder(warehouse.spark, inbox))
+    loads = loading.load_inbox(warehouse, star, inbox)
+    derived.update(warehouse, star)
     updated = star.with_facts(warehouse.read(FACTS))
-    derived.refresh(warehouse, updated)
-    warehouse.replace({QUALITY_REPORT: quality_report(updated)})
     exports = reports.export_reports(updated, export_folder, run_date=run_date)
     return DailyRun(loads, warehouse.read(QUALITY_REPORT), exports)
 

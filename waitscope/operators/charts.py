@@ -134,8 +134,8 @@ def multi_metric_series(
     """The points of a chart with one panel per named metric, numbered in the order given."""
     panel = F.array_position(F.lit(list(metric_names)).cast("array<string>"), F.col("metric_name"))
     return (
-        star.named(years=years)
-        .where(F.col("metric_name").isin(*metric_names))
+        star.of_metrics(F.col("metric_name").isin(*metric_names))
+        .named(years=years)
         .select(
             "wait_time_id",
             panel.cast("int").alias("panel"),

@@ -20,14 +20,32 @@ MAX_REGION_LENGTH = 100
 # A result is judged as it will be stored: rounded to two decimals, halves away from zero.
 _ROUNDING_MARGIN = Decimal("0.005")
 
-# The id, the code and the name of each dimension. None may be null, and only names may repeat.
-DIMENSION_COLUMNS = {
+NOT_NULL, UNIQUE, TOO_LONG = "not_null", "unique", "too_long"
+
+# The columns of each dimension that may not be null. The first two, its id and code, are unique.
+REQUIRED_COLUMNS = {
     "dim_provinces": ("province_id", "province_code", "province_name"),
-    "dim_procedures": ("procedure_id", "procedure_code", "procedure_name"),
-    "dim_metrics": ("metric_id", "metric_code", "metric_name"),
+    "dim_procedures": ("procedure_id", "procedure_code", "procedure_name", "procedure_category"),
+    "dim_metrics": ("metric_id", "metric_code", "metric_name", "metric_type"),
     "dim_reporting_levels": ("level_id", "level_code", "level_name"),
 }
 
+# The declared widths of the dimensions' text columns, in code points.
+WIDTHS = {
+    "province_code": 3,
+    "province_name": 100,
+    "region": 50,
+    "procedure_code": 20,
+    "procedure_name": 100,
+    "procedure_category": 50,
+    "metric_code": 20,
+    "metric_name": 100,
+    "metric_type": 20,
+    "unit_of_measurement": 50,
+    "level_code": 20,
+    "level_name": 50,
+}
+
 
 class ConstraintError(ValueError):
     """A table breaks a rule on which later steps rely."""
@@ -110,26 +128,42 @@ def failing_loads(violations: DataFrame) -> DataFrame:
 
 
 def dimension_violations(star: Star) -> DataFrame:
-    """The repeated ids and codes, and the null ids, codes and names, of the four dimensions."""
-    values = {
-        table: star.table(table).selectExpr(
-            f"""stack(3,
-                '{key}', string({key}), true, '{code}', {code}, true, '{name}', {name}, false
-            ) AS (column_name, value, is_key)"""
+    """One row for each member of the four dimensions, column and rule that it breaks."""
+    breaches = {table: _member_breaches(star.table(table), table) for table in REQUIRED_COLUMNS}
+    return labelled_union("table_name", breaches)
+
+
+def require_valid_dimensions(
+    star: Star, fatal: Sequence[str] = (UNIQUE, NOT_NULL)
+) -> dict[tuple[str, str], int]:
+    """Count the breaches per table and rule. Raise `ConstraintError` if one is `fatal`."""
+    counted = dimension_violations(star).groupBy("table_name", "rule")
+    counts = sorted(counted.agg(F.count("*"), F.min("column_name")).collect())
+    for table, rule, count, column in counts:
+        if rule in fatal:
+            raise ConstraintError(f"{table} has {count} breaches of '{rule}', such as in {column}")
+    return {(table, rule): count for table, rule, count, _ in counts}
+
+
+def _member_breaches(members: DataFrame, table: str) -> DataFrame:
+    required = REQUIRED_COLUMNS[table]
+    sized = [name for name in members.columns if name in WIDTHS]
+    rules = [Rule(name, NOT_NULL, F.isnull(name)) for name in required]
+    rules += [Rule(name, TOO_LONG, F.length(name) > WIDTHS[name]) for name in sized]
+    marked = members
+    for key in required[:2]:
+        repeated = members.groupBy(key).agg(F.count(key).alias(f"{key}_uses"))
+        marked = lookup(marked, repeated.where(f"{key}_uses > 1"), [key])
+        rules.append(Rule(key, UNIQUE, F.isnotnull(f"{key}_uses")))
+    checks = (
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.col(column).cast("string").alias("found_value"),
+            F.lit(WIDTHS[column] if rule == TOO_LONG else None).cast("int").alias("max_length"),
+            is_broken.alias("is_broken"),
         )
-        for table, (key, code, name) in DIMENSION_COLUMNS.items()
-    }
-    return (
-        labelled_union("table_name", values)
-        .groupBy("table_name", "column_name", "value", "is_key")
-        .agg(F.count("*").alias("occurrences"))
-        .where("value IS NULL OR (is_key AND occurrences > 1)")
-        .drop("is_key")
+        for column, rule, is_broken in rules
     )
-
-
-def require_valid_dimensions(star: Star) -> None:
-    """Raise `ConstraintError` if `dimension_violations` finds any."""
-    if example := dimension_violations(star).first():
-        table, column, value, occurrences = example
-        raise ConstraintError(f"{table} has {occurrences} rows whose {column} is {value}")
+    checked = marked.select(F.col(required[0]).alias("member_id"), F.inline(F.array(*checks)))
+    return checked.where("is_broken").drop("is_broken")

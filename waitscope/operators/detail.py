@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.domain import COVERED_YEARS, P50, PAIR, SITE, VALUE, VOL, Years
+from waitscope.domain import COVERED_YEARS, P50, PAIR, SERIES, SITE, VALUE, VOL, Years
 from waitscope.plans.joins import lookup
 from waitscope.sources.star import Star
 
+VOLUME_COLUMNS = ("wait_time_id", *SERIES, "data_year", "region_name", VALUE, "volume_cases")
+
 
 def wait_detail(star: Star) -> DataFrame:
     """Every fact with the attributes of its four dimensions."""
@@ -89,13 +91,4 @@ def with_volume(star: Star, facts: DataFrame) -> DataFrame:
 def attach_volume(star: Star) -> DataFrame:
     """Every wait and compliance figure beside the number of cases behind it."""
     figures = star.measurements(nulls=True).where(F.col("metric_code") != VOL)
-    return with_volume(star, figures).select(
-        "wait_time_id",
-        "province_id",
-        "procedure_id",
-        "metric_id",
-        "data_year",
-        "region_name",
-        VALUE,
-        "volume_cases",
-    )
+    return with_volume(star, figures).select(*VOLUME_COLUMNS)

@@ -11,7 +11,7 @@ from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
 
 # The title of each dimension, with its table and the column of its members' names.
-_NAME_COLUMNS = {
+NAME_COLUMNS = {
     "Provinces": ("dim_provinces", "province_name"),
     "Procedures": ("dim_procedures", "procedure_name"),
     "Metrics": ("dim_metrics", "metric_name"),
@@ -72,7 +72,7 @@ def dimension_members(star: Star) -> DataFrame:
     """The name of every member of the four dimensions, one per row."""
     names = {
         title: star.table(table).select(F.col(name).alias("member_name"))
-        for title, (table, name) in _NAME_COLUMNS.items()
+        for title, (table, name) in NAME_COLUMNS.items()
     }
     return labelled_union("table_name", names)
 
@@ -81,7 +81,7 @@ def counted_members(star: Star) -> DataFrame:
     """Every member with its `position` by name and its dimension's `record_count`."""
     members = {
         title: star.table(table).select(F.col(star.table(table).columns[0]), name)
-        for title, (table, name) in _NAME_COLUMNS.items()
+        for title, (table, name) in NAME_COLUMNS.items()
     }
     counted = {
         title: rows.toDF("member_id", "member_name").withColumn(
@@ -99,7 +99,7 @@ def dimension_summary(star: Star) -> DataFrame:
     millions of rows, read `counted_members` instead.
     """
     # One nameless row per dimension keeps an empty dimension in the result.
-    titles = F.explode(F.lit([*_NAME_COLUMNS])).alias("table_name")
+    titles = F.explode(F.lit([*NAME_COLUMNS])).alias("table_name")
     placeholders = star.provinces.sparkSession.range(1).select(titles)
     return (
         dimension_members(star)

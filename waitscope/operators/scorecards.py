@@ -91,8 +91,8 @@ def regional_performance(star: Star) -> DataFrame:
 def cancer_surgery_waits(star: Star) -> DataFrame:
     """The four metrics of each cancer surgery, province and year, with the wait graded."""
     return (
-        star.named()
-        .where(F.col("procedure_category") == CANCER_CATEGORY)
+        star.of_procedures(F.col("procedure_category") == CANCER_CATEGORY)
+        .named()
         .groupBy(*PAIR, "data_year")
         .agg(
             greatest_of(P50).alias("median_wait_days"),
@@ -182,7 +182,12 @@ def province_scorecard(star: Star, year: int = REPORT_YEAR) -> DataFrame:
 
 def dashboard_summary(star: Star) -> DataFrame:
     """The five headline figures of the dashboard, as text with a unit."""
-    return _headline_figures(star).selectExpr(
+    return summary_cards(_headline_figures(star))
+
+
+def summary_cards(figures: DataFrame) -> DataFrame:
+    """The rows of `dashboard_summary`, from one row that holds the five figures as numbers."""
+    return figures.selectExpr(
         """stack(5,
             'Total Procedures Tracked', string(procedures), 'procedures',
             'Provinces Reporting', string(provinces), 'provinces',

@@ -40,10 +40,14 @@ _SERIES = ", ".join(SERIES)
 _ORDER = ", ".join(changes.FACT_ORDER)
 
 
+def like_pattern(search: str) -> str:
+    """The pattern with which LIKE does what `functions.text.contains` does, for a SQL argument."""
+    return rf"'%' || replace(lower({search}), '\\', '\\\\') || '%'"
+
+
 def _searched(name: str) -> str:
-    """The SQL form of `functions.text.contains`, for the optional argument of a name column."""
-    pattern = rf"'%' || replace(lower(p_{name}), '\\', '\\\\') || '%'"
-    return f"(p_{name} IS NULL OR lower({name}) LIKE {pattern})"
+    """Whether a name column contains its optional argument."""
+    return f"(p_{name} IS NULL OR lower({name}) LIKE {like_pattern(f'p_{name}')})"
 
 
 # The years must be cut before predecessors are found, so this report cannot be a filter on a
@@ -111,7 +115,7 @@ _QUALITY_REPORT = """
 sp_data_quality_report() RETURNS TABLE RETURN
 SELECT * FROM all_metric_quality ORDER BY metric_name"""
 
-_REPORTS = (
+REPORTS = (
     _YEARLY_CHANGES,
     _PROVINCIAL_COMPARISON,
     _REGIONAL_COMPARISON,
@@ -159,7 +163,7 @@ def register_reports(star: Star) -> None:
             "all_metric_quality": quality.quality_report(star),
         }
     )
-    for definition in _REPORTS:
+    for definition in REPORTS:
         star.facts.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 

@@ -26,6 +26,7 @@ from waitscope.queries import (
     publishing,
     quality,
     scorecards,
+    stored,
     streams,
     trends,
 )
@@ -35,6 +36,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = (
     deliveries,
     loads,
+    stored,
     streams,
     quality,
     facts,

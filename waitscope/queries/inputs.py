@@ -4,11 +4,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitscope import schemas
 from waitscope.plans.resources import spread, work_folder
 from waitscope.sources import archive, workbooks
 from waitscope.sources.staged import read_staged_rows
+from waitscope.sources.star import Star
 from waitscope.sources.tables import read_table, table_path
-from waitscope.warehouse import Warehouse
+from waitscope.warehouse import Warehouse, provisioning
+from waitscope.warehouse.tables import FACTS, Table
 
 
 class Inbox(NamedTuple):
@@ -44,3 +47,15 @@ def unpack_workbooks(spark: SparkSession, data_dir: str) -> Inbox:
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the session's shared folder."""
     return Warehouse(spark, work_folder(spark, "warehouse"))
+
+
+def warehouse_with(spark: SparkSession, star: Star, *tables: Table) -> Warehouse:
+    """A new warehouse that holds copies of some tables of a star."""
+    warehouse = new_warehouse(spark)
+    warehouse.add(provisioning.copies(star, *tables))
+    return warehouse
+
+
+def append_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Add facts as they are, without a load."""
+    warehouse.add({FACTS: schemas.pad(facts, FACTS.columns)})

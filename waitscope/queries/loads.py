@@ -16,7 +16,6 @@ from waitscope.publishing import sql
 from waitscope.queries import inputs, shared_sql
 from waitscope.queries.shared_sql import WITH_PENDING, WITH_STAGED, three_points
 from waitscope.queries.trends import ROLLING_TRENDS_SQL
-from waitscope.sources import workbooks
 from waitscope.sources.star import Star
 from waitscope.warehouse import Warehouse, derived, loading, maintenance, provisioning, upkeep
 from waitscope.warehouse.store import Staged
@@ -88,7 +87,7 @@ def table_scan(
           AND metric_id IN (SELECT metric_id FROM {metrics} WHERE metric_name = :metric_name)
         """,
         args={"first_year": years[0], "last_year": years[1], "metric_name": metric_name},
-        facts=_warehouse_with(spark, star, FACTS).read(FACTS).select(*schemas.FACTS),
+        facts=inputs.warehouse_with(spark, star, FACTS).read(FACTS).select(*schemas.FACTS),
         metrics=star.metrics,
     )
 
@@ -102,15 +101,15 @@ WHERE data_year BETWEEN 2020 AND 2023 AND metric_name = '% Meeting Benchmark'
 def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder of workbooks, each all or nothing, and return each file's audited outcome."""
     warehouse = inputs.new_warehouse(spark)
-    files = workbooks.read_folder(spark, inputs.unpack_workbooks(spark, data_dir).folder)
-    loading.load_workbooks(warehouse, Star.from_parquet(spark, data_dir), files)
+    inbox = inputs.unpack_workbooks(spark, data_dir)
+    loading.load_inbox(warehouse, Star.from_parquet(spark, data_dir), inbox.folder)
     return warehouse.read(AUDIT).select("source_file", "load_status", *loading.RECORD_COUNTS)
 
 
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run on top of the stored history; returns totals of the stored facts and trends."""
     star = Star.from_parquet(spark, data_dir)
-    warehouse = _warehouse_with(spark, star, FACTS, AUDIT)
+    warehouse = inputs.warehouse_with(spark, star, FACTS, AUDIT)
     inbox = inputs.unpack_workbooks(spark, data_dir)
     daily.run_day(warehouse, star, inbox.folder, work_folder(spark, "exports"))
     return daily.control_totals(warehouse, star)
@@ -147,7 +146,7 @@ SELECT source_file, source_row, outcome FROM judged WHERE outcome NOT IN ('blank
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending loads to the facts and return control totals per province and year."""
     star = Star.from_parquet(spark, data_dir)
-    warehouse = _warehouse_with(spark, star, FACTS)
+    warehouse = inputs.warehouse_with(spark, star, FACTS)
     loading.load_prepared_facts(warehouse, star, inputs.pending_facts(spark, data_dir))
     return (
         warehouse.read(FACTS)
@@ -232,7 +231,7 @@ FROM runs
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending loads into the facts by cell and return what became of each cell."""
     star = Star.from_parquet(spark, data_dir)
-    warehouse = _warehouse_with(spark, star, FACTS)
+    warehouse = inputs.warehouse_with(spark, star, FACTS)
     pending = inputs.pending_facts(spark, data_dir)
     merged = maintenance.merge_prepared_facts(warehouse, star, pending)
     return merged.select(*CELL, VALUE, "data_quality_flag", "previous_result", "action")
@@ -287,7 +286,7 @@ def warehouse_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.from_parquet(spark, data_dir)
     file_rows = min(star.facts.count() // _SMALL_FILES + 1, _SMALL_FILE_ROWS)
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
-        warehouse = _warehouse_with(spark, star, FACTS)
+        warehouse = inputs.warehouse_with(spark, star, FACTS)
     upkeep.maintain(warehouse)
     return warehouse.read(FACT_STATISTICS)
 
@@ -307,7 +306,7 @@ WAREHOUSE_MAINTENANCE_SQL = " UNION ALL ".join(
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the start and end notices to a stored audit table and return that table."""
     star = Star.from_parquet(spark, data_dir)
-    warehouse = _warehouse_with(spark, star, AUDIT)
+    warehouse = inputs.warehouse_with(spark, star, AUDIT)
     maintenance.apply_load_events(warehouse, star.table("load_events"))
     return warehouse.read(AUDIT).select(*schemas.AUDIT)
 
@@ -339,7 +338,7 @@ FROM opened o JOIN ends e USING (load_id)
 def refresh_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored trend table and headline figures, and return totals of the former."""
     star = Star.from_parquet(spark, data_dir)
-    warehouse = _warehouse_with(spark, star, AUDIT)
+    warehouse = inputs.warehouse_with(spark, star, AUDIT)
     derived.refresh(warehouse, star)
     return (
         changes.name_trend_rows(star, warehouse.read(TRENDS))
@@ -367,8 +366,10 @@ def incremental_trend_refresh(
     star = Star.from_parquet(spark, data_dir)
     known_then = F.isnull("created_at") | (F.col("created_at") < clock.timestamp(since))
     warehouse = inputs.new_warehouse(spark)
-    derived.update_trends(warehouse, star.with_facts(star.facts.where(known_then)))
-    return derived.update_trends(warehouse, star).selectExpr(
+    inputs.append_facts(warehouse, star.facts.where(known_then))
+    derived.update(warehouse, star)
+    inputs.append_facts(warehouse, star.facts.where(~known_then))
+    return derived.update(warehouse, star).selectExpr(
         "wait_time_id",
         "change_kind",
         *SERIES,
@@ -393,12 +394,6 @@ WHERE p.data_year IS NULL OR p.previous_year_value IS DISTINCT FROM n.previous_y
 """
 
 
-def _warehouse_with(spark: SparkSession, star: Star, *tables: Table) -> Warehouse:
-    warehouse = inputs.new_warehouse(spark)
-    warehouse.add(provisioning.copies(star, *tables))
-    return warehouse
-
-
 def _with_staged_rows_loaded(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
     star = Star.from_parquet(spark, data_dir)

@@ -3,15 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitscope.domain import TREND_YEARS, Years
-from waitscope.plans.resources import work_folder
-from waitscope.publishing import dashboard, reports, sql
+from waitscope.functions.text import null_if_missing, trimmed
+from waitscope.plans.resources import separate_session, work_folder
+from waitscope.publishing import dashboard, lasting_sql, reports, sql
 from waitscope.queries import inputs
 from waitscope.queries.compliance import BENCHMARK_ANALYSIS_SQL
-from waitscope.queries.shared_sql import WITH_FACTS, fits, rounded
+from waitscope.queries.shared_sql import WITH_FACTS, WITH_STAGED, fits, rounded
 from waitscope.queries.trends import STEP_CHANGES
 from waitscope.sources.star import Star
+from waitscope.warehouse import catalog, derived, provisioning
 
 
 def report_provincial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +193,80 @@ def _export(
 ) -> dict[str, reports.Export]:
     star = Star.from_parquet(spark, data_dir)
     return reports.export_reports(star, work_folder(spark, "exports"), report_type, run_date)
+
+
+_TYPED_NAMES = {
+    "province_text": "province_territory",
+    "procedure_text": "indicator_name",
+    "metric_text": "metric",
+}
+
+_HOLDINGS = """
+WITH found AS (
+    SELECT *, get_province_id(province_text) AS province_id,
+           get_procedure_id(procedure_text) AS procedure_id, get_metric_id(metric_text) AS metric_id
+    FROM typed_series
+), held AS (
+    SELECT province_code, procedure_name, metric_name, count(*) AS facts
+    FROM v_wait_times_detail GROUP BY ALL
+)
+SELECT province_text, procedure_text, metric_text, row_count, province_id, procedure_id, metric_id,
+       coalesce(facts, 0) AS stored_facts, data_completeness_pct AS metric_completeness_pct
+FROM found
+LEFT JOIN dim_provinces USING (province_id)
+LEFT JOIN dim_procedures USING (procedure_id)
+LEFT JOIN dim_metrics USING (metric_id)
+LEFT JOIN held USING (province_code, procedure_name, metric_name)
+LEFT JOIN sp_data_quality_report() USING (metric_name)
+"""
+
+
+def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install lasting SQL objects; from another session, ask what is stored for each typed series."""
+    warehouse = inputs.new_warehouse(spark)
+    provisioning.set_up(warehouse, Star.from_parquet(spark, data_dir))
+    derived.refresh(warehouse, warehouse.star())
+    database = catalog.own_database(warehouse)
+    lasting_sql.install(warehouse, database)
+
+    texts = (
+        F.nullif(trimmed(null_if_missing(F.col(cell))), F.lit("")).alias(name)
+        for name, cell in _TYPED_NAMES.items()
+    )
+    typed = inputs.staged_rows(spark, data_dir).groupBy(*texts).agg(F.count("*").alias("row_count"))
+    typed.write.saveAsTable(f"{database}.typed_series", path=work_folder(spark, "typed-series"))
+
+    analyst = separate_session(spark)
+    analyst.sql(f"USE {database}")
+    return analyst.sql(_HOLDINGS)
+
+
+def _lowest_fitting(member: str, test: str) -> str:
+    return f"""(SELECT min({member}_id) FROM dim_{member}s
+                WHERE lower({member}_name) {test.format(f"lower({member}_text)")})"""
+
+
+SQL_CATALOG_SQL = f"""{WITH_STAGED}
+, series AS (
+    SELECT nullif(province_name, '') AS province_text, nullif(procedure_name, '') AS procedure_text,
+           nullif(metric_name, '') AS metric_text, count(*) AS row_count
+    FROM typed GROUP BY ALL
+), found AS (
+    SELECT *, coalesce({_lowest_fitting("province", "= {}")},
+                       {_lowest_fitting("province", "LIKE '%' || {} || '%'")}) AS province_id,
+           {_lowest_fitting("procedure", "= {}")} AS procedure_id,
+           {_lowest_fitting("metric", "= {}")} AS metric_id
+    FROM series
+), held AS (
+    SELECT province_id, procedure_name, metric_name, count(*) AS facts
+    FROM fact_wait_times JOIN dim_procedures USING (procedure_id) JOIN dim_metrics USING (metric_id)
+    WHERE reporting_level_id IN (SELECT level_id FROM dim_reporting_levels) GROUP BY ALL
+), completeness AS (
+    SELECT metric_name, {rounded("100 * count(indicator_result)", "count(*)", 1, 4)} AS percentage
+    FROM fact_wait_times JOIN dim_metrics USING (metric_id) GROUP BY metric_name
+)
+SELECT found.*, coalesce(facts, 0) AS stored_facts, percentage AS metric_completeness_pct
+FROM found LEFT JOIN dim_procedures USING (procedure_id) LEFT JOIN dim_metrics USING (metric_id)
+LEFT JOIN held USING (province_id, procedure_name, metric_name)
+LEFT JOIN completeness USING (metric_name)
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitscope.operators import audit, quality, sketches
+from waitscope.operators import audit, constraints, quality, sketches
 from waitscope.queries.shared_sql import WITH_FACTS, rounded
+from waitscope.schemas import INPUT_TABLES
 from waitscope.sources.star import Star
 
 _COMPLETENESS = rounded("100 * count(indicator_result)", "count(*)", 1, precision=4)
@@ -120,3 +121,27 @@ SELECT date_trunc('week', load_timestamp)::DATE AS week_start,
        max(load_duration_seconds) AS max_seconds
 FROM loads GROUP BY week_start, load_kind
 """
+
+
+def dimension_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every breach of the dimensions' declared widths, required columns and unique keys."""
+    return constraints.dimension_violations(Star.from_parquet(spark, data_dir))
+
+
+_MEMBER_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {required[0]} AS member_id, '{name}' AS column_name,
+           {name}::VARCHAR AS found_value, {constraints.WIDTHS.get(name, "NULL")}::INTEGER AS width,
+           {name in required} AND {name} IS NULL AS not_null, length(found_value) > width too_long,
+           {name in required[:2]} AND count({name}) OVER (PARTITION BY {name}) > 1 AS "unique"
+    FROM {table}"""
+    for table, required in constraints.REQUIRED_COLUMNS.items()
+    for name in INPUT_TABLES[table]
+)
+
+DIMENSION_VIOLATIONS_SQL = f"""
+SELECT table_name, member_id, column_name, rule, found_value,
+       if(rule = 'too_long', width, NULL) AS max_length
+FROM (UNPIVOT ({_MEMBER_VALUES}) ON not_null, too_long, "unique" INTO NAME rule VALUE is_broken)
+WHERE is_broken
+"""

@@ -1,7 +1,6 @@
 """Restoring archived deliveries, which are kept as rows of a table, to a folder of files."""
 
 import re
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -11,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.sources.files import Folder
-
-# A file whose name starts like this is still being written.
-UPLOAD_PREFIX = "_upload"
+from waitscope.sources.inbox import draft_name
 
 # A name that some file system would hide or reject is percent-encoded behind this mark.
 _ENCODED_MARK = "%%"
@@ -34,7 +31,7 @@ def unpack(archive: DataFrame, folder: str) -> int:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
-                draft = f"{root}/{UPLOAD_PREFIX}-{uuid.uuid4().hex}"
+                draft = f"{root}/{draft_name()}"
                 with files.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_py())
                 files.move(draft, f"{root}/{_stored_name(name.as_py())}")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +14,38 @@ from waitscope.functions.text import contains
 from waitscope.plans.joins import broadcast_catalog, lookup
 from waitscope.sources.tables import read_table
 
-# A choice of more procedures than this is applied by the join alone.
+# A choice of more members than this is applied by the join alone.
 _PUSHED_IDS = 1000
 
 
+def among(members: DataFrame) -> Column:
+    """A filter that keeps at least the rows whose id is in the one column of `members`.
+
+    The ids are looked up at once, because unlike a join, a list of them reaches the Parquet reader.
+    If they are too many, it keeps every row, so the caller must still join.
+    """
+    ids = [member for (member,) in members.take(_PUSHED_IDS + 1)]
+    return F.col(members.columns[0]).isin(ids) if len(ids) <= _PUSHED_IDS else F.lit(True)
+
+
 class Star:
     """The tables that the operators read, each opened when it is first used.
 
     Procedures, metrics, levels and targets are short catalogs and are broadcast after a check
     of their size. Provinces grow with the data and are never forced into a broadcast. Every
-    `join_*` method is an inner join: a fact without its dimension row is left out.
+    `join_*` method is an inner join: a fact without its dimension row is left out. A store that
+    knows the latest year without reading the facts offers it as `find_latest_year`.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], national_name: str = NATIONAL_NAME):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        national_name: str = NATIONAL_NAME,
+        find_latest_year: Callable[[], int | None] | None = None,
+    ):
         self.table = cache(open_table)
         self.national_name = national_name
+        self._find_latest_year = find_latest_year
 
     @classmethod
     def from_parquet(
@@ -80,16 +98,19 @@ class Star:
         return self.with_facts(self.join_levels(self.facts, *level_names).drop("level_name"))
 
     def of_procedures(self, condition: Column) -> Star:
-        """The star with only the procedures that meet a condition, and only their facts.
+        """The star with only the procedures that meet a condition, and only their facts."""
+        return self._narrowed("dim_procedures", "procedure_id", condition)
 
-        The ids are looked up at once, because a list of them reaches the Parquet reader.
-        """
-        chosen = {"dim_procedures": self.procedures.where(condition)}
-        ids = chosen["dim_procedures"].select("procedure_id").take(_PUSHED_IDS + 1)
-        if len(ids) <= _PUSHED_IDS:
-            is_chosen = F.col("procedure_id").isin([row.procedure_id for row in ids])
-            chosen["fact_wait_times"] = self.facts.where(is_chosen)
-        return self._replacing(chosen)
+    def of_metrics(self, condition: Column) -> Star:
+        """The star with only the metrics that meet a condition, and only their facts."""
+        return self._narrowed("dim_metrics", "metric_id", condition)
+
+    def searching_provinces(self, search: str | None) -> Star:
+        """The star with only the provinces whose name contains a search; all without one."""
+        if search is None:
+            return self
+        is_found = contains("province_name", F.lit(search))
+        return self._narrowed("dim_provinces", "province_id", is_found)
 
     def searching_procedures(self, search: str | None) -> Star:
         """`of_procedures` for the names that contain a search, ignoring case; all without one."""
@@ -102,7 +123,9 @@ class Star:
         return F.col("province_name") == self.national_name
 
     def latest_year(self) -> Column:
-        """The greatest year of the whole fact table, as a scalar subquery."""
+        """The greatest year of the whole fact table, as a literal or a scalar subquery."""
+        if self._find_latest_year:
+            return F.lit(self._find_latest_year()).cast("int")
         return self.facts.agg(F.max("data_year")).scalar()
 
     def metric_id(self, code: str) -> Column:
@@ -121,9 +144,10 @@ class Star:
         if years is not None:
             first, last = (years, years) if isinstance(years, int) else years
             facts = facts.where(F.col("data_year").between(first, last))
-        if len(metrics) == 1:
+        if metrics:
             # Unlike a join, a comparison with a scalar reaches the Parquet reader.
-            facts = facts.where(F.col("metric_id") == self.metric_id(metrics[0]))
+            is_metric = (F.col("metric_id") == self.metric_id(code) for code in metrics)
+            facts = facts.where(reduce(or_, is_metric))
         return self.join_metrics(facts, *metrics)
 
     def named(
@@ -140,9 +164,9 @@ class Star:
         `province` and `procedure` keep the names that contain them, ignoring case. The
         national total is left out unless `national` is set.
         """
-        star = self.searching_procedures(procedure)
+        star = self.searching_procedures(procedure).searching_provinces(province)
         facts = star.join_procedures(star.measurements(*metrics, years=years, nulls=nulls))
-        return star.join_provinces(facts, search=province, national=national)
+        return star.join_provinces(facts, national=national)
 
     def join_provinces(
         self, rows: DataFrame, *, search: str | None = None, national: bool = False
@@ -184,6 +208,11 @@ class Star:
         """Add `target_days` to rows that have a `procedure_name`."""
         return rows.join(broadcast_catalog(self.targets), "procedure_name")
 
+    def _narrowed(self, dimension: str, key: str, condition: Column) -> Star:
+        members = self.table(dimension).where(condition)
+        facts = self.facts.where(among(members.select(key)))
+        return self._replacing({dimension: members, "fact_wait_times": facts})
+
     def _replacing(self, tables: dict[str, DataFrame]) -> Star:
         return Star(
             lambda name: tables[name] if name in tables else self.table(name), self.national_name

@@ -2,25 +2,21 @@
 
 A workbook cannot be split, so each is decoded by one task and the work spreads over files. The
 format limits a sheet to about a million rows, which bounds what a task holds at a time.
-
-Every file of a folder is a delivery, whatever its age, size or name, with one exception: give a
-file a name that starts with `_upload` while it is being written, and rename it when it is whole.
+`sources.inbox` says which files of a folder count as deliveries.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waitscope.functions.text import WHITE_SPACE, null_if_missing
 from waitscope.schemas import SHEET_CELLS, SHEET_HEADERS
-from waitscope.sources import xlsx
-from waitscope.sources.archive import UPLOAD_PREFIX, delivered_name
-from waitscope.sources.files import ANY_FILE_AGE, Folder
+from waitscope.sources import inbox, xlsx
+from waitscope.sources.archive import delivered_name
+from waitscope.sources.files import Folder
 
 DATA_SHEET = "Wait times 2008 to 2023"
 HEADER_ROW = 3
@@ -30,15 +26,7 @@ UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 MISSING_COLUMNS = "missing_columns"
 
-# Decoding costs far more than opening, so a scan's tasks should get equal and few bytes.
-SCAN_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.files.openCostInBytes": "1k",
-}
-
-# Unfinished uploads, and the markers and checksums that Hadoop leaves in a folder.
-_NO_DELIVERY = re.compile(rf"{UPLOAD_PREFIX}.*|_SUCCESS|\..*\.crc")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_REGISTERED = "spark.waitscope.inboxRegistered"
 _LINE_SCHEMA = pa.schema(
     {
         "source_file": pa.string(),
@@ -55,45 +43,32 @@ _LINES_PER_BATCH = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `source_file` and `file_bytes` of every file in a folder."""
-    scan = spark.read.format("binaryFile").load(folder)
-    return _named_content(scan).unionByName(overlooked_files(spark, folder))
-
+    """The `source_file` and `file_bytes` of every delivery in a folder."""
+    return _named_content(spark.read.load(**_source_options(spark, folder)))
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files of a folder as they arrive, except those that `overlooked_files` lists."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _named_content(reader.load(folder))
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name`, `size` and `modified_ns` of every delivery in a folder. No file is opened."""
+    return spark.read.load(**_source_options(spark, folder), content=False).select(*inbox.IDENTITY)
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's sources skip without notice: empty ones, and `_name` or `.name`.
 
-    One task lists the folder and passes on only their paths, which are then read in parallel.
-    """
-    uri = Folder(spark, folder).arrow_uri
-
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        is_folder = files.get_file_info(root).type == FileType.Directory
-        paths = [
-            entry.path
-            for entry in files.get_file_info(FileSelector(root) if is_folder else [root])
-            if entry.is_file and (entry.size == 0 or entry.base_name[0] in "_.")
-            if not _NO_DELIVERY.fullmatch(entry.base_name)
-        ]
-        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+def read_listed(listed: DataFrame, folder: str, total_bytes: int) -> DataFrame:
+    """`read_folder` for some of the rows of `list_folder`, whose sizes add up to `total_bytes`."""
+    uri = Folder(listed.sparkSession, folder).arrow_uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = FileSystem.from_uri(uri)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with files.open_input_file(path) as file:
-                yield pa.record_batch({"name": [path.split("/")[-1]], "file_bytes": [file.read()]})
+        files = (file for batch in batches for file in zip(*batch.to_pydict().values()))
+        return inbox.read_files(uri, files)
+
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    dealt = listed.select(*inbox.IDENTITY).repartition(max(cores, total_bytes // inbox.TASK_BYTES))
+    return _named_content(dealt.mapInArrow(read, from_arrow_schema(inbox.SCHEMA)))
+
 
-    paths = spark.range(0, 1, numPartitions=1).mapInArrow(find, "path string").repartition("path")
-    contents = paths.mapInArrow(read, "name string, file_bytes binary")
-    return contents.select(delivered_name(F.col("name")).alias("source_file"), "file_bytes")
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int, ledger: str) -> DataFrame:
+    """The rows of `read_folder` as the files arrive. The folder `ledger` records the batches."""
+    options = {"files_per_batch": files_per_batch, "ledger": Folder(spark, ledger).arrow_uri}
+    return _named_content(spark.readStream.load(**_source_options(spark, folder), **options))
 
 
 def checksum() -> Column:
@@ -138,13 +113,16 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return unread.selectExpr("source_file", "problem", "problem_detail AS reason")
 
 
-def _named_content(scan: DataFrame) -> DataFrame:
-    return scan.select(_source_file(F.col("_metadata.file_path")), F.expr("content AS file_bytes"))
+def _source_options(spark: SparkSession, folder: str) -> dict:
+    if not spark.conf.get(_REGISTERED, None):
+        spark.dataSource.register(inbox.InboxSource)
+        spark.conf.set(_REGISTERED, "true")
+    uri, cores = Folder(spark, folder).arrow_uri, spark.sparkContext.defaultParallelism
+    return {"format": inbox.FORMAT, "path": uri, "least_tasks": cores}
 
 
-def _source_file(uri: Column) -> Column:
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return delivered_name(F.url_decode(encoded)).alias("source_file")
+def _named_content(files: DataFrame) -> DataFrame:
+    return files.select(delivered_name(F.col("name")).alias("source_file"), "file_bytes")
 
 
 def _sheet_lines(content: bytes, sheet_name: str, all_cells: bool) -> Iterator[tuple]:

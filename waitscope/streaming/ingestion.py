@@ -1,48 +1,40 @@
 """Loading deliveries as they arrive."""
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waitscope.functions import clock
 from waitscope.operators import intake
-from waitscope.plans.resources import configured
 from waitscope.sources import workbooks
 from waitscope.sources.star import Star
 from waitscope.streaming import runner
 from waitscope.warehouse import Warehouse, loading
 from waitscope.warehouse.tables import FACTS, REJECTED_ROWS, Table
 
-SWEEP_SECONDS = 600
-
 
 def watch_workbooks(
     warehouse: Warehouse, star: Star, folder: str, files_per_batch: int, interval: str | None = None
 ) -> StreamingQuery:
     """Load each workbook that appears in a folder, audited and all or nothing.
 
-    A repeated batch does no harm, because finished loads are skipped. Empty and hidden files
-    start no batch, so they are swept up at the start, and again with the first batch after every
-    `SWEEP_SECONDS`.
+    A repeated batch does no harm, because finished loads are skipped. Without an `interval`, the
+    call returns once every waiting file is loaded, and the stream has then stopped.
     """
-    spark, swept_at = warehouse.spark, 0.0
-
-    def sweep() -> None:
-        nonlocal swept_at
-        loading.load_workbooks(warehouse, star, workbooks.overlooked_files(spark, folder))
-        swept_at = time.monotonic()
 
     def load_batch(files: DataFrame, _: int) -> None:
         loading.load_workbooks(warehouse, star, files)
-        if time.monotonic() - swept_at > SWEEP_SECONDS:
-            sweep()
 
-    files = workbooks.stream_folder(spark, folder, files_per_batch)
-    sweep()
-    with configured(spark, workbooks.SCAN_SETTINGS):
-        return runner.start(warehouse, "workbooks", files, load_batch, interval)
+    ledger = warehouse.folder.path("_streams/inbox-ledger")
+    files = workbooks.stream_folder(warehouse.spark, folder, files_per_batch, ledger)
+    stream = runner.start(warehouse, "inbox", files, load_batch, interval or "0 seconds")
+    if not interval:
+        # Spark's own trigger for this would stop a Python source after its first batch.
+        try:
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    return stream
 
 
 def watch_staged_rows(

@@ -25,7 +25,8 @@ from waitscope.plans.resources import concurrently
 from waitscope.sources.files import Folder
 from waitscope.sources.star import Star
 from waitscope.sources.tables import literal_table
-from waitscope.warehouse.tables import STAR, Table
+from waitscope.warehouse import catalog
+from waitscope.warehouse.tables import FACTS, STAR, Table
 
 Staged = dict[Table, str]
 """Batches that are written but not yet visible."""
@@ -33,10 +34,21 @@ Staged = dict[Table, str]
 Properties = Mapping[str, object]
 """Small JSON values that are committed together with the data, such as a job's progress."""
 
+YearParts = dict[int, list[str]]
+"""By year, folders under a table."""
+
 NATIONAL_NAME_PROPERTY = "national_name"
 
 _COMMITS = "_commits"
 
+# A reader skips a page by its range of provinces, and a row group also by its Bloom filter, which
+# Parquet writes when the ids are too many for a dictionary.
+_SKIPPING_OPTIONS = {
+    "parquet.page.row.count.limit": "1024",
+    "parquet.bloom.filter.enabled#province_id": "true",
+    "parquet.bloom.filter.expected.ndv#province_id": "100000",
+}
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer changed the warehouse first. Open it again and repeat the job."""
@@ -46,22 +58,28 @@ class Warehouse:
     """A warehouse as it was when it was opened, plus the changes made through this object.
 
     Any number of processes may read a warehouse, but only one may write to it at a time. Its
-    threads may share this object as long as none replaces a table that another adds to.
+    threads may share this object as long as none replaces a table that another adds to. With a
+    `state`, it is opened as of that commit instead of the last one.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: dict | None = None):
         self.spark = spark
         self.root = root
         self.folder = Folder(spark, root)
         self._lock = threading.Lock()
-        self._state = {"version": 0, "batches": {}, "properties": {}}
-        if latest := self.folder.last_name(f"{_COMMITS}/*.json"):
+        self._state = state or {"version": 0, "batches": {}, "properties": {}}
+        if not state and (latest := self.folder.last_name(f"{_COMMITS}/*.json")):
             self._state = json.loads(self.folder.read_text(f"{_COMMITS}/{latest}"))
 
     def reopen(self) -> "Warehouse":
         """The same warehouse with everything that anyone has committed by now."""
         return Warehouse(self.spark, self.root)
 
+    @property
+    def state(self) -> dict:
+        """The content of the commit at which this object stands."""
+        return self._state
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -75,7 +93,7 @@ class Warehouse:
         """The visible batches of a table, oldest first."""
         return self._state["batches"].get(table.name, [])
 
-    def year_parts(self, table: Table, staged: Staged | None = None) -> dict[int, list[str]]:
+    def year_parts(self, table: Table, staged: Staged | None = None) -> YearParts:
         """By year, the folders under a table that hold its visible rows, or its `staged` ones."""
         parts = defaultdict(list)
         for batch in [staged[table]] if staged else self.batches(table):
@@ -87,13 +105,21 @@ class Warehouse:
     def star(self) -> Star:
         """The stored facts and dimensions, for the operators."""
         national_name = self.properties.get(NATIONAL_NAME_PROPERTY, NATIONAL_NAME)
-        batches = {name: self.batches(table) for name, table in STAR.items()}
-        return Star(lambda name: self._current_rows(STAR[name], batches[name]), national_name)
+        snapshot = Warehouse(self.spark, self.root, self._state)
+        return Star(
+            lambda name: snapshot.read(STAR[name]),
+            national_name,
+            lambda: max(snapshot.year_parts(FACTS), default=None),
+        )
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table. A declared table that was never written is empty."""
         return self._current_rows(table, self.batches(table))
 
+    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of the `year_parts` of a table without a key."""
+        return self._current_rows(table, parts)
+
     def read_staged(self, table: Table, staged: Staged) -> DataFrame:
         """The rows of a batch that is not committed yet, for the job that wrote it."""
         return self._current_rows(table, [staged[table]])
@@ -114,13 +140,17 @@ class Warehouse:
         if scattered:
             self.replace(scattered)
 
+    def visible_folders(self) -> list[str]:
+        """The folders that hold the visible rows of all tables, below the warehouse's own."""
+        batches = self._state["batches"]
+        return [f"{name}/batch={batch}" for name in batches for batch in batches[name]]
+
     def unused_batches(self) -> list[str]:
         """The folders of batches, or of their years, that were replaced or never committed.
 
         They can be deleted once no job that began before this call is still running.
         """
-        batches = self._state["batches"]
-        in_use = {self._batch_path(name, batch) for name in batches for batch in batches[name]}
+        in_use = {self.folder.path(name) for name in self.visible_folders()}
         in_part = {path.rpartition("/data_year=")[0] for path in in_use}
         years = self.folder.paths("*/batch=*/data_year=*")
         folders = [path for path in self.folder.paths("*/batch=*") if path not in in_part]
@@ -139,19 +169,23 @@ class Warehouse:
         properties: Properties | None = None,
         *,
         replacing_years: Collection[Table] = (),
+        emptied_years: Collection[int] = (),
     ) -> None:
         """Make staged batches visible, beside their tables' batches or `replacing` them.
 
         In a table of `replacing_years`, which must have no key, the batch replaces only the years
-        that it has rows for.
+        that it has rows for. Staged tables `by_year` also lose the earlier rows of `emptied_years`.
         """
         with self._lock:
             batches = dict(self._state["batches"])
             for table, batch in staged.items():
                 earlier = [] if table in replacing else self.batches(table)
+                gone = {*emptied_years} if table.by_year else set()
                 if table in replacing_years:
-                    parts, new_years = self.year_parts(table), self.year_parts(table, staged)
-                    earlier = sorted(p for year in parts.keys() - new_years for p in parts[year])
+                    gone |= self.year_parts(table, staged).keys()
+                if gone:
+                    parts = self.year_parts(table)
+                    earlier = sorted(part for year in parts.keys() - gone for part in parts[year])
                 batches[table.name] = [*earlier, batch]
             version = self.version + 1
             state = {
@@ -164,17 +198,28 @@ class Warehouse:
             except FileExistsError as error:
                 raise ConcurrentChangeError(f"Another writer has committed {error}") from error
             self._state = state
+            catalog.follow_commit(self)
+
+    def new_batch(self) -> str:
+        """The name for a batch of the next commit."""
+        return f"{self.version + 1:012d}-{uuid.uuid4().hex}"
+
+    def path(self, table: Table, batch: str) -> str:
+        """The folder of a batch, or of one of its years."""
+        return self.folder.path(f"{table.name}/batch={batch}")
 
     def _write_batch(self, table: Table, rows: DataFrame) -> str:
-        batch = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
+        batch = self.new_batch()
         if table.columns:
             rows = schemas.conform(rows, table.columns)
+        writer = rows.write
         if table.by_year:
-            # Rebalancing gathers each year into few files, yet splits a large year over tasks.
-            rows = rows.hint("rebalance", "data_year")
-            rows = rows.sortWithinPartitions("data_year", "metric_id", "procedure_id")
-        folders = ["data_year"] if table.by_year else None
-        rows.write.parquet(self._batch_path(table.name, batch), partitionBy=folders)
+            # The hash lets the ranges cut through a province, however large it is.
+            ranged = rows.repartitionByRange("data_year", "province_id", F.hash(*rows.columns))
+            order = ("data_year", "metric_id", "province_id", "procedure_id")
+            writer = ranged.sortWithinPartitions(*order).write.partitionBy("data_year")
+            writer = writer.options(**_SKIPPING_OPTIONS)
+        writer.parquet(self.path(table, batch))
         return batch
 
     def _current_rows(self, table: Table, batches: Sequence[str]) -> DataFrame:
@@ -190,15 +235,13 @@ class Warehouse:
         content = F.struct(*(column for column in base.columns if column not in table.key))
         newest = later.groupBy(*table.key).agg(F.max_by(content, "batch").alias("content"))
         untouched = base.join(later, [*table.key], "left_anti")
-        return untouched.unionByName(newest.select(*table.key, "content.*")).select(*base.columns)
+        present = newest.select(*table.key, "content.*").where(table.is_present)
+        return untouched.unionByName(present).select(*base.columns)
 
     def _scan(self, table: Table, batches: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder.path(table.name))
-        paths = [self._batch_path(table.name, batch) for batch in batches]
+        paths = [self.path(table, batch) for batch in batches]
         if not table.columns:
             return reader.parquet(*paths)
         columns = table.columns | {"batch": "string"}
         return reader.schema(schemas.ddl(columns)).parquet(*paths).select(*columns)
-
-    def _batch_path(self, table_name: str, batch: str) -> str:
-        return self.folder.path(f"{table_name}/batch={batch}")

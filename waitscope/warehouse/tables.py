@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 
 from waitscope import schemas
-from waitscope.domain import SERIES, SERIES_ORDER
+from waitscope.domain import SERIES, SERIES_ORDER, VALUE
 
 
 @dataclass(frozen=True, eq=False)
@@ -11,14 +11,16 @@ class Table:
     """A stored table.
 
     Without `columns`, the table takes those of the rows written to it. With a `key`, adding a
-    row supersedes the earlier row of that key. A table `by_year` has a folder per `data_year`
-    and is sorted by metric and procedure within it, so that filters on them skip most of the data.
+    row supersedes the earlier row of that key, and adding one that fails the SQL condition
+    `is_present` removes it. A table `by_year` has a folder per `data_year`, in which each file
+    holds a range of provinces, sorted by metric and province.
     """
 
     name: str
     columns: schemas.Columns | None = None
     key: tuple[str, ...] = ()
     by_year: bool = False
+    is_present: str = "true"
 
 
 _ORIGIN = {"load_id": "string", "source_file": "string", "source_row": "bigint"}
@@ -54,6 +56,11 @@ REJECTED_ROWS = Table(
     },
 )
 
+# The files of an inbox that a run has dealt with, as they were listed then.
+SEEN_FILES = Table(
+    "seen_files", {"folder": "string", "name": "string", "size": "bigint", "modified_ns": "bigint"}
+)
+
 # The fact table as a merge writes it: with two more columns, which other readers ignore.
 MERGED_FACTS = replace(
     FACTS, columns=FACTS.columns | {"previous_result": "decimal(10,2)", "action": "string"}
@@ -81,9 +88,34 @@ TRENDS = Table(
     },
     key=("data_year", "wait_time_id"),
     by_year=True,
+    is_present=f"{VALUE} IS NOT NULL",
 )
 
 SUMMARY = Table("dashboard_summary", {"metric": "string", "value": "string", "unit": "string"})
 
+# The figures of the summary as numbers, in a single row.
+HEADLINES = Table(
+    "headline_figures",
+    {
+        "latest_year": "int",
+        "data_points": "bigint",
+        "provinces": "bigint",
+        "mean_wait": "decimal(10,1)",
+        "procedures": "bigint",
+    },
+)
+
+# Each row has either a province or a procedure, and only the former has counts above 0.
+YEAR_SUBTOTALS = Table(
+    "year_subtotals",
+    {
+        **{name: schemas.FACTS[name] for name in (*SERIES, "data_year")},
+        "records": "bigint",
+        "records_with_data": "bigint",
+        "value_total": "decimal(22,2)",
+    },
+    by_year=True,
+)
+
 FACT_STATISTICS = Table("fact_statistics")
 QUALITY_REPORT = Table("quality_report")

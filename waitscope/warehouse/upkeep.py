@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope import schemas
+from waitscope.warehouse import tracking
 from waitscope.warehouse.store import Warehouse
 from waitscope.warehouse.tables import FACT_STATISTICS, FACTS
 
@@ -32,17 +33,13 @@ class YearFiles:
 def maintain(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> list[YearFiles]:
     """Merge the small files of each year that has them, and store the table's statistics.
 
-    Both become visible in one commit, and only if the rewritten years have the same row counts
-    and checksums as before.
+    Only years that have changed since the last upkeep are read. Both results become visible in one
+    commit, and only if the rewritten facts have the same row count and checksum as before.
     """
-    before, facts = _usage(warehouse), warehouse.read(FACTS)
-    years = [year for year, (n, size) in before.items() if n > 1 and size < n * small_file_bytes]
-    scattered = facts.where(F.col("data_year").isin(years))
-    content = {FACT_STATISTICS: column_statistics(facts)} | ({FACTS: scattered} if years else {})
-    staged = warehouse.stage(content)
-    if years and _checksums(warehouse.read_staged(FACTS, staged)) != _checksums(scattered):
-        raise VerificationError(f"The rewritten facts of {years} differ from the stored ones")
-    warehouse.commit(staged, replacing=[FACT_STATISTICS], replacing_years=[FACTS])
+    before, changed = _usage(warehouse), tracking.changes_for(warehouse, FACT_STATISTICS).years
+    small = [year for year, (n, size) in before.items() if n > 1 and size < n * small_file_bytes]
+    if changed or not warehouse.batches(FACT_STATISTICS):
+        _renew(warehouse, changed, [year for year in small if year in changed])
     report = [YearFiles(year, before[year][0], n) for year, (n, _) in _usage(warehouse).items()]
     log.info("Files by year: %s", report)
     return report
@@ -75,6 +72,24 @@ def column_statistics(facts: DataFrame) -> DataFrame:
     )
 
 
+def _renew(warehouse: Warehouse, changed: list[int], merged: list[int]) -> None:
+    facts, year = warehouse.read(FACTS), F.col("data_year")
+    statistics = column_statistics(facts.where(year.isin(changed)))
+    if warehouse.batches(FACT_STATISTICS):
+        unchanged = year.isin([*warehouse.year_parts(FACTS).keys() - changed])
+        statistics = statistics.unionByName(warehouse.read(FACT_STATISTICS).where(unchanged))
+    scattered, moved = facts.where(year.isin(merged)), {}
+    staged = warehouse.stage({FACT_STATISTICS: statistics} | ({FACTS: scattered} if merged else {}))
+    if merged:
+        sums = tracking.fingerprints({"old": scattered, "new": warehouse.read_staged(FACTS, staged)})
+        if sums["old"] != sums["new"]:
+            raise VerificationError(f"The rewritten facts of {merged} differ from the stored ones")
+        moved = warehouse.year_parts(FACTS, staged)
+    progress = tracking.progress(FACT_STATISTICS, warehouse.year_parts(FACTS) | moved)
+    records = {**tracking.carried_over(warehouse, moved), **progress}
+    warehouse.commit(staged, [FACT_STATISTICS], records, replacing_years=[FACTS])
+
+
 def _usage(warehouse: Warehouse) -> dict[int, tuple[int, int]]:
     """By year, the number of visible files and their bytes."""
     usage = {}
@@ -82,9 +97,3 @@ def _usage(warehouse: Warehouse) -> dict[int, tuple[int, int]]:
         files, sizes = zip(*(warehouse.folder.usage(f"{FACTS.name}/batch={p}") for p in parts))
         usage[year] = sum(files), sum(sizes)
     return usage
-
-
-def _checksums(facts: DataFrame) -> set[tuple]:
-    # The hash passes over nulls, so it also takes which columns are null.
-    row_hash = F.xxhash64(*FACTS.columns, *map(F.isnull, FACTS.columns)).cast("decimal(38,0)")
-    return set(facts.groupBy("data_year").agg(F.count("*"), F.sum(row_hash)).collect())
