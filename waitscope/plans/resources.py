@@ -49,14 +49,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def separate_session(spark: SparkSession) -> SparkSession:
-    """A session that shares only the cluster and the catalog with `spark`, which stays active."""
-    other = spark.newSession()
-    # PySpark makes whichever session it wrapped last the active and the default one.
-    SparkSession(spark.sparkContext, spark._jsparkSession)
-    return other
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor can reach.
 

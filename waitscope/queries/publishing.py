@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import TREND_YEARS, Years
 from waitscope.functions.text import null_if_missing, trimmed
-from waitscope.plans.resources import separate_session, work_folder
+from waitscope.plans.resources import work_folder
 from waitscope.publishing import dashboard, lasting_sql, reports, sql
 from waitscope.queries import inputs
 from waitscope.queries.compliance import BENCHMARK_ANALYSIS_SQL
@@ -236,7 +236,7 @@ def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = inputs.staged_rows(spark, data_dir).groupBy(*texts).agg(F.count("*").alias("row_count"))
     typed.write.saveAsTable(f"{database}.typed_series", path=work_folder(spark, "typed-series"))
 
-    analyst = separate_session(spark)
+    analyst = spark.newSession()
     analyst.sql(f"USE {database}")
     return analyst.sql(_HOLDINGS)
 
