@@ -198,16 +198,15 @@ def _vocabulary(blocks: DataFrame, min_count: int) -> DataFrame:
 
 
 def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each block's `tokens`, with the `places` of its frequent words and their `word_ids`."""
+    """Each block's `tokens`, with the `word_ids` of all its words in order; -1 for a rare one."""
     words = blocks.selectExpr("block", "lang", "posexplode(words) AS (place, word)")
-    known = (
-        lookup(words, vocabulary, ["lang", "word"], "inner")
+    entry = F.struct("place", F.coalesce("word_id", F.lit(-1)).alias("word_id"))
+    translations = (
+        lookup(words, vocabulary, ["lang", "word"])
         .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "word_id")).alias("known"))
-    )
-    return blocks.join(known.hint("merge"), "block").selectExpr(
-        "tokens", "known.place AS places", "known.word_id AS word_ids"
+        .agg(F.sort_array(F.collect_list(entry))["word_id"].alias("word_ids"))
     )
+    return blocks.join(translations.hint("merge"), "block").select("tokens", "word_ids")
 
 
 def _frequent(
@@ -243,12 +242,9 @@ def _frequent(
     )
 
 
-def _word_ids(tokens: pa.Scalar, places: pa.ListScalar, word_ids: pa.ListScalar) -> np.ndarray:
+def _word_ids(tokens: pa.Scalar, word_ids: pa.ListScalar) -> np.ndarray:
     """A block as word ids, with -1 for a break or a rare word."""
-    numbers = unpack(tokens.as_py(), np.int32)
-    ids = np.full(numbers.max() + 1, -1)
-    ids[places.values.to_numpy() + 1] = word_ids.values.to_numpy()
-    return ids[numbers]
+    return np.append(-1, word_ids.values.to_numpy())[unpack(tokens.as_py(), np.int32)]
 
 
 def _candidates(ids: np.ndarray, filters: Sequence[np.ndarray]) -> np.ndarray:
