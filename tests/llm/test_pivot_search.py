@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
@@ -62,13 +63,21 @@ def test_odd_vectors(spark):
         (3, []),
         (4, [1.0, 1.0, 9.0]),
         (None, [1.0, 1.0]),
-        *zip((20, 40, 60, 80, 100), (None, [None], [math.nan], [-math.inf], [1e30])),
+        *zip((20, 40, 60, 80), (None, [None], [math.nan], [-math.inf])),
     ]
     found = pivot_search.top_k(table_of(spark, rows), F.col("vec_id") % 20 == 0, 20)
     expected = [(0, 1, 4, 8192), (0, 2, 2, 4096), (0, 3, 1, 4032), (0, 4, 3, 0)]
     assert sorted(found.collect()) == expected
 
 
+def test_finite_vectors_of_any_size_take_part_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1e8, 1.0]), (1, [2.0, 3.0]), (2, [0.0, 3.4e7]), (20, [0.5, 0.25]), (3, [-1e40, 0.0])]
+    table, is_query = table_of(spark, rows), F.col("vec_id") % 20 == 0
+    assert sorted(pivot_search.top_k(table, is_query, 3).collect()) == brute_force(rows, 3)
+    with pytest.raises(PySparkException, match="and 3 overflows"):
+        pivot_search.top_k(table, is_query, 4).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_vectors_there_are_no_rows(spark, rows):
     assert pivot_search.top_k(table_of(spark, rows), F.lit(True), 20).isEmpty()

@@ -9,9 +9,10 @@ Queries and candidates are hashed into blocks of bounded size. A task searches o
 candidates for one block of queries, and the best k of each are merged. How much the bound spares
 depends on the data: nearly everything for clustered vectors, little for uniform noise.
 
-Rows with a null id, a null vector, or a null or non-finite component take no part, nor do vectors
-so long that a score could overflow. Of rows with one id, the least vector counts. Shorter vectors
-are padded with zeros. Ties go to the smaller id. No rows give no rows.
+Rows with a null id, a null vector, or a null or non-finite component take no part. Finite vectors
+of any size do, and are scored exactly; the search fails only if a score that it has to return does
+not fit a bigint. Of rows with one id, the least vector counts. Shorter vectors are padded with
+zeros. Ties go to the smaller id. No rows give no rows.
 """
 
 from dataclasses import dataclass
@@ -34,17 +35,21 @@ QUERY_BLOCK = 2048
 _RESULT = "query_id bigint, vec_id bigint, score bigint"
 # Covers the rounding of distances to single precision, relative to the largest of them.
 _ROUNDING = 1e-6
+# Larger scores saturate here, which keeps their order against all others.
+_OVERFLOW = 2**63 - 1
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`, the floor of `scale` times each component of `embedding`."""
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    # Null for a null component; NaN and infinity compare as too large.
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+    # Null for a null component, and NaN compares as larger than infinity.
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
+    # From 2^53 on every double is whole, and soon too large for the bigint that `floor` returns.
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
+        embeddings.where(F.col("vec_id").isNotNull() & is_finite)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.transform(scaled, lambda component: F.floor(component))).alias("vector"))
+        .agg(F.min(floored).alias("vector"))
     )
 
 
@@ -98,7 +103,10 @@ def top_k(
     found = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), _RESULT)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("Score of %d and %d overflows", "query_id", "vec_id"))
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(overflow)
+    return best.withColumn("score", score)
 
 
 @dataclass(frozen=True)
@@ -114,7 +122,8 @@ class Block:
         """The ids and scores of one query's best `k`, and how many candidates were evaluated."""
         to_pivots = queries.distances[:, place]
         gaps = np.abs(self.distances - to_pivots[:, None]).max(axis=0).astype(np.float64)
-        nearest = np.maximum(gaps - _ROUNDING * (gaps + 2 * to_pivots.max()), 0)
+        # Distances beyond single precision give NaN, which `fmax` turns into no bound at all.
+        nearest = np.fmax(gaps - _ROUNDING * (gaps + 2 * to_pivots.max()), 0)
         norms = (self.squared_norms + queries.squared_norms[place]) * (1 + _ROUNDING)
         ceilings = (norms - nearest**2) / 2
         order = np.argsort(-ceilings)
@@ -124,7 +133,7 @@ class Block:
         done, step = 0, 8 * k
         while done < len(order) and (len(ids) < k or ceilings[order[done]] >= scores[-1]):
             rows = order[done : done + step]
-            fresh = (self.vectors.take(rows, axis=0) @ queries.vectors[place]).astype(np.int64)
+            fresh = _saturated(self.vectors.take(rows, axis=0) @ queries.vectors[place])
             contends = fresh >= (scores[-1] if len(ids) == k else fresh.min())
             ids = np.concatenate([ids, self.ids[rows[contends]]])
             scores = np.concatenate([scores, fresh[contends]])
@@ -150,19 +159,30 @@ def _blocks(*sides: pa.Table) -> list[Block]:
     width = max(vectors.value_lengths().to_numpy().max() for vectors in lists)
     matrices = [_matrix(vectors, width) for vectors in lists]
     norms = [np.square(matrix, dtype=np.float64).sum(axis=1) for matrix in matrices]
-    exact_type = np.float32 if max(map(np.max, norms)) < 2**24 else np.int64
+    largest = max(map(np.max, norms))
     blocks = []
     for side, matrix, squared_norms in zip(sides, matrices, norms, strict=True):
         distances = side["distances"].combine_chunks().flatten().to_numpy()
         by_pivot = np.ascontiguousarray(distances.reshape(len(side), -1).T)
         ids = side["vec_id"].to_numpy()
-        blocks.append(Block(ids, matrix.astype(exact_type), squared_norms, by_pivot))
+        blocks.append(Block(ids, _exact(matrix, largest), squared_norms, by_pivot))
     return blocks
 
 
+def _exact(matrix: np.ndarray, largest_squared_norm: float) -> np.ndarray:
+    if largest_squared_norm < 2**62:
+        return matrix.astype(np.float32 if largest_squared_norm < 2**24 else np.int64)
+    return np.frompyfunc(int, 1, 1)(matrix)
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    within = scores.clip(-_OVERFLOW, _OVERFLOW) if scores.dtype == object else scores
+    return within.astype(np.int64)
+
+
 def _matrix(lists: pa.ListArray, least_width: int = 0) -> np.ndarray:
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=least_width)), np.int64)
+    matrix = np.zeros((len(lists), lengths.max(initial=least_width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
