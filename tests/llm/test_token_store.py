@@ -78,3 +78,12 @@ def test_a_full_memo_forgets_words_but_not_results():
 
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     assert write(spark, tmp_path, []).read().isEmpty()
+
+
+def test_a_corpus_of_long_documents_gets_a_trained_dictionary(spark, tmp_path, caplog):
+    rng = random.Random(9)
+    write(spark, tmp_path / "long", [(n, prose(rng, 2000 if n else 9)) for n in range(100)])
+    dictionary = (tmp_path / "long" / "dictionary.zdict").read_bytes()
+    assert zstandard.ZstdCompressionDict(dictionary).dict_id() and "raw" not in caplog.text
+    write(spark, tmp_path / "few", [(1, "one")])
+    assert "raw dictionary" in caplog.text

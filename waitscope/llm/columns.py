@@ -36,13 +36,13 @@ def in_fold(fold: int) -> Column:
     return (checksum % FOLDS).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int, eligible: str = "true") -> pa.Table:
-    """At most `size` eligible rows, chosen by the hash of `key`, as a local table.
+def bounded_sample(rows: DataFrame, key: str, size: int) -> pa.Table:
+    """At most `size` rows, chosen by the hash of `key`, as a local table.
 
     Tasks pass on about `size` rows between them, however many tasks there are.
     """
     thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, rows.count() // size))) == 0)
-    return thinned.where(eligible).orderBy(F.xxhash64(key), *rows.columns).limit(size).toArrow()
+    return thinned.orderBy(F.xxhash64(key), *rows.columns).limit(size).toArrow()
 
 
 def boxed(rows: DataFrame, *working_columns: Column | str) -> DataFrame:

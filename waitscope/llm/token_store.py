@@ -10,7 +10,10 @@ A store is a folder:
 
 A header holds a magic number, the width of an id (two or four bytes, little-endian) and the
 dictionary's SHA-256. The dictionary lets even a short document compress well alone, so reading
-one takes a single ranged read.
+one takes a single ranged read. It is trained on at most `SAMPLE_DOCUMENTS` texts: short ones, and
+if those are scarce the openings of long ones. With too few to train on, the sample itself serves
+as a raw dictionary, which is logged. The sample never affects the ids, and texts of any length are
+stored whole.
 
 Every attempt of a task writes shards under new names, and only those in the committed index
 count, so lost or repeated tasks do no harm. `shards/` is written last and completes the store.
@@ -21,6 +24,7 @@ with one id are ordered by text, and null ids come first. No rows give an empty
 
 import hashlib
 import json
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -60,6 +64,7 @@ COMPRESSION_LEVEL = 3
 # little for longer ones, and never changes the ids that are stored.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_TEXT_BYTES = 8192
+_OPENING_CHARS = SAMPLE_TEXT_BYTES // 4
 
 # A word that real texts hardly have, by which many words can be encoded in one call.
 _DIVIDER = " \x01 "
@@ -196,15 +201,20 @@ class _Encoder:
 
 
 def _train_dictionary(texts: DataFrame, encoder: _Encoder) -> bytes:
-    is_short = f"octet_length(text) <= {SAMPLE_TEXT_BYTES}"
-    slices = text_slices(bounded_sample(texts, "doc_id", SAMPLE_DOCUMENTS, is_short).to_batches())
+    is_short = F.octet_length("text") <= SAMPLE_TEXT_BYTES
+    short = bounded_sample(texts.where(is_short), "doc_id", SAMPLE_DOCUMENTS)
+    sample = short.to_batches()
+    if 2 * len(short) < SAMPLE_DOCUMENTS:
+        openings = texts.where(~is_short).withColumn("text", F.left("text", F.lit(_OPENING_CHARS)))
+        sample += bounded_sample(openings, "doc_id", SAMPLE_DOCUMENTS - len(short)).to_batches()
+    slices = text_slices(sample)
     arrays = [array for batch in slices for array in encoder.encode(batch["text"])]
     try:
         trained = zstandard.train_dictionary(
             DICTIONARY_BYTES, arrays, k=256, d=6, level=COMPRESSION_LEVEL
         )
     except zstandard.ZstdError:
-        # The trainer refuses a handful of arrays. These serve as a raw dictionary themselves.
+        logging.getLogger(__name__).warning("%d texts only make a raw dictionary", len(arrays))
         return b"".join(arrays)[-DICTIONARY_BYTES:]
     return trained.as_bytes()
 
