@@ -1,14 +1,17 @@
 r"""Rebuilding conversations from a log of events, and rendering them for training.
 
 An event has a `conv_id`, the `turn` it concerns, its place `seq` in the log, a `kind`, and where
-they apply an `attempt` (null: 0), a `role` and a `text`:
+they apply an `attempt`, a `role` and a `text`:
 
-    message      opens a message
-    delta        appends streamed text, unless it belongs to another attempt than the current
-    edit         replaces the text
-    regenerate   discards the text and begins the attempt that it names
+    message      opens a message, in the attempt that it names (null: 0)
+    regenerate   discards the text and begins the attempt that it names (null: 0)
+    delta        appends streamed text, unless it names another attempt than the current
+    edit         replaces the text, unless it names another attempt than the current
     delete       withdraws the message
 
+A message without a `seq` comes first in its turn. Other events without one come last, by kind as
+listed above.
+
 The log is partitioned by conversation, sorted, and folded as a stream, one message at a time. A
 long conversation is dealt out in sections of consecutive turns and rendered in parts of bounded
 length, so none has to fit one task or one row. Ordinary ones come out as a single row.
@@ -42,7 +45,7 @@ SECTION_TURNS = 1024
 PART_CHARS = 1_000_000
 TRAINED_ROLE = "assistant"
 
-_KINDS = ("message", "delta", "edit", "regenerate", "delete")
+_KINDS = ("message", "regenerate", "delta", "edit", "delete")
 # Not an event of the log: it tells a conversation's first section that there are others.
 _CONTINUED = "continued"
 _LAST_SECTION = 2**63 - 1
@@ -77,7 +80,7 @@ class _Event(NamedTuple):
     turn: int | None
     seq: int | None
     kind: str
-    attempt: int
+    attempt: int | None
     role: str
     text: str
 
@@ -92,11 +95,11 @@ class _Message:
     def apply(self, event: _Event) -> None:
         if event.kind == "delete":
             self.is_withdrawn = True
-        elif event.kind == "edit":
-            self.chunks = [event.text]
         elif event.kind == "regenerate":
-            self.chunks, self.attempt = [event.text], event.attempt
-        elif event.attempt == self.attempt:
+            self.chunks, self.attempt = [event.text], event.attempt or 0
+        elif event.attempt in (None, self.attempt):
+            if event.kind == "edit":
+                self.chunks = []
             self.chunks.append(event.text)
 
 
@@ -120,13 +123,16 @@ def format_conversations(
         "turn",
         "seq",
         "kind",
-        "coalesce(attempt, 0) AS attempt",
+        "attempt",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
     continued = log.where("section <> 0").select("conv_id").distinct()
     notices = continued.withColumns({"section": F.lit(0), "kind": F.lit(_CONTINUED)})
-    order = [*_Event._fields[:2], F.col("kind") != _CONTINUED, *_Event._fields[2:]]
+    follows_opening = F.expr("seq IS NOT NULL OR kind <> 'message'")
+    in_turn = (follows_opening, "seq", F.array_position(F.lit([*_KINDS]), F.col("kind")))
+    content = ("attempt", "role", "text")
+    order = ["conv_id", "section", F.col("kind") != _CONTINUED, "turn", *in_turn, *content]
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_parts(map(_Event._make, _rows(batches)), part_chars), _PARTS)
@@ -186,7 +192,7 @@ def _fold(events: Iterable[_Event]) -> Iterator[_Message]:
             if message is None or event.kind == "message":
                 if message:
                     yield message
-                message = _Message(event.role, event.attempt)
+                message = _Message(event.role, event.attempt or 0)
             message.apply(event)
             previous = event
         yield message
