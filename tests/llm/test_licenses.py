@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import final_plan
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, corpus, with_clashing_columns
 from waitscope.llm import licenses
-from waitscope.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
+from waitscope.llm.license_templates import BASE_TEMPLATES, LICENSE_WORD, TEMPLATES, Template
 
 
 def plain_matches(text: str | None) -> list[tuple[int, int]]:
@@ -21,7 +21,13 @@ def plain_matches(text: str | None) -> list[tuple[int, int]]:
             if words[start : start + len(lead)] == lead:
                 if all(f" {' '.join(phrase)} " in passage for phrase in further):
                     found.append((start, number))
-    return sorted(found)
+    phrases = {match: TEMPLATES[match[1]].key_phrases for match in found}
+    plain = [(start, len(own[0])) for (start, _), own in phrases.items() if len(own) == 1]
+    return sorted(
+        (start, number)
+        for (start, number), (lead, *_) in phrases.items()
+        if number < len(BASE_TEMPLATES) or not any(at == start and n > len(lead) for at, n in plain)
+    )
 
 
 def test_every_place_is_found_among_scraps_of_notices(spark):
@@ -58,6 +64,23 @@ def test_labels_places_and_scores(spark):
     assert rows[6] == (6, 0, [], [], 0.0)
 
 
+def test_families_are_told_apart_by_version_and_terms(spark):
+    expected = {
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3-or-later"],
+        "SPDX-License-Identifier: LGPL-2.1-only": ["lgpl-2.1"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "SPDX-License-Identifier: MIT-0": ["mit-0"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+        "Creative Commons Attribution-NoDerivatives 4.0": ["cc-by-nd"],
+        "CC BY-NC-ND 4.0": ["cc-by-nc", "cc-by-nc-nd"],
+        "the Eclipse Public License v. 2.0": ["epl-2"],
+        "the Eclipse Public License": ["epl"],
+    }
+    rows = by_id(licenses.scan_licenses(corpus(spark, enumerate(expected))))
+    assert {text: rows[number].labels for number, text in enumerate(expected)} == expected
+
+
 def test_the_index_holds_the_words_that_are_rarest_in_the_corpus(spark):
     template = Template("house", "shared [under the house rules]")
     docs = corpus(spark, [(1, "under the sea"), (1, "under the sea"), (None, "The the house")])

@@ -1,6 +1,7 @@
 """The notices by which common licences are recognized."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # After lower-casing A to Z: letters, digits and everything outside ASCII.
@@ -45,26 +46,88 @@ BASE_TEMPLATES = (
     Template("cc-by-nc", "Licensed under [CC BY-NC] 4.0"),
 )
 
+# The GNU licences: label, name and published versions.
+_GNU = (
+    ("gpl", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("lgpl", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("lgpl", "GNU Library General Public License", ("2.0",)),
+    ("agpl", "GNU Affero General Public License", ("3.0",)),
+    ("gfdl", "GNU Free Documentation License", ("1.2", "1.3")),
+)
+
+# The Creative Commons licences: label and name, and the versions in which they were published.
+_CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# SPDX identifiers of other common licences.
+_OTHER_TAGS = (
+    "0BSD Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 "
+    "CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 ISC MIT MIT-0 MPL-1.1 MPL-2.0 Unlicense Zlib"
+).split()
+
+
+def _tagged(identifier: str) -> Template:
+    """An SPDX tag. Its label is the identifier in lower case, with a version 2.0 as 2."""
+    return Template(identifier.lower().replace(".0", ""), f"[SPDX-License-Identifier: {identifier}]")
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for family, name, versions in _GNU:
+        for version in versions:
+            short = version.removesuffix(".0")
+            label = f"{family}-{short}"
+            yield Template(label, f"licensed under the [{name}], [version {short}]")
+            yield Template(
+                f"{label}-or-later",
+                f"under the terms of the [{name}] as published by the Free Software Foundation, "
+                f"either [version {short}] of the License, or (at your option) [any later version]",
+            )
+            yield from (_tagged(f"{family}-{version}{grant}") for grant in ("", "-or-later"))
+
+
+def _creative_commons_templates() -> Iterator[Template]:
+    for label, name in _CREATIVE_COMMONS.items():
+        # Before version 4.0, NoDerivatives was spelt NoDerivs.
+        for spelling in dict.fromkeys([name, name.replace("NoDerivatives", "NoDerivs")]):
+            yield Template(label, f"licensed under a [Creative Commons {spelling}] 4.0")
+        if label == "cc-by":
+            # Without a version, these two words are too common to mean a licence.
+            for version in _CREATIVE_COMMONS_VERSIONS:
+                yield Template(label, f"Licensed under [CC BY {version}]")
+        elif label not in (template.label for template in BASE_TEMPLATES):
+            yield Template(label, f"Licensed under [{label}] 4.0")
+
+
 # The standard wording of each licence's notice, grant or SPDX tag.
 TEMPLATES = (
     *BASE_TEMPLATES,
-    Template("agpl-3", "under the terms of the [GNU Affero General Public License], [version 3]"),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
+    *map(_tagged, _OTHER_TAGS),
     Template("all-rights-reserved", "[All rights reserved]"),
-    Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
     Template(
         "bsd",
         "[Redistribution and use in source and binary forms], with or without modification, "
         "[are permitted] provided that the following conditions are met",
     ),
-    Template("cc-by", "Licensed under [CC BY 4.0]"),
-    Template("cc-by", "licensed under a [Creative Commons Attribution 4.0] International License"),
-    Template("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial] 4.0"),
-    Template("cc-by-nd", "Licensed under [CC BY-ND] 4.0"),
-    Template("cc-by-sa", "Licensed under [CC BY-SA] 4.0"),
-    Template("cc-by-sa", "licensed under a [Creative Commons Attribution-ShareAlike] 4.0"),
+    Template("bsd-2-clause", "under the [BSD 2-Clause] License"),
+    Template("bsd-3-clause", "under the [BSD 3-Clause] License"),
+    Template("bsd-3-clause", "may be used to [endorse or promote products derived] from this"),
+    Template("bsl-1", "Distributed under the [Boost Software License], Version 1.0"),
     Template("cc0", "[CC0 1.0] Universal"),
-    Template("gpl-2", "licensed under the [GNU General Public License], [version 2]"),
-    Template("gpl-3", "licensed under the [GNU General Public License], [version 3]"),
+    Template("epl", "under the terms of the [Eclipse Public License]"),
+    Template("epl-1", "under the terms of the [Eclipse Public License v1.0]"),
+    Template("epl-1", "under the terms of the [Eclipse Public License - v 1.0]"),
+    Template("epl-2", "under the terms of the [Eclipse Public License 2.0]"),
+    Template("epl-2", "under the terms of the [Eclipse Public License v2.0]"),
+    Template("epl-2", "under the terms of the [Eclipse Public License v. 2.0]"),
     Template(
         "isc",
         "[Permission to use, copy, modify, and/or distribute] this software for any purpose "
@@ -76,7 +139,7 @@ TEMPLATES = (
         "[Permission is hereby granted, free of charge], to any person [obtaining a copy] "
         "of this software and associated documentation files",
     ),
-    Template("mit", "[SPDX-License-Identifier: MIT]"),
+    Template("mpl-1.1", "subject to the [Mozilla Public License] Version [1.1]"),
     Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template(
         "unlicense", "This is [free and unencumbered software] released into the [public domain]"

@@ -7,13 +7,15 @@ frequency, with their offsets. A second pass works within each row:
 1. Look up the places of the indexed words. Most documents have none.
 2. Shift each posting by its offset, and intersect those of the two words, which leaves the
    places where both stand at the right distance.
-3. Verify that the first key phrase stands there word for word, and the others close by.
+3. Verify that the first key phrase stands there word for word, and the others close by. A phrase
+   gives way to a longer one that begins with it, as `MIT` does to `MIT-0`; base phrases never do.
 
 The index is part of the plan and its size depends on the templates alone. Texts are never
 shuffled, and every place of a template is found, whatever the frequencies are.
 
 A null text counts as empty: it has no words, no matches and the score 0. Overlapping and repeated
-notices all count. Every row is scanned by itself, and no rows give no rows.
+notices all count. Every row is scanned by itself and whole, however long its text, and no rows
+give no rows.
 """
 
 import json
@@ -33,7 +35,7 @@ SLACK_WORDS = 12
 _POSTINGS = "map<string, array<struct<rank: int, template: int, offset: bigint>>>"
 _NOTICES = (
     "array<struct<label: string, lead: array<string>, lead_in: int, further: array<string>, "
-    "words: array<struct<word: string, weight: double>>>>"
+    "longer: array<string>, words: array<struct<word: string, weight: double>>>>"
 )
 
 
@@ -46,14 +48,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     idf = inverse_document_frequencies(docs, {word for t in templates for word in t.words})
     postings, words = _postings(templates, idf), F.col("words")
-    notices = _constant([_describe(template, idf) for template in templates], _NOTICES)
+    notices = _constant([_describe(one, templates, idf) for one in templates], _NOTICES)
 
     def verified(place: Column) -> Column:
         notice = notices[place.template]
         nearby = F.slice(words, place.start + 1, F.size(notice.words) + SLACK_WORDS)
         passage = F.concat_ws(" ", F.lit(""), nearby, F.lit(""))
         is_led = F.slice(words, place.start + 1, F.size(notice.lead)) == notice.lead
-        return is_led & F.forall(notice.further, lambda phrase: passage.contains(phrase))
+        is_outdone = F.exists(notice.longer, lambda phrase: passage.startswith(phrase))
+        return is_led & ~is_outdone & F.forall(notice.further, lambda text: passage.contains(text))
 
     def described(place: Column) -> Column:
         notice = notices[place.template]
@@ -109,13 +112,16 @@ def _postings(templates: Sequence[Template], idf: dict[str, float]) -> dict[str,
     return postings
 
 
-def _describe(template: Template, idf: dict[str, float]) -> dict:
+def _describe(template: Template, catalogue: Sequence[Template], idf: dict[str, float]) -> dict:
     lead, *further = template.key_phrases
+    rivals = [] if template in BASE_TEMPLATES else [other.key_phrases for other in catalogue]
+    longer = [own for own, *rest in rivals if not rest and own != lead == own[: len(lead)]]
     return {
         "label": template.label,
         "lead": lead,
         "lead_in": template.lead_in,
         "further": [f" {' '.join(phrase)} " for phrase in further],
+        "longer": [f" {' '.join(phrase)} " for phrase in longer],
         "words": [{"word": word, "weight": idf[word]} for word in template.words],
     }
 
