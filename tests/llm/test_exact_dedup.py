@@ -2,7 +2,8 @@
 
 import hashlib
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -82,3 +83,18 @@ def test_the_summary_undercounts_by_no_more_than_its_bound(batches, counters):
 
 def test_no_documents_give_no_rows(spark):
     assert exact_dedup.duplicate_groups(corpus(spark, [])).isEmpty()
+
+
+def test_random_copies_equal_plain_grouping(spark):
+    rng, groups = random.Random(6), defaultdict(list)
+    scraps = ["a", "a", "B", " ", "\t\n", "\x0b", "\u00a0"]
+    rows = [(n, "".join(rng.choices(scraps, k=rng.randrange(6)))) for n in range(1500, 0, -1)]
+    for number, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text)].append(number)
+    expected = [
+        (n, min(ids), len(ids), n == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for n in ids
+    ]
+    found = exact_dedup.duplicate_groups(corpus(spark, rows).repartition(3), counters=20)
+    assert sorted(found.collect()) == sorted(expected)

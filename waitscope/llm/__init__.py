@@ -2,7 +2,8 @@
 
 A corpus is a DataFrame with an integer `doc_id` and a string `text`. Operators that describe
 documents return `doc_id` and columns of their own. Operators that filter or repeat documents
-return the input's columns unchanged, whatever they are called.
+return the input's columns unchanged, whatever they are called. Only `mixing` takes rows that agree
+in id, source and text for one and the same.
 
 The rest of the library does not depend on this package.
 """

@@ -6,7 +6,8 @@ Their winners are broadcast, so their copies are settled where they are read. On
 digests are shuffled, and none of those holds more than 1 / (counters + 1) of the rows.
 
 A null text counts as empty. Every row counts, so a repeated row is a copy of itself. Of equal
-texts the smallest `doc_id` stays, and a null id only if there is no other. No rows give no rows.
+texts the smallest `doc_id` stays, and a null id only if there is no other. A text of any length is
+digested whole. No rows give no rows.
 """
 
 from collections.abc import Iterator

@@ -13,7 +13,8 @@ training documents. Nothing is pruned.
 
 A null text counts as empty and consists of the end token. Repeated rows are counted and scored
 each time. Without training documents every token is unknown and has the probability 1; without
-deleted ones the weights are a half. No rows give no rows.
+deleted ones the weights are a half. A very long text is scored whole, within one block. No rows
+give no rows.
 """
 
 from functools import partial

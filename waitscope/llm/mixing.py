@@ -13,12 +13,13 @@ everything see one row per source. Equal input gives an equal mix, however it is
 
 A null text has the size 0, and documents without words are never taken. The null source is a
 source like any other; one without a positive weight gets nothing. Every row counts, whether its id
-is repeated or null; rows that agree in id, source and text come out as copies of one of them. No
-rows give no rows.
+is repeated or null; rows that agree in id, source and text come out as copies of one of them. A
+very long text spans as many blocks as it needs. No rows give no rows.
 """
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -79,6 +80,26 @@ class Mix:
         return placed.orderBy("slot", "position").select("row.*")
 
 
+def positioned_texts(mixed: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `mix_position`, from 0, of the stored rows of `Mix.documents`.
+
+    Spark reads files back in an order of its own, but the names of the Parquet files and the rows'
+    places in them still hold the order of the mix. Other input is stored first, as it comes.
+    """
+    try:
+        origin = mixed.metadataColumn("_metadata")
+        marks = (origin.file_name.alias("file"), origin.row_index.alias("row"))
+        placed = mixed.select(doc_id(), whole_text(), *marks)
+    except AnalysisException:
+        return positioned_texts(stored(mixed.select(doc_id(), whole_text()), "mixed"))
+    # One row per file. Part numbers outgrow their five digits, so longer names come later.
+    start = _sum_before("rows", Window.orderBy(F.length("file"), "file")).alias("start")
+    starts = placed.groupBy("file").agg(F.expr("max(row) + 1 AS rows")).select("file", start)
+    return lookup(placed, broadcast_if_small(starts), ["file"]).selectExpr(
+        "doc_id", "text", "start + row AS mix_position"
+    )
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Store each row's `doc_id`, `source`, text `checksum`, `size` in words and unique `row_id`."""
     sizes = docs.select(*_document_key(), word_count(whole_text()).alias("size"))

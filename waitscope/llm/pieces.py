@@ -7,7 +7,8 @@ are those of the SentencePiece library.
 A null or empty text has no ids, and null or empty ids decode to the empty text. Every row is
 handled by itself, so repeated rows and null ids pass through, and no rows give no rows. Decoding
 restores a text exactly, except that U+2581 comes back as a space, as it does in SentencePiece,
-and that a model which collapses spaces does so.
+and that a model which collapses spaces does so. A very long text is encoded whole; a stretch that
+cannot be cut takes a task about 110 bytes of memory per letter.
 """
 
 from collections.abc import Iterator
@@ -39,8 +40,8 @@ from waitscope.llm.piece_transducer import SPACE, TEXT_START, PieceTransducer
 _UNKNOWN_TEXT = " ⁇ "
 
 
-def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFrame:
-    """`doc_id` and `ids` of every whole text.
+def encode(docs: DataFrame, model_path: str, *carried: str, verify: bool = False) -> DataFrame:
+    """`doc_id`, `ids` and the `carried` columns of every whole text.
 
     With `verify`, the same task decodes the ids again, and adds the `decoded` text and whether it
     equals the input (`round_trip`).
@@ -55,10 +56,11 @@ def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFra
             if verify:
                 columns["decoded"] = decoder().decode(columns["ids"])
                 columns["round_trip"] = pc.equal(columns["decoded"], batch["text"])
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {name: batch[name] for name in carried})
 
     schema = "doc_id bigint, ids array<int>" + ", decoded string, round_trip boolean" * verify
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode_partition, schema)
+    schema += "".join(f", {name} {kind}" for name, kind in docs.select(*carried).dtypes)
+    return docs.select(doc_id(), whole_text(), *carried).mapInArrow(encode_partition, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

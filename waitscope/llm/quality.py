@@ -10,7 +10,8 @@ each row where it is read, so texts are never shuffled. Only the text enters a s
 A null text or one without words scores 0 and teaches nothing. Labels other than 0 and 1, null
 ones too, are ignored; a repeated label counts once, and a repeated document each time. Without
 examples of both classes there is nothing to tell apart, and every text with words scores the
-smoothed share of good examples, which is 0.5 without any. No rows give no rows.
+smoothed share of good examples, which is 0.5 without any. A text of any length is measured whole.
+No rows give no rows.
 """
 
 import logging

@@ -14,8 +14,8 @@ Equal fingerprints enter the join once, crowded cells are cut into tiles, and a
 spanning forest of the links that it finds.
 
 A text without words, or a null one, has the fingerprint zero and links like any other. Repeated
-rows each get a result. Null ids never name a component unless it has no other. No rows give no
-rows.
+rows each get a result. Null ids never name a component unless it has no other. All shingles of a
+very long text vote, a bounded number at a time. No rows give no rows.
 """
 
 from collections.abc import Iterator
