@@ -5,7 +5,8 @@ tables. All but the last return the columns of their input, whatever these are.
 
 Null and blank texts go at the first stage; a later stage that gets some treats them as empty.
 Nulls in other columns pass through, and a null source is mixed like any other. Repeated rows go
-as exact copies, ties go to the smallest id, and no documents give no rows.
+as exact copies, ties go to the smallest id, very long texts stay whole, and no documents give no
+rows.
 """
 
 import argparse
@@ -13,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope import build_session
-from waitscope.llm import exact_dedup, quality, queries, simhash
+from waitscope.llm import exact_dedup, mixing, quality, queries, simhash
 from waitscope.plans.resources import stored
 
 
@@ -38,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text as SentencePiece ids, and check by decoding that they restore it."""
-    return queries.encode_and_verify(docs)
+    """Encode every text as SentencePiece ids, and check by decoding that they restore it.
+
+    Train on the rows in the order of `mix_position`: every prefix then has the sources' weights.
+    """
+    return queries.encode_and_verify(mixing.positioned_texts(docs), "mix_position")
 
 
 STAGES = [
