@@ -71,7 +71,8 @@ def test_odd_vectors(spark):
 
 
 def test_finite_vectors_of_any_size_take_part_and_only_a_returned_overflow_fails(spark):
-    rows = [(0, [1e8, 1.0]), (1, [2.0, 3.0]), (2, [0.0, 3.4e7]), (20, [0.5, 0.25]), (3, [-1e40, 0.0])]
+    rows = [(0, [1e8, 1.0]), (1, [2.0, 3.0]), (2, [0.0, 3.4e7]), (3, [-1e40, 0.0])]
+    rows.append((20, [0.5, 0.25]))
     table, is_query = table_of(spark, rows), F.col("vec_id") % 20 == 0
     assert sorted(pivot_search.top_k(table, is_query, 3).collect()) == brute_force(rows, 3)
     with pytest.raises(PySparkException, match="and 3 overflows"):

@@ -14,7 +14,7 @@ of that line. The phrases that start with a very frequent word are thus spread o
 and none gets more than about twice `PARTITION_WORDS` distinct phrases.
 
 A null text counts as empty and a null language as 'und'. Every row counts, repeated ones too, and
-other columns are ignored. A very long text is a block of its own, and takes a task about ten times
+other columns are ignored. A very long text stays in one block, and takes a task about ten times
 its size in memory. Ties are ranked by count, then by phrase. No rows give no rows.
 """
 

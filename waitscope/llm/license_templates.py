@@ -75,7 +75,8 @@ _OTHER_TAGS = (
 
 def _tagged(identifier: str) -> Template:
     """An SPDX tag. Its label is the identifier in lower case, with a version 2.0 as 2."""
-    return Template(identifier.lower().replace(".0", ""), f"[SPDX-License-Identifier: {identifier}]")
+    label = identifier.lower().replace(".0", "")
+    return Template(label, f"[SPDX-License-Identifier: {identifier}]")
 
 
 def _gnu_templates() -> Iterator[Template]:

@@ -10,7 +10,7 @@ No row is grouped with its siblings. Every node sits in the row of its first lea
 lie at fixed offsets: `lag` and `lead` fetch them, the node's slot and the length of its run mask
 them, and the row of the first child hashes the parent. A window covers one tile, a subtree of at
 most `TILE_ROWS` nodes, and climbs all its levels after a single shuffle. The tops of the tiles are
-the nodes of the next tier. A large source thus spreads over all tasks, and texts are never shuffled.
+the nodes of the next tier. A large source spreads over all tasks, and texts are never shuffled.
 
 A null field differs from an empty one, and a text of any length is hashed whole where it is read.
 Every row is a leaf: null ids come first, and rows with one id stand in the order of their leaves.
@@ -20,7 +20,7 @@ Other columns are ignored. No rows give no entries and no root.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitscope.llm.columns import doc_id
@@ -95,7 +95,7 @@ class _Tiling:
         return rows
 
     @staticmethod
-    def _in_tile():
+    def _in_tile() -> WindowSpec:
         return Window.partitionBy("tree", "tile").orderBy("position")
 
 
@@ -211,10 +211,11 @@ def _positioned(nodes: DataFrame, *order: str) -> DataFrame:
     sliced = stored(in_order.withColumns(marks), "slices")
     whole_tree = Window.partitionBy("tree")
     shift = F.sum("size").over(whole_tree.orderBy("slice")) - F.col("last") - 1
+    width = F.sum("size").over(whole_tree)
     slices = (
         sliced.groupBy("tree", "slice")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .select("tree", "slice", shift.alias("shift"), F.sum("size").over(whole_tree).alias("width"))
+        .select("tree", "slice", shift.alias("shift"), width.alias("width"))
     )
     return lookup(sliced, broadcast_if_small(slices), ["tree", "slice"]).selectExpr(
         *nodes.columns, "serial + shift AS position", "width"

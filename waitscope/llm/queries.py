@@ -83,8 +83,10 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_verify(read_corpus_table(spark, data_dir))
 
 
-def encode_and_verify(docs: DataFrame, *carried: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """`doc_id`, `ids`, `n_tokens`, the decoded text's digest, `round_trip` and `carried` columns."""
+def encode_and_verify(
+    docs: DataFrame, *carried: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """`doc_id`, `ids`, `n_tokens`, the decoded text's digest, `round_trip`, and `carried`."""
     model = _tokenizer_file(PIECE_MODEL, tokenizer_dir)
     encoded = pieces.encode(docs, model, *carried, verify=True)
     figures = ("bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")

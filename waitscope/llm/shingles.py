@@ -11,7 +11,6 @@ A shingle that only one text has can match nothing, and is merely counted. The o
 20,000 words each confuse a pair of shingles with a chance of about one in 200 million.
 """
 
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -91,9 +90,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, shared_percent: int) -> Sh
     answers = questions.groupBy("shard").applyInArrow(
         lambda asked: _answer(asked), "shard bigint, block bigint, totals binary"
     )
-    ordered = partial(_ordered_sets, layout=layout, shared_percent=shared_percent)
     sets = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda rows, answered: ordered(rows, answered),
+        lambda rows, answered: _ordered_sets(rows, answered, layout, shared_percent),
         "digest binary, size bigint, tokens array<bigint>",
     )
     numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
@@ -106,8 +104,9 @@ def _digest() -> Column:
 
 def _shingle_hashes(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of each text's shingles, end to end, and the bounds between texts."""
+    texts = python_values(rows["text"].cast(pa.binary()))
     # The breaks after a text pad a short one, and keep shingles from reaching into the next.
-    words, tokens = numbered_words(python_values(rows["text"].cast(pa.binary())), _SPACES, gap=width)
+    words, tokens = numbered_words(texts, _SPACES, gap=width)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words)), np.uint64)
     in_order, windows = word_hashes[tokens], len(tokens) - width + 1
     hashes = sequence_hashes(in_order[word : word + windows] for word in range(width))
