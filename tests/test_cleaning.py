@@ -106,9 +106,8 @@ def test_mapping_is_strict_where_resolving_is_lenient(spark):
 
 def test_repeated_keys_and_null_names_are_found(spark):
     constraints.require_valid_dimensions(star_of(spark))
-    extra = records(
-        "dim_provinces", (ALDER, "🙂🙂🙂", "Alder"), (50, "BI", None), (51, "BI  ", ""), (52, "bi", "")
-    )
+    extra = records("dim_provinces", (ALDER, "🙂🙂🙂", "Alder"), (50, "BI", None))
+    extra += records("dim_provinces", (51, "BI  ", ""), (52, "bi", ""))
     star = star_of(spark, dim_provinces=DIMENSIONS["dim_provinces"] + extra)
     assert tuples(constraints.dimension_violations(star)) == [
         ("dim_provinces", ALDER, "province_id", "unique", "1", None),

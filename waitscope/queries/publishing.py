@@ -222,7 +222,7 @@ LEFT JOIN sp_data_quality_report() USING (metric_name)
 
 
 def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install lasting SQL objects; from another session, ask what is stored for each typed series."""
+    """Install lasting SQL objects, and ask from another session what each typed series holds."""
     warehouse = inputs.new_warehouse(spark)
     provisioning.set_up(warehouse, Star.from_parquet(spark, data_dir))
     derived.refresh(warehouse, warehouse.star())

@@ -62,8 +62,9 @@ def stage_csv(
     Missing cells become null, and `source_row` is the record's number.
     """
     cells = (null_if_missing(F.col(name)).alias(name) for name in SHEET_CELLS)
-    origin = (F.lit(path.rpartition("/")[2]).alias("source_file"), F.expr("record_no AS source_row"))
-    rows = read_records(spark, path, range_bytes).select(*origin, *cells)
+    file_name = F.lit(path.rpartition("/")[2]).alias("source_file")
+    records = read_records(spark, path, range_bytes)
+    rows = records.select(file_name, F.col("record_no").alias("source_row"), *cells)
     has_value = F.coalesce(*SHEET_CELLS).isNotNull()
     counted, counts = observed(rows, F.count("*"), F.count_if(has_value))
     counted.where(has_value).write.parquet(folder)

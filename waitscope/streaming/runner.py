@@ -69,7 +69,7 @@ def start_adding(
     progress = f"last_batch_of_{name}"
     if progress in warehouse.properties and not warehouse.folder.has(f"_streams/{name}"):
         # As after a restore. New batches would be numbered from 0 and be taken for repeated ones.
-        raise FileNotFoundError(f"The stream {name} has stored rows, but its saved progress is gone")
+        raise FileNotFoundError(f"The stream {name} has stored rows but no saved progress")
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if number > warehouse.properties.get(progress, -1):

@@ -123,7 +123,8 @@ def _copied(names: DataFrame, source: Folder, target: Folder) -> DataFrame:
     source_uri, target_uri = source.arrow_uri, target.arrow_uri
 
     def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (reading, old_root), (writing, new_root) = map(FileSystem.from_uri, (source_uri, target_uri))
+        reading, old_root = FileSystem.from_uri(source_uri)
+        writing, new_root = FileSystem.from_uri(target_uri)
         for batch in batches:
             digests = [
                 _copy_file(reading, f"{old_root}/{name}", writing, f"{new_root}/{name}")

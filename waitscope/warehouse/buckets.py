@@ -65,7 +65,8 @@ class BucketedFacts:
         rows = facts.where("spread = 0").withColumn(EARLIER_VALUES[0], F.lag(VALUE).over(in_series))
         if self.large_provinces:
             large = facts.where(F.col("province_id").isin(self.large_provinces))
-            rows = rows.union(with_predecessors(large, SERIES, FACT_ORDER, VALUE, EARLIER_VALUES[:1]))
+            large = with_predecessors(large, SERIES, FACT_ORDER, VALUE, EARLIER_VALUES[:1])
+            rows = rows.union(large)
         return describe_steps(star.join_provinces(star.join_procedures(rows), national=True))
 
 

@@ -81,7 +81,8 @@ def _renew(warehouse: Warehouse, changed: list[int], merged: list[int]) -> None:
     scattered, moved = facts.where(year.isin(merged)), {}
     staged = warehouse.stage({FACT_STATISTICS: statistics} | ({FACTS: scattered} if merged else {}))
     if merged:
-        sums = tracking.fingerprints({"old": scattered, "new": warehouse.read_staged(FACTS, staged)})
+        rewritten = warehouse.read_staged(FACTS, staged)
+        sums = tracking.fingerprints({"old": scattered, "new": rewritten})
         if sums["old"] != sums["new"]:
             raise VerificationError(f"The rewritten facts of {merged} differ from the stored ones")
         moved = warehouse.year_parts(FACTS, staged)
