@@ -4,10 +4,12 @@ from concurrent.futures import wait
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.building import frame, line, staged, star_of, tuples
 from waitscope.operators import intake
-from waitscope.plans.resources import materialize
+from waitscope.plans.joins import broadcast_if_small
+from waitscope.plans.resources import materialize, materialize_with, observed
 from waitscope.warehouse import Warehouse, loading
 from waitscope.warehouse.tables import FACTS
 
@@ -32,6 +34,24 @@ def test_materialized_rows_outlive_the_executor(spark):
     assert tuples(rows) == before
 
 
+def test_figures_taken_while_rows_are_written_cost_no_job(spark):
+    def jobs_of(group: str, action) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        action(spark.range(10))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert materialize_with(spark.range(10), F.count("*"), F.sum("id"))[1] == [10, 45]
+    assert jobs_of("measured", broadcast_if_small) == jobs_of("plain", materialize) > 0
+
+
+def test_figures_that_spark_never_reports_are_computed(spark, monkeypatch):
+    monkeypatch.setattr("waitscope.plans.resources._OBSERVATION_SECONDS", 0)
+    _, figures = observed(spark.range(10), F.sum("id"))
+    assert figures() == [45]
+
+
 def test_a_load_that_loses_its_executor_stores_the_same_facts_under_the_same_ids(
     spark, warehouse, tmp_path
 ):

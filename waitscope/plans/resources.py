@@ -1,6 +1,7 @@
 """Settings, size estimates and shared storage for intermediate results."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,9 @@ DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 # By default Spark gives a task no less of a file than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
+# Observed figures arrive as an event, which a driver under great load may drop.
+_OBSERVATION_SECONDS = 60
+
 Result = TypeVar("Result")
 
 
@@ -77,27 +81,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list]]:
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[..., list]]:
     """The rows, and a function that gives their aggregates once an action has read them all.
 
     The aggregates are taken in passing and cost no job. They are exact, retried tasks or not, if
-    no shuffle lies between `rows` and the action. They are null if Spark finds that it need not
-    run the plan because there are no rows.
+    no shuffle lies between `rows` and the action. Should Spark fail to report them, they are
+    computed after all, from `rows` or from a copy of them that the function is given.
     """
-    observation, names = Observation(), [f"figure_{at}" for at in range(len(aggregates))]
+    observation = Observation()
+    named = [aggregate.alias(f"figure_{at}") for at, aggregate in enumerate(aggregates)]
 
-    def figures() -> list:
-        found = observation.get
-        return [found.get(name) for name in names]
+    def figures(copy: DataFrame = rows) -> list:
+        report, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+        while not report.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.005)
+        found = (report.isCompleted() and observation.get) or copy.agg(*named).first()
+        return [found[f"figure_{at}"] for at in range(len(named))]
 
-    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
     return rows.observe(observation, *named), figures
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """`materialize` rows and take their aggregates in the same pass; see `observed`."""
     watched, figures = observed(rows, *aggregates)
-    return materialize(watched), figures()
+    kept = materialize(watched)
+    return kept, figures(kept)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,7 +10,7 @@ bytes. A stream's offset is a number of batches; a ledger holds the files of eac
 restart replays exactly those. A file is new if its name, size or time of change is.
 
 Options: `path` and `ledger` are addresses for PyArrow, `least_tasks` is the least number of tasks,
-`files_per_batch` limits a stream's batches, and `content=false` leaves `file_bytes` null.
+and `files_per_batch` limits a stream's batches.
 """
 
 import json
@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 FORMAT = "workbook_inbox"
-IDENTITY = ("name", "size", "modified_ns")
+IDENTITY = {"name": "string", "size": "bigint", "modified_ns": "bigint"}
 SCHEMA = pa.schema(
     {"name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64(), "file_bytes": pa.binary()}
 )
@@ -67,17 +67,14 @@ def list_deliveries(uri: str) -> list[File]:
     return sorted(listed, key=lambda file: (file[2], file[0]))
 
 
-def read_files(uri: str, listed: Iterable[File], content: bool = True) -> Iterator[pa.RecordBatch]:
+def read_files(uri: str, listed: Iterable[File]) -> Iterator[pa.RecordBatch]:
     """Rows for the listed files, in batches of bounded size."""
     files, path = FileSystem.from_uri(uri)
     folder = path.rpartition("/")[0] if files.get_file_info(path).is_file else path
     rows, held = [], 0
     for file in listed:
-        file_bytes = None
-        if content:
-            with files.open_input_file(f"{folder}/{file[0]}") as opened:
-                file_bytes = opened.read()
-        rows.append((*file, file_bytes))
+        with files.open_input_file(f"{folder}/{file[0]}") as opened:
+            rows.append((*file, opened.read()))
         held += file[1]
         if held > TASK_BYTES:
             yield _record_batch(rows)
@@ -108,8 +105,7 @@ class _Reader:
     options: dict[str, str]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        content = self.options.get("content") != "false"
-        return read_files(self.options["path"], partition.value, content)
+        return read_files(self.options["path"], partition.value)
 
     def _dealt(self, listed: list[File]) -> list[InputPartition]:
         by_size = sorted(listed, key=lambda file: -file[1])

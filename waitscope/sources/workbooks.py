@@ -17,6 +17,7 @@ from waitscope.schemas import SHEET_CELLS, SHEET_HEADERS
 from waitscope.sources import inbox, xlsx
 from waitscope.sources.archive import delivered_name
 from waitscope.sources.files import Folder
+from waitscope.sources.tables import literal_table
 
 DATA_SHEET = "Wait times 2008 to 2023"
 HEADER_ROW = 3
@@ -49,7 +50,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `name`, `size` and `modified_ns` of every delivery in a folder. No file is opened."""
-    return spark.read.load(**_source_options(spark, folder), content=False).select(*inbox.IDENTITY)
+    listed = inbox.list_deliveries(Folder(spark, folder).arrow_uri)
+    return literal_table(spark, inbox.IDENTITY, listed)
 
 
 def read_listed(listed: DataFrame, folder: str, total_bytes: int) -> DataFrame:
