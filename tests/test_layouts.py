@@ -47,7 +47,8 @@ def test_a_search_for_one_province_leaves_most_facts_unread(spark, warehouse, co
     configure({"spark.sql.adaptive.enabled": "false"})
     alone = searches.province_waits(star, "ce 123")
     assert 0 < rows_scanned(alone, "indicator_result") < 151_500 / 10
-    assert 0 < rows_scanned(star.named(province="ce 123"), "indicator_result") < 151_500 / 10
+    # Per year and metric: the province's own page, and the one in which the next metric begins.
+    assert 0 < rows_scanned(star.named(province="ce 123"), "indicator_result") < 151_500 / 7
     assert_same_rows(alone, among_others)
     expected = many_facts(spark, 0, 151_500).where("province_id = 123 AND metric_id = 1")
     assert tuples(alone, "wait_time_id") == tuples(expected.dropna(thresh=7), "wait_time_id")

@@ -168,15 +168,11 @@ class Star:
         facts = star.join_procedures(star.measurements(*metrics, years=years, nulls=nulls))
         return star.join_provinces(facts, national=national)
 
-    def join_provinces(
-        self, rows: DataFrame, *, search: str | None = None, national: bool = False
-    ) -> DataFrame:
+    def join_provinces(self, rows: DataFrame, *, national: bool = False) -> DataFrame:
         """Add `province_code`, `province_name` and `region`."""
         provinces = self.provinces.select("province_id", "province_code", "province_name", "region")
         if not national:
             provinces = provinces.where(~self.is_national())
-        if search is not None:
-            provinces = provinces.where(contains("province_name", F.lit(search)))
         return lookup(rows, provinces, ["province_id"], "inner")
 
     def join_procedures(self, rows: DataFrame) -> DataFrame:
