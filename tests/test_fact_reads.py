@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.comparing import final_plan
 from waitscope import Star
 from waitscope.domain import P50, RECENT_YEARS
+from waitscope.functions.measures import leading_value
 from waitscope.operators import comparison, detail, insights, trend_tests, two_sample
 from waitscope.publishing import sql
 from waitscope.queries import catalog
+from waitscope.sources.tables import literal_table
 
 
 def yearly_report(star: Star):
@@ -87,3 +89,31 @@ def test_several_chosen_ids_reach_the_scan(spark, configure, odd_dir, monkeypatc
     scans = [step for step in steps if "FileScan" in step and "fact_wait_times" in step]
     pushed = (scan.partition("PushedFilters")[2] for scan in scans)
     assert scans and all(re.search(rf"(In|EqualTo)\({column}", filters) for filters in pushed)
+
+
+@pytest.mark.parametrize(
+    "query", ["linear_trends", "trend_metrics", "trend_summary", "target_compliance"]
+)
+def test_facts_are_hashed_into_subtotals_before_anything_is_sorted(spark, odd_dir, query):
+    steps = final_plan(catalog()[query](spark, odd_dir)).splitlines()
+    [scan] = [at for at, step in enumerate(steps) if "FileScan" in step and "data_year" in step]
+    after_scan = re.findall(r"HashAggregate|SortAggregate|Sort ", "\n".join(steps[scan::-1]))
+    assert after_scan[:2] == ["HashAggregate", "HashAggregate"]
+
+
+def test_the_leading_value_is_the_least_of_the_least_rank(spark):
+    largest = "99999999.99"
+    groups = {
+        "tie": ([(1, "7.50"), (1, "7.49"), (2, "0.00")], "7.49"),
+        "extreme values": ([(1, largest), (2, f"-{largest}")], largest),
+        "extreme ranks": ([(2**31 - 1, "1.00"), (-(2**31), "-2.00")], "-2.00"),
+        "withheld last": ([(1, None), (1, largest)], largest),
+        "only withheld": ([(1, None), (2, f"-{largest}")], None),
+        "unranked": ([(None, "1.00"), (5, "3.00")], "3.00"),
+        "none ranked": ([(None, "1.00")], None),
+    }
+    rows = [(name, *row) for name, (own, _) in groups.items() for row in own]
+    table = literal_table(spark, {"name": "string", "rank": "bigint", "value": "string"}, rows)
+    leading = leading_value(F.col("rank"), F.col("value").cast("decimal(10,2)")).cast("string")
+    found = dict(table.groupBy("name").agg(leading).collect())
+    assert found == {name: expected for name, (_, expected) in groups.items()}

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from waitscope.domain import VALUE, VOL
 
+# Values have at most eight digits before the point. Ranks are packed this far apart, and a withheld
+# value is packed as half of it.
+_RANK_STEP = 10**9
+
 
 def value_of(metric: str) -> Column:
     """The fact's value if it belongs to the metric, else null."""
@@ -16,6 +20,17 @@ def greatest_of(metric: str) -> Column:
     return F.max(value_of(metric))
 
 
+def leading_value(rank: Column, value: Column) -> Column:
+    """Aggregate: the least value of the rows with the least integer `rank`, withheld ones last.
+
+    Rows without a rank are skipped. Rank and value are packed into one number, since the minimum
+    of a struct would make Spark sort the rows instead of hashing them.
+    """
+    offset, withheld = rank.cast("decimal(11,0)") * _RANK_STEP, F.lit(_RANK_STEP // 2)
+    least = F.min(offset + F.coalesce(value, withheld)) - F.min(offset)
+    return F.when(least < withheld, least).cast("decimal(10,2)")
+
+
 def volume_total() -> Column:
     """Aggregate: the sum of volumes; 0 without any, null if the group is all withheld volumes."""
     return F.sum(value_of(VOL).otherwise(0)).cast("decimal(20,2)")

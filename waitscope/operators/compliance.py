@@ -14,12 +14,13 @@ from waitscope.domain import (
     P50,
     P90,
     PAIR,
+    SITE,
     VALUE,
     VOL,
 )
 from waitscope.functions import labels
 from waitscope.functions.exact import mean, whole_number
-from waitscope.functions.measures import greatest_of, value_of
+from waitscope.functions.measures import greatest_of, leading_value, value_of
 from waitscope.sources.star import Star
 
 
@@ -94,22 +95,28 @@ def target_compliance(star: Star) -> DataFrame:
     """Score the latest median wait of each province and procedure against its target.
 
     A withheld latest wait scores 0. The national total is scored too, and `volume` covers all
-    years.
+    years. Facts are reduced to one row per reporting area before they are joined or sorted.
     """
+    age = F.when(F.col("metric_code") == P50, -F.col("data_year"))
+    sites = (
+        star.measurements(P50, VOL, nulls=True)
+        .groupBy(*SITE)
+        .agg(
+            F.min(age).alias("age"),
+            leading_value(age, F.col(VALUE)).alias("wait"),
+            F.sum(value_of(VOL)).alias("volume"),
+        )
+    )
     newest_first = F.struct(
-        (-F.col("data_year")).alias("age"),
-        "reporting_level_id",
-        "region_name",
-        F.isnull(VALUE).alias("is_withheld"),
-        VALUE,
+        "age", "reporting_level_id", "region_name", F.isnull("wait").alias("is_withheld"), "wait"
     )
-    wait = F.col("latest")[VALUE]
+    wait = F.col("latest.wait")
     return (
-        star.join_targets(star.named(P50, VOL, national=True, nulls=True))
+        star.join_provinces(star.join_targets(star.join_procedures(sites)), national=True)
         .groupBy(*PAIR, "target_days")
         .agg(
-            F.min(F.when(F.col("metric_code") == P50, newest_first)).alias("latest"),
-            F.coalesce(F.sum(value_of(VOL)), F.lit(0)).alias("volume"),
+            F.min(F.when(F.isnotnull("age"), newest_first)).alias("latest"),
+            F.coalesce(F.sum("volume"), F.lit(0)).cast("decimal(20,2)").alias("volume"),
         )
         .where(F.isnotnull("latest"))
         .withColumn("benchmark_compliance", target_score(wait, F.col("target_days")))

@@ -1,8 +1,8 @@
 """Least-squares trends of all series at once.
 
-A fit needs only sums of powers of year and value, so it is a single aggregation that combines
-on the map side and never gathers a series. The sums are exact, so a label on a threshold comes
-out the same however the data is partitioned.
+A fit needs only sums of powers of year and value, which combine on the map side, so no series
+is ever gathered. The sums are exact, so a label on a threshold comes out the same however the data
+is partitioned.
 
 The functions take `waits`: named facts of one metric, as `Star.named` selects them.
 """
@@ -10,7 +10,7 @@ The functions take `waits`: named facts of one metric, as `Star.named` selects t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitscope.domain import MIN_TREND_POINTS, NATIONAL_NAME, PAIR, SERIES_ORDER, VALUE
+from waitscope.domain import MIN_TREND_POINTS, NATIONAL_NAME, PAIR, VALUE
 from waitscope.functions import labels
 from waitscope.functions.exact import (
     cross_difference,
@@ -18,9 +18,24 @@ from waitscope.functions.exact import (
     percent_change,
     quotient,
 )
+from waitscope.functions.measures import leading_value
 
 # Years are counted from here, which keeps their powers small.
 _ORIGIN = 2015
+# A reporting area within a province. The facts of one year are ordered by it.
+_AREA = ("reporting_level_id", "region_name")
+# Sums named for their factors: `xxy` is the sum of year * year * value.
+_POWER_SUMS = {
+    "n": "count(*)",
+    "x": "sum(year)",
+    "xx": "CAST(sum(year * year) AS decimal(19,0))",
+    "xxx": "sum(double(year * year) * year)",
+    "xxxx": "sum(double(year * year) * (year * year))",
+    "y": "sum(value)",
+    "xy": "sum(year * value)",
+    "xxy": "sum(year * year * value)",
+    "yy": "sum(value * value)",
+}
 
 
 def fit_trends(waits: DataFrame) -> DataFrame:
@@ -165,30 +180,39 @@ def _series_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("series_count")).otherwise(0)).over(Window.partitionBy())
 
 
-def _power_sums(waits: DataFrame) -> DataFrame:
-    """Per series, sums named for their factors: `xxy` is the sum of year * year * value."""
-    position = F.struct(*SERIES_ORDER)
+def _area_sums(waits: DataFrame) -> DataFrame:
+    """The `_POWER_SUMS`, the extremes and the end points of each reporting area of a series."""
+    year, value = F.col("year"), F.col("value")
     return (
         waits.selectExpr("*", f"bigint(data_year) - {_ORIGIN} AS year", f"{VALUE} AS value")
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, *_AREA)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(year) AS x"),
-            F.expr("CAST(sum(year * year) AS decimal(19,0)) AS xx"),
-            F.expr("sum(double(year * year) * year) AS xxx"),
-            F.expr("sum(double(year * year) * (year * year)) AS xxxx"),
-            F.expr("sum(value) AS y"),
-            F.expr("sum(year * value) AS xy"),
-            F.expr("sum(year * year * value) AS xxy"),
-            F.expr("sum(value * value) AS yy"),
-            F.expr("min(value) = max(value) AS is_flat"),
-            F.expr("min(year) = max(year) AS is_one_year"),
+            *(F.expr(f"{total} AS {name}") for name, total in _POWER_SUMS.items()),
+            F.expr("min(value) AS least_y"),
+            F.expr("max(value) AS greatest_y"),
             F.expr("min(year) AS least_x"),
             F.expr("max(year) AS greatest_x"),
-            F.expr(f"min(year) + {_ORIGIN} AS first_year"),
-            F.expr(f"max(year) + {_ORIGIN} AS last_year"),
-            F.min(position)[VALUE].alias("first_year_wait"),
-            F.max(position)[VALUE].alias("last_year_wait"),
+            leading_value(year, value).alias("first_y"),
+            (-leading_value(-year, -value)).alias("last_y"),
+        )
+    )
+
+
+def _power_sums(waits: DataFrame) -> DataFrame:
+    """The same for whole series. Choosing among areas by name takes a sort, but not of facts."""
+    areas = _area_sums(waits)
+    return (
+        areas.groupBy(*PAIR)
+        .agg(
+            *(F.sum(name).cast(areas.schema[name].dataType).alias(name) for name in _POWER_SUMS),
+            F.expr("min(least_y) = max(greatest_y) AS is_flat"),
+            F.expr("min(least_x) = max(greatest_x) AS is_one_year"),
+            F.expr(f"min(least_x) + {_ORIGIN} AS first_year"),
+            F.expr(f"max(greatest_x) + {_ORIGIN} AS last_year"),
+            F.min(F.struct("least_x", *_AREA, "first_y"))["first_y"].alias("first_year_wait"),
+            F.max(F.struct("greatest_x", *_AREA, "last_y"))["last_y"].alias("last_year_wait"),
+            F.expr("min(least_x) AS least_x"),
+            F.expr("max(greatest_x) AS greatest_x"),
         )
         .where(F.col("n") >= MIN_TREND_POINTS)
     )
