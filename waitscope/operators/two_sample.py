@@ -301,19 +301,20 @@ def _questions(requests: DataFrame) -> DataFrame:
 def _sample_counts(star: Star, requests: DataFrame) -> DataFrame:
     """The value counts of every non-empty sample that a request names.
 
-    Waits are counted under their year and again under the null year, which stands for all. A
-    sample then meets only the counts that it takes, and its years spread it over tasks.
+    Waits are counted under their year, under the null year that stands for all, or under both, as
+    the requests for their province and procedure need. A sample then meets only the counts that it
+    takes, and its years spread it over tasks.
     """
     keys = [*PAIR, "year"]
+    selections = requests.select(F.explode(F.array(*map(_sample_of, SIDES))).alias("selection"))
     wanted = (
-        requests.select(F.explode(F.array(*map(_sample_of, SIDES))).alias("selection"))
-        .distinct()
+        selections.distinct()
         .select(_sample_key(F.col("selection")).alias("sample"), "selection.*")
         .selectExpr("sample", *PAIR, "explode(coalesce(years, array(NULL))) AS year")
     )
-    named = requests.select(F.explode(F.array(*_NAMES)).alias("province_name"), "procedure_name")
-    waits = lookup(star.named(P50, national=True), named.distinct(), PAIR, "inner")
-    by_year = waits.withColumn("year", F.expr("explode(array(data_year, NULL))"))
+    needs = selections.select("selection.*").select(*PAIR, F.isnotnull("years").alias("by_year"))
+    waits = lookup(star.named(P50, national=True), needs.distinct(), PAIR, "inner")
+    by_year = waits.withColumn("year", F.expr("IF(by_year, data_year, NULL)"))
     return materialize(
         lookup(wanted, histograms.value_counts(by_year, keys, VALUE), keys, "inner")
         .groupBy("sample", VALUE)
