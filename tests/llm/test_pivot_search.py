@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tests.llm.corpus import with_clashing_columns
 from waitscope.llm import pivot_search
@@ -54,6 +55,30 @@ def test_the_bound_spares_most_of_a_clustered_table(spark):
     assert np.mean(evaluated) < 0.2 * len(rows)
 
 
+def test_clustered_vectors_are_pruned_before_they_are_shuffled(spark, monkeypatch):
+    search_tile, shuffled = pivot_search._search_tile, []
+    apply_in_arrow = PandasCogroupedOps.applyInArrow
+
+    def counting(tiles, _, schema):
+        counter = shuffled[-1]
+
+        def search(asked, held):
+            counter.add(len(asked) + len(held))
+            return search_tile(asked, held, 5)
+
+        return apply_in_arrow(tiles, search, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counting)
+    for count in (1000, 4000):
+        rows = list(enumerate(clustered(count).tolist()))
+        shuffled.append(spark.sparkContext.accumulator(0))
+        found = pivot_search.top_k(table_of(spark, rows), F.col("vec_id") % 20 == 0, 5, 250, 25)
+        assert sorted(found.collect()) == brute_force(rows, 5)
+    # Sending every query to every block would shuffle 2,250 and 35,200 rows.
+    small, large = (counter.value for counter in shuffled)
+    assert 0 < large < 6 * small and large < 3 * 4000
+
+
 def test_odd_vectors(spark):
     rows = [
         (0, [1.0, 1.0]),

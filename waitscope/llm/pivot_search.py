@@ -5,9 +5,11 @@ difference between two vectors' pivot distances is a lower bound of their own di
 2<q, x> = |q|^2 + |x|^2 - d^2, it bounds their score from above. A query evaluates candidates in
 the order of that bound and stops once the next one cannot reach its k-th best score.
 
-Queries and candidates are hashed into blocks of bounded size. A task searches one block of
-candidates for one block of queries, and the best k of each are merged. How much the bound spares
-depends on the data: nearly everything for clustered vectors, little for uniform noise.
+The same bound prunes before anything is shuffled. Vectors with the same nearest pivot form a cell,
+which is hashed into blocks of bounded size. A query first searches one block of its most promising
+cell, and the k-th score there is its floor. It then travels only to cells whose range of pivot
+distances allows that score. A task searches one block for a bounded strip of its visitors. How much
+is spared depends on the data: nearly everything for clustered vectors, little for uniform noise.
 
 Rows with a null id, a null vector, or a null or non-finite component take no part. Finite vectors
 of any size do, and are scored exactly; the search fails only if a score that it has to return does
@@ -15,6 +17,7 @@ not fit a bigint. Of rows with one id, the least vector counts. Shorter vectors
 zeros. Ties go to the smaller id. No rows give no rows.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +40,8 @@ _RESULT = "query_id bigint, vec_id bigint, score bigint"
 _ROUNDING = 1e-6
 # Larger scores saturate here, which keeps their order against all others.
 _OVERFLOW = 2**63 - 1
+_NO_FLOOR = -_OVERFLOW
+_TILE = ("cell", "block", "strip")
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -54,7 +59,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def pivot_table(vectors: DataFrame, pivot_count: int = PIVOTS) -> DataFrame:
-    """Store every `vec_id` and integer `vector` with its `distances` to the pivots."""
+    """Store every `vec_id` and integer `vector` with its `distances` to the pivots and `cell`."""
     vectors = stored(vectors, "vectors")
     sample = bounded_sample(vectors, "vec_id", PIVOT_SAMPLE)
     pivots = _farthest_first(_matrix(sample["vector"].combine_chunks()), pivot_count)
@@ -67,7 +72,8 @@ def pivot_table(vectors: DataFrame, pivot_count: int = PIVOTS) -> DataFrame:
         return as_lists(table.astype(np.float32).ravel(), np.full(len(points), len(pivots)))
 
     table = vectors.select("vec_id", "vector", distances("vector").alias("distances"))
-    return stored(table, "pivot-table")
+    cell = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    return stored(table.withColumn("cell", cell), "pivot-table")
 
 
 def top_k(
@@ -81,26 +87,12 @@ def top_k(
 
     The columns are `query_id`, `rank` from 1, `vec_id` and `score`.
     """
-    queries = table.where(is_query)
-    blocks = {
-        "query_block": queries.count() // query_block + 1,
-        "candidate_block": table.count() // candidate_block + 1,
-    }
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def in_tiles(rows: DataFrame, own: str, other: str):
-        # Both sides come from one table, and only fresh aliases let Spark tell them apart.
-        dealt = rows.select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).alias(own),
-            F.explode(F.expr(f"sequence(0L, {blocks[other] - 1}L)")).alias(other),
-        )
-        return dealt.repartition(partitions, *blocks).groupBy(*blocks)
-
-    tiles = in_tiles(queries, "query_block", "candidate_block").cogroup(
-        in_tiles(table, "candidate_block", "query_block")
-    )
-    found = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), _RESULT)
+    cells = Cells.of(table, candidate_block)
+    candidates = table.withColumn("block", cells.own_block())
+    openings = _first_visits(table.where(is_query), cells, k)
+    first = stored(_search(openings, candidates, cells, k, query_block), "first-neighbours")
+    further = _search(_further_visits(openings, first, cells, k), candidates, cells, k, query_block)
+    found = first.unionByName(further)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
     best = found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -109,6 +101,120 @@ def top_k(
     return best.withColumn("score", score)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """For each cell, its rows, its blocks, and its least and greatest distance to each pivot."""
+
+    sizes: np.ndarray
+    blocks: list[int]
+    least: np.ndarray
+    greatest: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, candidate_block: int) -> "Cells":
+        """Summarize all rows of a pivot table in one row per pair of pivots."""
+        ranges = (
+            table.select("cell", F.posexplode("distances").alias("pivot", "distance"))
+            .groupBy("cell", "pivot")
+            .agg(F.count("*"), F.min("distance"), F.max("distance"))
+            .collect()
+        )
+        pivots = 1 + max((row["pivot"] for row in ranges), default=0)
+        sizes, (least, greatest) = np.zeros(pivots, np.int64), np.zeros((2, pivots, pivots))
+        for cell, pivot, *figures in ranges:
+            sizes[cell], least[cell, pivot], greatest[cell, pivot] = figures
+        return cls(sizes, (sizes // candidate_block + 1).tolist(), least, greatest)
+
+    def block_count(self) -> Column:
+        """The number of blocks of a row's `cell`."""
+        return F.lit(self.blocks)[F.col("cell")]
+
+    def own_block(self) -> Column:
+        """The block of its `cell` to which a row's id hashes."""
+        return F.pmod(F.xxhash64("vec_id"), self.block_count()).cast("int")
+
+    def ceilings(self, distances: pa.ListArray) -> np.ndarray:
+        """For each query and cell, a score that no member exceeds; -inf for an empty cell."""
+        to_pivots = _matrix(distances, len(self.sizes))
+        ceilings = np.full(to_pivots.shape, -np.inf)
+        for cell in np.flatnonzero(self.sizes):
+            outside = np.maximum(self.least[cell] - to_pivots, to_pivots - self.greatest[cell])
+            # The first pivot is the origin, so the distance to it is the norm.
+            norms = to_pivots[:, 0] ** 2 + self.greatest[cell, 0] ** 2
+            ceilings[:, cell] = _ceilings(norms, outside.max(axis=1), to_pivots.max(axis=1))
+        return ceilings
+
+
+def _first_visits(queries: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """Each query with the `cell` and `block` that it searches first, without a `floor`."""
+
+    @F.arrow_udf("int")
+    def most_promising(distances: pa.Array) -> pa.Array:
+        # A cell needs k rows besides the query to give it a floor.
+        is_large = cells.sizes >= min(k + 1, cells.sizes.max())
+        ceilings = np.where(is_large, cells.ceilings(distances), -np.inf)
+        return pa.array(ceilings.argmax(axis=1), pa.int32())
+
+    routed = queries.withColumns({"cell": most_promising("distances"), "floor": F.lit(_NO_FLOOR)})
+    return stored(routed.withColumn("block", cells.own_block()), "first-visits")
+
+
+def _further_visits(openings: DataFrame, found: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """Each query with its `floor`, once for every other `cell` and `block` that may reach it."""
+
+    @F.arrow_udf("array<int>")
+    def within_reach(distances: pa.Array, floors: pa.Array) -> pa.Array:
+        is_open = cells.ceilings(distances) >= floors.to_numpy()[:, None]
+        return as_lists(is_open.nonzero()[1].astype(np.int32), is_open.sum(axis=1))
+
+    floors = (
+        found.groupBy(F.col("query_id").alias("vec_id"))
+        .agg(F.min("score").alias("last_score"), F.count("*").alias("neighbours"))
+        .where(F.col("neighbours") == k)
+    )
+    floor = F.coalesce("last_score", "floor")
+    routes = openings.join(floors, "vec_id", "left").select(
+        "vec_id",
+        "vector",
+        "distances",
+        F.struct("cell", "block").alias("searched"),
+        within_reach("distances", floor).alias("cells"),
+        floor.alias("floor"),
+    )
+    return (
+        stored(routes, "routes")
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), cells.block_count() - 1)))
+        .where("cell <> searched.cell OR block <> searched.block")
+    )
+
+
+def _search(
+    visits: DataFrame, candidates: DataFrame, cells: Cells, k: int, query_block: int
+) -> DataFrame:
+    """The best `k` of each visit that reach its floor. Cells without visitors are not shuffled."""
+    visitors = dict(visits.groupBy("cell").count().collect())
+    per_block = (visitors.get(cell, 0) / blocks for cell, blocks in enumerate(cells.blocks))
+    strips = F.lit([math.ceil(count / query_block) for count in per_block])[F.col("cell")]
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(rows: DataFrame, strip: Column, *carried: str):
+        columns = ("vec_id", "vector", "distances", *carried, "cell", "block", strip.alias("strip"))
+        return rows.select(*columns).repartition(partitions, *_TILE).groupBy(*_TILE)
+
+    # Blocks go by another hash of the id, so that the visitors of one fill all its strips.
+    asked = in_tiles(visits, F.pmod(F.hash("vec_id"), strips), "floor")
+    held = in_tiles(candidates.where(strips > 0), F.explode(F.sequence(F.lit(0), strips - 1)))
+    return asked.cogroup(held).applyInArrow(lambda own, other: _search_tile(own, other, k), _RESULT)
+
+
+def _ceilings(squared_norms: np.ndarray, gaps: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """The highest scores that pairs with these sums of squared norms and pivot gaps can have."""
+    # Distances beyond single precision give NaN, which `fmax` turns into no bound at all.
+    nearest = np.fmax(gaps - _ROUNDING * (gaps + 2 * farthest), 0)
+    return np.maximum((squared_norms * (1 + _ROUNDING) - nearest**2) / 2, _NO_FLOOR)
+
+
 @dataclass(frozen=True)
 class Block:
     """Rows of a pivot table as arrays. `distances` has one row per pivot."""
@@ -118,23 +224,23 @@ class Block:
     squared_norms: np.ndarray
     distances: np.ndarray
 
-    def search(self, queries: "Block", place: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of one query's best `k`, and how many candidates were evaluated."""
+    def search(
+        self, queries: "Block", place: int, k: int, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of a query's best `k` from `floor` up, and how many were evaluated."""
         to_pivots = queries.distances[:, place]
         gaps = np.abs(self.distances - to_pivots[:, None]).max(axis=0).astype(np.float64)
-        # Distances beyond single precision give NaN, which `fmax` turns into no bound at all.
-        nearest = np.fmax(gaps - _ROUNDING * (gaps + 2 * to_pivots.max()), 0)
-        norms = (self.squared_norms + queries.squared_norms[place]) * (1 + _ROUNDING)
-        ceilings = (norms - nearest**2) / 2
-        order = np.argsort(-ceilings)
-        order = order[self.ids[order] != queries.ids[place]]
+        norms = self.squared_norms + queries.squared_norms[place]
+        ceilings = _ceilings(norms, gaps, to_pivots.max())
+        order = np.flatnonzero((ceilings >= floor) & (self.ids != queries.ids[place]))
+        order = order[np.argsort(-ceilings[order])]
 
         ids, scores = self.ids[:0], self.ids[:0]
         done, step = 0, 8 * k
         while done < len(order) and (len(ids) < k or ceilings[order[done]] >= scores[-1]):
             rows = order[done : done + step]
             fresh = _saturated(self.vectors.take(rows, axis=0) @ queries.vectors[place])
-            contends = fresh >= (scores[-1] if len(ids) == k else fresh.min())
+            contends = fresh >= (scores[-1] if len(ids) == k else floor)
             ids = np.concatenate([ids, self.ids[rows[contends]]])
             scores = np.concatenate([scores, fresh[contends]])
             best = np.lexsort((ids, -scores))[:k]
@@ -147,8 +253,8 @@ def _search_tile(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if asked.num_rows and held.num_rows:
         queries, candidates = _blocks(asked, held)
-        for place, query_id in enumerate(queries.ids):
-            ids, scores, _ = candidates.search(queries, place, k)
+        for place, (query_id, floor) in enumerate(zip(queries.ids, asked["floor"].to_numpy())):
+            ids, scores, _ = candidates.search(queries, place, k, floor)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
