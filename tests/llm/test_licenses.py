@@ -45,6 +45,15 @@ def test_every_place_is_found_among_scraps_of_notices(spark):
     assert not re.search("Exchange|Python|Arrow|Pandas", final_plan(scanned))
 
 
+def test_frequencies_of_another_corpus_find_the_same_places(spark, monkeypatch):
+    vocabulary = {word for template in TEMPLATES for word in template.words}
+    idf = licenses.inverse_document_frequencies(corpus(spark, [(1, "mit cc nc")]), vocabulary)
+    monkeypatch.delattr(licenses, "inverse_document_frequencies")
+    text = "Released under the MIT License, or CC BY-NC-ND."
+    [row] = licenses.scan_licenses(corpus(spark, [(1, text)]), idf=idf).collect()
+    assert [match[:2] for match in row.matches] == plain_matches(text) != []
+
+
 def test_labels_places_and_scores(spark):
     texts = [
         "Released under the MIT License.",

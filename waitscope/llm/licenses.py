@@ -39,14 +39,19 @@ _NOTICES = (
 )
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, idf: dict[str, float] | None = None
+) -> DataFrame:
     """One row per document: `doc_id`, `n_words`, `matches`, `labels` and `score`.
 
     A match has the `start` of its first key phrase in words from 0, the place of its `template`,
     its `label`, and as `score` the share of the notice's words, weighted by their IDF, that stand
     where the template has them. A document's score is that of its best match.
+
+    `idf` spares the first pass: the `inverse_document_frequencies` of the templates' words in any
+    corpus will do, since they change the scores but never which places are found.
     """
-    idf = inverse_document_frequencies(docs, {word for t in templates for word in t.words})
+    idf = idf or inverse_document_frequencies(docs, {word for t in templates for word in t.words})
     postings, words = _postings(templates, idf), F.col("words")
     notices = _constant([_describe(one, templates, idf) for one in templates], _NOTICES)
 
