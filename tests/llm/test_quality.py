@@ -90,6 +90,14 @@ def test_scores_equal_the_posterior_of_two_shrunk_gaussians(spark, texts):
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
 
 
+def test_statistics_equal_a_count_by_hand(spark):
+    # 8 words of 22 bytes in all, in a text of 30 bytes; padding adds 12 words and 72 bytes.
+    text = "Go go 42!\n\nGo go 42!\nWell, yes"
+    shares = [3 / 94, 4 / 94, 2 / 94, 1 / 94, (7 + 4.2) / 20, 4 / 20, 2 / 20, 9 / 31]
+    [row] = quality.document_statistics(corpus(spark, [(1, text)])).collect()
+    assert row.statistics == pytest.approx([np.log(9), np.log(94 / 20), *np.sqrt(shares)])
+
+
 def test_odd_texts_get_scores_from_one_example_of_each_class(spark, texts):
     rows = [*enumerate(ODD_TEXTS), (100, texts[0]), (101, texts[1]), (None, texts[1])]
     statistics = quality.document_statistics(corpus(spark, rows))
