@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
 from tests.llm.corpus import ODD_TEXTS, corpus, lower_words, with_clashing_columns
@@ -109,5 +111,28 @@ def test_texts_of_one_size_stay_apart_when_their_ids_are_equal_or_null(spark):
     assert Counter(row[:2] for row in mixed.collect()) == Counter(2 * rows)
 
 
+def test_rows_that_differ_only_in_other_columns_keep_them(spark):
+    columns = {"doc_id": "bigint", "text": "string", "source": "string"}
+    rows = [(1, "a b", "web", *rest) for rest in [("en", None), ("fr", None), (None, "en")]]
+    docs = literal_table(spark, columns | {"lang": "string", "dialect": "string"}, [*rows, rows[0]])
+    docs = docs.withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    mixed = plan(docs, {"web": 1.0}, volume=2).documents(docs.withColumn("later", F.lit(1)))
+    assert Counter(row[:5] for row in mixed.collect()) == Counter(2 * [*rows, rows[0]])
+
+
+def test_taken_words_equal_a_plain_walk_through_the_shuffled_epochs(spark, rows):
+    docs = corpus(spark, rows)
+    draws = [f"xxhash64({mixing.SEED}, {epoch}L, doc_id, xxhash64(text))" for epoch in (0, 1)]
+    drawn = docs.selectExpr("doc_id", *draws).collect()
+    left, expected = Counter({"small": 420, "large": 1260, None: 2520}), Counter()
+    for epoch in (0, 1):
+        for n, *_ in sorted(drawn, key=itemgetter(1 + epoch)):
+            _, text, source = rows[n]
+            words = min(len(text.split()), left[source])
+            expected[n] += words
+            left[source] -= words
+    assert {row.doc_id: row.taken for row in plan(docs, volume=0.7).usage().collect()} == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan(corpus(spark, [])).usage().isEmpty()

@@ -7,16 +7,17 @@ source, and ranks each source's slots. Joining rank to block number puts the blo
 slots. Every source gets its target to the word, and every prefix of the mix has nearly the
 weights of the whole.
 
-Planning shuffles no text. Positions within a source come from running sums over hash
+Planning shuffles no text. Positions within a source come from running sums over two levels of hash
 buckets, and ranks from a formula, so a large source spreads over all tasks. The only windows over
 everything see one row per source. Equal input gives an equal mix, however it is partitioned.
 
 A null text has the size 0, and documents without words are never taken. The null source is a
-source like any other; one without a positive weight gets nothing. Every row counts, whether its id
-is repeated or null; rows that agree in id, source and text come out as copies of one of them. A
-very long text spans as many blocks as it needs. No rows give no rows.
+source like any other; one without a positive weight gets nothing. Every row counts and keeps its
+own columns, whether its id is repeated or null. A very long text spans as many blocks as it needs.
+No rows give no rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,7 +33,7 @@ SEED = 17
 
 _DOCUMENT = ("doc_id", "source", "checksum")
 _ROW = ("row_id", *_DOCUMENT, "size")
-_BUCKET_DOCUMENTS = 1000
+_BUCKET_DOCUMENTS = 64
 _POINTS_PER_ROW = 1024
 
 
@@ -69,11 +70,13 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` in the order of the mix, once for each epoch that takes from them.
 
-        Texts stay whole, so a source exceeds its target by less than one document.
+        Texts stay whole, so a source exceeds its target by less than one document. `docs` must
+        have the columns from which the sizes were taken, and may have more.
         """
         openings = self.spans.where("first_word = 0").select(*_DOCUMENT, "slot", "position")
-        keyed = boxed(docs, *_document_key())
-        # One of several repeated rows fills the openings of all, or each would match all of them.
+        others = self.sizes.schema["checksum"].metadata["others"]
+        keyed = boxed(docs, *_document_key(others))
+        # One of several equal rows fills the openings of all, or each would match all of them.
         if not self.sizes.groupBy(*_DOCUMENT).count().where("count > 1").isEmpty():
             keyed = keyed.dropDuplicates(list(_DOCUMENT))
         placed = lookup(keyed, broadcast_if_small(openings), _DOCUMENT, "inner")
@@ -101,8 +104,9 @@ def positioned_texts(mixed: DataFrame) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Store each row's `doc_id`, `source`, text `checksum`, `size` in words and unique `row_id`."""
-    sizes = docs.select(*_document_key(), word_count(whole_text()).alias("size"))
+    """Store each row's `doc_id`, `source`, `checksum`, `size` in words and unique `row_id`."""
+    others = [name for name in docs.columns if name not in ("doc_id", "source", "text")]
+    sizes = docs.select(*_document_key(others), word_count(whole_text()).alias("size"))
     return stored(sizes.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
 
 
@@ -151,8 +155,12 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     return points.select(slot.alias("slot"), "source", rank.alias("block"))
 
 
-def _document_key() -> list[Column]:
-    return [doc_id(), F.col("source"), F.xxhash64(whole_text()).alias("checksum")]
+def _document_key(others: Sequence[str]) -> list[Column]:
+    """The checksum covers the text and the `others`, and names them in its metadata."""
+    values = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in others]
+    # The hash passes over nulls, so it has to be told where they are.
+    checksum = F.xxhash64(whole_text(), *values, *map(F.isnull, values))
+    return [doc_id(), F.col("source"), checksum.alias("checksum", metadata={"others": others})]
 
 
 def _earlier_points_below(bound: str, bits: int) -> Column:
@@ -208,6 +216,8 @@ def _shuffled_streams(
     """Each document and epoch with the word at which it starts in its source's stream.
 
     A bucket is a prefix of the shuffling hash, so the number of buckets does not affect the order.
+    A shelf is the first half of that prefix: no window sees more than about the square root of a
+    source's buckets.
     """
     quotas = targets.where("quota > 0").select("source", "source_size", "quota")
     drawn = (
@@ -215,18 +225,23 @@ def _shuffled_streams(
         .withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - 1) DIV source_size)")))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "checksum"))
         .withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
+        .withColumn("shelf", F.shiftright("bucket", bucket_bits // 2))
     )
-    bucket = ["source", "epoch", "bucket"]
-    bucket_start = _sum_before("words", Window.partitionBy("source").orderBy("epoch", "bucket"))
-    bucket_starts = (
-        drawn.groupBy(*bucket)
-        .agg(F.sum("size").alias("words"))
-        .select(*bucket, bucket_start.alias("bucket_start"))
-    )
+    epoch = ["source", "epoch"]
+    shelf, bucket = [*epoch, "shelf"], [*epoch, "shelf", "bucket"]
+    starts = lookup(_starts(drawn, shelf, "bucket"), _starts(drawn, epoch, "shelf"), shelf, "inner")
     shuffled = Window.partitionBy(*bucket).orderBy("draw", "doc_id", "checksum", "row_id")
     in_bucket = _sum_before("size", shuffled)
-    placed = lookup(drawn.withColumn("in_bucket", in_bucket), bucket_starts, bucket, "inner")
-    return placed.selectExpr("*", "bucket_start + in_bucket AS start").where("start < quota")
+    placed = lookup(drawn.withColumn("in_bucket", in_bucket), starts, bucket, "inner")
+    start = "epoch * source_size + shelf_start + bucket_start + in_bucket AS start"
+    return placed.selectExpr("*", start).where("start < quota")
+
+
+def _starts(drawn: DataFrame, whole: Sequence[str], part: str) -> DataFrame:
+    """Each `part` of a `whole` with `<part>_start`, the words in the parts before it."""
+    start = _sum_before("words", Window.partitionBy(*whole).orderBy(part))
+    totals = drawn.groupBy(*whole, part).agg(F.sum("size").alias("words"))
+    return totals.select(*whole, part, start.alias(f"{part}_start"))
 
 
 def _cut_blocks(streams: DataFrame, block_words: int) -> DataFrame:
