@@ -145,6 +145,13 @@ def format_conversations(
     )
 
 
+def write_conversations(events: DataFrame, path: str) -> DataFrame:
+    """Render the log once into a new Parquet folder, and return the digests of what it holds."""
+    formatted = format_conversations(events)
+    formatted.write.parquet(path, compression="zstd")
+    return conversation_digests(events.sparkSession.read.schema(formatted.schema).parquet(path))
+
+
 def parse_turns(text: str) -> list[tuple[str, str]]:
     """The role and the text of each turn in a rendered part."""
     return [(_unescape(role), _unescape(said)) for role, said in _TURN.findall(text)]
@@ -156,6 +163,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars`
     and `loss_sha256` cover the unescaped text under the loss spans. SHA-256 cannot be split, so
     the parts of a long conversation are shuffled to one task and stream through it one at a time.
+    `formatted` is read twice, so pass stored rows.
     """
 
     def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
