@@ -90,6 +90,21 @@ def test_scores_equal_the_posterior_of_two_shrunk_gaussians(spark, texts):
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
 
 
+def test_cross_validation_equals_fitting_without_each_fold(spark, texts):
+    statistics = quality.document_statistics(corpus(spark, enumerate(texts)))
+    labels = labels_of(spark, [(n, int(n % 5 > 0 and n % 7 > 0)) for n in range(600)])
+    errors = []
+    for fold in (0, 1):
+        is_own = f"pmod(xxhash64(doc_id), 2) = {fold}"
+        model = quality.fit(statistics, labels.where(f"NOT {is_own}"), 0.2, 0.3)
+        judged = quality.scores(statistics, model).join(labels.where(is_own), "doc_id")
+        errors += [(row.score - row.quality) ** 2 for row in judged.collect()]
+    choices = [(0.2, 0.3), (1, 1)]
+    tried, other = sorted(quality.cross_validate(statistics, labels, choices, folds=2).collect())
+    assert tried.loss == pytest.approx(np.mean(errors)) != other.loss
+    assert quality.cross_validate(statistics, labels_of(spark, []), choices).isEmpty()
+
+
 def test_statistics_equal_a_count_by_hand(spark):
     # 8 words of 22 bytes in all, in a text of 30 bytes; padding adds 12 words and 72 bytes.
     text = "Go go 42!\n\nGo go 42!\nWell, yes"

@@ -18,7 +18,7 @@ import logging
 import operator
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,23 +113,38 @@ def fit(
     statistics: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> QualityModel:
     """Learn from every document that `labels` (`doc_id`, `quality`) marks as 0 or 1."""
-    known = labels.where("quality IN (0, 1)").select(doc_id(), "quality").distinct()
-    terms = ["1D", *(f"statistics[{place}]" for place in range(len(STATISTICS)))]
-    products = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(len(terms)))]
-    totals = (
-        statistics.where("statistics[0] > 0")
-        .join(known, "doc_id")
-        .groupBy("quality")
-        .agg(F.expr(f"array({', '.join(products)})"))
-    )
-    moments = np.zeros((2, len(terms), len(terms)))
-    for quality, sums in totals.collect():
-        upper = moments[int(quality)]
-        upper[np.triu_indices(len(terms))] = sums
-        upper += np.triu(upper, 1).T
+    [moments] = _moments(_examples(statistics, labels, folds=1), folds=1)
     return _discriminant(moments, pooling, shrinkage)
 
 
+def cross_validate(
+    statistics: DataFrame, labels: DataFrame, choices: Sequence[tuple[float, float]], folds: int = 4
+) -> DataFrame:
+    """Each choice of `pooling` and `shrinkage` for `fit`, with its `loss` on unseen examples.
+
+    The loss is the mean squared error of the scores that the examples of each fold get from a model
+    of the other folds. Sums of folds add up, so two passes serve any number of choices.
+    """
+    examples = materialize(_examples(statistics, labels, folds))
+    moments = _moments(examples, folds)
+    rests = moments.sum(axis=0) - moments
+    models = [[_discriminant(rest, *choice) for choice in choices] for rest in rests]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+            errors = np.zeros(len(choices))
+            for fold, own_models in enumerate(models):
+                own = batch["fold"].to_numpy() == fold
+                scored = np.array([model.probabilities(points[own]) for model in own_models])
+                errors += np.square(scored - batch["quality"].to_numpy()[own]).sum(axis=1)
+            columns = [*np.array(choices, float).T, errors, np.full(len(choices), len(batch))]
+            yield pa.record_batch(columns, ["pooling", "shrinkage", "error", "n"])
+
+    judged = examples.mapInArrow(judge, "pooling double, shrinkage double, error double, n bigint")
+    return judged.groupBy("pooling", "shrinkage").agg(F.expr("sum(error) / sum(n) AS loss"))
+
+
 def scores(statistics: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """`doc_id`, `score` from 0 to 1, and `predicted`: 1 from `threshold` up, else 0."""
 
@@ -153,6 +168,25 @@ def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return docs.where(is_accepted(whole_text()))
 
 
+def _examples(statistics: DataFrame, labels: DataFrame, folds: int) -> DataFrame:
+    known = labels.where("quality IN (0, 1)").select(doc_id(), "quality").distinct()
+    labelled = statistics.where("statistics[0] > 0").join(known, "doc_id")
+    return labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(folds)))
+
+
+def _moments(examples: DataFrame, folds: int) -> np.ndarray:
+    """For each fold and class, the sums of products of (1, statistics)."""
+    terms = ["1D", *(f"statistics[{place}]" for place in range(len(STATISTICS)))]
+    products = [f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(len(terms)))]
+    totals = examples.groupBy("fold", "quality").agg(F.expr(f"array({', '.join(products)})"))
+    moments = np.zeros((folds, 2, len(terms), len(terms)))
+    for fold, quality, sums in totals.collect():
+        upper = moments[fold, int(quality)]
+        upper[np.triu_indices(len(terms))] = sums
+        upper += np.triu(upper, 1).T
+    return moments
+
+
 def _points(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([_measure(text) for text in python_values(batch["text"].cast(pa.binary()))])
 
