@@ -3,9 +3,10 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -23,7 +24,11 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 # Observed figures arrive as an event, which a driver under great load may drop.
 _OBSERVATION_SECONDS = 60
 
+# The folders that `stored` has created in this thread for the running `stored_in_turn`.
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 Result = TypeVar("Result")
+Step = tuple[str, Callable[[DataFrame], DataFrame]]
 
 
 def setting(spark: SparkSession, name: str, default: int) -> int:
@@ -115,9 +120,30 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _own_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_in_turn(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    """Apply named steps one after another, each to the `stored` result of the one before.
+
+    Once a result is written, its predecessor and the tables that its step stored on the way are
+    removed, so a step must not keep those for later. Only the last result remains. Nothing that
+    existed before the call is removed, and a step that fails leaves its input in place.
+    """
+    tables: list[str] = []
+    outer = _own_tables.set(tables)
+    try:
+        for name, step in steps:
+            rows = stored(step(rows), name)
+            while len(tables) > 1:
+                _remove_own_table(rows.sparkSession, tables.pop(0))
+    finally:
+        _own_tables.reset(outer)
+        _own_tables.get([]).extend(tables)
+    return rows
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session for the length of a block."""
@@ -149,3 +175,8 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _remove_own_table(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
