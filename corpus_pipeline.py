@@ -10,12 +10,13 @@ rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope import build_session
 from waitscope.llm import exact_dedup, mixing, quality, queries, simhash
-from waitscope.plans.resources import stored
+from waitscope.plans.resources import stored_in_turn
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder, and removed when the next one has been written.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return stored_in_turn(queries.read_corpus_table(spark, sf_dir), steps)
 
 
 def main() -> None:
