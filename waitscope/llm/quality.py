@@ -32,8 +32,9 @@ from waitscope.plans.joins import is_small
 from waitscope.plans.resources import materialize
 
 THRESHOLD = 0.3
-POOLING = 0.5
-SHRINKAGE = 0.1
+# The best of nine choices by `cross_validate`, on training labels alone.
+POOLING = 0.9
+SHRINKAGE = 0.03
 
 STATISTICS = (
     "words",
