@@ -35,17 +35,28 @@ def provincial_comparison(
     `procedure` is an exact name. The longest wait has percentile rank 0, the shortest 100.
     """
     star = _of_procedure(star, procedure)
-    columns = ("wait_time_id", *SITE, *PEER_GROUP, "metric_name", "province_name", VALUE)
+    columns = ("wait_time_id", *SITE, "metric_id", "data_year", "province_name", VALUE)
     facts = materialize(star.named(metric, years=year).select(*columns))
-    return rank_against_peers(star, facts).drop("metric_name")
+
+    # These names come from broadcasts, so they need not pass the checkpoint or the volume join.
+    def with_catalog_names(rows: DataFrame) -> DataFrame:
+        return star.join_procedures(star.join_metrics(rows))
+
+    rows = with_catalog_names(with_volume(star, facts))
+    return _graded(rows, with_catalog_names(facts)).drop("metric_name")
 
 
 def rank_against_peers(star: Star, facts: DataFrame) -> DataFrame:
     """The rows of `provincial_comparison` for named facts of any metrics, with `metric_name`."""
+    return _graded(with_volume(star, facts), facts)
+
+
+def _graded(rows: DataFrame, peers: DataFrame) -> DataFrame:
+    """Place named facts that have their volume among the values of `peers`."""
     keys = (*PEER_GROUP, "metric_name")
     wait, total, size = F.col(VALUE), F.col("group_total"), F.col("group_size")
     percentile = "int(rint(100 * (group_size - below - frequency) / greatest(group_size - 1, 1)))"
-    grades = histograms.standings(facts, keys, VALUE).select(
+    grades = histograms.standings(peers, keys, VALUE).select(
         *keys,
         wait,
         histograms.group_mean().alias("national_average"),
@@ -53,8 +64,7 @@ def rank_against_peers(star: Star, facts: DataFrame) -> DataFrame:
         F.expr(percentile).alias("percentile_rank"),
         labels.peer_grade(wait, total, size).alias("performance_category"),
     )
-    graded = with_volume(star, facts).join(grades, [*keys, VALUE])
-    return graded.select(
+    return rows.join(grades, [*keys, VALUE]).select(
         "wait_time_id",
         *keys,
         "province_name",
