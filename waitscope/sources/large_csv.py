@@ -15,7 +15,7 @@ error. Headers match as in a workbook. Absent cells are null, and cells without
 
 import logging
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,7 @@ RECORD_BYTES = 256 * 1024 * 1024
 
 _SMALLEST_RANGE = 256 * 1024
 _QUOTE, _COMMA, _RETURN, _LINE_FEED = b'",\r\n'
-_RECORDS = {"record_no": "bigint", **dict.fromkeys(SHEET_CELLS, "string")}
+_SHEET_COLUMNS = dict(zip(SHEET_HEADERS, SHEET_CELLS, strict=True))
 
 
 class MalformedCsvError(ValueError):
@@ -74,9 +74,15 @@ def stage_csv(
     return report
 
 
-def read_records(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
-    """Every data record's `record_no`, counting the header as 1, and its eight cells as written.
+def read_records(
+    spark: SparkSession,
+    path: str,
+    range_bytes: int | None = None,
+    columns: Mapping[str, str] = _SHEET_COLUMNS,
+) -> DataFrame:
+    """Every data record's `record_no`, counting the header as 1, and its cells as written.
 
+    `columns` maps the wanted headers to column names; by default they are the eight of a sheet.
     Raises `MissingColumnsError` if a header is absent, and `MalformedCsvError` if a quoted cell
     never ends. The rows do not depend on `range_bytes`.
     """
@@ -96,18 +102,19 @@ def read_records(spark: SparkSession, path: str, range_bytes: int | None = None)
     )
     if max(header_end or size, longest or 0) > range_bytes + RECORD_BYTES:
         raise MalformedCsvError(f"A record of {path} is longer than {RECORD_BYTES} bytes")
-    places = _header_places(uri, header_end or size)
+    places = _header_places(uri, header_end or size, [*columns])
+    schema = {"record_no": "bigint", **dict.fromkeys(columns.values(), "string")}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _open(uri) as file:
             for piece in (piece for batch in batches for piece in batch.to_pylist()):
                 cells, firsts = _cells(file.read_at(piece["stop"] - piece["start"], piece["start"]))
                 wanted = (firsts[:-1] + place for place in places)
-                columns = (cells.take(pa.array(at, mask=at >= firsts[1:])) for at in wanted)
+                chosen = (cells.take(pa.array(at, mask=at >= firsts[1:])) for at in wanted)
                 numbers = piece["first_record"] + np.arange(len(firsts) - 1)
-                yield pa.record_batch([numbers, *columns], [*_RECORDS])
+                yield pa.record_batch([numbers, *chosen], [*schema])
 
-    return pieces.where("start < stop").repartition(tasks).mapInArrow(parse, schemas.ddl(_RECORDS))
+    return pieces.where("start < stop").repartition(tasks).mapInArrow(parse, schemas.ddl(schema))
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -154,14 +161,14 @@ def _whole_records(ranges: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _header_places(uri: str, header_end: int) -> list[int]:
+def _header_places(uri: str, header_end: int, headers: list[str]) -> list[int]:
     """Where in a record the cell of each required header stands."""
     with _open(uri) as file:
         cells, _ = _cells(file.read(header_end).removeprefix(BOM_UTF8))
     names = [name.strip(WHITE_SPACE) for name in cells.to_pylist()]
-    if absent := [header for header in SHEET_HEADERS if header not in names]:
+    if absent := [header for header in headers if header not in names]:
         raise MissingColumnsError(f"Required headers are absent: {', '.join(absent)}")
-    return [names.index(header) for header in SHEET_HEADERS]
+    return [names.index(header) for header in headers]
 
 
 def _cells(records: bytes) -> tuple[pa.StringArray, np.ndarray]:

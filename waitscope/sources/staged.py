@@ -1,8 +1,13 @@
 """Staged deliveries: untouched cell text with the file and the row that it came from."""
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitscope import schemas
+from waitscope.sources.large_csv import read_records
 
 # RFC 4180, as spreadsheets write it: doubled quotes, and line breaks inside quoted cells.
 CSV_OPTIONS = {
@@ -13,7 +18,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-FILE_FORMATS = ("parquet", "csv")
+FILE_FORMATS = ("parquet", "csv", "large-csv")
+
+_REQUIRED = ("source_file", "source_row", *schemas.SHEET_CELLS)
 
 
 def read_staged_rows(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -21,12 +28,30 @@ def read_staged_rows(spark: SparkSession, path: str, file_format: str = "parquet
 
     A declared schema would fill an absent column with nulls, so the stored columns are checked
     first, and `MissingColumnsError` stops the job.
+
+    "csv" gives each file to one task, which suits many small files. "large-csv" spreads each file
+    over many tasks and suits a few large ones, which must be uncompressed and strictly quoted.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; expected one of {FILE_FORMATS}")
+    if file_format == "large-csv":
+        return _read_in_ranges(spark, path)
     options = CSV_OPTIONS | {"enforceSchema": False} if file_format == "csv" else {}
     stored = spark.read.load(path, file_format, **options)
-    required = ("source_file", "source_row", *schemas.SHEET_CELLS)
-    schemas.require_columns(stored, *required)
+    schemas.require_columns(stored, *_REQUIRED)
     declared = {f"`{name}`": schemas.SHEET_ROWS.get(name, "string") for name in stored.columns}
-    return spark.read.load(path, file_format, schemas.ddl(declared), **options).select(*required)
+    return spark.read.load(path, file_format, schemas.ddl(declared), **options).select(*_REQUIRED)
+
+
+def _read_in_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files by byte range. Empty cells are null, and records of only those are skipped."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    if not files:
+        raise FileNotFoundError(f"There is no file to read in {path}")
+    columns = {name: name for name in _REQUIRED}
+    parts = (read_records(spark, file, columns=columns) for file in files)
+    typed = (
+        F.nullif(F.col(name), F.lit("")).try_cast(schemas.SHEET_ROWS[name]).alias(name)
+        for name in _REQUIRED
+    )
+    return reduce(DataFrame.union, parts).where(F.concat_ws("", *_REQUIRED) != "").select(*typed)
