@@ -2,7 +2,8 @@
 
 A request has `request_id`, `province1`, `province2`, `procedure_name` and `data_years`. Facts
 are never joined to requests one by one. They are first reduced to yearly sums or value counts,
-and each distinct sample is built once however many requests name it.
+and each distinct sample is built once however many requests name it. Samples grow with the
+requests, so they are never broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from waitscope.functions.distributions import (
 from waitscope.functions.exact import cross_difference, quotient
 from waitscope.functions.text import contains, fixed_point
 from waitscope.plans import histograms
-from waitscope.plans.joins import expand_by_catalog, lookup, tiled_join
+from waitscope.plans.joins import expand_by_catalog, lookup, shuffled_lookup, tiled_join
 from waitscope.plans.matching import names_containing
 from waitscope.plans.resources import materialize
 from waitscope.sources.star import Star
@@ -313,10 +314,10 @@ def _sample_counts(star: Star, requests: DataFrame) -> DataFrame:
         .selectExpr("sample", *PAIR, "explode(coalesce(years, array(NULL))) AS year")
     )
     needs = selections.select("selection.*").select(*PAIR, F.isnotnull("years").alias("by_year"))
-    waits = lookup(star.named(P50, national=True), needs.distinct(), PAIR, "inner")
+    waits = shuffled_lookup(star.named(P50, national=True), needs.distinct(), PAIR, "inner")
     by_year = waits.withColumn("year", F.expr("IF(by_year, data_year, NULL)"))
     return materialize(
-        lookup(wanted, histograms.value_counts(by_year, keys, VALUE), keys, "inner")
+        shuffled_lookup(wanted, histograms.value_counts(by_year, keys, VALUE), keys, "inner")
         .groupBy("sample", VALUE)
         .agg(F.sum("frequency").alias("frequency"))
     )
@@ -401,7 +402,7 @@ def _with_both_samples(questions: DataFrame, samples: DataFrame, how: str = "inn
     """Join each sample's figures, suffixed 1 and 2, to the questions."""
     for side in SIDES:
         figures = _suffixed(samples, side, samples.columns)
-        questions = lookup(questions, figures, [f"sample{side}"], how)
+        questions = shuffled_lookup(questions, figures, [f"sample{side}"], how)
     return questions
 
 
