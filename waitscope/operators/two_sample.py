@@ -123,7 +123,7 @@ def comparison_answers(star: Star, requests: DataFrame) -> DataFrame:
     rank_tests = _rank_tests(questions, counts).selectExpr(
         *_SAMPLES, "u_statistic", "p_value AS u_p_value"
     )
-    ranked = lookup(questions, rank_tests, _SAMPLES)
+    ranked = shuffled_lookup(questions, rank_tests, _SAMPLES)
     sampled = _with_both_samples(ranked, _described(counts), "left")
     is_answered = F.expr("size1 IS NOT NULL AND size2 IS NOT NULL")
     withheld = [f"{figure}{side}" for figure in ("mean", "median", "deviation") for side in SIDES]
@@ -375,7 +375,8 @@ def _rank_sums(pairs: DataFrame, counts: DataFrame) -> DataFrame:
         "IF(n1 <= n2, ties2, ties1) AS own_ties",
     )
     smaller_counts = counts.selectExpr("sample AS smaller", VALUE, "frequency AS weight")
-    probes = materialize(lookup(oriented, smaller_counts, ["smaller"], "inner").drop("smaller"))
+    probes = shuffled_lookup(oriented, smaller_counts, ["smaller"], "inner")
+    probes = materialize(probes.drop("smaller"))
     marks = (
         counts.unionByName(probes.selectExpr("sample", VALUE, "0L AS frequency"))
         .groupBy("sample", VALUE)
@@ -383,7 +384,7 @@ def _rank_sums(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     )
     added_ties = _tie_term(F.expr("weight + frequency")) - _tie_term(F.col("frequency"))
     return (
-        lookup(probes, histograms.accumulate(marks, ["sample"], VALUE), ["sample", VALUE])
+        shuffled_lookup(probes, histograms.accumulate(marks, ["sample"], VALUE), ["sample", VALUE])
         .groupBy("sample1", "sample2", "n1", "n2")
         .agg(
             F.expr("sum(weight * (below + frequency / 2)) AS smaller_wins"),
