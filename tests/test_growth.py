@@ -1,12 +1,17 @@
 """What keeps broadcasts, shuffles and tasks small as the tables grow. All rows are made up."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.building import BIRCH, records, series, star_of
-from waitscope.operators import two_sample
+from tests.building import BIRCH, fact, records, series, star_of, tuples
+from tests.comparing import assert_same_rows
+from waitscope.operators import changes, trend_upkeep, two_sample
+from waitscope.plans import joins, ordering
+from waitscope.warehouse import derived
+from waitscope.warehouse.tables import TRENDS
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -42,3 +47,57 @@ def test_requests_and_their_samples_are_never_broadcast(spark, plans, name):
     for plan in (plan_of(answers), *(plan for _, plan in plans)):
         assert not re.search(r"BroadcastHashJoin .*(sample|smaller|province_name)", plan)
     assert answers.count() == 1
+
+
+def test_a_late_fact_has_only_its_neighbours_worked_out_again(spark, warehouse, monkeypatch):
+    history, sizes = series(range(60), 1960), []
+    derived.update_trends(warehouse, star_of(spark, history))
+
+    def watched_trend_rows(star):
+        sizes.append(star.facts.count())
+        return changes.trend_rows(star)
+
+    monkeypatch.setattr(trend_upkeep, "trend_rows", watched_trend_rows)
+    changed = derived.update_trends(warehouse, star_of(spark, [*history, fact(99, 1990)]))
+    assert tuples(changed, "data_year", "change_kind", *changes.EARLIER_VALUES) == [
+        (1990, "inserted", 30, 29),
+        (1991, "updated", 99, 30),
+        (1992, "updated", 31, 99),
+    ]
+    assert sizes == [6]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_scattered_changes_give_the_difference_of_two_rebuilds(
+    spark, warehouse, configure, monkeypatch, is_large
+):
+    if is_large:
+        uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        configure({ordering.HOT_GROUP_ROWS_SETTING: 150} | uncoalesced)
+        monkeypatch.setattr(joins, "MEASURED_MAX_BYTES", 0)
+    random = Random(5)
+
+    def some_fact(**columns) -> dict:
+        province = random.choice([1, 1, 1, 2, 3])
+        year = random.randrange(2020, 2024)
+        return fact(random.randrange(40), year, province_id=province, **columns)
+
+    def rebuilt(facts: list[dict]) -> DataFrame:
+        return changes.trend_rows(star_of(spark, facts)).select(*TRENDS.columns)
+
+    earlier = [some_fact() for _ in range(500)]
+    restated = [some_fact(wait_time_id=row["wait_time_id"]) for row in earlier[:15]]
+    later = [*restated, *earlier[40:], *(some_fact() for _ in range(25))]
+    derived.update_trends(warehouse, star_of(spark, earlier))
+    changed = derived.update_trends(warehouse, star_of(spark, later))
+
+    old, new = (
+        {(row.data_year, row.wait_time_id): row for row in rebuilt(facts).collect()}
+        for facts in (earlier, later)
+    )
+    assert tuples(changed) == sorted(
+        [(*old[key], "deleted") for key in old.keys() - new]
+        + [(*new[key], "inserted") for key in new.keys() - old]
+        + [(*new[key], "updated") for key in new.keys() & old if new[key] != old[key]]
+    )
+    assert_same_rows(warehouse.read(TRENDS), rebuilt(later))
