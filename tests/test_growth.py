@@ -38,7 +38,7 @@ def plans(spark, monkeypatch) -> list[tuple[str, str]]:
     return seen
 
 
-@pytest.mark.parametrize("name", ["compare_provinces", "comparison_answers"])
+@pytest.mark.parametrize("name", ["compare_provinces", "comparison_answers", "mann_whitney"])
 def test_requests_and_their_samples_are_never_broadcast(spark, plans, name):
     asked = records("comparison_requests", (1, "Alder", "New Birch", "Hip Repair", [2018, 2019]))
     facts = series([1, 2, 3]) + series([4, 6, 8], province_id=BIRCH)

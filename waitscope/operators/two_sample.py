@@ -109,7 +109,7 @@ def mann_whitney(star: Star, requests: DataFrame) -> DataFrame:
     """
     questions = _questions(requests).select("request_id", *_SAMPLES)
     tests = _rank_tests(questions, _sample_counts(star, requests))
-    answered = lookup(questions, tests, _SAMPLES, "inner").drop(*_SAMPLES)
+    answered = shuffled_lookup(questions, tests, _SAMPLES, "inner").drop(*_SAMPLES)
     return answered.withColumn("is_significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
 
 
