@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.building import BIRCH, fact, records, series, star_of, tuples
 from tests.comparing import assert_same_rows
 from waitscope.operators import changes, trend_upkeep, two_sample
-from waitscope.plans import joins, ordering
+from waitscope.plans import joins, ordering, resources
 from waitscope.warehouse import derived
 from waitscope.warehouse.tables import TRENDS
 
@@ -101,3 +101,12 @@ def test_scattered_changes_give_the_difference_of_two_rebuilds(
         + [(*new[key], "updated") for key in new.keys() & old if new[key] != old[key]]
     )
     assert_same_rows(warehouse.read(TRENDS), rebuilt(later))
+
+
+def test_facts_meet_their_trend_rows_in_tasks_of_bounded_size(spark, configure):
+    configure({resources.TASK_ROWS_SETTING: 10})
+    facts = series(range(56), 1960)
+    stored = changes.trend_rows(star_of(spark, facts[2:]))
+    signed = trend_upkeep.differences(star_of(spark, facts), stored)
+    assert signed.rdd.getNumPartitions() == 11
+    assert tuples(signed, "data_year", "weight") == [(1960, 1), (1961, 1)]
