@@ -10,8 +10,8 @@ from tests.building import BIRCH, fact, records, series, star_of, tuples
 from tests.comparing import assert_same_rows
 from waitscope.operators import changes, trend_upkeep, two_sample
 from waitscope.plans import joins, ordering, resources
-from waitscope.warehouse import derived
-from waitscope.warehouse.tables import TRENDS
+from waitscope.warehouse import derived, maintenance
+from waitscope.warehouse.tables import FACTS, REMOVED_FACTS, TRENDS, Table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -110,3 +110,27 @@ def test_facts_meet_their_trend_rows_in_tasks_of_bounded_size(spark, configure):
     signed = trend_upkeep.differences(star_of(spark, facts), stored)
     assert signed.rdd.getNumPartitions() == 11
     assert tuples(signed, "data_year", "weight") == [(1960, 1), (1961, 1)]
+
+
+def last_write(plans: list[tuple[str, str]], table: Table) -> str:
+    return [plan for target, plan in plans if f"/{table.name}/batch=" in target][-1]
+
+
+def test_survivors_are_shuffled_once_however_many_cells_repeat(
+    spark, warehouse, configure, monkeypatch, plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({ordering.HOT_GROUP_ROWS_SETTING: 20, resources.TASK_ROWS_SETTING: 3})
+    monkeypatch.setattr(joins, "MEASURED_MAX_BYTES", 0)
+    facts = [*series([1, 2, 3]), *series([1, None]), *(fact(value) for value in range(50))]
+    maintenance.remove_repeated_facts(warehouse, star_of(spark, facts).facts)
+
+    assert re.findall(r"\bExchange (\w+)", last_write(plans, FACTS)) == ["rangepartitioning"]
+    kept = tuples(warehouse.read(FACTS), "data_year", "indicator_result")
+    assert kept == [(2018, 1), (2019, None), (2020, 3), (2023, 49)]
+    columns = ("data_year", "indicator_result", "kept_result", "was_restated")
+    assert tuples(warehouse.read(REMOVED_FACTS), *columns) == [
+        (2018, 1, 1, False),
+        (2019, 2, None, True),
+        *((2023, value, 49, True) for value in range(49)),
+    ]
