@@ -6,10 +6,11 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.building import BIRCH, fact, records, series, star_of, tuples
+from tests.building import BIRCH, fact, frame, pending, records, series, star_of, tuples
 from tests.comparing import assert_same_rows
 from waitscope.operators import changes, trend_upkeep, two_sample
 from waitscope.plans import joins, ordering, resources
+from waitscope.queries import inputs
 from waitscope.warehouse import derived, maintenance
 from waitscope.warehouse.tables import FACTS, REMOVED_FACTS, TRENDS, Table
 
@@ -134,3 +135,21 @@ def test_survivors_are_shuffled_once_however_many_cells_repeat(
         (2019, 2, None, True),
         *((2023, value, 49, True) for value in range(49)),
     ]
+
+
+def test_merged_cells_are_written_where_they_were_merged(spark, warehouse, configure, plans):
+    configure({ordering.HOT_GROUP_ROWS_SETTING: 20, resources.TASK_ROWS_SETTING: 3})
+    facts = [*series([1, 2]), *(fact(value) for value in range(50))]
+    inputs.append_facts(warehouse, star_of(spark, facts).facts)
+    loads = [pending("a", 1, 2, year=2019), pending("a", 2, 5, year=2020), pending("a", 3, 7)]
+    delivered = frame(spark, "pending_facts", loads)
+    merged = maintenance.merge_prepared_facts(warehouse, star_of(spark), delivered)
+
+    last_steps = re.findall(r"Aggregate|\bExchange \w+", last_write(plans, FACTS))[:3]
+    assert last_steps == ["Aggregate", "Aggregate", "Exchange rangepartitioning"]
+    assert tuples(merged, "data_year", "previous_result", "indicator_result", "action") == [
+        (2018, 1, 1, "kept"),
+        (2019, 2, 2, "unchanged"),
+        (2020, None, 5, "inserted"),
+        (2023, 49, 7, "updated"),
+    ]
