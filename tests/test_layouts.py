@@ -10,6 +10,7 @@ from tests.building import frame, pending, records, star_of, tuples
 from tests.comparing import assert_same_rows, final_plan, rows_scanned
 from waitscope import Star
 from waitscope.operators import changes, detail, searches
+from waitscope.plans.resources import TASK_ROWS_SETTING
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
 from waitscope.warehouse import Warehouse, buckets, maintenance
@@ -89,3 +90,14 @@ def test_the_bucketed_copy_follows_loads_and_corrections(spark, warehouse):
         star = stored_star(warehouse)
         copy = buckets.open_buckets(warehouse, star)
         assert_same_rows(copy.attach_volume(), detail.attach_volume(star))
+
+
+@pytest.mark.parametrize("count", [2000, 8000])
+def test_more_facts_make_more_buckets_and_not_larger_ones(spark, warehouse, configure, count):
+    configure({TASK_ROWS_SETTING: 500})
+    inputs.append_facts(warehouse, many_facts(spark, 0, count))
+    buckets.update_buckets(warehouse)
+    star = stored_star(warehouse)
+    volumes = buckets.open_buckets(warehouse, star).attach_volume()
+    assert volumes.rdd.getNumPartitions() == count // 500
+    assert_same_rows(volumes, detail.attach_volume(star))

@@ -19,7 +19,7 @@ from waitscope.domain import COVERED_YEARS, P50, SERIES, SITE, VALUE, VOL, Years
 from waitscope.operators.changes import EARLIER_VALUES, FACT_ORDER, describe_steps
 from waitscope.operators.detail import VOLUME_COLUMNS
 from waitscope.plans.ordering import with_predecessors
-from waitscope.plans.resources import estimated_bytes
+from waitscope.plans.resources import tasks_for
 from waitscope.sources.star import Star
 from waitscope.warehouse import catalog, tracking
 from waitscope.warehouse.store import Staged, Warehouse
@@ -28,8 +28,6 @@ from waitscope.warehouse.tables import Table
 # `spread` is 0 except in large provinces.
 BUCKETED_FACTS = Table("bucketed_facts", schemas.FACTS | {"spread": "int"}, by_year=True)
 BUCKET_KEYS = ("province_id", "procedure_id", "spread")
-# By default a bucket holds about this much of all years together.
-BUCKET_BYTES = 1024 * 1024 * 1024
 
 _LAYOUT = "bucket_layout"
 _MOST_BUCKETS = 100_000
@@ -106,8 +104,10 @@ def open_buckets(warehouse: Warehouse, star: Star) -> BucketedFacts:
 
 def _choose_layout(facts: DataFrame, buckets: int | None) -> dict:
     """A province is large if it would fill a bucket, so there are fewer of them than buckets."""
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    buckets = buckets or min(_MOST_BUCKETS, max(cores, estimated_bytes(facts) // BUCKET_BYTES))
+    spark = facts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # One task sorts a whole bucket, both to write it and to read it.
+    buckets = buckets or min(_MOST_BUCKETS, max(cores, tasks_for(spark, facts.count())))
     sizes = facts.groupBy("province_id").count()
     large = sizes.where(F.col("count") * buckets > sizes.agg(F.sum("count")).scalar())
     return {"buckets": buckets, "large_provinces": [row.province_id for row in large.collect()]}
