@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.building import BIRCH, fact, frame, pending, records, series, star_of, tuples
 from tests.comparing import assert_same_rows
 from waitscope.operators import changes, trend_upkeep, two_sample
-from waitscope.plans import joins, ordering, resources
+from waitscope.plans import joins, matching, ordering, resources
 from waitscope.queries import inputs
+from waitscope.sources.tables import literal_table
 from waitscope.warehouse import derived, maintenance
 from waitscope.warehouse.tables import FACTS, REMOVED_FACTS, TRENDS, Table
 
@@ -153,3 +154,20 @@ def test_merged_cells_are_written_where_they_were_merged(spark, warehouse, confi
         (2020, None, 5, "inserted"),
         (2023, 49, 7, "updated"),
     ]
+
+
+def test_a_long_search_is_not_repeated_for_each_of_its_substrings(spark, monkeypatch):
+    text, kept_sizes = "".join(Random(4).choices("abcdefgh ", k=1500)), []
+
+    def watched_materialize(rows):
+        kept = resources.materialize(rows)
+        kept_sizes.append(sum(len(str(tuple(row))) for row in kept.collect()))
+        return kept
+
+    monkeypatch.setattr(matching, "materialize", watched_materialize)
+    names = literal_table(spark, {"key": "int", "name": "string"}, [(1, "Alder"), (2, text)])
+    expected = {"LD": 1, text: 2, f"%{text[:9]}_{text[10:]}%%": 2}
+    asked = literal_table(spark, {"search": "string"}, [[s] for s in (*expected, f"{text}a")])
+    found = matching.first_containing(asked, "search", names, "name", "key")
+    assert dict(tuples(found)) == expected
+    assert sum(kept_sizes) < 100 * len(text)

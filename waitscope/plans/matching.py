@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.functions.text import contains
-from waitscope.plans.joins import lookup
+from waitscope.plans.joins import lookup, shuffled_lookup
 from waitscope.plans.resources import materialize
 
 # Length 0 serves searches that consist of wildcards alone.
@@ -44,7 +44,13 @@ def _index(
     searches: DataFrame, search: str, names: DataFrame, name: str, *figures: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The names under each searched `_gram`, and each search's rarest one with its `figures`."""
-    search_grams = materialize(_search_grams(searches.select(search).distinct(), search))
+    # No name can contain a search that needs more characters than the longest name has.
+    needed = F.length(F.replace(F.lower(search), F.lit("%")))
+    longest = names.agg(F.max(F.length(F.lower(name)))).scalar()
+    possible = searches.select(search).where(needed <= longest).distinct()
+    # Substrings carry a number: with the text, a search would cost the square of its length.
+    numbered = materialize(possible.withColumn("_number", F.monotonically_increasing_id()))
+    search_grams = materialize(_search_grams(numbered, search))
     name_grams = names.withColumn("_length", F.explode(F.lit(GRAM_LENGTHS))).select(
         *names.columns, F.explode(_grams(F.lower(name))).alias("_gram")
     )
@@ -53,10 +59,11 @@ def _index(
     # Spark takes exploded rows to be as few as their source, so it must not choose to broadcast.
     rarest = (
         lookup(search_grams, popularity.hint("merge"), ["_gram"])
-        .groupBy(search)
+        .groupBy("_number")
         .agg(F.min(F.struct("_names", *popularity.drop("_names").columns)).alias("_rarest"))
     )
-    return postings, rarest.select(search, "_rarest.*")
+    with_texts = shuffled_lookup(numbered, rarest, ["_number"], "inner")
+    return postings, with_texts.select(search, "_rarest.*")
 
 
 def _matches(postings: DataFrame, rarest: DataFrame, search: str, name: str) -> DataFrame:
@@ -74,7 +81,7 @@ def _search_grams(searches: DataFrame, search: str) -> DataFrame:
         searches.withColumn("_longest", longest)
         .withColumn("_length", length)
         .withColumn("_piece", F.explode(F.array_distinct(pieces)))
-        .select(search, F.explode(_grams(F.col("_piece"))).alias("_gram"))
+        .select("_number", F.explode(_grams(F.col("_piece"))).alias("_gram"))
     )
 
 
