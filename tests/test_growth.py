@@ -171,3 +171,12 @@ def test_a_long_search_is_not_repeated_for_each_of_its_substrings(spark, monkeyp
     found = matching.first_containing(asked, "search", names, "name", "key")
     assert dict(tuples(found)) == expected
     assert sum(kept_sizes) < 100 * len(text)
+
+
+@pytest.mark.parametrize("build", [derived.refresh, derived.update_trends])
+def test_trend_rows_are_written_by_the_tasks_that_sorted_them(spark, warehouse, plans, build):
+    star = star_of(spark, series([1, 2, 3]) + series([6, 5, 4], province_id=BIRCH))
+    inputs.append_facts(warehouse, star.facts)
+    build(warehouse, star.with_facts(warehouse.read(FACTS)))
+    assert re.findall(r"Window|\bExchange", last_write(plans, TRENDS))[0] == "Window"
+    assert_same_rows(warehouse.read(TRENDS), changes.trend_rows(star).select(*TRENDS.columns))
