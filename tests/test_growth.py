@@ -1,7 +1,9 @@
 """What keeps broadcasts, shuffles and tasks small as the tables grow. All rows are made up."""
 
 import re
+from pathlib import Path
 from random import Random
+from uuid import UUID
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -180,3 +182,14 @@ def test_trend_rows_are_written_by_the_tasks_that_sorted_them(spark, warehouse,
     build(warehouse, star.with_facts(warehouse.read(FACTS)))
     assert re.findall(r"Window|\bExchange", last_write(plans, TRENDS))[0] == "Window"
     assert_same_rows(warehouse.read(TRENDS), changes.trend_rows(star).select(*TRENDS.columns))
+
+
+def test_stored_facts_and_trends_take_less_room_than_the_text_of_their_ids(spark, warehouse):
+    random = Random(6)
+    facts = [fact(1, wait_time_id=str(UUID(int=random.getrandbits(128)))) for _ in range(5000)]
+    star = star_of(spark, facts)
+    inputs.append_facts(warehouse, star.facts)
+    derived.refresh(warehouse, star.with_facts(warehouse.read(FACTS)))
+    for table in (FACTS, TRENDS):
+        files = Path(warehouse.root, table.name).rglob("part-*")
+        assert 0 < sum(file.stat().st_size for file in files) < 28 * len(facts)

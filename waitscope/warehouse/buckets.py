@@ -22,7 +22,7 @@ from waitscope.plans.ordering import with_predecessors
 from waitscope.plans.resources import tasks_for
 from waitscope.sources.star import Star
 from waitscope.warehouse import catalog, tracking
-from waitscope.warehouse.store import Staged, Warehouse
+from waitscope.warehouse.store import COMPRESSION, Staged, Warehouse
 from waitscope.warehouse.tables import Table
 
 # `spread` is 0 except in large provinces.
@@ -125,7 +125,7 @@ def _stage(
     carrier = f"{database}.writing_{uuid.uuid4().hex}"
     writer = rows.repartition(buckets, *BUCKET_KEYS).write.partitionBy("data_year")
     writer.bucketBy(buckets, *BUCKET_KEYS).sortBy(*SERIES).saveAsTable(
-        carrier, "parquet", path=warehouse.path(BUCKETED_FACTS, batch)
+        carrier, "parquet", path=warehouse.path(BUCKETED_FACTS, batch), compression=COMPRESSION
     )
     warehouse.spark.sql(f"DROP TABLE {carrier}")
     return {BUCKETED_FACTS: batch}
