@@ -101,3 +101,15 @@ def test_more_facts_make_more_buckets_and_not_larger_ones(spark, warehouse, conf
     volumes = buckets.open_buckets(warehouse, star).attach_volume()
     assert volumes.rdd.getNumPartitions() == count // 500
     assert_same_rows(volumes, detail.attach_volume(star))
+
+
+def test_yearly_changes_read_buckets_of_bounded_size(spark, warehouse, configure):
+    configure({TASK_ROWS_SETTING: 500})
+    inputs.append_facts(warehouse, many_facts(spark, 0, 8000))
+    buckets.update_buckets(warehouse)
+    star = stored_star(warehouse)
+    copy = buckets.open_buckets(warehouse, star)
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.c\d+", 1).alias("bucket")
+    sizes = copy.star.facts.select(bucket).groupBy("bucket").count()
+    assert max(size for _, size in sizes.collect()) < 2 * 500
+    assert_same_rows(copy.yearly_changes(), changes.yearly_changes(star))
