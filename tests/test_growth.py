@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.building import BIRCH, fact, frame, pending, records, series, star_of, tuples
 from tests.comparing import assert_same_rows
-from waitscope.operators import changes, trend_upkeep, two_sample
+from waitscope.operators import changes, trend_tests, trend_upkeep, two_sample
 from waitscope.plans import joins, matching, ordering, resources
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
@@ -193,3 +193,16 @@ def test_stored_facts_and_trends_take_less_room_than_the_text_of_their_ids(spark
     for table in (FACTS, TRENDS):
         files = Path(warehouse.root, table.name).rglob("part-*")
         assert 0 < sum(file.stat().st_size for file in files) < 28 * len(facts)
+
+
+def tasks_of_running_counts(rows: DataFrame) -> set[int]:
+    by_band = r"hashpartitioning\(province_name#\d+, procedure_name#\d+, band#\w+, (\d+)\)"
+    return set(map(int, re.findall(by_band, plan_of(rows))))
+
+
+@pytest.mark.parametrize("count", [30, 60])
+def test_more_waits_give_the_rank_trend_test_more_tasks(spark, configure, count):
+    configure({resources.TASK_ROWS_SETTING: 20})
+    tested = trend_tests.mann_kendall(star_of(spark, series(range(count), 1960)).named("P50"))
+    assert tasks_of_running_counts(tested) == {count // 5}
+    assert tuples(tested, "data_points", "s_statistic") == [(count, count * (count - 1) // 2)]

@@ -14,13 +14,16 @@ from waitscope.functions.distributions import normal_p_value, student_p_value
 from waitscope.functions.text import fixed_point
 from waitscope.operators.trends import fit_trends
 from waitscope.plans import histograms
-from waitscope.plans.resources import materialize
+from waitscope.plans.resources import materialize, tasks_for
 from waitscope.sources.star import Star
 
 # How many years one pass of running counts tells apart, as a power of two.
 _DIGIT_BITS = 5
 _DIGITS = 1 << _DIGIT_BITS
 
+# With a term for each running count, a row takes the memory of about this many facts in a sort.
+_ROW_WEIGHT = 4
+
 
 def trend_answers(
     star: Star, province: str | None = None, procedure: str | None = None
@@ -110,12 +113,14 @@ def mann_kendall(waits: DataFrame) -> DataFrame:
     formed: pairs within a band of values are counted from that band's value counts, and pairs
     across bands from the bands' totals.
     """
+    tasks = tasks_for(waits.sparkSession, _ROW_WEIGHT * waits.count())
     counts = histograms.value_counts(waits, [*PAIR, "data_year"], VALUE)
-    counts = counts.withColumn("band", histograms.band_of(VALUE))
+    counts = counts.withColumn("band", histograms.band_of(VALUE)).repartition(tasks, *PAIR, "band")
     series = Window.partitionBy(*PAIR)
     bands = (
         counts.groupBy(*PAIR, "data_year", "band")
         .agg(F.sum("frequency").alias("frequency"))
+        .repartition(tasks, *PAIR)
         .withColumn("has_other_bands", F.min("band").over(series) < F.max("band").over(series))
         .where("has_other_bands")
     )
