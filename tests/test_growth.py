@@ -206,3 +206,10 @@ def test_more_waits_give_the_rank_trend_test_more_tasks(spark, configure, count)
     tested = trend_tests.mann_kendall(star_of(spark, series(range(count), 1960)).named("P50"))
     assert tasks_of_running_counts(tested) == {count // 5}
     assert tuples(tested, "data_points", "s_statistic") == [(count, count * (count - 1) // 2)]
+
+
+def test_trend_answers_size_their_running_counts_by_the_waits(spark, configure):
+    configure({resources.TASK_ROWS_SETTING: 20})
+    answers = trend_tests.trend_answers(star_of(spark, series([*range(60), None], 1960)))
+    assert tasks_of_running_counts(answers) == {12}
+    assert tuples(answers, "data_points", "mk_statistic", "slope") == [(60, 1770, 1)]
