@@ -12,7 +12,7 @@ from tests.building import BIRCH, fact, frame, pending, records, series, star_of
 from tests.comparing import assert_same_rows
 from waitscope.operators import changes, trend_tests, trend_upkeep, two_sample
 from waitscope.plans import joins, matching, ordering, resources
-from waitscope.queries import inputs
+from waitscope.queries import inputs, loads
 from waitscope.sources.tables import literal_table
 from waitscope.warehouse import derived, maintenance
 from waitscope.warehouse.tables import FACTS, REMOVED_FACTS, TRENDS, Table
@@ -144,8 +144,8 @@ def test_merged_cells_are_written_where_they_were_merged(spark, warehouse, confi
     configure({ordering.HOT_GROUP_ROWS_SETTING: 20, resources.TASK_ROWS_SETTING: 3})
     facts = [*series([1, 2]), *(fact(value) for value in range(50))]
     inputs.append_facts(warehouse, star_of(spark, facts).facts)
-    loads = [pending("a", 1, 2, year=2019), pending("a", 2, 5, year=2020), pending("a", 3, 7)]
-    delivered = frame(spark, "pending_facts", loads)
+    rows = [pending("a", 1, 2, year=2019), pending("a", 2, 5, year=2020), pending("a", 3, 7)]
+    delivered = frame(spark, "pending_facts", rows)
     merged = maintenance.merge_prepared_facts(warehouse, star_of(spark), delivered)
 
     last_steps = re.findall(r"Aggregate|\bExchange \w+", last_write(plans, FACTS))[:3]
@@ -213,3 +213,11 @@ def test_trend_answers_size_their_running_counts_by_the_waits(spark, configure):
     answers = trend_tests.trend_answers(star_of(spark, series([*range(60), None], 1960)))
     assert tasks_of_running_counts(answers) == {12}
     assert tuples(answers, "data_points", "mk_statistic", "slope") == [(60, 1770, 1)]
+
+
+def test_ids_are_counted_only_after_they_are_dealt_into_ranges(spark, configure, worked_dir):
+    configure({resources.TASK_ROWS_SETTING: 10})
+    totals = loads.fact_append(spark, worked_dir)
+    first_step = re.findall(r"Aggregate|\bExchange \w+", plan_of(totals))[-1]
+    assert first_step == "Exchange rangepartitioning"
+    assert tuples(totals, "distinct_ids") == tuples(totals, "fact_count") != []

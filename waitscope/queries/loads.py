@@ -11,7 +11,7 @@ from waitscope.domain import CELL, RECENT_YEARS, SERIES, VALUE, Years
 from waitscope.functions import clock
 from waitscope.operators import changes, intake
 from waitscope.plans.joins import labelled_union, lookup
-from waitscope.plans.resources import configured, materialize, work_folder
+from waitscope.plans.resources import configured, in_ranges, materialize, work_folder
 from waitscope.publishing import sql
 from waitscope.queries import inputs, shared_sql
 from waitscope.queries.shared_sql import WITH_PENDING, WITH_STAGED, three_points
@@ -148,8 +148,9 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.from_parquet(spark, data_dir)
     warehouse = inputs.warehouse_with(spark, star, FACTS)
     loading.load_prepared_facts(warehouse, star, inputs.pending_facts(spark, data_dir))
+    # Ids do not repeat, so collecting them before the shuffle would only fill the memory.
     return (
-        warehouse.read(FACTS)
+        in_ranges(warehouse.read(FACTS), "data_year", "province_id", "wait_time_id")
         .groupBy("province_id", "data_year")
         .agg(
             F.count("*").alias("fact_count"),
