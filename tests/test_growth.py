@@ -14,7 +14,7 @@ from waitscope.operators import changes, trend_tests, trend_upkeep, two_sample
 from waitscope.plans import joins, matching, ordering, resources
 from waitscope.queries import inputs, loads
 from waitscope.sources.tables import literal_table
-from waitscope.warehouse import derived, maintenance
+from waitscope.warehouse import derived, maintenance, upkeep
 from waitscope.warehouse.tables import FACTS, REMOVED_FACTS, TRENDS, Table
 
 
@@ -221,3 +221,13 @@ def test_ids_are_counted_only_after_they_are_dealt_into_ranges(spark, configure,
     first_step = re.findall(r"Aggregate|\bExchange \w+", plan_of(totals))[-1]
     assert first_step == "Exchange rangepartitioning"
     assert tuples(totals, "distinct_ids") == tuples(totals, "fact_count") != []
+
+
+def test_ids_are_shuffled_packed_and_still_counted_exactly(spark, configure):
+    configure({resources.TASK_ROWS_SETTING: 3})
+    uuid = "0a1b2c3d-0000-4000-8000-00000000abcd"
+    ids = [uuid, uuid, uuid.upper(), f"{uuid}\n", uuid.replace("-", ""), "", None, None]
+    facts = star_of(spark, [fact(1, wait_time_id=text) for text in ids]).facts
+    statistics = upkeep.column_statistics(facts)
+    assert re.search(r"Exchange hashpartitioning\(data_year#\d+, packed#", plan_of(statistics))
+    assert (2023, "wait_time_id", 8, 2, 5, None, None) in tuples(statistics)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope import schemas
+from waitscope.plans.resources import tasks_for
 from waitscope.warehouse import tracking
 from waitscope.warehouse.store import Warehouse
 from waitscope.warehouse.tables import FACT_STATISTICS, FACTS
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 # A year is rewritten if it has several files and they are smaller than this on average.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+_ID = "wait_time_id"
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
 
 class VerificationError(RuntimeError):
     """Rewritten facts differ from the ones they were to replace, which stay in place."""
@@ -47,6 +51,33 @@ def maintain(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) ->
 
 def column_statistics(facts: DataFrame) -> DataFrame:
     """Per year and column: rows, nulls, exact distinct values, and the extremes of numbers."""
+    return _value_statistics(facts).unionByName(_id_statistics(facts), allowMissingColumns=True)
+
+
+def _id_statistics(facts: DataFrame) -> DataFrame:
+    """Ids hardly repeat, so all are shuffled: a UUID as its 16 bytes, any other as its text."""
+    is_uuid = F.col(_ID).rlike(_UUID)
+    ids = facts.select(
+        "data_year",
+        F.when(is_uuid, F.unhex(F.replace(_ID, F.lit("-")))).alias("packed"),
+        F.when(~is_uuid, F.col(_ID)).alias("text"),
+    )
+    is_null = "packed IS NULL AND text IS NULL"
+    return (
+        ids.repartition(tasks_for(facts.sparkSession, facts.count()), *ids.columns)
+        .groupBy(*ids.columns)
+        .count()
+        .groupBy("data_year")
+        .agg(
+            F.lit(_ID).alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+        )
+    )
+
+
+def _value_statistics(facts: DataFrame) -> DataFrame:
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -54,7 +85,7 @@ def column_statistics(facts: DataFrame) -> DataFrame:
             F.lit(kind.startswith(("bigint", "decimal"))).alias("is_number"),
         )
         for name, kind in schemas.FACTS.items()
-        if name != "data_year"
+        if name not in ("data_year", _ID)
     ]
     number = F.when(F.col("is_number"), F.col("value").cast("decimal(21,2)"))
     return (
