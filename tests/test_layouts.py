@@ -92,9 +92,10 @@ def test_the_bucketed_copy_follows_loads_and_corrections(spark, warehouse):
         assert_same_rows(copy.attach_volume(), detail.attach_volume(star))
 
 
-@pytest.mark.parametrize("count", [2000, 8000])
-def test_more_facts_make_more_buckets_and_not_larger_ones(spark, warehouse, configure, count):
+@pytest.mark.parametrize("per_core", [1000, 4000])
+def test_more_facts_make_more_buckets_and_not_larger_ones(spark, warehouse, configure, per_core):
     configure({TASK_ROWS_SETTING: 500})
+    count = per_core * spark.sparkContext.defaultParallelism
     inputs.append_facts(warehouse, many_facts(spark, 0, count))
     buckets.update_buckets(warehouse)
     star = stored_star(warehouse)
