@@ -1,6 +1,7 @@
 """What the order of the stored facts and their bucketed copy spare a reader."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tests.building import frame, pending, records, star_of, tuples
 from tests.comparing import assert_same_rows, final_plan, rows_scanned
 from waitscope import Star
 from waitscope.operators import changes, detail, searches
+from waitscope.plans.ordering import HOT_GROUP_ROWS_SETTING
 from waitscope.plans.resources import TASK_ROWS_SETTING
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
@@ -114,3 +116,24 @@ def test_yearly_changes_read_buckets_of_bounded_size(spark, warehouse, configure
     sizes = copy.star.facts.select(bucket).groupBy("bucket").count()
     assert max(size for _, size in sizes.collect()) < 2 * 500
     assert_same_rows(copy.yearly_changes(), changes.yearly_changes(star))
+
+
+def test_the_largest_province_stays_spread_when_provinces_are_too_many_to_broadcast(
+    spark, warehouse, configure
+):
+    inputs.append_facts(warehouse, many_facts(spark, 0, 9000))
+    buckets.update_buckets(warehouse, 12)
+    configure(
+        {
+            HOT_GROUP_ROWS_SETTING: 50,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    star = stored_star(warehouse)
+    rows = buckets.open_buckets(warehouse, star).yearly_changes()
+    placed = rows.select("province_name", F.spark_partition_id()).collect()
+    sizes = Counter(task for name, task in placed if name == f"Province {LARGEST:03d}")
+    assert max(sizes.values()) < sizes.total() / 3
+    assert_same_rows(rows, changes.yearly_changes(star))

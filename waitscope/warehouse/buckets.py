@@ -61,11 +61,15 @@ class BucketedFacts:
         facts = star.measurements(metric, years=years).select(*columns)
         in_series = Window.partitionBy(*SERIES, "spread").orderBy(*FACT_ORDER)
         rows = facts.where("spread = 0").withColumn(EARLIER_VALUES[0], F.lag(VALUE).over(in_series))
+        rows = star.join_provinces(rows, national=True).select(*rows.columns, "province_name")
         if self.large_provinces:
-            large = facts.where(F.col("province_id").isin(self.large_provinces))
+            is_large = F.col("province_id").isin(self.large_provinces)
+            large = facts.where(is_large)
             large = with_predecessors(large, SERIES, FACT_ORDER, VALUE, EARLIER_VALUES[:1])
-            rows = rows.union(large)
-        return describe_steps(star.join_provinces(star.join_procedures(rows), national=True))
+            # They are fewer than the buckets, and a shuffle join would give each to one task.
+            names = star.provinces.where(is_large).select("province_id", "province_name")
+            rows = rows.unionByName(large.join(F.broadcast(names), "province_id"))
+        return describe_steps(star.join_procedures(rows))
 
 
 def update_buckets(warehouse: Warehouse, buckets: int | None = None) -> list[int]:
