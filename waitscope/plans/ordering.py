incremental_trend_refresh: look for long series once per update

Symptom: An update read the stored trend rows twice, and each of its three windows counted all series again to find the few that must be sliced.
Evidence: On 6.3 million facts those counts read 5.5 million rows and shuffled 43 MB; the query read 65,987,371 rows and shuffled 1,167 MB in 100 stages.
Fix: Count once and share the list between the windows. After a load, count only provinces whose subtotals could hold a long series. The sliced branch reads only their provinces.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2525 -> 2244 s, shuffle 13.63 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 843 -> 843 MB; at 6 GB of input CPU 10472 -> 9742 s, shuffle 84.80 -> 80.70 GB, spill 0.00 -> 0.00 GB, read 49.08 -> 33.47 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2341 -> 2510 s, shuffle 15.08 -> 14.81 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 7.04 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 810 -> 776 MB.

@@ -8,7 +8,7 @@ execution removes that branch from the plan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitscope.plans.joins import lookup
@@ -24,6 +24,21 @@ _HOT_GROUPS = 10_000
 _SAMPLED_ROWS = 100
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is sliced."""
+    return setting(spark, HOT_GROUP_ROWS_SETTING, DEFAULT_HOT_GROUP_ROWS)
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the groups now and return the keys of the largest, at most `_HOT_GROUPS` of them.
+
+    A window that is given these as `hot_groups` does not read its rows to count them. The list only
+    decides which groups are sliced, so no result depends on it.
+    """
+    largest = _largest_groups(rows, keys, hot_group_rows(rows.sparkSession))
+    return rows.sparkSession.createDataFrame(largest.toArrow(), largest.schema)
+
+
 def with_predecessors(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,6 +47,7 @@ def with_predecessors(
     names: Sequence[str],
     *,
     ranged: bool = False,
+    hot_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add the `value` of the rows one, two, ... places earlier in the group, as `names`.
 
@@ -43,7 +59,7 @@ def with_predecessors(
     def lags(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
 
-    ordinary, hot = _split_hot_groups(rows, keys)
+    ordinary, hot = _split_hot_groups(rows, keys, hot_groups)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     sliced = _slice(hot, keys, order).withColumns(
         {
@@ -93,6 +109,7 @@ def around(
     *,
     before: int,
     after: int,
+    hot_groups: DataFrame | None = None,
 ) -> DataFrame:
     """The marked rows, each with the rows up to so many places `before` and `after` it.
 
@@ -102,7 +119,7 @@ def around(
     def is_near(window: WindowSpec) -> Column:
         return F.max(is_marked).over(window.rowsBetween(-after, before))
 
-    ordinary, hot = _split_hot_groups(rows, keys)
+    ordinary, hot = _split_hot_groups(rows, keys, hot_groups)
     marked_groups = F.broadcast(hot.where(is_marked).select(*keys).distinct())
     in_group = Window.partitionBy(*keys).orderBy(*order)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -129,10 +146,16 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return _split(rows, materialize(_largest_groups(sample, keys, threshold * share)))
 
 
-def _split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], hot_groups: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary groups, and those of the largest groups."""
-    threshold = setting(rows.sparkSession, HOT_GROUP_ROWS_SETTING, DEFAULT_HOT_GROUP_ROWS)
-    return _split(rows, _largest_groups(rows, keys, threshold))
+    if hot_groups is None:
+        return _split(rows, _largest_groups(rows, keys, hot_group_rows(rows.sparkSession)))
+    ordinary, hot = _split(rows, hot_groups)
+    # Unlike the join, a list of values reaches the Parquet reader.
+    leading = {group[keys[0]] for group in hot_groups.collect()} - {None}
+    return ordinary, hot.where(F.col(keys[0]).isin(leading) | F.isnull(keys[0]))
 
 
 def _largest_groups(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

@@ -34,7 +34,8 @@ class Star:
     Procedures, metrics, levels and targets are short catalogs and are broadcast after a check
     of their size. Provinces grow with the data and are never forced into a broadcast. Every
     `join_*` method is an inner join: a fact without its dimension row is left out. A store that
-    knows the latest year without reading the facts offers it as `find_latest_year`.
+    knows the latest year without reading the facts offers it as `find_latest_year`, and a job that
+    knows which series are too long for one task offers them as `long_series`.
     """
 
     def __init__(
@@ -42,9 +43,11 @@ class Star:
         open_table: Callable[[str], DataFrame],
         national_name: str = NATIONAL_NAME,
         find_latest_year: Callable[[], int | None] | None = None,
+        long_series: DataFrame | None = None,
     ):
         self.table = cache(open_table)
         self.national_name = national_name
+        self.long_series = long_series
         self._find_latest_year = find_latest_year
 
     @classmethod
@@ -93,6 +96,10 @@ class Star:
         """The same dimensions around other facts."""
         return self._replacing({"fact_wait_times": facts})
 
+    def with_long_series(self, long_series: DataFrame) -> Star:
+        """The same tables, with the series that `changes.find_long_series` has found."""
+        return Star(self.table, self.national_name, self._find_latest_year, long_series)
+
     def at_levels(self, *level_names: str) -> Star:
         """The star with only the facts of these reporting levels. By default all levels count."""
         return self.with_facts(self.join_levels(self.facts, *level_names).drop("level_name"))
