@@ -52,6 +52,20 @@ def counts_of_update(spark, configure, monkeypatch) -> Callable[[Warehouse], lis
     return update
 
 
+def test_a_first_build_counts_only_the_facts_of_large_provinces(warehouse, counts_of_update):
+    append(warehouse, long_and_short_series() + series([None] * 6, province_id=BIRCH))
+    assert counts_of_update(warehouse) == [(8, [LONG_SERIES])]
+    assert_as_if_rebuilt(warehouse)
+
+
+def test_a_first_build_keeps_null_keys_and_repeated_facts(warehouse, counts_of_update):
+    for key in ("province_id", "procedure_id", "metric_id", "wait_time_id"):
+        append(warehouse, series([1, None, 3, 4], **{key: None}) * 2)
+    counts_of_update(warehouse)
+    assert warehouse.read(TRENDS).count() == 18
+    assert_as_if_rebuilt(warehouse)
+
+
 def test_after_a_load_only_large_provinces_are_counted_and_only_once(warehouse, counts_of_update):
     append(warehouse, long_and_short_series())
     counts_of_update(warehouse)
