@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from tests.building import ALDER, BIRCH, HIP, fact, series, star_of, tuples
 from tests.comparing import assert_same_rows, final_plan
 from waitscope.operators import changes
-from waitscope.plans import ordering
+from waitscope.plans import ordering, resources
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
-from waitscope.warehouse import Warehouse, derived
-from waitscope.warehouse.tables import FACTS, TRENDS
+from waitscope.warehouse import Warehouse, derived, upkeep
+from waitscope.warehouse.tables import FACT_STATISTICS, FACTS, TRENDS
 
 LONG_SERIES = (ALDER, HIP, 1)
 
@@ -114,3 +114,57 @@ def test_known_hot_groups_reach_the_scan_and_change_no_result(spark, configure,
     plan = final_plan(sliced)
     assert "EqualTo(grp,7)" in plan and "Aggregate" not in plan
     assert_same_rows(sliced, ordering.with_predecessors(*lag))
+
+
+@pytest.fixture
+def scattered(warehouse) -> Warehouse:
+    """Two loads of 2023 with a repeated fact and one of nulls, and a single file of 2022."""
+    twin = fact(2, region_name="")
+    append(warehouse, [fact(1, 2022), twin])
+    append(warehouse, [twin, {"data_year": 2023}])
+    return warehouse
+
+
+def test_upkeep_reads_no_stored_fact_only_to_count_it_or_for_its_checksum(spark, scattered):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    class Counting(Warehouse):
+        def read(self, table):
+            rows = super().read(table)
+            return rows.mapInArrow(count, rows.schema) if table is FACTS else rows
+
+    upkeep.maintain(Counting(spark, scattered.root))
+    reads = ("values", "ids", "bounds of the new files", "their rows")
+    assert rows_read.value == len(reads) * scattered.read(FACTS).count()
+
+
+@pytest.mark.parametrize("is_observed_twice", [False, True])
+def test_upkeep_keeps_null_keys_and_repeated_facts(scattered, monkeypatch, is_observed_twice):
+    def observed_twice(rows, *aggregates):
+        return rows, lambda: [*rows.union(rows).agg(*aggregates).first()]
+
+    if is_observed_twice:
+        monkeypatch.setattr(upkeep, "observed", observed_twice)
+    facts = scattered.read(FACTS)
+    assert upkeep.maintain(scattered)[-1] == upkeep.YearFiles(2023, 2, 1)
+    assert_same_rows(scattered.read(FACTS), facts)
+    statistics = tuples(scattered.read(FACT_STATISTICS))
+    assert (2023, "wait_time_id", 3, 1, 1, None, None) in statistics
+    assert (2023, "province_id", 3, 1, 1, ALDER, ALDER) in statistics
+    assert (2023, "region_name", 3, 1, 1, None, None) in statistics
+
+
+def test_upkeep_of_no_facts_stores_no_statistics(warehouse):
+    assert upkeep.maintain(warehouse) == []
+    assert warehouse.read(FACT_STATISTICS).isEmpty()
+
+
+def test_the_ids_still_get_tasks_by_their_number(spark, configure):
+    configure({resources.TASK_ROWS_SETTING: 2})
+    statistics = upkeep.column_statistics(star_of(spark, series([1, None] * 5)).facts)
+    assert ", 5), REPARTITION_BY_NUM" in final_plan(statistics)

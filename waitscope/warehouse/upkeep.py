@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope import schemas
-from waitscope.plans.resources import tasks_for
+from waitscope.domain import VALUE
+from waitscope.plans.resources import materialize_with, observed, tasks_for
 from waitscope.warehouse import tracking
 from waitscope.warehouse.store import Warehouse
 from waitscope.warehouse.tables import FACT_STATISTICS, FACTS
@@ -49,12 +50,20 @@ def maintain(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) ->
     return report
 
 
-def column_statistics(facts: DataFrame) -> DataFrame:
-    """Per year and column: rows, nulls, exact distinct values, and the extremes of numbers."""
-    return _value_statistics(facts).unionByName(_id_statistics(facts), allowMissingColumns=True)
+def column_statistics(facts: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+    """Per year and column: rows, nulls, exact distinct values, and the extremes of numbers.
+
+    All columns but the id are read now, which also tells how many tasks the ids need. To take
+    further figures from that read, pass the `observed` facts as `watched`.
+    """
+    values, [row_count] = materialize_with(
+        _value_statistics(facts if watched is None else watched),
+        F.sum(F.when(F.col("column_name") == VALUE, F.col("row_count"))),
+    )
+    return values.unionByName(_id_statistics(facts, row_count or 0), allowMissingColumns=True)
 
 
-def _id_statistics(facts: DataFrame) -> DataFrame:
+def _id_statistics(facts: DataFrame, row_count: int) -> DataFrame:
     """Ids hardly repeat, so all are shuffled: a UUID as its 16 bytes, any other as its text."""
     is_uuid = F.col(_ID).rlike(_UUID)
     ids = facts.select(
@@ -64,7 +73,7 @@ def _id_statistics(facts: DataFrame) -> DataFrame:
     )
     is_null = "packed IS NULL AND text IS NULL"
     return (
-        ids.repartition(tasks_for(facts.sparkSession, facts.count()), *ids.columns)
+        ids.repartition(tasks_for(facts.sparkSession, row_count), *ids.columns)
         .groupBy(*ids.columns)
         .count()
         .groupBy("data_year")
@@ -105,16 +114,19 @@ def _value_statistics(facts: DataFrame) -> DataFrame:
 
 def _renew(warehouse: Warehouse, changed: list[int], merged: list[int]) -> None:
     facts, year = warehouse.read(FACTS), F.col("data_year")
-    statistics = column_statistics(facts.where(year.isin(changed)))
+    renewed = facts.where(year.isin(changed))
+    watched, figures = observed(renewed, tracking.fingerprint_of(renewed, year.isin(merged)))
+    statistics = column_statistics(renewed, watched if merged else None)
     if warehouse.batches(FACT_STATISTICS):
         unchanged = year.isin([*warehouse.year_parts(FACTS).keys() - changed])
         statistics = statistics.unionByName(warehouse.read(FACT_STATISTICS).where(unchanged))
     scattered, moved = facts.where(year.isin(merged)), {}
     staged = warehouse.stage({FACT_STATISTICS: statistics} | ({FACTS: scattered} if merged else {}))
     if merged:
-        rewritten = warehouse.read_staged(FACTS, staged)
-        sums = tracking.fingerprints({"old": scattered, "new": rewritten})
-        if sums["old"] != sums["new"]:
+        [old] = figures()
+        new = tracking.fingerprints({"new": warehouse.read_staged(FACTS, staged)})["new"]
+        # A task that Spark repeats may be observed twice, so a difference is checked by a new read.
+        if new != old and new != tracking.fingerprints({"old": scattered})["old"]:
             raise VerificationError(f"The rewritten facts of {merged} differ from the stored ones")
         moved = warehouse.year_parts(FACTS, staged)
     progress = tracking.progress(FACT_STATISTICS, warehouse.year_parts(FACTS) | moved)
