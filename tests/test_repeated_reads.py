@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame
 from tests.building import ALDER, BIRCH, HIP, fact, series, star_of, tuples
 from tests.comparing import assert_same_rows, final_plan
 from waitscope.operators import changes
+from waitscope.operators.quality import quality_report
+from waitscope.operators.scorecards import dashboard_summary
 from waitscope.plans import ordering, resources
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
-from waitscope.warehouse import Warehouse, derived, upkeep
-from waitscope.warehouse.tables import FACT_STATISTICS, FACTS, TRENDS
+from waitscope.warehouse import Warehouse, derived, figures, upkeep
+from waitscope.warehouse.tables import (
+    FACT_STATISTICS,
+    FACTS,
+    HEADLINES,
+    QUALITY_REPORT,
+    SUMMARY,
+    TRENDS,
+    YEAR_SUBTOTALS,
+)
 
 LONG_SERIES = (ALDER, HIP, 1)
 
@@ -116,6 +126,33 @@ def test_known_hot_groups_reach_the_scan_and_change_no_result(spark, configure,
     assert_same_rows(sliced, ordering.with_predecessors(*lag))
 
 
+def test_the_figures_read_only_the_latest_subtotals_again(spark, warehouse, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    steps = []
+
+    class Watched(Warehouse):
+        def stage(self, rows):
+            for table in rows.keys() & {QUALITY_REPORT, HEADLINES}:
+                steps.extend(final_plan(rows[table]).splitlines())
+            return super().stage(rows)
+
+    append(warehouse, series([1, 2, 3]))
+    figures.update_figures(Watched(spark, warehouse.root), star_of(spark))
+    scans = [step for step in steps if "FileScan" in step and YEAR_SUBTOTALS.name in step]
+    assert len(scans) == 1 and "= 2020)]" in scans[0].partition("PartitionFilters")[2]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_figures_take_no_facts_null_keys_and_repeated_facts(spark, warehouse, copies):
+    keys = ("province_id", "procedure_id", "metric_id", "wait_time_id")
+    facts = [row for key in keys for row in series([None, 1, 4], **{key: None})] * copies
+    append(warehouse, facts)
+    star = star_of(spark, facts)
+    figures.update_figures(warehouse, star)
+    assert_same_rows(warehouse.read(QUALITY_REPORT), quality_report(star))
+    assert_same_rows(warehouse.read(SUMMARY), dashboard_summary(star))
+
+
 @pytest.fixture
 def scattered(warehouse) -> Warehouse:
     """Two loads of 2023 with a repeated fact and one of nulls, and a single file of 2022."""
