@@ -11,6 +11,7 @@ from waitscope.operators import changes
 from waitscope.operators.quality import quality_report
 from waitscope.operators.scorecards import dashboard_summary
 from waitscope.plans import ordering, resources
+from waitscope.publishing import reports
 from waitscope.queries import inputs
 from waitscope.sources.tables import literal_table
 from waitscope.warehouse import Warehouse, derived, figures, upkeep
@@ -153,6 +154,27 @@ def test_the_figures_take_no_facts_null_keys_and_repeated_facts(spark, warehouse
     assert_same_rows(warehouse.read(SUMMARY), dashboard_summary(star))
 
 
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([], (0, None, 0)), ([None], (0, None, 0)), ([95, None, 60], (2, 77.5, 1))],
+)
+def test_a_report_is_not_read_again_for_its_headline(
+    spark, tmp_path, monkeypatch, values, expected
+):
+    facts = [fact(value, metric="BENCH", province_id=at) for at, value in enumerate(values, 1)]
+    star = star_of(spark, [*facts, *facts, *(row | {"province_id": None} for row in facts)])
+    collect = type(star.facts).collect
+
+    def only_in_the_background(rows: DataFrame) -> list:
+        assert rows.sparkSession is not spark
+        return collect(rows)
+
+    monkeypatch.setattr(type(star.facts), "collect", only_in_the_background)
+    [export] = reports.export_reports(star, str(tmp_path), "benchmark").values()
+    assert export.headline == dict(zip(("row_count", "mean_compliance", "rows_at_goal"), expected))
+    assert (export.file_name is None) == (expected[0] == 0)
+
+
 @pytest.fixture
 def scattered(warehouse) -> Warehouse:
     """Two loads of 2023 with a repeated fact and one of nulls, and a single file of 2022."""

@@ -27,7 +27,7 @@ from waitscope.operators.compliance import benchmark_analysis
 from waitscope.operators.trends import linear_trends
 from waitscope.plans import histograms
 from waitscope.plans.joins import labelled_union
-from waitscope.plans.resources import concurrently, materialize
+from waitscope.plans.resources import concurrently, materialize_with
 from waitscope.sources.files import Folder
 from waitscope.sources.staged import CSV_OPTIONS
 from waitscope.sources.star import Star
@@ -94,7 +94,7 @@ class Report:
     build: Callable[[Star], DataFrame]
     order: Mapping[str, bool]
     decimals: Mapping[str, int] = field(default_factory=dict)
-    headline: tuple[str, ...] = ()
+    headline: Mapping[str, str] = field(default_factory=dict)
 
 
 REPORTS = {
@@ -114,10 +114,10 @@ REPORTS = {
         "benchmark_compliance",
         benchmark_compliance,
         order={"province": True, "compliance": False, "procedure": True},
-        headline=(
-            "double(round(avg(compliance), 1)) AS mean_compliance",
-            f"count_if(compliance >= {COMPLIANCE_GOAL}) AS rows_at_goal",
-        ),
+        headline={
+            "mean_compliance": "double(round(avg(compliance), 1))",
+            "rows_at_goal": f"count_if(compliance >= {COMPLIANCE_GOAL})",
+        },
     ),
 }
 
@@ -166,12 +166,13 @@ def describe_exports(exports: Mapping[str, Export]) -> DataFrame:
 
 
 def _export(star: Star, report: Report, folder: Folder, run_date: date) -> Export:
-    rows = materialize(report.build(star))
+    aggregates = {"row_count": "count(*)", **report.headline}
+    rows, figures = materialize_with(report.build(star), *map(F.expr, aggregates.values()))
+    headline = dict(zip(aggregates, figures, strict=True))
     rounded = {
         name: F.col(name).cast(f"decimal(30,{places})") for name, places in report.decimals.items()
     }
     lines = rows.select(*(rounded.get(name, name) for name in rows.columns))
-    headline = rows.selectExpr("count(*) AS row_count", *report.headline).first().asDict()
     if not headline["row_count"]:
         log.warning("No rows for the report %s; nothing is written", report.stem)
         return Export(None, rows, lines, headline)
